@@ -1 +1,9 @@
-"""Column expressions shared by every job. All of them run inside the JVM."""
+"""Spark SQL expressions shared by every job. All of them run inside the JVM.
+
+Each function takes and returns expression text, usually starting from a column name, for use in ``selectExpr``,
+``where`` or ``railtide.relational.derive``. Text reaches the JVM in one call, where every operation on a
+``Column`` takes about a dozen; for a job that runs every two minutes that would be a good part of its time.
+Text values that come from users only ever enter an expression through ``quoted``.
+"""
+
+Sql = str

@@ -1,77 +1,75 @@
-"""Wall-clock arithmetic on ``timestamp_ntz`` columns, and the railway's service day.
+"""Wall-clock arithmetic on ``timestamp_ntz`` values, and the railway's service day.
 
 ``timestamp_diff``, ``date_format`` and ``unix_timestamp`` pass through the session's time zone, which shifts
 times that fall in a clock change. Nothing here uses them, so results are the same in every session zone.
 """
 
-from datetime import datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date, datetime
 
+from railtide.functions import Sql
+from railtide.functions.logic import quoted
 from railtide.network import DAY_START_HOUR, LOCAL_ZONE
 
 SECONDS_PER_DAY = 86_400
-_UNIX_EPOCH = datetime(1970, 1, 1)
 
 
-def wall_clock(moment: datetime) -> Column:
-    """A literal wall-clock time. ``lit`` alone would read it in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def day_literal(day: date) -> Sql:
+    """A constant date."""
+    return f"DATE '{day.isoformat()}'"
+
+
+def wall_clock(moment: datetime) -> Sql:
+    """A constant wall-clock time."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
-def instant(day: Column, seconds: Column) -> Column:
+def instant(day: Sql, seconds: Sql) -> Sql:
     """The midnight that starts ``day`` plus ``seconds``; 25:26:00 lands on the next date."""
-    return day.cast("timestamp_ntz") + seconds.cast("interval second")
+    return f"(CAST({day} AS TIMESTAMP_NTZ) + CAST({seconds} AS INTERVAL SECOND))"
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: Sql, end: Sql) -> Sql:
     """``end - start`` in signed seconds, truncated toward zero."""
-    return (end - start).cast("bigint")
+    return f"CAST({end} - {start} AS BIGINT)"
 
 
-def service_day_of(moment: Column, day_start_hour: int = DAY_START_HOUR) -> Column:
+def service_day_of(moment: Sql, day_start_hour: int = DAY_START_HOUR) -> Sql:
     """The service day of a local time: the hours before the day starts belong to the previous date."""
-    return (moment - F.lit(day_start_hour).cast("interval hour")).cast("date")
+    return f"date({moment} - INTERVAL {day_start_hour:d} HOURS)"
 
 
-def service_time_of(moment: Column, day_start_hour: int = DAY_START_HOUR) -> Column:
+def service_time_of(moment: Sql, day_start_hour: int = DAY_START_HOUR) -> Sql:
     """``HH:mm:ss`` on the service day's clock, where 01:26 reads ``25:26:00``."""
-    hour = F.pmod(F.hour(moment) - day_start_hour, F.lit(24)) + day_start_hour
-    colon = F.lit(":")
-    return F.concat(_digits(hour, 2), colon, _digits(F.minute(moment), 2), colon, _digits(F.second(moment), 2))
+    hour = f"pmod(hour({moment}) - {day_start_hour:d}, 24) + {day_start_hour:d}"
+    hh, mm, ss = (f"lpad(string({part}), 2, '0')" for part in (hour, f"minute({moment})", f"second({moment})"))
+    return f"concat({hh}, ':', {mm}, ':', {ss})"
 
 
-def time_text(moment: Column) -> Column:
+def time_text(moment: Sql) -> Sql:
     """``HH:mm:ss`` on the ordinary clock, without the fraction."""
     return service_time_of(moment, day_start_hour=0)
 
 
-def day_text(day: Column) -> Column:
+def day_text(day: Sql) -> Sql:
     """A date as ``yyyyMMdd``."""
-    return _digits(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), 8)
+    return f"replace(string({day}), '-', '')"
 
 
-def is_business_day(day: Column) -> Column:
+def is_business_day(day: Sql) -> Sql:
     """Monday to Friday; public holidays are not considered."""
-    return F.weekday(day) < 5
+    return f"(weekday({day}) < 5)"
 
 
-def window_start(moment: Column, minutes: int) -> Column:
+def window_start(moment: Sql, minutes: int) -> Sql:
     """The start of the ``minutes``-long window that holds a time, with windows counted from midnight."""
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    return instant(moment.cast("date"), (minute_of_day - minute_of_day % minutes) * 60)
+    return instant(f"date({moment})", f"(hour({moment}) * 60 + minute({moment})) DIV {minutes:d} * {minutes * 60:d}")
 
 
-def local_time(utc: Column, zone: str = LOCAL_ZONE) -> Column:
+def local_time(utc: Sql, zone: str = LOCAL_ZONE) -> Sql:
     """What the clocks of ``zone`` showed at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return f"convert_timezone('UTC', {quoted(zone)}, {utc})"
 
 
-def epoch_seconds(local: Column, zone: str = LOCAL_ZONE) -> Column:
+def epoch_seconds(local: Sql, zone: str = LOCAL_ZONE) -> Sql:
     """A wall-clock time of ``zone`` as seconds since the Unix epoch."""
-    return seconds_between(wall_clock(_UNIX_EPOCH), F.convert_timezone(F.lit(zone), F.lit("UTC"), local))
-
-
-def _digits(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+    return seconds_between(wall_clock(datetime(1970, 1, 1)), f"convert_timezone({quoted(zone)}, 'UTC', {local})")

@@ -4,41 +4,43 @@ Boards know an 8-digit station code and a train number. The timetable embeds the
 end of its stop ids, and the train number in characters 6 to 11 of its trip ids.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from railtide.functions.clock import day_text
+from railtide.functions import Sql
 from railtide.functions.parsing import parse_day
 
 STATION_ID_LENGTH = 7
 BOARD_CODE_LENGTH = 8
 
 
-def station_of_stop(stop_id: Column) -> Column:
+def station_of_stop(stop_id: Sql) -> Sql:
     """The station id that ends a timetable stop id."""
-    return stop_id.substr(-STATION_ID_LENGTH, STATION_ID_LENGTH)
+    return f"substr({stop_id}, -{STATION_ID_LENGTH})"
 
 
-def station_of_code(code: Column) -> Column:
+def station_of_code(code: Sql) -> Sql:
     """The station id that starts a 7- or 8-digit station code."""
-    return code.substr(1, STATION_ID_LENGTH)
+    return f"substr({code}, 1, {STATION_ID_LENGTH})"
 
 
-def train_of_trip(trip_id: Column) -> Column:
+def train_of_trip(trip_id: Sql) -> Sql:
     """The train number inside a timetable trip id."""
-    return trip_id.substr(6, 6)
+    return f"substr({trip_id}, 6, 6)"
+
+
+def day_train_num(day_text: Sql, train_num: Sql) -> Sql:
+    """``yyyyMMdd_<train number>``: train numbers repeat daily, so the service day is part of a train's name."""
+    return f"concat({day_text}, '_', {train_num})"
 
 
-def day_train_num(service_day: Column, train_num: Column) -> Column:
-    """``yyyyMMdd_<train number>``: train numbers repeat daily, so the day is part of a train's name."""
-    return F.concat(day_text(service_day), F.lit("_"), train_num)
+def day_text_of_key(key: Sql) -> Sql:
+    """The ``yyyyMMdd`` that starts a ``day_train_num``, unchecked."""
+    return f"substr({key}, 1, 8)"
 
 
-def day_of_key(key: Column) -> Column:
+def day_of_key(key: Sql) -> Sql:
     """The service day that a ``day_train_num`` names; null if the key is malformed."""
-    return F.when(key.substr(9, 1) == "_", parse_day(key.substr(1, 8)))
+    return f"if(substr({key}, 9, 1) = '_', {parse_day(day_text_of_key(key))}, NULL)"
 
 
-def train_of_key(key: Column) -> Column:
+def train_of_key(key: Sql) -> Sql:
     """The train number that a ``day_train_num`` names."""
-    return F.substr(key, F.lit(10))
+    return f"substr({key}, 10)"

@@ -1,28 +1,48 @@
-"""Conditions over several columns, and lookups in small constant tables."""
+"""Literals, lookups in small constant tables, and conditions over several columns."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from railtide.functions import Sql
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+def quoted(text: str) -> Sql:
+    """Any text as a string literal."""
+    escaped = "".join(f"\\u{ord(character):04x}" if character in "\\'$" else character for character in text)
+    return f"'{escaped}'"
+
+
+def text_array(texts: Iterable[str]) -> Sql:
+    """An array of string literals."""
+    return f"CAST(array({', '.join(map(quoted, texts))}) AS ARRAY<STRING>)"
+
+
+def one_of(value: Sql, texts: Iterable[str]) -> Sql:
+    """Whether the value equals one of the texts; false if there are none."""
+    options = ", ".join(map(quoted, texts))
+    return f"({value} IN ({options}))" if options else "false"
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """Whether none of the columns is null. Zero and false count as present."""
-    return all_of(F.col(name).isNotNull() for name in names)
+def within(value: Sql, bounds: tuple[int, int]) -> Sql:
+    """Whether the value lies between two whole numbers, both included."""
+    return f"({value} BETWEEN {bounds[0]:d} AND {bounds[1]:d})"
+
+
+def lookup(key: Sql, results: Mapping[str, Sql]) -> Sql:
+    """The expression that belongs to a text key, or null."""
+    branches = " ".join(f"WHEN {quoted(text)} THEN {result}" for text, result in results.items())
+    return f"CASE {key} {branches} END"
+
+
+def all_of(conditions: Iterable[Sql]) -> Sql:
+    """The conjunction of the conditions; true if there are none."""
+    return f"({' AND '.join(f'({condition})' for condition in conditions) or 'true'})"
 
 
-def all_finite(names: Iterable[str]) -> Column:
-    """Whether every column is a usable number. Spark orders NaN above infinity, so NaN fails too."""
-    return all_of(F.abs(F.col(name).cast("double")) < float("inf") for name in names)
+def all_present(values: Iterable[Sql]) -> Sql:
+    """Whether none of the values is null. Zero and false count as present."""
+    return all_of(f"{value} IS NOT NULL" for value in values)
 
 
-def lookup(constants: Mapping[str, object], key: Column) -> Column:
-    """The constant that belongs to a key, or null."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in constants.items() for item in pair)), key)
+def all_finite(values: Iterable[Sql]) -> Sql:
+    """Whether every value is a usable number. Spark orders NaN above infinity, so NaN fails too."""
+    return all_of(f"abs(double({value})) < double('inf')" for value in values)

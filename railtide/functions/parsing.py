@@ -4,9 +4,7 @@ Spark's own casts are too forgiving for this data: they trim spaces and accept `
 Each reader therefore checks the exact shape of the text first.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from railtide.functions import Sql
 from railtide.network import MISSING_TEXT
 
 INTEGER_PATTERN = r"-?\d{1,9}"
@@ -17,47 +15,45 @@ SERVICE_TIME_PATTERN = r"\d{1,2}:[0-5]\d:[0-5]\d"
 BOARD_TIME_PATTERN = r"(?!01/01/0001 0[0-2])\d\d/\d\d/(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text matches. Unlike ``$``, this lets no final line break through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: Sql) -> Sql:
     """An optional minus and one to nine digits, as an int."""
-    return F.when(matches(text, INTEGER_PATTERN), text.try_cast("int"))
+    return f"if({matches(text, INTEGER_PATTERN)}, int({text}), NULL)"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Sql) -> Sql:
     """An integer with an optional point and digits, as a double."""
-    return F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double"))
+    return f"if({matches(text, DECIMAL_PATTERN)}, double({text}), NULL)"
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: Sql) -> Sql:
     """A real date written ``yyyyMMdd``."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(matches(text, DAY_PATTERN), iso.try_cast("date"))
+    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return f"if({matches(text, DAY_PATTERN)}, try_cast({iso} AS DATE), NULL)"
 
 
-def parse_service_time(text: Column) -> Column:
+def parse_service_time(text: Sql) -> Sql:
     """``H:mm:ss`` or ``HH:mm:ss`` as seconds since midnight. Hours may pass 23."""
-    hours = F.substring_index(text, ":", 1).try_cast("int")
-    minutes = text.substr(-5, 2).try_cast("int")
-    seconds = text.substr(-2, 2).try_cast("int")
-    return F.when(matches(text, SERVICE_TIME_PATTERN), hours * 3600 + minutes * 60 + seconds)
+    hours, minutes, seconds = f"substring_index({text}, ':', 1)", f"substr({text}, -5, 2)", f"substr({text}, -2, 2)"
+    total = f"int({hours}) * 3600 + int({minutes}) * 60 + int({seconds})"
+    return f"if({matches(text, SERVICE_TIME_PATTERN)}, {total}, NULL)"
 
 
-def parse_board_time(text: Column) -> Column:
+def parse_board_time(text: Sql) -> Sql:
     """A real minute written ``dd/MM/yyyy HH:mm``, as a wall-clock timestamp."""
-    iso_day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    iso = F.concat(iso_day, text.substr(11, 6))
-    return F.when(matches(text, BOARD_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    iso = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', substr({text}, 1, 2), substr({text}, 11, 6))"
+    return f"if({matches(text, BOARD_TIME_PATTERN)}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
 
 
-def known(text: Column) -> Column:
+def known(text: Sql) -> Sql:
     """The text, or null where it is the upstream marker for a missing value."""
-    return F.when(text != MISSING_TEXT, text)
+    return f"if({text} = '{MISSING_TEXT}', NULL, {text})"
 
 
-def non_empty(text: Column) -> Column:
+def non_empty(text: Sql) -> Sql:
     """The text, or null where it is empty."""
-    return F.when(text != "", text)
+    return f"if({text} = '', NULL, {text})"

@@ -4,26 +4,32 @@
 for an empty document, and two documents run together for the first of them.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from railtide.functions import Sql
 
 # What XML allows around the root: white space, comments, processing instructions and a document type.
 _MISC = r"\s++|<!--.*?-->|<\?.*?\?>"
-_BEFORE_ROOT = rf"(?s)\A(\uFEFF?(?>{_MISC}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<)([^\s/>]++)"
+_BEFORE_ROOT = rf"\x{{FEFF}}?(?>{_MISC}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
 _AFTER_ROOT = rf"(?>{_MISC})*+\z"
-_ATTRIBUTES = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
-_EMPTY_DOCUMENT = rf"{_BEFORE_ROOT}{_ATTRIBUTES}/>{_AFTER_ROOT}"
-_FILLED_DOCUMENT = rf"{_BEFORE_ROOT}({_ATTRIBUTES}>.*</)\2(\s*>{_AFTER_ROOT})"
+
+_ROOT_OPENS = rf"(?s)\A({_BEFORE_ROOT}<)([\p{{L}}_:][\p{{L}}\w:.-]*+)"
+_ATTRIBUTES = r"(?:[^\x22\x27/>]++|\x22[^\x22]*+\x22|\x27[^\x27]*+\x27)*+"
+_EMPTY_DOCUMENT = rf"{_ROOT_OPENS}{_ATTRIBUTES}/>{_AFTER_ROOT}"
+_FILLED_DOCUMENT = rf"{_ROOT_OPENS}({_ATTRIBUTES}>.*</)\2(\s*>{_AFTER_ROOT})"
 
 _CORRUPT = "_corrupt_document"
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """A struct of the ``root`` element's name and its ``content``; null unless the text is well-formed XML."""
+def root_name(text: Sql) -> Sql:
+    """The name of a well-formed document's root element."""
+    return f"regexp_extract({text}, r'{_ROOT_OPENS}', 2)"
+
+
+def parse_document(text: Sql, schema: str) -> Sql:
+    """The content of the root element as a struct; null unless the whole text is well-formed XML."""
     # Under a name of their own, the outermost tags only pair up if one element spans the whole text.
-    single_root = F.regexp_replace(text, _FILLED_DOCUMENT, "$1_root$3_root$4")
-    framed = F.when(text.rlike(_EMPTY_DOCUMENT), text).when(text.rlike(_FILLED_DOCUMENT), single_root)
-    content = F.from_xml(framed, f"{schema}, {_CORRUPT} string", {"columnNameOfCorruptRecord": _CORRUPT})
-    root = F.regexp_extract(text, _BEFORE_ROOT, 2)
-    sound = F.filter(F.array(content), lambda parsed: parsed.isNotNull() & parsed[_CORRUPT].isNull())
-    return F.get(F.transform(sound, lambda parsed: F.struct(root.alias("root"), parsed.alias("content"))), 0)
+    framed = f"""
+        CASE WHEN {text} RLIKE r'{_FILLED_DOCUMENT}' THEN regexp_replace({text}, r'{_FILLED_DOCUMENT}', '$1_r$3_r$4')
+             WHEN {text} RLIKE r'{_EMPTY_DOCUMENT}' THEN {text}
+        END"""
+    content = f"from_xml({framed}, '{schema}, {_CORRUPT} string', map('columnNameOfCorruptRecord', '{_CORRUPT}'))"
+    return f"get(filter(array({content}), parsed -> parsed.{_CORRUPT} IS NULL), 0)"

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.columns import MODEL_FEATURES
+from railtide.functions import Sql
 from railtide.models.preprocessing import fit_scalers, quadratic_terms, standardize
-from railtide.relational import small_frame
+from railtide.relational import aggregate, select, small_frame
 
 # Directions with less than this share of the largest variance are collinearity, not signal.
 _COLLINEAR_BELOW = 1e-11
@@ -34,18 +35,18 @@ class LinearSpec:
         if self.label_threshold is not None and self.last_delay_threshold is not None:
             raise ValueError("a model takes a threshold on the label or on the last observed delay, not both")
 
-    def in_scope(self) -> Column:
+    def in_scope(self) -> Sql:
         """Whether a row is of the kind that the model is meant for."""
         if self.label_threshold is not None:
-            return F.col("label") >= self.label_threshold
+            return f"(label >= {self.label_threshold:d})"
         if self.last_delay_threshold is not None:
-            return F.col("last_observed_delay") >= self.last_delay_threshold
-        return F.lit(True)
+            return f"(last_observed_delay >= {self.last_delay_threshold:d})"
+        return "true"
 
-    def terms(self) -> list[Column]:
+    def terms(self) -> list[Sql]:
         """The constant and the other terms of the model, over standardised rows."""
         scaled = [f"z_{name}" for name in self.features]
-        return [F.lit(1.0), *(quadratic_terms(scaled) if self.polynomial else map(F.col, scaled))]
+        return quadratic_terms(scaled) if self.polynomial else ["1D", *scaled]
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,8 @@ class LineModels:
         weighted = _standardized(rows, self.scalers, self.spec).join(
             F.broadcast(small_frame(self.spark, weights, "line string, weights array<double>")), "line"
         )
-        prediction = sum(F.col("weights")[position] * term for position, term in enumerate(self.spec.terms()))
-        return weighted.select(*rows.columns, prediction.alias("predicted_delay"))
+        prediction = " + ".join(f"get(weights, {position}) * {term}" for position, term in enumerate(self.spec.terms()))
+        return select(weighted, *rows.columns, predicted_delay=prediction)
 
     def coefficients(self) -> DataFrame:
         """Per line: ``n_rows`` in scope, and ``coefficients`` and ``intercept`` for *unscaled* ``features``."""
@@ -84,9 +85,9 @@ class LineModels:
 def fit_line_models(rows: DataFrame, spec: LinearSpec = LinearSpec()) -> LineModels:
     """Fit each line with at least ``min_rows`` selected rows in scope, on those of them that are not ``is_test``."""
     in_scope = rows.where(spec.in_scope())
-    enough = fit_scalers(in_scope, spec.features).where(F.col("n_rows") >= spec.min_rows)
+    enough = fit_scalers(in_scope, spec.features).where(f"n_rows >= {spec.min_rows:d}")
     scalers = {scaler.line: scaler.asDict() for scaler in enough.collect()}
-    products = _sum_products(_standardized(in_scope.where(~F.col("is_test")), scalers, spec), spec.terms())
+    products = _sum_products(_standardized(in_scope.where("NOT is_test"), scalers, spec), spec.terms())
     return LineModels(rows.sparkSession, spec, scalers, {line: _solve(sums) for line, sums in products.items()})
 
 
@@ -95,19 +96,17 @@ def _standardized(rows: DataFrame, scalers: dict[str, dict], spec: LinearSpec) -
     return standardize(rows, small_frame(rows.sparkSession, list(scalers.values()), schema), spec.features)
 
 
-def _sum_products(rows: DataFrame, terms: list[Column]) -> dict[str, np.ndarray]:
+def _sum_products(rows: DataFrame, terms: list[Sql]) -> dict[str, np.ndarray]:
     """Per line the matrix ``X'[X y]``.
 
     Each matrix row is a group of its own. One group with every product as a column would be too wide for
     Spark to generate code for once the model is polynomial.
     """
-    names = [f"term_{position}" for position in range(len(terms))]
-    design = rows.select("line", "label", *(term.alias(name) for name, term in zip(names, terms)))
-    sums = (
-        design.select("*", F.posexplode(F.array(*names)).alias("position", "factor"))
-        .groupBy("line", "position")
-        .agg(F.array(*(F.sum(F.col("factor") * F.col(name)) for name in [*names, "label"])))
-    )
+    named = {f"term_{position}": term for position, term in enumerate(terms)}
+    design = select(rows, "line", "label", **named)
+    per_term = design.selectExpr("*", f"posexplode(array({', '.join(named)})) AS (position, factor)")
+    matrix_row = ", ".join(f"sum(factor * {name})" for name in [*named, "label"])
+    sums = aggregate(per_term, ["line", "position"], products=f"array({matrix_row})")
     matrices: dict[str, np.ndarray] = {}
     for line, position, products in sums.collect():
         matrices.setdefault(line, np.zeros((len(terms), len(terms) + 1)))[position] = products

@@ -3,21 +3,23 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtide.functions import Sql
+from railtide.functions.logic import one_of
 from railtide.network import MODEL_LINES
+from railtide.relational import aggregate, select
 
 
 def fit_scalers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per model line: ``n_rows`` and each feature's ``mean_`` and population ``deviation_``, 0 if constant."""
-    statistics = []
+    statistics = {}
     for name in features:
-        value = F.col(name).cast("double")
+        statistics[f"mean_{name}"] = f"avg(double({name}))"
         # Float noise leaves a constant with a tiny deviation, so constancy is judged on the values themselves.
-        deviation = F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
-        statistics += [F.avg(value).alias(f"mean_{name}"), deviation.alias(f"deviation_{name}")]
-    return rows.where(F.col("line").isin(*MODEL_LINES)).groupBy("line").agg(F.count("*").alias("n_rows"), *statistics)
+        statistics[f"deviation_{name}"] = f"if(min({name}) < max({name}), stddev_pop(double({name})), 0)"
+    return aggregate(rows.where(one_of("line", MODEL_LINES)), ["line"], n_rows="count(*)", **statistics)
 
 
 def standardize(rows: DataFrame, scalers: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -25,14 +27,14 @@ def standardize(rows: DataFrame, scalers: DataFrame, features: Sequence[str]) ->
 
     There is at most one scaler per model line, so they are broadcast.
     """
-    scaled = []
-    for name in features:
-        value, mean, deviation = F.col(name).cast("double"), F.col(f"mean_{name}"), F.col(f"deviation_{name}")
-        scaled.append(F.when(deviation > 0, (value - mean) / deviation).when(value.isNotNull(), 0.0).alias(f"z_{name}"))
-    return rows.join(F.broadcast(scalers), "line").select(*rows.columns, *scaled)
+    scaled = {
+        f"z_{name}": f"if(deviation_{name} > 0, (double({name}) - mean_{name}) / deviation_{name}, 0)"
+        for name in features
+    }
+    return select(rows.join(F.broadcast(scalers), "line"), *rows.columns, **scaled)
 
 
-def quadratic_terms(names: Sequence[str]) -> list[Column]:
-    """The columns as numbers, followed by all their products: x1*x1, x1*x2, ..., x2*x2, and so on."""
-    values = [F.col(name).cast("double") for name in names]
-    return values + [left * right for left, right in combinations_with_replacement(values, 2)]
+def quadratic_terms(names: Sequence[str]) -> list[Sql]:
+    """The constant 1, the columns as numbers, then all their products: x1*x1, x1*x2, ..., x2*x2, and so on."""
+    values = [f"double({name})" for name in names]
+    return ["1D", *values, *(f"{left} * {right}" for left, right in combinations_with_replacement(values, 2))]

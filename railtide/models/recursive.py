@@ -1,13 +1,15 @@
 """A stop-by-stop forecast: learn how delay carries to the next stop, then apply that along the train."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from railtide.columns import RUN
+from railtide.functions.logic import within
 from railtide.network import PLAUSIBLE_DELAY
 from railtide.operators.features import remaining_stops
 from railtide.operators.propagation import with_previous_stop
-from railtide.relational import as_lookup
+from railtide.operators.snapshots import RUN_AT_SNAPSHOT
+from railtide.relational import aggregate, as_lookup, derive, select
+
+_LINE_DAY = ["service_day", "line"]
 
 
 def carry_over_models(frame: DataFrame) -> DataFrame:
@@ -16,31 +18,26 @@ def carry_over_models(frame: DataFrame) -> DataFrame:
     A straight line needs just five sums, and sums add up across days, so all days' models come from one pass.
     A line has no model until its earlier days hold two different previous delays.
     """
-    is_pair = F.col("delay").between(*PLAUSIBLE_DELAY) & F.col("previous_delay").between(*PLAUSIBLE_DELAY)
-    x, y = (F.when(is_pair, F.col(name).cast("double")) for name in ("previous_delay", "delay"))
-    sums = {"n": F.count(x), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y)}
-    daily = (
-        with_previous_stop(frame.where(F.col("line").isNotNull()))
-        .groupBy("service_day", "line")
-        .agg(*(total.alias(name) for name, total in sums.items()), F.min(x).alias("low"), F.max(x).alias("high"))
+    is_pair = f"{within('delay', PLAUSIBLE_DELAY)} AND {within('previous_delay', PLAUSIBLE_DELAY)}"
+    pairs = select(
+        with_previous_stop(frame.where("line IS NOT NULL")),
+        *_LINE_DAY,
+        x=f"if({is_pair}, double(previous_delay), NULL)",
+        y=f"if({is_pair}, double(delay), NULL)",
     )
+    sums = {"n": "count(x)", "x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "xy": "sum(x * y)"}
+    daily = aggregate(pairs, _LINE_DAY, **sums, low="min(x)", high="max(x)")
 
-    earlier = Window.partitionBy("line").orderBy("service_day").rowsBetween(Window.unboundedPreceding, -1)
-    n, sum_x, sum_y, sum_xx, sum_xy = (F.sum(name).over(earlier) for name in sums)
-    varies = F.min("low").over(earlier) < F.max("high").over(earlier)
-    slope = F.when(varies, F.try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x))
-    intercept = F.try_divide(sum_y - slope * sum_x, n)
-    return daily.select("service_day", "line", intercept.alias("intercept"), slope.alias("slope"))
+    earlier = "OVER (PARTITION BY line ORDER BY service_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = {name: f"sum({name}) {earlier}" for name in sums}
+    history = select(daily, *_LINE_DAY, **totals, varies=f"min(low) {earlier} < max(high) {earlier}")
+    sloped = derive(history.where("varies"), slope="try_divide(n * xy - x * y, n * xx - x * x)")
+    return select(sloped, *_LINE_DAY, "slope", intercept="(y - slope * x) / n")
 
 
 def roll_forward(frame: DataFrame, at: str) -> DataFrame:
     """Per remaining stop at a service time: its ``step`` from the anchor and the delay carried that far."""
-    step = F.row_number().over(Window.partitionBy(*RUN, "snapshot_s").orderBy("stop_sequence", "stop_id"))
-    stops = remaining_stops(frame, at).withColumn("step", step)
-    carried = F.aggregate(
-        F.sequence(F.lit(1), "step"),
-        F.col("last_observed_delay").cast("double"),
-        lambda delay, _: F.col("intercept") + F.col("slope") * delay,
-    )
-    modelled = stops.join(as_lookup(carry_over_models(frame)), ["service_day", "line"], "left")
-    return modelled.withColumn("predicted_delay", carried)
+    step = f"row_number() OVER ({RUN_AT_SNAPSHOT} ORDER BY stop_sequence, stop_id)"
+    stops = derive(remaining_stops(frame, at), step=step).join(as_lookup(carry_over_models(frame)), _LINE_DAY, "left")
+    carried = "aggregate(sequence(1, step), double(last_observed_delay), (before, _) -> intercept + slope * before)"
+    return derive(stops, predicted_delay=carried)

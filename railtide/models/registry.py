@@ -3,24 +3,26 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide import __version__
 from railtide.columns import NUMERIC_FEATURES
-from railtide.functions.clock import day_text, wall_clock
+from railtide.functions import Sql
+from railtide.functions.clock import wall_clock
+from railtide.functions.logic import one_of, quoted
 from railtide.network import MODEL_LINES
 from railtide.periods import DayRange
-from railtide.relational import top_per_key
+from railtide.relational import select, top_per_key
 from railtide.storage.tables import VersionedTable, partition_name
 
 
 def latest_models(registry: DataFrame, library_version: str | None = None) -> DataFrame:
     """The newest row of each model line, optionally among one library version's. The greater id breaks a tie."""
-    candidates = registry.where(F.col("line").isin(*MODEL_LINES))
+    candidates = registry.where(one_of("line", MODEL_LINES))
     if library_version is not None:
-        candidates = candidates.where(F.col("library_version") == library_version)
-    return top_per_key(candidates, ["line"], [F.desc_nulls_last("created_ts"), F.desc("model_id")])
+        candidates = candidates.where(f"library_version = {quoted(library_version)}")
+    return top_per_key(candidates, ["line"], "created_ts DESC NULLS LAST, model_id DESC")
 
 
 def with_predictions(
@@ -37,24 +39,20 @@ def with_predictions(
     Models list features in any order. Each is turned into one weight column per feature before it is
     broadcast (one row per model line), which leaves plain arithmetic to do per row.
     """
-    features, coefficients = F.col("features"), F.col("coefficients")
-    is_sound = (
-        (F.array_size(features) == F.array_size(coefficients))
-        & F.forall(features, lambda name: name.isin(list(available)))
-        & F.forall(coefficients, lambda coefficient: coefficient.isNotNull())
-    )
-    models = latest_models(registry, library_version).select(
+    is_sound = f"""
+        array_size(features) = array_size(coefficients)
+        AND forall(features, name -> {one_of("name", available)})
+        AND forall(coefficients, coefficient -> coefficient IS NOT NULL)"""
+    models = select(
+        latest_models(registry, library_version),
         "line",
         "model_id",
-        F.when(is_sound, F.col("intercept")).alias("intercept"),
-        *(_weight_of(name).alias(f"weight_{name}") for name in available),
+        intercept=f"if({is_sound}, intercept, NULL)",
+        **{f"weight_{name}": _weight_of(name) for name in available},
     )
-    prediction = F.col("intercept")
-    for name in available:
-        weight, value = F.col(f"weight_{name}"), F.col(name).cast("double")
-        prediction += F.when(weight.isNull(), 0.0).when(~F.isnan(value), weight * value)
+    terms = [f"if(weight_{name} IS NULL, 0, weight_{name} * nanvl(double({name}), NULL))" for name in available]
     scored = rows.join(F.broadcast(models), "line", "left")
-    return scored.select(*rows.columns, "model_id", prediction.alias("predicted_delay"))
+    return select(scored, *rows.columns, "model_id", predicted_delay=" + ".join(["intercept", *terms]))
 
 
 def register_models(
@@ -72,27 +70,25 @@ def register_models(
     """
     partition = partition_name(training_run=training_run)
     if partition not in registry.locations():
-        newest = registry.read().select(F.struct(F.max("model_id").alias("id"), F.max("created_ts").alias("ts"))).scalar()
-        rows = models.withColumn("newest", newest).select(
-            (F.coalesce("newest.id", F.lit(0)) + F.row_number().over(Window.orderBy("line"))).alias("model_id"),
-            F.greatest("newest.ts", wall_clock(run_time)).alias("created_ts"),
-            "line",
-            day_text(F.lit(trained_on.first)).alias("training_set_start"),
-            day_text(F.lit(trained_on.last)).alias("training_set_end"),
-            "features",
-            "coefficients",
-            "intercept",
-            F.lit(__version__).alias("library_version"),
-            F.lit("scaler, regressor").alias("model_steps"),
-            "score_description",
-            F.lit(delay_threshold).cast("int").alias("delay_threshold"),
-            F.lit(training_run).alias("training_run"),
+        newest = registry.read().selectExpr("struct(max(model_id) AS id, max(created_ts) AS ts)").scalar()
+        days = trained_on.as_texts()
+        rows = select(
+            models.withColumn("newest", newest),
+            *("line", "features", "coefficients", "intercept", "score_description"),
+            model_id="coalesce(newest.id, 0) + row_number() OVER (ORDER BY line)",
+            created_ts=f"greatest(newest.ts, {wall_clock(run_time)})",
+            training_set_start=quoted(days[0]),
+            training_set_end=quoted(days[-1]),
+            library_version=quoted(__version__),
+            model_steps="'scaler, regressor'",
+            delay_threshold="int(NULL)" if delay_threshold is None else f"int({delay_threshold:d})",
+            training_run=quoted(training_run),
         )
         registry.replace_partitions(rows, [partition])
     return registry.read([partition])
 
 
-def _weight_of(feature: str) -> Column:
+def _weight_of(feature: str) -> Sql:
     """The sum of a model's coefficients for one feature; null if the model does not name it."""
-    own = F.filter("coefficients", lambda _, position: F.get("features", position) == feature)
-    return F.when(F.array_size(own) > 0, F.aggregate(own, F.lit(0.0), lambda total, coefficient: total + coefficient))
+    own = f"filter(coefficients, (coefficient, position) -> get(features, position) = {quoted(feature)})"
+    return f"aggregate({own}, double(NULL), (total, coefficient) -> coalesce(total, 0) + coefficient)"

@@ -2,62 +2,47 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from railtide.functions import Sql
 from railtide.network import LARGE_DELAY_SECONDS
-from railtide.relational import by_dimension
+from railtide.relational import aggregate, by_dimension, derive
 
-# The column that holds each forecast.
-FORECASTS = {"model": "predicted_delay", "naive": "last_observed_delay"}
+# The error of each forecast.
+ERRORS = {"model": "(label - predicted_delay)", "naive": "(label - double(last_observed_delay))"}
 
 
-def error_of(forecast: str) -> Column:
-    """The label minus one of the ``FORECASTS``."""
-    return F.col("label") - F.col(FORECASTS[forecast]).cast("double")
-
-
-def mean_absolute_errors(among: Column | None = None, suffix: str = "") -> list[Column]:
+def mean_absolute_errors(among: Sql = "true", suffix: str = "") -> dict[str, Sql]:
     """The aggregates ``model_mae`` and ``naive_mae``, optionally over some of the rows only."""
-    counted = F.lit(True) if among is None else among
-    return [F.avg(F.when(counted, F.abs(error_of(name)))).alias(f"{name}_mae{suffix}") for name in FORECASTS]
+    return {f"{forecast}_mae{suffix}": f"avg(if({among}, abs({error}), NULL))" for forecast, error in ERRORS.items()}
 
 
 def scores_by_delay_size(scored: DataFrame, large_from: int = LARGE_DELAY_SECONDS) -> DataFrame:
     """MAE, MSE, R² and explained variance per line, ``segment`` (all, large, small) and ``forecast``."""
-    label = F.col("label")
-    label_variance = F.when(F.min(label) < F.max(label), F.var_pop(label))
-    per_forecast = []
-    for forecast in FORECASTS:
-        error = error_of(forecast)
-        scores = {
-            "forecast": F.lit(forecast),
-            "n_rows": F.count("*"),
-            "mae": F.avg(F.abs(error)),
-            "mse": F.avg(error * error),
-            "r2": 1 - F.avg(error * error) / label_variance,
-            "explained_variance": 1 - F.var_pop(error) / label_variance,
-        }
-        per_forecast.append(F.struct(*(score.alias(name) for name, score in scores.items())))
-    segments = F.array(F.lit("all"), F.when(label >= large_from, "large").otherwise("small"))
-    return (
-        scored.withColumn("segment", F.explode(segments))
-        .groupBy("line", "segment")
-        .agg(F.array(*per_forecast).alias("scores"))
-        .select("line", "segment", F.inline("scores"))
+    label_variance = "if(min(label) < max(label), var_pop(label), NULL)"
+    per_forecast = ", ".join(
+        f"""struct(
+            '{forecast}' AS forecast,
+            count(*) AS n_rows,
+            avg(abs({error})) AS mae,
+            avg({error} * {error}) AS mse,
+            1 - avg({error} * {error}) / {label_variance} AS r2,
+            1 - var_pop({error}) / {label_variance} AS explained_variance)"""
+        for forecast, error in ERRORS.items()
     )
+    segmented = derive(scored, segment=f"explode(array('all', if(label >= {large_from:d}, 'large', 'small')))")
+    scores = aggregate(segmented, ["line", "segment"], scores=f"array({per_forecast})")
+    return scores.selectExpr("line", "segment", "inline(scores)")
 
 
-def model_errors_by(scored: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+def model_errors_by(scored: DataFrame, dimensions: Mapping[str, Sql]) -> DataFrame:
     """The model's and the naive mean absolute error per line and value of each dimension."""
-    grouped = by_dimension(scored, dimensions).groupBy("line", "dimension", "dimension_value")
-    return grouped.agg(F.count("*").alias("n_rows"), *mean_absolute_errors())
+    keys = ("line", "dimension", "dimension_value")
+    return aggregate(by_dimension(scored, dimensions), keys, n_rows="count(*)", **mean_absolute_errors())
 
 
 def naive_errors_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The naive forecast's mean absolute and squared error per value of each column. Needs no model."""
-    error = error_of("naive")
-    grouped = by_dimension(rows, {name: F.col(name) for name in columns}).groupBy("dimension", "dimension_value")
-    return grouped.agg(
-        F.count("*").alias("n_rows"), F.avg(F.abs(error)).alias("naive_mae"), F.avg(error * error).alias("naive_mse")
-    )
+    errors = by_dimension(derive(rows, error=ERRORS["naive"]), {name: name for name in columns})
+    keys = ("dimension", "dimension_value")
+    return aggregate(errors, keys, n_rows="count(*)", naive_mae="avg(abs(error))", naive_mse="avg(error * error)")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.columns import MODEL_FEATURES, NUMERIC_FEATURES, RUN, SNAPSHOT_STOP
-from railtide.functions.logic import all_finite, all_of
+from railtide.functions.logic import all_finite, all_of, one_of, within
 from railtide.network import MODEL_LINES, PLAUSIBLE_DELAY, PREDICTED_STOPS_AHEAD
 from railtide.periods import DayRange
+from railtide.relational import derive
 
 _SPLIT_BUCKETS = 1_000_000
 
@@ -39,13 +39,9 @@ class Selection:
     def apply(self, training_rows: DataFrame) -> DataFrame:
         """The rows within all bounds whose features are all finite. Day and tempo prune saved partitions."""
         bounds = {"sequence_diff": self.stops_ahead, "label": self.label, "scheduled_trip_time": self.seconds_ahead}
-        return training_rows.where(
-            (F.col("tempo") == self.tempo)
-            & self.days.holds(F.col("service_day"))
-            & F.col("line").isin(list(self.lines))
-            & all_of(F.col(name).between(*bound) for name, bound in bounds.items() if bound is not None)
-            & all_finite(self.features)
-        )
+        saved = [f"tempo = {self.tempo:d}", self.days.holds("service_day"), one_of("line", self.lines)]
+        bounded = [within(name, bound) for name, bound in bounds.items() if bound is not None]
+        return training_rows.where(all_of([*saved, *bounded, all_finite(self.features)]))
 
 
 def with_split(rows: DataFrame, test_share: float = 0.3, seed: int = 1, by_run: bool = False) -> DataFrame:
@@ -56,5 +52,5 @@ def with_split(rows: DataFrame, test_share: float = 0.3, seed: int = 1, by_run:
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share lies between 0 and 1, unlike {test_share}")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *(RUN if by_run else SNAPSHOT_STOP)), F.lit(_SPLIT_BUCKETS))
-    return rows.withColumn("is_test", bucket < test_share * _SPLIT_BUCKETS)
+    bucket = f"pmod(xxhash64({seed:d}, {', '.join(RUN if by_run else SNAPSHOT_STOP)}), {_SPLIT_BUCKETS})"
+    return derive(rows, is_test=f"{bucket} < {int(test_share * _SPLIT_BUCKETS)}")

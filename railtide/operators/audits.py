@@ -1,13 +1,14 @@
 """Checks that stand in for the constraints a database would enforce, and that explain missing data."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from railtide.functions import Sql
 from railtide.functions.keys import BOARD_CODE_LENGTH, station_of_code
-from railtide.functions.parsing import parse_integer, parse_service_time
-from railtide.relational import as_lookup, union_all
+from railtide.functions.logic import lookup, one_of, quoted
+from railtide.functions.parsing import INTEGER_PATTERN, SERVICE_TIME_PATTERN, matches
+from railtide.relational import aggregate, as_lookup, select, small_frame, union_all
 from railtide.sources.feeds import DOWNLOAD
-from railtide.sources.schemas import TIMETABLE_TABLES
+from railtide.sources.schemas import TIMETABLE_TABLES, TimetableTable
 from railtide.sources.warehouse import Timetable
 
 # Check name: the table checked, the id column, and the table that should hold the same id.
@@ -21,8 +22,11 @@ _LINK_CHECKS = {
     "stop_time_without_stop": ("stop_times", "stop_id", "stops"),
 }
 
-# Columns of stop_times, and the reader that has to accept them.
-_FORMAT_CHECKS = {"departure_time": parse_service_time, "stop_sequence": parse_integer}
+# Check name: what a row of stop_times has to meet.
+_FORMAT_CHECKS = {
+    "unreadable_departure_time": matches("departure_time", SERVICE_TIME_PATTERN),
+    "unreadable_stop_sequence": matches("stop_sequence", INTEGER_PATTERN),
+}
 
 _DOWNLOADED_TABLE = [*DOWNLOAD, "table_name"]
 
@@ -32,45 +36,38 @@ def audit_timetable(timetable: Timetable) -> DataFrame:
     # Both sides of every link are counted per id in one aggregation. Unlike a join, it shrinks the rows of
     # a busy stop before they are shuffled.
     ids = union_all(
-        getattr(timetable, table).select(
-            F.lit(check).alias("check_name"), F.col(column).alias("id"), F.lit(is_checked).alias("is_checked")
-        )
+        select(getattr(timetable, table), check_name=quoted(check), id=column, is_checked=is_checked)
         for check, (checked, column, other) in _LINK_CHECKS.items()
-        for table, is_checked in ((checked, True), (other, False))
-    )
-    links = ids.groupBy("check_name", "id").agg(
-        F.count_if("is_checked").alias("rows"), (F.bool_and("is_checked") | F.col("id").isNull()).alias("fails")
-    )
-    verdicts = [_verdict(f"unreadable_{name}", 1, read(F.col(name)).isNull()) for name, read in _FORMAT_CHECKS.items()]
-    formats = timetable.stop_times.select(F.inline(F.array(*verdicts)))
-    names = [*_LINK_CHECKS, *(f"unreadable_{name}" for name in _FORMAT_CHECKS)]
-    for_empty_tables = links.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*(_verdict(name, 0, F.lit(False)) for name in names)))
-    )
-    return (
-        union_all([links.drop("id"), formats, for_empty_tables])
-        .groupBy("check_name")
-        .agg(F.sum("rows").alias("rows_checked"), F.sum(F.col("rows") * F.col("fails").cast("int")).alias("rows_failed"))
+        for table, is_checked in ((checked, "true"), (other, "false"))
     )
+    links = aggregate(ids, ["check_name", "id"], n="count_if(is_checked)", fails="bool_and(is_checked) OR id IS NULL")
+    formats = [
+        select(timetable.stop_times, check_name=quoted(check), n="1L", fails=f"{condition} IS NOT TRUE")
+        for check, condition in _FORMAT_CHECKS.items()
+    ]
+    nothing_checked = [{"check_name": check, "n": 0} for check in (*_LINK_CHECKS, *_FORMAT_CHECKS)]
+    for_empty_tables = small_frame(ids.sparkSession, nothing_checked, "check_name string, n bigint, fails boolean")
+    verdicts = union_all([links.drop("id"), *formats, for_empty_tables])
+    return aggregate(verdicts, ["check_name"], rows_checked="sum(n)", rows_failed="sum(if(fails, n, 0))")
 
 
 def audit_feeds(feed_lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per download and table: whether its file came, and its accepted, rejected, repeated and orphan records."""
-    expected = [
-        F.struct(F.lit(name).alias("table_name"), F.bool_or(F.col("file_name") == table.file_name).alias("file_present"))
+    expected = ", ".join(
+        f"struct({quoted(name)} AS table_name, bool_or(file_name = {quoted(table.file_name)}) AS file_present)"
         for name, table in TIMETABLE_TABLES.items()
-    ]
-    files = feed_lines.groupBy(*DOWNLOAD).agg(F.array(*expected).alias("files")).select(*DOWNLOAD, F.inline("files"))
+    )
+    files = aggregate(feed_lines, DOWNLOAD, files=f"array({expected})").selectExpr(*DOWNLOAD, "inline(files)")
 
     # Rejected records have no key, so they end up on one row per file.
-    per_key = records.groupBy(*_DOWNLOADED_TABLE, "key").count()
-    has_key = F.col("key").isNotNull()
-    counts = per_key.groupBy(*_DOWNLOADED_TABLE).agg(
-        F.sum(F.when(has_key, F.col("count"))).alias("accepted"),
-        F.sum(F.when(~has_key, F.col("count"))).alias("rejected"),
-        F.sum(F.when(has_key, F.col("count") - 1)).alias("repeated_keys"),
+    counts = aggregate(
+        aggregate(records, [*_DOWNLOADED_TABLE, "key"], n="count(*)"),
+        _DOWNLOADED_TABLE,
+        accepted="sum(if(key IS NULL, 0, n))",
+        rejected="sum(if(key IS NULL, n, 0))",
+        repeated_keys="sum(if(key IS NULL, 0, n - 1))",
     )
-    orphans = _count_orphans(records.where(F.col("reject_reason").isNull()))
+    orphans = _count_orphans(records.where("reject_reason IS NULL"))
     return files.join(counts, _DOWNLOADED_TABLE, "left").join(orphans, _DOWNLOADED_TABLE, "left").fillna(0)
 
 
@@ -79,51 +76,37 @@ def audit_polling(schedule: DataFrame, listed: DataFrame, boards: DataFrame, dep
 
     The first of these that is missing tells why a station has no observations.
     """
-    polled = boards.where(F.length("station_8d") == BOARD_CODE_LENGTH)
-    outcome = F.when(F.col("reason").isNull(), "answered").otherwise("rejected")
-    evidence = union_all(
-        rows.select(station.alias("station_id"), kind.alias("kind"))
-        for rows, station, kind in (
-            (schedule, F.col("station_id"), F.lit("scheduled")),
-            (listed, F.col("station_id"), F.lit("listed")),
-            (polled, station_of_code(F.col("station_8d")), outcome),
-            (departures, F.col("station_id"), F.lit("stored")),
-        )
-    )
-    kind = F.col("kind")
-    return (
-        evidence.groupBy("station_id")
-        .agg(
-            F.count_if(kind == "scheduled").alias("scheduled_stops"),
-            F.bool_or(kind == "listed").alias("listed"),
-            F.count_if(kind.isin("answered", "rejected")).alias("polls"),
-            F.count_if(kind == "answered").alias("answered_polls"),
-            F.count_if(kind == "stored").alias("stored_departures"),
-        )
-        .where(F.col("scheduled_stops") > 0)
-    )
-
-
-def _verdict(check_name: str, rows: int, fails: Column) -> Column:
-    return F.struct(F.lit(check_name).alias("check_name"), F.lit(rows).alias("rows"), fails.alias("fails"))
+    polled = boards.where(f"length(station_8d) = {BOARD_CODE_LENGTH}")
+    evidence = [
+        select(schedule, "station_id", kind="'scheduled'"),
+        select(listed, "station_id", kind="'listed'"),
+        select(polled, station_id=station_of_code("station_8d"), kind="if(reason IS NULL, 'answered', 'rejected')"),
+        select(departures, "station_id", kind="'stored'"),
+    ]
+    return aggregate(
+        union_all(evidence),
+        ["station_id"],
+        scheduled_stops="count_if(kind = 'scheduled')",
+        listed="bool_or(kind = 'listed')",
+        polls="count_if(kind IN ('answered', 'rejected'))",
+        answered_polls="count_if(kind = 'answered')",
+        stored_departures="count_if(kind = 'stored')",
+    ).where("scheduled_stops > 0")
 
 
 def _count_orphans(accepted: DataFrame) -> DataFrame:
     """Records with a foreign key that no accepted record of the same download has as its key."""
-    foreign_keys = [
-        F.when(
-            F.col("table_name") == table.name,
-            F.struct(F.lit(target).alias("target"), F.get("field_values", table.columns.index(column)).alias("id")),
-        )
-        for table in TIMETABLE_TABLES.values()
+    linked = {name: _foreign_keys(table) for name, table in TIMETABLE_TABLES.items() if table.foreign_keys}
+    pointing = accepted.selectExpr(*_DOWNLOADED_TABLE, "line_no", f"inline({lookup('table_name', linked)})")
+    targets = sorted({target for table in TIMETABLE_TABLES.values() for _, target in table.foreign_keys})
+    defined = select(accepted.where(one_of("table_name", targets)), *DOWNLOAD, target="table_name", id="get(key, 0)")
+    dangling = pointing.where("id IS NOT NULL").join(as_lookup(defined.distinct()), defined.columns, "left_anti")
+    return aggregate(dangling, _DOWNLOADED_TABLE, orphans="count(DISTINCT line_no)")
+
+
+def _foreign_keys(table: TimetableTable) -> Sql:
+    pointers = (
+        f"struct({quoted(target)} AS target, field_values[{table.columns.index(column)}] AS id)"
         for column, target in table.foreign_keys
-    ]
-    pointing = accepted.select(*_DOWNLOADED_TABLE, "line_no", F.inline(F.array(*foreign_keys)))
-    targets = {target for table in TIMETABLE_TABLES.values() for _, target in table.foreign_keys}
-    defined = (
-        accepted.where(F.col("table_name").isin(sorted(targets)))
-        .select(*DOWNLOAD, F.col("table_name").alias("target"), F.get("key", 0).alias("id"))
-        .distinct()
     )
-    dangling = pointing.where(F.col("id").isNotNull()).join(as_lookup(defined), [*DOWNLOAD, "target", "id"], "left_anti")
-    return dangling.groupBy(*_DOWNLOADED_TABLE).agg(F.count_distinct("line_no").alias("orphans"))
+    return f"array({', '.join(pointers)})"

@@ -1,61 +1,53 @@
 """Which services run on which days."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from railtide.functions.clock import day_literal, day_text
 from railtide.functions.parsing import parse_day
-from railtide.relational import as_lookup
 from railtide.periods import DayRange
+from railtide.relational import derive, select
 from railtide.sources.schemas import WEEKDAYS
 
 # GTFS codes: a set weekday flag, and the two kinds of calendar exception.
-RUNS = "1"
-ADDED = "1"
-REMOVED = "2"
+_FLAG_SET = "1"
+_ADDED = "1"
+_REMOVED = "2"
 
 
 def services_on_days(
     calendars: DataFrame, calendar_dates: DataFrame, days: DayRange, respect_weekdays: bool = True
 ) -> DataFrame:
-    """One row per ``service_day`` of the range and ``service_id`` that runs on it.
+    """One row per ``service_day`` of the range (also as ``yyyyMMdd`` in ``day``) and ``service_id`` that runs on it.
 
     A service runs on the flagged weekdays of its date range and on the days added to it, but never on a
     removed day. ``respect_weekdays=False`` takes every day of the date range instead.
     """
-    every_day = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
-    candidates = _weekly_patterns(calendars).withColumn("service_day", every_day)
-    exceptions = _exceptions(calendar_dates).where(days.holds(F.col("service_day")))
-    return _running(candidates, exceptions, respect_weekdays).select("service_day", "service_id")
+    every_day = f"explode(sequence({day_literal(days.first)}, {day_literal(days.last)}))"
+    candidates = derive(derive(_weekly_patterns(calendars), service_day=every_day), day=day_text("service_day"))
+    texts = days.as_texts()
+    exceptions = calendar_dates.where(f"exception_date BETWEEN '{texts[0]}' AND '{texts[-1]}'")
+    return select(_running(candidates, exceptions, respect_weekdays), "service_day", "service_id", "day")
 
 
 def keep_running(rows: DataFrame, calendars: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """The rows whose ``service_id`` runs on their ``service_day``, for days that are only known from data."""
+    """The rows whose ``service_id`` runs on their ``service_day`` and ``day``, for days only known from data."""
     candidates = rows.join(_weekly_patterns(calendars), "service_id")
-    return _running(candidates, as_lookup(_exceptions(calendar_dates)), respect_weekdays=True).select(rows.columns)
+    return select(_running(candidates, calendar_dates, respect_weekdays=True), *rows.columns)
 
 
 def _weekly_patterns(calendars: DataFrame) -> DataFrame:
-    return calendars.select(
-        "service_id",
-        parse_day(F.col("start_date")).alias("valid_from"),
-        parse_day(F.col("end_date")).alias("valid_until"),
-        F.array(*(F.col(weekday) == RUNS for weekday in WEEKDAYS)).alias("weekdays"),
-    )
+    flags = ", ".join(f"{weekday} = '{_FLAG_SET}'" for weekday in WEEKDAYS)
+    validity = {"valid_from": parse_day("start_date"), "valid_until": parse_day("end_date")}
+    return select(calendars, "service_id", weekdays=f"array({flags})", **validity)
 
 
-def _exceptions(calendar_dates: DataFrame) -> DataFrame:
-    kind = F.col("exception_type")
+def _running(candidates: DataFrame, calendar_dates: DataFrame, respect_weekdays: bool) -> DataFrame:
+    exceptions = select(calendar_dates, "service_id", "exception_type", day="exception_date")
+    regular = "service_day BETWEEN valid_from AND valid_until"
+    if respect_weekdays:
+        regular += " AND weekdays[weekday(service_day)]"
     return (
-        calendar_dates.where(kind.isin(ADDED, REMOVED))
-        .groupBy("service_id", parse_day(F.col("exception_date")).alias("service_day"))
-        .agg(F.bool_and(kind == ADDED).alias("runs_by_exception"))
+        candidates.join(exceptions.where(f"exception_type = '{_ADDED}'"), ["service_id", "day"], "left")
+        .where(f"exception_type IS NOT NULL OR ({regular})")
+        .join(exceptions.where(f"exception_type = '{_REMOVED}'"), ["service_id", "day"], "left_anti")
     )
-
-
-def _running(candidates: DataFrame, exceptions: DataFrame, respect_weekdays: bool) -> DataFrame:
-    day = F.col("service_day")
-    regular = day.between(F.col("valid_from"), F.col("valid_until"))
-    if respect_weekdays:
-        regular &= F.get("weekdays", F.weekday(day))
-    decided = candidates.join(exceptions, ["service_id", "service_day"], "left")
-    return decided.where(F.coalesce("runs_by_exception", regular))

@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from railtide.columns import RUN
 from railtide.functions.clock import epoch_seconds
+from railtide.functions.logic import all_of, one_of
 from railtide.network import LOCAL_ZONE
-from railtide.relational import as_lookup
-
-_LINE_DAY = ["service_day", "line"]
+from railtide.relational import aggregate, as_lookup, derive, select
 
 
 def trajectories(schedule: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per run of a known line: its ``stops`` as ``(stop_id, time)`` in time order, in epoch seconds."""
-    timed = schedule.where(F.col("line").isNotNull()).withColumn("time", epoch_seconds(F.col("scheduled_ts"), zone))
-    in_order = F.sort_array(F.collect_list(F.struct("time", "stop_id")))
-    return timed.groupBy(*RUN, "line").agg(
-        F.min("time").alias("begin_time"),
-        F.max("time").alias("end_time"),
-        F.transform(in_order, lambda stop: F.struct(stop.stop_id.alias("stop_id"), stop.time.alias("time"))).alias("stops"),
+    in_order = "sort_array(collect_list(struct(epoch, stop_id)))"
+    return aggregate(
+        derive(schedule.where("line IS NOT NULL"), epoch=epoch_seconds("scheduled_ts", zone)),
+        [*RUN, "line"],
+        begin_time="min(epoch)",
+        end_time="max(epoch)",
+        stops=f"transform({in_order}, stop -> named_struct('stop_id', stop.stop_id, 'time', stop.epoch))",
     )
 
 
@@ -29,33 +28,29 @@ def stop_matrix(schedule: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Arrays stand in for pivoted columns, whose number would grow with the network.
     """
-    route_day = ["service_day", "route_id"]
-    headings = schedule.groupBy(*route_day).agg(F.sort_array(F.collect_set("stop_id")).alias("stop_ids"))
-    calls = F.map_from_entries(F.collect_list(F.struct("stop_id", epoch_seconds(F.col("scheduled_ts"), zone))))
-    runs = schedule.groupBy(*RUN, "route_id").agg(calls.alias("calls"))
-    epochs = F.transform("stop_ids", lambda stop_id: F.try_element_at("calls", stop_id))
-    return runs.join(as_lookup(headings), route_day).select(*RUN, "route_id", "stop_ids", epochs.alias("stop_epochs"))
+    route_day = ["route_id", "service_day"]
+    served = select(schedule, *route_day, "stop_id").distinct()
+    headings = aggregate(served, route_day, stop_ids="sort_array(collect_list(stop_id))")
+    calls = f"map_from_entries(collect_list(struct(stop_id, {epoch_seconds('scheduled_ts', zone)})))"
+    runs = aggregate(schedule, ["trip_id", *route_day], calls=calls).join(as_lookup(headings), route_day)
+    epochs = "transform(stop_ids, stop_id -> try_element_at(calls, stop_id))"
+    return select(runs, *RUN, "route_id", "stop_ids", stop_epochs=epochs)
 
 
 def along_longest_itinerary(schedule: DataFrame, min_shared_stops: int = 5) -> DataFrame:
     """Stops placed along their line's longest run of the day, for runs that share enough stops with it."""
-    lined = schedule.where(F.col("line").isNotNull())
-    # Ranking the stops rather than the runs yields the whole itinerary at once: they tie within a run.
-    longest_first = Window.partitionBy(*_LINE_DAY).orderBy(F.desc("trip_stop_count"), "trip_id")
-    sections = (
-        lined.withColumn("place", F.rank().over(longest_first))
-        .where(F.col("place") == 1)
-        .select(*_LINE_DAY, "stop_id", F.col("trip_id").alias("section_trip_id"), F.col("stop_rank").alias("section_position"))
-    )
-    placed = lined.join(as_lookup(sections), [*_LINE_DAY, "stop_id"])
-    counted = placed.withColumn("shared_stops", F.count("*").over(Window.partitionBy(*RUN)))
-    return counted.where(F.col("shared_stops") >= min_shared_stops)
+    lined = schedule.where("line IS NOT NULL")
+    # The stops of a run tie in this ranking, so rank 1 is a whole itinerary. Each task sends only its own best.
+    ranked = derive(lined, place="rank() OVER (PARTITION BY line, service_day ORDER BY trip_stop_count DESC, trip_id)")
+    on_section = ["stop_id", "line", "service_day"]
+    sections = select(ranked.where("place = 1"), *on_section, section_trip_id="trip_id", section_position="stop_rank")
+    placed = lined.join(as_lookup(sections), on_section)
+    counted = derive(placed, shared_stops="count(*) OVER (PARTITION BY trip_id, service_day)")
+    return counted.where(f"shared_stops >= {min_shared_stops:d}")
 
 
-def runs_calling_at(schedule: DataFrame, all_of: Sequence[str] = (), any_of: Sequence[str] = ()) -> DataFrame:
+def runs_calling_at(stops: DataFrame, all_stations: Sequence[str] = (), any_station: Sequence[str] = ()) -> DataFrame:
     """The stops of the runs that call at every station of one list and at some station of the other."""
-    run = Window.partitionBy(*RUN)
-    wanted = F.lit(True)
-    for stations in [[station] for station in all_of] + ([list(any_of)] if any_of else []):
-        wanted &= F.bool_or(F.col("station_id").isin(stations)).over(run)
-    return schedule.withColumn("is_wanted", wanted).where("is_wanted").drop("is_wanted")
+    demands = [[station] for station in all_stations] + ([any_station] if any_station else [])
+    met = (f"bool_or({one_of('station_id', demand)}) OVER (PARTITION BY trip_id, service_day)" for demand in demands)
+    return derive(stops, is_wanted=all_of(met)).where("is_wanted").drop("is_wanted")

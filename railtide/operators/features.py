@@ -4,13 +4,12 @@ Both are built from the same operators, so a model is applied to the same quanti
 These functions read the day frame several times; give them one that is written, not a long plan.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN, SNAPSHOT_STOP
+from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN, RUN_STOP, SNAPSHOT_STOP
+from railtide.functions import Sql
 from railtide.functions.logic import all_present
 from railtide.network import DAY_CLOSED_AT
-from railtide.relational import as_lookup
 from railtide.operators.snapshots import (
     LINE_SNAPSHOT,
     line_traffic,
@@ -19,12 +18,12 @@ from railtide.operators.snapshots import (
     with_anchor,
     with_passage_state,
 )
-from railtide.periods import Grid, as_seconds
+from railtide.periods import Grid, as_seconds, with_snapshot_ts
+from railtide.relational import aggregate, as_lookup, derive, select
 
 # The columns of the day frame that features are made from.
 FRAME_COLUMNS = (
-    *RUN,
-    "stop_id",
+    *RUN_STOP,
     "line",
     "mission",
     "direction_id",
@@ -51,17 +50,17 @@ DATASETS = {
 }
 
 
-def feature_matrix(frame: DataFrame, grid: Grid, as_of: str = DAY_CLOSED_AT) -> DataFrame:
-    """Features, labels and baselines for *every* stop at every snapshot. Meant for a single snapshot."""
-    stops = with_anchor(with_passage_state(grid.spread_all(frame)), rolling_only=True)
-    return _with_line_median(_with_line_features(_with_outcomes(stops, as_of), frame, grid), frame, grid)
+def feature_matrix(frame: DataFrame, at: str, as_of: str = DAY_CLOSED_AT) -> DataFrame:
+    """Features, labels and baselines for *every* stop at one service time of each day."""
+    grid = Grid.at(at)
+    stops = _with_outcomes(with_passage_state(with_anchor(grid.spread_all(frame), rolling_only=True)), as_of)
+    return with_snapshot_ts(_with_line_median(_with_live_state(stops, frame, grid), frame, grid))
 
 
 def stops_ahead(frame: DataFrame, grid: Grid, as_of: str = DAY_CLOSED_AT) -> DataFrame:
     """Stops of rolling runs that are passed neither on schedule nor as observed, with labels and baselines."""
-    stops = with_anchor(with_passage_state(while_rolling(frame, grid)))
-    ahead = ~F.col("passed_schedule") & ~F.col("passed_realtime").eqNullSafe(True)
-    return _with_outcomes(stops.where(ahead), as_of)
+    stops = with_passage_state(with_anchor(while_rolling(frame, grid)))
+    return _with_outcomes(stops.where("NOT passed_schedule AND passed_realtime IS NOT TRUE"), as_of)
 
 
 def predictable_rows(
@@ -73,36 +72,36 @@ def predictable_rows(
     require_label: bool = True,
 ) -> DataFrame:
     """``stops_ahead`` with all their features: by default, exactly the rows of a training set."""
-    rows = _with_line_median(_with_line_features(stops_ahead(frame, grid, as_of), frame, grid), frame, grid)
+    rows = _with_line_median(_with_live_state(stops_ahead(frame, grid, as_of), frame, grid), frame, grid)
     required = (ALL_FEATURES if require_features else ()) + (("label",) if require_label else ())
-    return rows.where(all_present(required))
+    return with_snapshot_ts(rows.where(all_present(required)))
 
 
-def project_matrix(matrix: DataFrame, level: int) -> DataFrame:
+def matrix_columns(level: int) -> tuple[str, ...]:
     """Level 2 keeps the ids and the four datasets, level 1 adds context columns, level 0 keeps everything."""
-    if level not in (0, 1, 2):
+    essential = (*SNAPSHOT_STOP, *(name for columns in DATASETS.values() for name in columns))
+    levels = {0: ("*",), 1: essential + CONTEXT_COLUMNS, 2: essential}
+    if level not in levels:
         raise ValueError(f"the level of detail is 0, 1 or 2, not {level!r}")
-    if level == 0:
-        return matrix
-    essential = [name for columns in DATASETS.values() for name in columns]
-    return matrix.select(*SNAPSHOT_STOP, *essential, *(CONTEXT_COLUMNS if level == 1 else ()))
+    return levels[level]
 
 
 def split_matrix(matrix: DataFrame) -> dict[str, DataFrame]:
     """The four datasets, each with the id columns. Columns of none of them travel with the features."""
     outcomes = {name: columns for name, columns in DATASETS.items() if name != "features"}
-    features = matrix.drop(*(column for columns in outcomes.values() for column in columns))
-    return {"features": features} | {name: matrix.select(*SNAPSHOT_STOP, *columns) for name, columns in outcomes.items()}
+    datasets = {name: select(matrix, *SNAPSHOT_STOP, *columns) for name, columns in outcomes.items()}
+    return {"features": matrix.drop(*(name for columns in outcomes.values() for name in columns)), **datasets}
 
 
 def observation_bounds(frame: DataFrame, at: str) -> DataFrame:
     """Per run: its stop count, its first and last observed sequence, and the last one passed at a time."""
-    observed = F.when(F.col("observed_s").isNotNull(), F.col("stop_sequence"))
-    return frame.groupBy(*RUN).agg(
-        F.count("*").alias("stop_count"),
-        F.min(observed).alias("first_observed_sequence"),
-        F.max(observed).alias("last_observed_sequence"),
-        _last_passed_sequence(at).alias("last_passed_sequence"),
+    return aggregate(
+        frame,
+        RUN,
+        stop_count="count(*)",
+        first_observed_sequence="min(if(observed_s IS NULL, NULL, stop_sequence))",
+        last_observed_sequence="max(if(observed_s IS NULL, NULL, stop_sequence))",
+        last_passed_sequence=_last_passed_sequence(at),
     )
 
 
@@ -111,57 +110,53 @@ def mark_remaining_stops(frame: DataFrame, at: str) -> DataFrame:
 
     A train that has not been seen anywhere yet has nothing to predict from, and gets neither flag.
     """
-    sequence, reached = F.col("stop_sequence"), _last_passed_sequence(at).over(Window.partitionBy(*RUN))
-    return frame.where(sequence.isNotNull()).withColumns(
-        {"is_passed": (sequence <= reached).eqNullSafe(True), "to_predict": (sequence > reached).eqNullSafe(True)}
-    )
+    reached = f"{_last_passed_sequence(at)} OVER (PARTITION BY trip_id, service_day)"
+    return derive(
+        derive(frame.where("stop_sequence IS NOT NULL"), reached=reached),
+        is_passed="(stop_sequence <= reached) IS TRUE",
+        to_predict="(stop_sequence > reached) IS TRUE",
+    ).drop("reached")
 
 
 def remaining_stops(frame: DataFrame, at: str) -> DataFrame:
     """Every stop beyond its run's anchor at a service time, even one that is overdue."""
-    return with_anchor(Grid.at(at).spread_all(frame)).where(F.col("sequence_diff") > 0)
+    return with_anchor(Grid.at(at).spread_all(frame)).where("sequence_diff > 0")
 
 
 def live_features(frame: DataFrame, at: str) -> DataFrame:
     """The ``remaining_stops`` with the six model inputs, and whether they are complete (``is_predictable``)."""
-    traffic = F.when(F.col("line").isNotNull(), F.coalesce("rolling_trips_on_line", F.lit(0)))
-    return (
-        _with_line_features(remaining_stops(frame, at), frame, Grid.at(at))
-        .withColumn("rolling_trips_on_line", traffic)
-        .withColumn("is_predictable", all_present(MODEL_FEATURES))
+    vectors = derive(
+        _with_live_state(remaining_stops(frame, at), frame, Grid.at(at)),
+        rolling_trips_on_line="if(line IS NULL, NULL, coalesce(rolling_trips_on_line, 0))",
     )
+    return derive(vectors, is_predictable=all_present(MODEL_FEATURES))
 
 
-def _last_passed_sequence(at: str) -> Column:
-    return F.max(F.when(F.col("observed_s") <= as_seconds(at), F.col("stop_sequence")))
+def _last_passed_sequence(at: str) -> Sql:
+    return f"max(if(observed_s <= {as_seconds(at)}, stop_sequence, NULL))"
 
 
 def _with_outcomes(stops: DataFrame, as_of: str) -> DataFrame:
     """An estimate that is settled by ``as_of`` is the label; one that is not is the board's own forecast."""
-    settled = F.col("observed_s") <= as_seconds(as_of)
-    label, board = F.when(settled, F.col("expected_delay")), F.when(~settled, F.col("expected_delay"))
-    naive = F.col("last_observed_delay")
-    return stops.withColumns(
-        {
-            "label": label,
-            "label_ev": label - naive,
-            "naive_pred": naive,
-            "api_pred": board,
-            "api_pred_ev": board - naive,
-            "naive_abs_error": F.abs(label - naive),
-            "naive_sq_error": F.pow(label - naive, 2),
-        }
+    settled = f"observed_s <= {as_seconds(as_of)}"
+    return derive(
+        derive(stops, label=f"if({settled}, expected_delay, NULL)", api_pred=f"if({settled}, NULL, expected_delay)"),
+        label_ev="label - last_observed_delay",
+        naive_pred="last_observed_delay",
+        api_pred_ev="api_pred - last_observed_delay",
+        naive_abs_error="abs(label - last_observed_delay)",
+        naive_sq_error="pow(label - last_observed_delay, 2)",
     )
 
 
-def _with_line_features(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:
+def _with_live_state(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:
+    """Add the two model inputs that describe the line rather than the train."""
     at_stop = [*LINE_SNAPSHOT, "stop_id"]
-    medians = recent_median_delay(frame, grid, per=["stop_id"])
-    medians = medians.select(*at_stop, F.col("median_delay").alias("line_station_median_delay"))
+    medians = select(recent_median_delay(frame, grid, ["stop_id"]), *at_stop, line_station_median_delay="median_delay")
     traffic = line_traffic(frame, grid).drop("rolling_stop_rows")
     return stops.join(as_lookup(medians), at_stop, "left").join(as_lookup(traffic), list(LINE_SNAPSHOT), "left")
 
 
 def _with_line_median(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:
-    medians = recent_median_delay(frame, grid).select(*LINE_SNAPSHOT, F.col("median_delay").alias("line_median_delay"))
+    medians = select(recent_median_delay(frame, grid), *LINE_SNAPSHOT, line_median_delay="median_delay")
     return stops.join(as_lookup(medians), list(LINE_SNAPSHOT), "left")

@@ -7,16 +7,16 @@ at every level, because the joins that drop dangling rows always apply.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from railtide.functions import Sql
 from railtide.functions.keys import BOARD_CODE_LENGTH, STATION_ID_LENGTH, station_of_stop
-from railtide.functions.logic import all_of
+from railtide.functions.logic import all_of, one_of, quoted
 from railtide.functions.parsing import parse_day, parse_decimal, parse_integer, parse_service_time
 from railtide.operators.calendar import services_on_days
-from railtide.operators.schedule import keep_active, opens_run, timed_stops
+from railtide.operators.schedule import OPENS_RUN, keep_active, timed_stops
 from railtide.periods import Day, DayRange, as_seconds
-from railtide.relational import number_rows, top_per_key
+from railtide.relational import derive, number_rows, select, top_per_key
 from railtide.sources.schemas import AGENCIES, CALENDARS, ROUTES, STOP_TIMES, STOPS, TRIPS, TimetableTable
 from railtide.sources.warehouse import Timetable
 
@@ -61,20 +61,20 @@ class StopFilter:
     departs_from: str | None = None
     departs_until: str | None = None
 
-    def condition(self) -> Column:
+    def condition(self) -> Sql:
         """The filter on stop times that carry ``departure_seconds``."""
         conditions = []
         if self.stop_id is not None:
-            conditions.append(F.col("stop_id") == self.stop_id)
+            conditions.append(f"stop_id = {quoted(self.stop_id)}")
         if self.station_code is not None:
             code = str(self.station_code)
             if len(code) not in (STATION_ID_LENGTH, BOARD_CODE_LENGTH):
                 raise ValueError(f"a station code has 7 or 8 characters, unlike {code!r}")
-            conditions.append(F.col("stop_id").endswith(code[:STATION_ID_LENGTH]))
+            conditions.append(f"endswith(stop_id, {quoted(code[:STATION_ID_LENGTH])})")
         if self.departs_from is not None:
-            conditions.append(F.col("departure_seconds") >= as_seconds(self.departs_from))
+            conditions.append(f"departure_seconds >= {as_seconds(self.departs_from)}")
         if self.departs_until is not None:
-            conditions.append(F.col("departure_seconds") <= as_seconds(self.departs_until))
+            conditions.append(f"departure_seconds <= {as_seconds(self.departs_until)}")
         return all_of(conditions)
 
 
@@ -90,13 +90,13 @@ def joined_trips(timetable: Timetable, wanted: TripFilter = TripFilter()) -> Dat
     routes = timetable.routes.join(timetable.agencies, "agency_id")
     trips = timetable.trips.join(routes, "route_id").join(timetable.calendars, "service_id")
     if wanted.line is not None:
-        trips = trips.where(F.col("route_short_name") == wanted.line)
+        trips = trips.where(f"route_short_name = {quoted(wanted.line)}")
     if wanted.trip_ids is not None:
-        trips = trips.where(F.col("trip_id").isin(list(wanted.trip_ids)))
+        trips = trips.where(one_of("trip_id", wanted.trip_ids))
     if wanted.on_day is not None:
         trips = trips.join(list_services(timetable, wanted.on_day, level=0), "service_id", "left_semi")
     if wanted.begun_by is not None or wanted.not_arrived_at is not None:
-        active = keep_active(timed_stops(timetable).where(opens_run()), wanted.begun_by, wanted.not_arrived_at)
+        active = keep_active(timed_stops(timetable).where(OPENS_RUN), wanted.begun_by, wanted.not_arrived_at)
         trips = trips.join(active, "trip_id", "left_semi")
     return trips
 
@@ -105,29 +105,30 @@ def joined_stop_times(
     timetable: Timetable, trips: TripFilter = TripFilter(), stops: StopFilter = StopFilter()
 ) -> DataFrame:
     """Stop times with ``departure_seconds`` and the stored columns of their stop and of ``joined_trips``."""
-    timed = timetable.stop_times.withColumn("departure_seconds", parse_service_time(F.col("departure_time")))
-    return timed.where(stops.condition()).join(joined_trips(timetable, trips), "trip_id").join(timetable.stops, "stop_id")
+    timed = derive(timetable.stop_times, departure_seconds=parse_service_time("departure_time"))
+    wanted = timed.where(stops.condition())
+    return wanted.join(joined_trips(timetable, trips), "trip_id").join(timetable.stops, "stop_id")
 
 
 def list_trips(timetable: Timetable, wanted: TripFilter = TripFilter(), level: int = 4) -> DataFrame:
     """Trips. Levels 1 to 4 add the trip, its calendar, its route and its agency."""
-    return joined_trips(timetable, wanted).select(_columns_at(TRIP_LEVELS, level))
+    return select(joined_trips(timetable, wanted), **_columns_at(TRIP_LEVELS, level))
 
 
 def list_stop_times(
     timetable: Timetable, trips: TripFilter = TripFilter(), stops: StopFilter = StopFilter(), level: int = 4
 ) -> DataFrame:
     """Stop times. Levels 1 to 4 add the stop time, its trip, its stop, then route, agency and calendar."""
-    columns = _columns_at(STOP_TIME_LEVELS, level)
-    return joined_stop_times(timetable, trips, stops).select(*columns, *(["departure_seconds"] if level else []))
+    columns = _columns_at(STOP_TIME_LEVELS, level) | ({"departure_seconds": "departure_seconds"} if level else {})
+    return select(joined_stop_times(timetable, trips, stops), **columns)
 
 
 def list_routes(timetable: Timetable, one_per_line: bool = True, level: int = 2) -> DataFrame:
     """Routes of a known agency, by default only each line's least route id. Level 2 adds the agency."""
     routes = timetable.routes.join(timetable.agencies, "agency_id")
     if one_per_line:
-        routes = top_per_key(routes, ["route_short_name"], ["route_id"])
-    return routes.select(_columns_at(ROUTE_LEVELS, level))
+        routes = top_per_key(routes, ["route_short_name"], "route_id")
+    return select(routes, **_columns_at(ROUTE_LEVELS, level))
 
 
 def list_services(timetable: Timetable, on_day: Day | None = None, level: int = 1) -> DataFrame:
@@ -136,20 +137,20 @@ def list_services(timetable: Timetable, on_day: Day | None = None, level: int =
     if on_day is not None:
         running = services_on_days(timetable.calendars, timetable.calendar_dates, DayRange.of(on_day))
         services = services.join(running, "service_id", "left_semi")
-    return services.select(_columns_at([[CALENDARS]], level))
+    return select(services, **_columns_at([[CALENDARS]], level))
 
 
 def list_stop_points(
     timetable: Timetable, stop_id: str | None = None, line: str | None = None, level: int = 1
 ) -> DataFrame:
     """Stop points: all, one, or those that a line serves. Level 1 adds the stop and its ``station_id``."""
-    points = timetable.stops.where(F.col("stop_id").startswith(_STOP_POINT_PREFIX))
+    points = timetable.stops.where(f"startswith(stop_id, '{_STOP_POINT_PREFIX}')")
     if stop_id is not None:
-        points = points.where(F.col("stop_id") == stop_id)
+        points = points.where(f"stop_id = {quoted(stop_id)}")
     if line is not None:
-        points = points.join(_served_stops(timetable).where(F.col("line") == line), "stop_id", "left_semi")
-    listed = points.select(_columns_at([[STOPS]], level))
-    return listed.withColumn("station_id", station_of_stop(F.col("stop_id"))) if level else listed
+        points = points.join(_served_stops(timetable).where(f"line = {quoted(line)}"), "stop_id", "left_semi")
+    columns = _columns_at([[STOPS]], level) | ({"station_id": station_of_stop("stop_id")} if level else {})
+    return select(points, **columns)
 
 
 def stop_points_by_line(timetable: Timetable) -> DataFrame:
@@ -162,14 +163,12 @@ def first_page(rows: DataFrame, order: Sequence[str], limit: object = None) -> D
 
     The limit often comes straight from a request, so one that is zero or not a number means no limit.
     """
-    total = rows.select(F.count("*")).scalar()
+    total = rows.selectExpr("count(*)").scalar()
     size = _page_size(limit)
     if size is None:
-        page = number_rows(rows, order)
-    else:
-        page = rows.orderBy(*order).limit(size).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-    page = page.withColumn("total_rows", total)
-    return page.withColumn("page_rows", F.least("total_rows", F.lit(size).cast("bigint")))
+        return derive(number_rows(rows, order).withColumn("total_rows", total), page_rows="total_rows")
+    page = derive(rows.orderBy(*order).limit(size), row_no=f"row_number() OVER (ORDER BY {', '.join(order)})")
+    return derive(page.withColumn("total_rows", total), page_rows=f"least(total_rows, {size})")
 
 
 def _page_size(limit: object) -> int | None:
@@ -183,11 +182,11 @@ def _page_size(limit: object) -> int | None:
 
 
 def _served_stops(timetable: Timetable) -> DataFrame:
-    lines = timetable.routes.select("route_id", F.col("route_short_name").alias("line")).dropna()
-    return timetable.stop_times.join(timetable.trips.join(lines, "route_id"), "trip_id").select("line", "stop_id").distinct()
+    lines = select(timetable.routes, "route_id", line="route_short_name").where("line IS NOT NULL")
+    calls = timetable.stop_times.join(timetable.trips.join(lines, "route_id"), "trip_id")
+    return select(calls, "line", "stop_id").distinct()
 
 
-def _columns_at(levels: Levels, level: int) -> list[Column]:
-    shown = [name for entity in entities_at(levels, level) for name in entity.columns]
-    names = dict.fromkeys(shown or levels[0][0].key)
-    return [_READERS[name](F.col(name)).alias(name) if name in _READERS else F.col(name) for name in names]
+def _columns_at(levels: Levels, level: int) -> dict[str, Sql]:
+    names = [name for entity in entities_at(levels, level) for name in entity.columns] or levels[0][0].key
+    return {name: _READERS[name](name) if name in _READERS else name for name in names}

@@ -1,56 +1,64 @@
 """Matching the timetable with what the boards showed. The difference is the delay."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.columns import BOARD_KEY
-from railtide.functions.clock import SECONDS_PER_DAY, instant
-from railtide.functions.keys import day_of_key, day_train_num, station_of_stop, train_of_key, train_of_trip
-from railtide.functions.parsing import known, parse_day, parse_integer, parse_service_time
+from railtide.functions.clock import SECONDS_PER_DAY, day_text, instant
+from railtide.functions.keys import (
+    day_of_key,
+    day_text_of_key,
+    day_train_num,
+    station_of_stop,
+    train_of_key,
+    train_of_trip,
+)
+from railtide.functions.parsing import INTEGER_PATTERN, known, matches, parse_day, parse_integer, parse_service_time
 from railtide.network import DAY_CLOSED_AT
 from railtide.operators.calendar import keep_running
 from railtide.operators.schedule import routed_trips, timed_stops
 from railtide.periods import as_seconds
+from railtide.relational import aggregate, derive, evaluate_once, select
 from railtide.sources.warehouse import Timetable
 
 
+def match_stops(stops: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the columns of each stop's board entry, and ``is_matched``. Stops that share a key all match."""
+    joined = stops.join(derive(entries, is_matched="true"), list(BOARD_KEY), "left")
+    return derive(joined, is_matched="is_matched IS NOT NULL")
+
+
 def day_frame(schedule: DataFrame, departures: DataFrame) -> DataFrame:
     """Every scheduled stop with its stored board estimate, if any: the *day frame*.
 
     The last estimate stored for a stop counts as the time the train really passed. It is ignored if its
     day, time or freshness is unreadable. ``delay`` is in seconds and negative for an early train.
     """
-    days_later = F.datediff(parse_day(F.col("expected_passage_day")), day_of_key(F.col("day_train_num")))
-    observed_s = days_later.cast("bigint") * SECONDS_PER_DAY + parse_service_time(F.col("expected_passage_time"))
-    freshness = parse_integer(F.col("data_freshness")).cast("bigint")
-    estimates = departures.select(
+    # A passage is nearly always on its key's own day, and then no date has to be parsed.
+    key_day = day_text_of_key("day_train_num")
+    other_day = f"datediff({parse_day('expected_passage_day')}, {parse_day(key_day)})"
+    midnight_s = f"if(expected_passage_day = {key_day}, 0, bigint({other_day}) * {SECONDS_PER_DAY})"
+    passage_s = f"{midnight_s} + {parse_service_time('expected_passage_time')}"
+    estimates = select(
+        evaluate_once(departures, observed_s=f"if({matches('data_freshness', INTEGER_PATTERN)}, {passage_s}, NULL)"),
         *BOARD_KEY,
-        F.lit(True).alias("is_matched"),
-        known(F.col("miss")).alias("mission"),
-        freshness.alias("data_freshness"),
-        F.when(freshness.isNotNull(), observed_s).alias("observed_s"),
-    )
-    return schedule.join(estimates, list(BOARD_KEY), "left").withColumns(
-        {
-            "is_matched": F.col("is_matched").isNotNull(),
-            "observed_ts": instant(F.col("service_day"), F.col("observed_s")),
-            "delay": F.col("observed_s") - F.col("scheduled_s"),
-        }
+        "observed_s",
+        mission=known("miss"),
+        data_freshness=f"bigint({parse_integer('data_freshness')})",
     )
+    matched = match_stops(schedule, estimates)
+    return derive(matched, observed_ts=instant("service_day", "observed_s"), delay="observed_s - scheduled_s")
 
 
 def with_passed_flags(frame: DataFrame, as_of: str = DAY_CLOSED_AT) -> DataFrame:
     """Add whether each stop was passed at a service time, on schedule and as observed (null if unobserved)."""
     seconds = as_seconds(as_of)
-    return frame.withColumns(
-        {"passed_schedule": F.col("scheduled_s") <= seconds, "passed_realtime": F.col("observed_s") <= seconds}
-    )
+    return derive(frame, passed_schedule=f"scheduled_s <= {seconds}", passed_realtime=f"observed_s <= {seconds}")
 
 
 def match_targets(timetable: Timetable) -> DataFrame:
     """The stops that a board entry can stand for, on whichever days their service runs."""
     stops = timed_stops(timetable).join(routed_trips(timetable), "trip_id")
-    return stops.select("station_id", "train_num", "service_id", "trip_id", "stop_id", "line", "scheduled_s")
+    return select(stops, "station_id", "train_num", "service_id", "trip_id", "stop_id", "line", "scheduled_s")
 
 
 def match_entries(entries: DataFrame, targets: DataFrame, timetable: Timetable) -> DataFrame:
@@ -58,34 +66,32 @@ def match_entries(entries: DataFrame, targets: DataFrame, timetable: Timetable)
 
     This goes from the boards to the timetable, so no calendar is expanded and no day range is needed.
     """
-    key = F.col("day_train_num")
-    dated = entries.withColumns({"service_day": day_of_key(key), "train_num": train_of_key(key)})
-    candidates = dated.join(targets, ["station_id", "train_num"])
+    dated = evaluate_once(entries, service_day=day_of_key("day_train_num")).where("service_day IS NOT NULL")
+    named = derive(dated, day=day_text_of_key("day_train_num"), train_num=train_of_key("day_train_num"))
+    candidates = named.join(targets, ["station_id", "train_num"])
     running = keep_running(candidates, timetable.calendars, timetable.calendar_dates)
-    return running.withColumn("scheduled_ts", instant(F.col("service_day"), F.col("scheduled_s")))
+    return derive(running, scheduled_ts=instant("service_day", "scheduled_s"))
 
 
 def resolve_trains(departures: DataFrame, timetable: Timetable) -> DataFrame:
     """Per departure: how many scheduled stops it could be, and which one if that is unambiguous."""
     # Trips that share a train number and a service run on the same days, so one row can stand for them all.
-    targets = (
-        match_targets(timetable)
-        .groupBy("station_id", "train_num", "service_id")
-        .agg(F.count("*").alias("stops"), *(F.min(name).alias(name) for name in ("trip_id", "stop_id", "scheduled_s")))
+    targets = aggregate(
+        match_targets(timetable),
+        ["station_id", "train_num", "service_id"],
+        stops="count(*)",
+        **{name: f"min({name})" for name in ("trip_id", "stop_id", "scheduled_s")},
     )
-    entries = departures.select(*BOARD_KEY)
+    entries = select(departures, *BOARD_KEY)
     details = ("trip_id", "stop_id", "scheduled_ts")
-    matches = match_entries(entries, targets, timetable).select(*BOARD_KEY, "stops", *details)
-    candidates = F.coalesce(F.sum("stops"), F.lit(0))
-    status = F.when(candidates == 0, "unscheduled").when(candidates == 1, "matched").otherwise("ambiguous")
-    return (
-        matches.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*BOARD_KEY)
-        .agg(
-            candidates.alias("candidates"),
-            status.alias("match_status"),
-            *(F.when(candidates == 1, F.min(name)).alias(name) for name in details),
-        )
+    found = select(match_entries(entries, targets, timetable), *BOARD_KEY, "stops", *details)
+    candidates = "coalesce(sum(stops), 0)"
+    return aggregate(
+        found.unionByName(entries, allowMissingColumns=True),
+        BOARD_KEY,
+        candidates=candidates,
+        match_status=f"CASE {candidates} WHEN 0 THEN 'unscheduled' WHEN 1 THEN 'matched' ELSE 'ambiguous' END",
+        **{name: f"if({candidates} = 1, min({name}), NULL)" for name in details},
     )
 
 
@@ -95,14 +101,12 @@ def look_up_departures(requests: DataFrame, departures: DataFrame, fail_on_miss:
     The key follows from the ids alone, so the timetable is not consulted. With ``fail_on_miss`` a request
     that finds nothing raises ``LookupError`` at once.
     """
-    keyed = requests.withColumns(
-        {
-            "station_id": station_of_stop(F.col("stop_id")),
-            "day_train_num": day_train_num(F.col("service_day"), train_of_trip(F.col("trip_id"))),
-        }
+    keyed = derive(
+        requests,
+        station_id=station_of_stop("stop_id"),
+        day_train_num=day_train_num(day_text("service_day"), train_of_trip("trip_id")),
     )
-    answers = keyed.join(departures.withColumn("is_found", F.lit(True)), list(BOARD_KEY), "left")
-    answers = answers.withColumn("is_found", F.col("is_found").isNotNull())
-    if fail_on_miss and (miss := answers.where(~F.col("is_found")).select(*BOARD_KEY).first()):
+    answers = match_stops(keyed, departures).withColumnRenamed("is_matched", "is_found")
+    if fail_on_miss and (miss := select(answers.where("NOT is_found"), *BOARD_KEY).first()):
         raise LookupError(f"no departure of train {miss.day_train_num} at station {miss.station_id}")
     return answers

@@ -1,62 +1,50 @@
 """Delay profiles of long runs: how delay builds up along an itinerary."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.columns import RUN
 from railtide.quantiles import exact_quantile
-from railtide.relational import union_all
+from railtide.relational import aggregate, derive, select, union_all
 
 # A run is long if it was still observed at this sequence. Profiles show the sequences below the width.
 LONG_RUN_SEQUENCE = 15
 PROFILE_WIDTH = 19
 
+_IN_PROFILE = f"stop_sequence BETWEEN 0 AND {PROFILE_WIDTH - 1}"
+_REACHES_FAR = f"bool_or(stop_sequence = {LONG_RUN_SEQUENCE})"
 
-def delays_by_sequence(frame: DataFrame, width: int = PROFILE_WIDTH) -> DataFrame:
-    """One row per long run with ``delay_0``, ``delay_1``, ...; the greatest stop id settles a repeated sequence."""
-    sequence = F.col("stop_sequence")
-    shown = frame.where(F.col("delay").isNotNull() & (sequence.between(0, width - 1) | (sequence == LONG_RUN_SEQUENCE)))
-    cells = [F.max_by("delay", F.when(sequence == k, F.col("stop_id"))).alias(f"delay_{k}") for k in range(width)]
-    return shown.groupBy(*RUN).agg(_is_long().alias("is_long"), *cells).where("is_long").drop("is_long")
+
+def of_long_trips(schedule: DataFrame) -> DataFrame:
+    """The part of a schedule that can hold long runs. Taking it first spares matching all the short ones."""
+    return derive(schedule, is_long=f"{_REACHES_FAR} OVER (PARTITION BY trip_id)").where("is_long").drop("is_long")
 
 
-def stops_of_long_runs(frame: DataFrame) -> DataFrame:
-    """All stops of the long runs, observed or not."""
-    return frame.withColumn("is_long", _is_long().over(Window.partitionBy(*RUN))).where("is_long").drop("is_long")
+def delays_by_sequence(frame: DataFrame) -> DataFrame:
+    """One row per long run with ``delay_0``, ``delay_1``, ...; the greatest stop id settles a repeated sequence."""
+    cells = {f"delay_{k}": f"max_by(delay, if(stop_sequence = {k}, stop_id, NULL))" for k in range(PROFILE_WIDTH)}
+    runs = aggregate(frame.where(f"delay IS NOT NULL AND {_IN_PROFILE}"), RUN, **cells)
+    return runs.where(f"delay_{LONG_RUN_SEQUENCE} IS NOT NULL")
 
 
 def long_runs(frame: DataFrame) -> DataFrame:
     """One row per long run with the mean and maximum of all its delays."""
-    measures = F.avg("delay").alias("mean_delay"), F.max("delay").alias("max_delay")
-    observed = frame.where(F.col("delay").isNotNull())
-    return observed.groupBy(*RUN).agg(_is_long().alias("is_long"), *measures).where("is_long").drop("is_long")
+    observed = frame.where("delay IS NOT NULL")
+    runs = aggregate(observed, RUN, is_long=_REACHES_FAR, mean_delay="avg(delay)", max_delay="max(delay)")
+    return runs.where("is_long").drop("is_long")
 
 
 def flag_most_delayed(runs: DataFrame, share: float = 0.9) -> DataFrame:
     """Add ``high_mean`` and ``high_max``: whether a run is strictly above the quantile of all ``long_runs``."""
-    return runs.withColumns(
-        {
-            f"high_{measure}": F.col(f"{measure}_delay") > exact_quantile(runs, f"{measure}_delay", share)
-            for measure in ("mean", "max")
-        }
-    )
+    measures = {"high_mean": "mean_delay", "high_max": "max_delay"}
+    return runs.withColumns({flag: F.col(name) > exact_quantile(runs, name, share) for flag, name in measures.items()})
 
 
-def sample_profiles(
-    frame: DataFrame, flagged_runs: DataFrame, ordinary: int = 200, delayed: int = 50, width: int = PROFILE_WIDTH
-) -> DataFrame:
+def sample_profiles(frame: DataFrame, flagged_runs: DataFrame, ordinary: int = 200, delayed: int = 50) -> DataFrame:
     """The stops of the first long runs (``long``) and of the first flagged ones (``high_mean``, ``high_max``)."""
-    samples = {
-        "long": (flagged_runs, ordinary),
-        "high_mean": (flagged_runs.where("high_mean"), delayed),
-        "high_max": (flagged_runs.where("high_max"), delayed),
-    }
+    samples = {"long": ("true", ordinary), "high_mean": ("high_mean", delayed), "high_max": ("high_max", delayed)}
     chosen = union_all(
-        runs.select(*RUN).orderBy(*RUN).limit(size).withColumn("sample_name", F.lit(name))
-        for name, (runs, size) in samples.items()
+        select(flagged_runs.where(condition), *RUN, sample_name=f"'{name}'").orderBy(*RUN).limit(size)
+        for name, (condition, size) in samples.items()
     )
-    return frame.where(F.col("stop_sequence").between(0, width - 1)).join(chosen, list(RUN))
-
-
-def _is_long() -> Column:
-    return F.bool_or((F.col("stop_sequence") == LONG_RUN_SEQUENCE) & F.col("delay").isNotNull())
+    return frame.where(_IN_PROFILE).join(chosen, list(RUN))

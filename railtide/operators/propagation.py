@@ -1,15 +1,15 @@
 """How delay travels: along a train from stop to stop, and from one train to the one behind it."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from railtide.columns import RUN
 from railtide.functions.clock import instant
+from railtide.functions.logic import within
 from railtide.network import PLAUSIBLE_DELAY
-from railtide.relational import as_lookup, top_per_key
+from railtide.relational import aggregate, as_lookup, derive, select, top_per_key
 
 # Trains follow each other at a stop if they are of one line and direction.
-_PLATFORM = ("service_day", "stop_id", "line", "direction_id")
+_PLATFORM = ("stop_id", "service_day", "line", "direction_id")
 
 # A section is the track from one stop to the next, whichever lines use it.
 _SECTION = ("from_stop_id", "to_stop_id")
@@ -23,68 +23,64 @@ def with_previous_stop(frame: DataFrame) -> DataFrame:
 
     Both are null at a first stop, after a gap in the sequence and after an unobserved stop.
     """
-    one_before = Window.partitionBy(*RUN).orderBy("stop_sequence").rangeBetween(-1, -1)
-    observed = F.when(F.col("delay").isNotNull(), F.struct("stop_id", "delay", "scheduled_s"))
-    linked = frame.withColumn("previous", F.when(F.col("stop_sequence") > 0, F.max(observed).over(one_before)))
-    return linked.withColumns(
-        {
-            "previous_delay": F.col("previous.delay"),
-            "previous_scheduled_ts": instant(F.col("service_day"), F.col("previous.scheduled_s")),
-        }
+    one_before = "PARTITION BY trip_id, service_day ORDER BY stop_sequence RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    observed = "if(stop_sequence >= 0 AND delay IS NOT NULL, struct(stop_id, delay, scheduled_s), NULL)"
+    return derive(
+        derive(frame, previous=f"max({observed}) OVER ({one_before})"),
+        previous_delay="previous.delay",
+        previous_scheduled_ts=instant("service_day", "previous.scheduled_s"),
     ).drop("previous")
 
 
 def with_train_ahead(frame: DataFrame) -> DataFrame:
     """Add the last other train of the same line and direction seen at the stop by its scheduled time.
 
-    This as-of join sorts a platform's *seconds*, not its trains: sightings are cut down to two per second
-    and scheduled times to one. However busy the hub, its timeline is no longer than a service day. Two are
-    kept because a train that runs early can itself be the last one seen.
+    This as-of join sorts a platform's *seconds*, not its trains: of the trains seen or due in one second, two
+    stand for all. However busy the hub, its timeline is then no longer than a service day. It takes two
+    because a train that runs early can itself be the last one seen.
     """
-    placed = frame.where(F.col("line").isNotNull() & F.col("direction_id").isNotNull())
-    sighting = F.struct("observed_s", "trip_id", "delay")
-    seen = placed.where(F.col("observed_s") < _END_OF_SERVICE_TIMES).select(
-        *_PLATFORM, F.greatest("observed_s", F.lit(0)).cast("int").alias("second"), sighting.alias("sighting")
+    placed = frame.where("line IS NOT NULL AND direction_id IS NOT NULL")
+    seen = select(
+        placed.where(f"observed_s < {_END_OF_SERVICE_TIMES}"),
+        *_PLATFORM,
+        second="int(greatest(observed_s, 0))",
+        is_due="false",
+        sighting="struct(observed_s, trip_id, delay)",
     )
-    due = placed.select(*_PLATFORM, F.col("scheduled_s").alias("second"))
-    events = seen.unionByName(due, allowMissingColumns=True).withColumn("is_due", F.col("sighting").isNull())
-    timeline = top_per_key(events, [*_PLATFORM, "second", "is_due"], [F.desc("sighting")], n=2)
-
-    in_order = Window.partitionBy(*_PLATFORM).orderBy("second", "is_due", "sighting")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    known_when_due = (
-        timeline.withColumns(
-            {
-                "latest": F.last("sighting", ignorenulls=True).over(before),
-                "is_repeat": F.lag(F.when(F.col("is_due"), F.col("second"))).over(in_order).eqNullSafe(F.col("second")),
-            }
-        )
-        .withColumn("runner_up", F.last(F.when(~F.col("is_due"), F.col("latest")), ignorenulls=True).over(before))
-        .where(F.col("is_due") & ~F.col("is_repeat"))
-        .select(*_PLATFORM, F.col("second").alias("scheduled_s"), "latest", "runner_up")
-    )
-
-    ahead = F.when(F.col("latest.trip_id") == F.col("trip_id"), F.col("runner_up")).otherwise(F.col("latest"))
-    return frame.join(as_lookup(known_when_due), [*_PLATFORM, "scheduled_s"], "left").select(
+    due = select(placed, *_PLATFORM, second="scheduled_s", is_due="true")
+    events = seen.unionByName(due, allowMissingColumns=True)
+    timeline = top_per_key(events, [*_PLATFORM, "second", "is_due"], "sighting DESC", n=2)
+
+    in_order = f"PARTITION BY {', '.join(_PLATFORM)} ORDER BY second, is_due, sighting"
+    before = f"IGNORE NULLS OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    timeline = derive(timeline, latest=f"last(sighting) {before}", next_second=f"lead(second) OVER ({in_order})")
+    timeline = derive(timeline, runner_up=f"last(if(is_due, NULL, latest)) {before}")
+    once_per_second = timeline.where("is_due AND next_second IS DISTINCT FROM second")
+    known_when_due = select(once_per_second, *_PLATFORM, "latest", "runner_up", scheduled_s="second")
+
+    joined = frame.join(as_lookup(known_when_due), [*_PLATFORM, "scheduled_s"], "left")
+    return select(
+        derive(joined, ahead="if(latest.trip_id = trip_id, runner_up, latest)"),
         *frame.columns,
-        ahead["trip_id"].alias("ahead_trip_id"),
-        ahead["delay"].alias("ahead_delay"),
-        (F.col("scheduled_s") - ahead["observed_s"]).alias("gap_seconds"),
+        ahead_trip_id="ahead.trip_id",
+        ahead_delay="ahead.delay",
+        gap_seconds="scheduled_s - ahead.observed_s",
     )
 
 
 def section_traversals(frame: DataFrame) -> DataFrame:
     """One row per run and pair of consecutive stops that were both observed with a plausible delay."""
-    along = Window.partitionBy(*RUN).orderBy("stop_rank")
-    return frame.select(
+    along = "OVER (PARTITION BY trip_id, service_day ORDER BY scheduled_s, stop_id)"
+    return select(
+        frame,
         *RUN,
-        F.col("stop_id").alias("from_stop_id"),
-        F.lead("stop_id").over(along).alias("to_stop_id"),
-        F.col("scheduled_s").alias("due_in_s"),
-        F.lead("scheduled_s").over(along).alias("due_out_s"),
-        F.col("delay").alias("delay_in"),
-        F.lead("delay").over(along).alias("delay_out"),
-    ).where(F.col("delay_in").between(*PLAUSIBLE_DELAY) & F.col("delay_out").between(*PLAUSIBLE_DELAY))
+        from_stop_id="stop_id",
+        to_stop_id=f"lead(stop_id) {along}",
+        due_in_s="scheduled_s",
+        due_out_s=f"lead(scheduled_s) {along}",
+        delay_in="delay",
+        delay_out=f"lead(delay) {along}",
+    ).where(f"{within('delay_in', PLAUSIBLE_DELAY)} AND {within('delay_out', PLAUSIBLE_DELAY)}")
 
 
 def blocking_scores(frame: DataFrame, safe_gap_seconds: int = 180, prior_followers: int = 10) -> DataFrame:
@@ -97,36 +93,29 @@ def blocking_scores(frame: DataFrame, safe_gap_seconds: int = 180, prior_followe
 
     Trains due in the same second are pooled first, which bounds the sequence that is sorted per section.
     """
-    slots = (
-        section_traversals(frame)
-        .groupBy(*_SECTION, "service_day", "due_in_s")
-        .agg(
-            F.count("*").alias("trains"),
-            F.sum(F.col("delay_out") - F.col("delay_in")).alias("gain"),
-            F.avg(F.col("due_out_s") + F.col("delay_in")).alias("unhindered_out_s"),
-            F.max(F.col("due_out_s") + F.col("delay_out")).alias("cleared_s"),
-        )
+    slots = aggregate(
+        section_traversals(frame),
+        [*_SECTION, "service_day", "due_in_s"],
+        trains="count(*)",
+        gain="sum(delay_out - delay_in)",
+        unhindered_out_s="avg(due_out_s + delay_in)",
+        cleared_s="max(due_out_s + delay_out)",
     )
-    queue = Window.partitionBy(*_SECTION, "service_day").orderBy("due_in_s")
-    room = F.col("unhindered_out_s") - F.lag("cleared_s").over(queue)
-    ordered = slots.withColumns(
-        {
-            "headway": F.col("due_in_s") - F.lag("due_in_s").over(queue),
-            "is_pressed": (room < safe_gap_seconds).eqNullSafe(True),
-        }
+    queue = "OVER (PARTITION BY from_stop_id, to_stop_id, service_day ORDER BY due_in_s)"
+    queued = derive(
+        slots,
+        headway=f"due_in_s - lag(due_in_s) {queue}",
+        is_pressed=f"(unhindered_out_s - lag(cleared_s) {queue} < {safe_gap_seconds:d}) IS TRUE",
     )
-
-    trains, gain, is_pressed = F.col("trains"), F.col("gain"), F.col("is_pressed")
-    followers = F.sum(F.when(F.col("headway").isNotNull(), trains).otherwise(0))
-    pressed = F.sum(F.when(is_pressed, trains).otherwise(0))
-    sections = ordered.groupBy(*_SECTION).agg(
-        F.sum(trains).alias("traversals"),
-        followers.alias("followers"),
-        pressed.alias("pressed_followers"),
-        F.avg("headway").alias("mean_headway"),
-        F.try_divide(F.sum(F.when(~is_pressed, gain)), F.sum(trains) - pressed).alias("free_gain"),
-        F.try_divide(F.sum(F.when(is_pressed, gain)), pressed).alias("pressed_gain"),
+    sections = aggregate(
+        queued,
+        _SECTION,
+        traversals="sum(trains)",
+        followers="sum(if(headway IS NULL, 0, trains))",
+        pressed_followers="sum(if(is_pressed, trains, 0))",
+        mean_headway="avg(headway)",
+        free_gain="sum(gain) FILTER (WHERE NOT is_pressed) / sum(trains) FILTER (WHERE NOT is_pressed)",
+        pressed_gain="sum(gain) FILTER (WHERE is_pressed) / sum(trains) FILTER (WHERE is_pressed)",
     )
-    excess = F.greatest(F.col("pressed_gain") - F.col("free_gain"), F.lit(0.0))
-    score = F.try_divide(excess * F.col("pressed_followers"), F.col("followers") + prior_followers)
-    return sections.withColumn("blocking_score", F.coalesce(score, F.lit(0.0)))
+    excess = "greatest(pressed_gain - free_gain, 0) * pressed_followers"
+    return derive(sections, blocking_score=f"{excess} / greatest(followers + {prior_followers:d}, 1)")

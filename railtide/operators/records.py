@@ -1,9 +1,8 @@
 """Scheduled stops as nested records for serving, and the same records flattened for analysis."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
 from railtide.columns import BOARD_KEY
@@ -12,6 +11,7 @@ from railtide.functions.parsing import known, parse_integer
 from railtide.operators.calendar import services_on_days
 from railtide.operators.listings import STOP_TIME_LEVELS, StopFilter, TripFilter, entities_at, joined_stop_times
 from railtide.periods import DayRange
+from railtide.relational import derive, select
 from railtide.sources.schemas import DEPARTURE_COLUMNS
 from railtide.sources.warehouse import Timetable
 
@@ -25,7 +25,7 @@ _MEMBERS = {
     "calendars": "calendar",
 }
 
-_FLAT_IDS = ("stoptime_trip_id", "stoptime_stop_id")
+_FLAT_IDS = ("trip_id", "stop_id", "stoptime_trip_id", "stoptime_stop_id")
 _FLAT_NUMBERS = {"stoptime_stop_sequence": "int", "realtime_data_freshness": "bigint"}
 
 
@@ -44,41 +44,34 @@ def nest_records(
     ``realtime`` is the stored departure, or null where the boards never showed the stop.
     """
     services = services_on_days(timetable.calendars, timetable.calendar_dates, days)
-    scheduled = (
-        joined_stop_times(timetable, trips, stops)
-        .where(F.col("departure_seconds").isNotNull())
-        .join(services, "service_id")
-        .withColumns(
-            {
-                "station_id": station_of_stop(F.col("stop_id")),
-                "day_train_num": day_train_num(F.col("service_day"), train_of_trip(F.col("trip_id"))),
-            }
-        )
+    timed = joined_stop_times(timetable, trips, stops).where("departure_seconds IS NOT NULL")
+    scheduled = derive(
+        timed.join(services, "service_id"),
+        station_id=station_of_stop("stop_id"),
+        day_train_num=day_train_num("day", train_of_trip("trip_id")),
     )
-    realtime = departures.select(*BOARD_KEY, F.struct(*DEPARTURE_COLUMNS).alias("realtime"))
-    members = [F.struct(*table.columns).alias(_MEMBERS[table.name]) for table in entities_at(STOP_TIME_LEVELS, level)]
+    realtime = select(departures, *BOARD_KEY, realtime=f"struct({', '.join(DEPARTURE_COLUMNS)})")
     matched = scheduled.join(realtime, list(BOARD_KEY), "inner" if matched_only else "left")
-    return matched.select("service_day", "trip_id", "stop_id", *members, "realtime")
+    entities = entities_at(STOP_TIME_LEVELS, level)
+    members = {_MEMBERS[table.name]: f"struct({', '.join(table.columns)})" for table in entities}
+    return select(matched, "service_day", "trip_id", "stop_id", **members, realtime="realtime")
 
 
 def flatten(records: DataFrame) -> DataFrame:
     """Replace every struct, at any depth, by its fields as ``<struct>_<field>`` columns."""
-    return records.select([column.alias("_".join(path)) for path, column in _leaves(records.schema, records, ())])
+    fields = {"_".join(path): ".".join(f"`{name}`" for name in path) for path in _leaves(records.schema)}
+    return select(records, **fields)
 
 
 def clean_flat_records(flat: DataFrame) -> DataFrame:
     """Turn the upstream marker for missing text into null, ids aside, and sequence and freshness into numbers."""
     texts = [field.name for field in flat.schema if isinstance(field.dataType, StringType)]
-    cleaned = {name: known(F.col(name)) for name in texts if name not in _FLAT_IDS}
-    numbers = {name: parse_integer(F.col(name)).cast(kind) for name, kind in _FLAT_NUMBERS.items() if name in texts}
-    return flat.withColumns(cleaned | numbers)
+    cleaned = {name: known(name) for name in texts if name not in _FLAT_IDS}
+    numbers = {name: f"{kind}({parse_integer(name)})" for name, kind in _FLAT_NUMBERS.items() if name in texts}
+    return derive(flat, **(cleaned | numbers))
 
 
-def _leaves(
-    schema: StructType, parent: DataFrame | Column, path: Sequence[str]
-) -> Iterator[tuple[Sequence[str], Column]]:
+def _leaves(schema: StructType) -> Iterator[tuple[str, ...]]:
     for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, parent[field.name], (*path, field.name))
-        else:
-            yield (*path, field.name), parent[field.name]
+        below = _leaves(field.dataType) if isinstance(field.dataType, StructType) else [()]
+        yield from ((field.name, *path) for path in below)

@@ -5,29 +5,32 @@ carried on every stop. "Rolling at T" and "active at T" then become plain filter
 Spark applies before the joins instead of after a window over every day's rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from railtide.columns import BOARD_KEY
-from railtide.functions.clock import instant, is_business_day, seconds_between
+from railtide.functions.clock import day_literal, instant, is_business_day, seconds_between
 from railtide.functions.keys import day_train_num, station_of_stop, train_of_trip
 from railtide.functions.parsing import known, parse_integer, parse_service_time
 from railtide.operators.calendar import services_on_days
-from railtide.relational import as_lookup
 from railtide.periods import Day, DayRange, as_day, as_seconds
+from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select
 from railtide.sources.warehouse import Timetable
 
+# True on exactly one stop of each run, so that runs can be counted without a distinct count.
+OPENS_RUN = "(stop_rank = 0)"
+
 
 def routed_trips(timetable: Timetable) -> DataFrame:
     """Trips whose route and agency exist, with their line, direction and train number."""
     routes = timetable.routes.join(timetable.agencies, "agency_id", "left_semi")
-    return timetable.trips.join(routes, "route_id").select(
+    return select(
+        timetable.trips.join(routes, "route_id"),
         "trip_id",
         "service_id",
         "route_id",
-        known(F.col("route_short_name")).alias("line"),
-        parse_integer(F.col("direction_id")).alias("direction_id"),
-        train_of_trip(F.col("trip_id")).alias("train_num"),
+        line=known("route_short_name"),
+        direction_id=parse_integer("direction_id"),
+        train_num=train_of_trip("trip_id"),
     )
 
 
@@ -37,57 +40,48 @@ def timed_stops(timetable: Timetable) -> DataFrame:
     Columns ending in ``_s`` count seconds from the midnight that starts the service day. ``stop_rank``
     numbers a trip's stops from 0 by departure, then stop id; it is gapless where ``stop_sequence`` is not.
     """
-    departing = timetable.stop_times.select(
+    timed = evaluate_once(timetable.stop_times, scheduled_s=parse_service_time("departure_time"))
+    in_order = "PARTITION BY trip_id ORDER BY scheduled_s, stop_id"
+    whole_trip = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return select(
+        timed.where("scheduled_s IS NOT NULL").join(timetable.stops, "stop_id"),
         "trip_id",
         "stop_id",
-        station_of_stop(F.col("stop_id")).alias("station_id"),
-        parse_integer(F.col("stop_sequence")).alias("stop_sequence"),
-        parse_service_time(F.col("departure_time")).alias("scheduled_s"),
-    ).where(F.col("scheduled_s").isNotNull())
-    trip = Window.partitionBy("trip_id")
-    return departing.join(timetable.stops.select("stop_id", "stop_name"), "stop_id").withColumns(
-        {
-            "stop_rank": F.row_number().over(trip.orderBy("scheduled_s", "stop_id")) - 1,
-            "trip_stop_count": F.count("*").over(trip),
-            "first_departure_s": F.min("scheduled_s").over(trip),
-            "last_departure_s": F.max("scheduled_s").over(trip),
-        }
+        "stop_name",
+        "scheduled_s",
+        station_id=station_of_stop("stop_id"),
+        stop_sequence=parse_integer("stop_sequence"),
+        stop_rank=f"row_number() OVER ({in_order}) - 1",
+        trip_stop_count=f"count(*) OVER ({whole_trip})",
+        first_departure_s=f"min(scheduled_s) OVER ({whole_trip})",
+        last_departure_s=f"max(scheduled_s) OVER ({whole_trip})",
     )
 
 
 def scheduled_stops(timetable: Timetable, days: DayRange, respect_weekdays: bool = True) -> DataFrame:
     """One row per service day and stop of each trip that runs on it: the *schedule*."""
     services = services_on_days(timetable.calendars, timetable.calendar_dates, days, respect_weekdays)
-    day = F.col("service_day")
-    runs = (
-        routed_trips(timetable)
-        .join(services, "service_id")
-        .withColumn("day_train_num", day_train_num(day, F.col("train_num")))
-    )
-    return (
-        timed_stops(timetable)
-        .join(runs, "trip_id")
-        .withColumns({"scheduled_ts": instant(day, F.col("scheduled_s")), "business_day": is_business_day(day)})
-    )
-
-
-def opens_run() -> Column:
-    """True on exactly one stop of each run, so that runs can be counted without a distinct count."""
-    return F.col("stop_rank") == 0
+    runs = routed_trips(timetable).join(services, "service_id")
+    return derive(
+        timed_stops(timetable).join(runs, "trip_id"),
+        day_train_num=day_train_num("day", "train_num"),
+        scheduled_ts=instant("service_day", "scheduled_s"),
+        business_day=is_business_day("service_day"),
+    ).drop("day")
 
 
 def runs_of(schedule: DataFrame) -> DataFrame:
     """One row per run, with its number of stops and its first and last departure."""
-    day = F.col("service_day")
-    return schedule.where(opens_run()).select(
+    return select(
+        schedule.where(OPENS_RUN),
         "service_day",
         "trip_id",
         "line",
         "trip_stop_count",
         "first_departure_s",
         "last_departure_s",
-        instant(day, F.col("first_departure_s")).alias("first_departure"),
-        instant(day, F.col("last_departure_s")).alias("last_departure"),
+        first_departure=instant("service_day", "first_departure_s"),
+        last_departure=instant("service_day", "last_departure_s"),
     )
 
 
@@ -97,9 +91,9 @@ def keep_active(stops: DataFrame, begun_by: str | None = None, not_arrived_at: s
     Both bounds are inclusive, and either works alone.
     """
     if begun_by is not None:
-        stops = stops.where(F.col("first_departure_s") <= as_seconds(begun_by))
+        stops = stops.where(f"first_departure_s <= {as_seconds(begun_by)}")
     if not_arrived_at is not None:
-        stops = stops.where(F.col("last_departure_s") >= as_seconds(not_arrived_at))
+        stops = stops.where(f"last_departure_s >= {as_seconds(not_arrived_at)}")
     return stops
 
 
@@ -108,17 +102,16 @@ def with_key_rows(schedule: DataFrame) -> DataFrame:
 
     Nearly every key is unique, so only the shared ones are joined back.
     """
-    shared = schedule.groupBy(*BOARD_KEY).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > 1)
-    return schedule.join(as_lookup(shared), list(BOARD_KEY), "left").fillna({"key_rows": 1})
+    shared = aggregate(schedule, BOARD_KEY, key_rows="count(*)").where("key_rows > 1")
+    return derive(schedule.join(as_lookup(shared), list(BOARD_KEY), "left"), key_rows="coalesce(key_rows, 1)")
 
 
 def resolve_stop_times(stop_times: DataFrame, day: Day) -> DataFrame:
     """Add ``arrival_ts``, ``departure_ts`` and ``dwell_seconds`` as they would be on one service day."""
-    service_day = F.lit(as_day(day))
-    resolved = stop_times.withColumns(
-        {
-            "arrival_ts": instant(service_day, parse_service_time(F.col("arrival_time"))),
-            "departure_ts": instant(service_day, parse_service_time(F.col("departure_time"))),
-        }
+    service_day = day_literal(as_day(day))
+    resolved = derive(
+        stop_times,
+        arrival_ts=instant(service_day, parse_service_time("arrival_time")),
+        departure_ts=instant(service_day, parse_service_time("departure_time")),
     )
-    return resolved.withColumn("dwell_seconds", seconds_between(F.col("arrival_ts"), F.col("departure_ts")))
+    return derive(resolved, dwell_seconds=seconds_between("arrival_ts", "departure_ts"))

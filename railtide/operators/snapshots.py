@@ -6,47 +6,45 @@ before its last. Its *anchor* is the furthest stop that it was observed to have
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from railtide.columns import RUN
+from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.network import DAY_CLOSED_AT, RECENT_SECONDS
+from railtide.operators.schedule import OPENS_RUN, runs_of
+from railtide.periods import Grid, as_seconds, with_snapshot_ts
 from railtide.quantiles import delay_histogram, delay_statistics
-from railtide.operators.schedule import opens_run, runs_of
-from railtide.periods import Grid, as_seconds
+from railtide.relational import aggregate, derive, select
 
-LINE_SNAPSHOT = ("service_day", "snapshot_ts", "line")
+LINE_SNAPSHOT = ("service_day", "snapshot_s", "line")
 
+# The stops of one run at one snapshot, as a window.
+RUN_AT_SNAPSHOT = "PARTITION BY trip_id, service_day, snapshot_s"
 
-def is_rolling() -> Column:
-    """Whether a row's run is under way at the row's snapshot."""
-    snapshot = F.col("snapshot_s")
-    return (F.col("first_departure_s") <= snapshot) & (snapshot < F.col("last_departure_s"))
+_IS_ROLLING = "(first_departure_s <= snapshot_s AND snapshot_s < last_departure_s)"
+_TRIP_STATUS = "avg(int(scheduled_s <= snapshot_s))"
 
 
 def while_rolling(rows: DataFrame, grid: Grid) -> DataFrame:
     """Repeat stops or runs for just the snapshots at which their run is rolling."""
-    return grid.spread(rows, F.col("first_departure_s"), F.col("last_departure_s") - 1)
+    return grid.spread(rows, "first_departure_s", "last_departure_s - 1")
 
 
 def with_passage_state(stops: DataFrame) -> DataFrame:
     """Add whether each stop was passed at its snapshot, and its delay as either observed or still expected."""
-    age = F.col("snapshot_s") - F.col("observed_s")
-    return stops.withColumns(
-        {
-            "passed_schedule": F.col("scheduled_s") <= F.col("snapshot_s"),
-            "age_seconds": age,
-            "passed_realtime": age >= 0,
-            "observed_delay": F.when(age >= 0, F.col("delay")),
-            "expected_delay": F.when(age < 0, F.col("delay")),
-        }
+    return derive(
+        stops,
+        passed_schedule="scheduled_s <= snapshot_s",
+        age_seconds="snapshot_s - observed_s",
+        passed_realtime="observed_s <= snapshot_s",
+        observed_delay="if(observed_s <= snapshot_s, delay, NULL)",
+        expected_delay="if(observed_s > snapshot_s, delay, NULL)",
     )
 
 
 def with_trip_status(stops: DataFrame) -> DataFrame:
     """Add ``trip_status``: the share of its run's stops that are passed on schedule at the snapshot."""
-    return stops.withColumn("trip_status", _trip_status().over(Window.partitionBy(*RUN, "snapshot_s")))
+    return derive(stops, trip_status=f"{_TRIP_STATUS} OVER ({RUN_AT_SNAPSHOT})")
 
 
 def with_anchor(stops: DataFrame, rolling_only: bool = False) -> DataFrame:
@@ -54,33 +52,26 @@ def with_anchor(stops: DataFrame, rolling_only: bool = False) -> DataFrame:
 
     The three columns are null for a run without anchor or, with ``rolling_only``, one that is not rolling.
     """
-    eligible = is_rolling() if rolling_only else F.lit(True)
-    anchored = stops.withColumn("anchor", _anchor(eligible).over(Window.partitionBy(*RUN, "snapshot_s")))
-    return anchored.withColumns(
-        {
-            "last_observed_delay": F.col("anchor.delay"),
-            "sequence_diff": F.col("stop_sequence") - F.col("anchor.stop_sequence"),
-            "scheduled_trip_time": (F.col("scheduled_s") - F.col("anchor.scheduled_s")).cast("bigint"),
-        }
+    anchor = _anchor(_IS_ROLLING if rolling_only else "true")
+    return derive(
+        derive(stops, anchor=f"{anchor} OVER ({RUN_AT_SNAPSHOT})"),
+        last_observed_delay="anchor.delay",
+        sequence_diff="stop_sequence - anchor.stop_sequence",
+        scheduled_trip_time="bigint(scheduled_s - anchor.scheduled_s)",
     ).drop("anchor")
 
 
 def run_progress(frame: DataFrame, grid: Grid) -> DataFrame:
     """Per snapshot and rolling run: how far along it should be, and where it was last seen."""
-    keys = ("service_day", "snapshot_ts", "trip_id")
-    return (
-        while_rolling(frame, grid)
-        .groupBy(*keys)
-        .agg(_trip_status().alias("trip_status"), _anchor(F.lit(True)).alias("anchor"))
-        .select(
-            *keys,
-            "trip_status",
-            F.col("anchor.stop_id").alias("last_stop_id"),
-            F.col("anchor.stop_sequence").alias("last_sequence"),
-            instant(F.col("service_day"), F.col("anchor.scheduled_s")).alias("last_scheduled_ts"),
-            F.col("anchor.delay").alias("last_observed_delay"),
-        )
-    )
+    keys = ("service_day", "snapshot_s", "trip_id")
+    runs = aggregate(while_rolling(frame, grid), keys, trip_status=_TRIP_STATUS, anchor=_anchor("true"))
+    return derive(
+        with_snapshot_ts(runs),
+        last_stop_id="anchor.stop_id",
+        last_sequence="anchor.stop_sequence",
+        last_scheduled_ts=instant("service_day", "anchor.scheduled_s"),
+        last_observed_delay="anchor.delay",
+    ).drop("anchor")
 
 
 def recent_median_delay(
@@ -90,19 +81,23 @@ def recent_median_delay(
 
     A passage counts from age 0 until just under ``recent_seconds``, whether or not its run is still rolling.
     """
-    observed = F.col("observed_s")
-    recent = grid.spread(frame.where(F.col("line").isNotNull()), observed, observed + recent_seconds - 1)
     keys = (*LINE_SNAPSHOT, *per)
-    return delay_statistics(delay_histogram(recent, keys), keys).select(*keys, "observations", "median_delay")
+    passages = frame.where("line IS NOT NULL")
+    still_recent = f"observed_s + {recent_seconds - 1:d}"
+    if grid.first < grid.last and grid.step < recent_seconds:
+        # Each passage is recent at several snapshots, so equal ones are counted before they are repeated.
+        counted = delay_histogram(passages, ["service_day", "observed_s", "line", *per])
+        repeated = grid.spread(counted, "observed_s", still_recent)
+        histogram = aggregate(repeated, [*keys, "delay"], observations="sum(observations)")
+    else:
+        histogram = delay_histogram(grid.spread(passages, "observed_s", still_recent), keys)
+    return delay_statistics(histogram, keys).drop("mean_delay")
 
 
 def line_traffic(schedule: DataFrame, grid: Grid) -> DataFrame:
     """Per snapshot and line: how many runs are rolling, and how many stops they have in all."""
-    return (
-        while_rolling(runs_of(schedule).where(F.col("line").isNotNull()), grid)
-        .groupBy(*LINE_SNAPSHOT)
-        .agg(F.count("*").alias("rolling_trips_on_line"), F.sum("trip_stop_count").alias("rolling_stop_rows"))
-    )
+    rolling = while_rolling(runs_of(schedule).where("line IS NOT NULL"), grid)
+    return aggregate(rolling, LINE_SNAPSHOT, rolling_trips_on_line="count(*)", rolling_stop_rows="sum(trip_stop_count)")
 
 
 def summarize_snapshots(frame: DataFrame, grid: Grid, as_of: str = DAY_CLOSED_AT) -> DataFrame:
@@ -111,49 +106,41 @@ def summarize_snapshots(frame: DataFrame, grid: Grid, as_of: str = DAY_CLOSED_AT
     Every count depends only on the snapshots at which a stop changes state. Stops that agree in those are
     counted together first, so it is a small histogram that gets repeated per snapshot, not the stops.
     """
-    has_sequence = F.col("stop_sequence").isNotNull()
-    first_seen = F.min(F.when(has_sequence, F.col("observed_s"))).over(Window.partitionBy(*RUN))
+    first_seen = "min(if(stop_sequence IS NULL, NULL, observed_s)) OVER (PARTITION BY trip_id, service_day)"
     changes = ("scheduled_s", "observed_s", "first_departure_s", "last_departure_s", "first_seen_s")
-    histogram = (
-        frame.withColumn("first_seen_s", first_seen)
-        .groupBy(
-            "service_day",
-            *(grid.next_snapshot(F.col(name)).alias(name) for name in changes),
-            opens_run().alias("opens_run"),
-            has_sequence.alias("has_sequence"),
-            (F.col("observed_s") <= as_seconds(as_of)).alias("is_settled"),
-        )
-        .count()
+    coarse = select(
+        derive(frame, first_seen_s=first_seen),
+        "service_day",
+        **{name: grid.next_snapshot(name) for name in changes},
+        opens_run=OPENS_RUN,
+        has_sequence="stop_sequence IS NOT NULL",
+        is_settled=f"observed_s <= {as_seconds(as_of)}",
     )
+    histogram = aggregate(coarse, coarse.columns, stops="count(*)")
 
-    snapshot, rolling, per_run = F.col("snapshot_s"), is_rolling(), F.col("opens_run")
-    anchored = rolling & (F.col("first_seen_s") <= snapshot)
+    anchored = f"{_IS_ROLLING} AND first_seen_s <= snapshot_s"
+    predictable = f"{anchored} AND scheduled_s > snapshot_s AND has_sequence"
     states = {
-        "stop_count": F.lit(True),
-        "passed_scheduled": F.col("scheduled_s") <= snapshot,
-        "pending_scheduled": F.col("scheduled_s") > snapshot,
-        "passed_observed": F.col("observed_s") <= snapshot,
-        "pending_observed": F.col("observed_s") > snapshot,
+        "stop_count": "true",
+        "passed_scheduled": "scheduled_s <= snapshot_s",
+        "pending_scheduled": "scheduled_s > snapshot_s",
+        "passed_observed": "observed_s <= snapshot_s",
+        "pending_observed": "observed_s > snapshot_s",
     }
-    predictable = anchored & states["pending_scheduled"] & F.col("has_sequence")
     conditions = {
-        "trip_count": per_run,
-        "rolling_trips": per_run & rolling,
-        "anchored_trips": per_run & anchored,
+        "trip_count": "opens_run",
+        "rolling_trips": f"opens_run AND {_IS_ROLLING}",
+        "anchored_trips": f"opens_run AND {anchored}",
         **states,
-        **{f"rolling_{name}": rolling & state for name, state in states.items()},
+        **{f"rolling_{name}": f"{_IS_ROLLING} AND {state}" for name, state in states.items()},
         "predictable": predictable,
-        "predictable_labelled": predictable & states["pending_observed"] & F.col("is_settled"),
+        "predictable_labelled": f"{predictable} AND observed_s > snapshot_s AND is_settled",
     }
-    counts = [F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items()]
-    return grid.spread_all(histogram).groupBy("service_day", "snapshot_ts").agg(*counts)
-
-
-def _trip_status() -> Column:
-    return F.avg((F.col("scheduled_s") <= F.col("snapshot_s")).cast("int"))
+    counts = {name: f"sum(if({condition}, stops, 0))" for name, condition in conditions.items()}
+    return with_snapshot_ts(aggregate(grid.spread_all(histogram), ["service_day", "snapshot_s"], **counts))
 
 
-def _anchor(eligible: Column) -> Column:
+def _anchor(eligible: Sql) -> Sql:
     """The highest sequence passed, which a stale estimate can make differ from the latest time passed."""
-    passed = eligible & F.col("stop_sequence").isNotNull() & (F.col("observed_s") <= F.col("snapshot_s"))
-    return F.max(F.when(passed, F.struct("stop_sequence", "stop_id", "scheduled_s", "delay")))
+    passed = f"{eligible} AND stop_sequence IS NOT NULL AND observed_s <= snapshot_s"
+    return f"max(if({passed}, struct(stop_sequence, stop_id, scheduled_s, delay), NULL))"

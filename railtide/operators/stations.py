@@ -1,43 +1,42 @@
 """Statistics on the stops of a schedule: their traffic and their names."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.quantiles import count_quantile, value_histogram
+from railtide.relational import aggregate, select
 
 
 def hourly_stops(schedule: DataFrame) -> DataFrame:
     """Scheduled stops per stop, calendar day and clock hour."""
-    return schedule.groupBy(
-        "stop_id", F.col("scheduled_ts").cast("date").alias("calendar_day"), F.hour("scheduled_ts").alias("hour_of_day")
-    ).agg(F.count("*").alias("scheduled_stops"))
+    hours = select(schedule, "stop_id", calendar_day="date(scheduled_ts)", hour_of_day="hour(scheduled_ts)")
+    return aggregate(hours, hours.columns, scheduled_stops="count(*)")
 
 
 def hourly_peaks(schedule: DataFrame) -> DataFrame:
     """Per stop: ``peak_stops``, the scheduled stops of its busiest hour."""
-    return hourly_stops(schedule).groupBy("stop_id").agg(F.max("scheduled_stops").alias("peak_stops"))
+    return aggregate(hourly_stops(schedule), ["stop_id"], peak_stops="max(scheduled_stops)")
 
 
 def busiest_stops(peaks: DataFrame, share: float = 0.8) -> DataFrame:
     """The ``hourly_peaks`` strictly above their exact quantile, which is given as ``threshold``."""
-    threshold = value_histogram(peaks, "peak_stops").select(count_quantile(share)).scalar()
-    return peaks.withColumn("threshold", threshold).where(F.col("peak_stops") > F.col("threshold"))
+    threshold = value_histogram(peaks, "peak_stops").selectExpr(count_quantile(share)).scalar()
+    return peaks.withColumn("threshold", threshold).where("peak_stops > threshold")
 
 
 def name_ambiguity(schedule: DataFrame) -> DataFrame:
     """One row that describes how many different scheduled stops go by one name."""
-    named = schedule.select("stop_id", "stop_name").dropna().distinct()
-    histogram = value_histogram(named.groupBy("stop_name").agg(F.count("*").alias("ids")), "ids")
-    ids, names = F.col("value").cast("decimal(18, 0)"), F.sum("frequency")
-    total, squares = F.sum(ids * F.col("frequency")), F.sum(ids * ids * F.col("frequency"))
-    variance = F.try_divide((names * squares - total * total).cast("double"), names * (names - 1.0))
-    return histogram.select(
-        F.coalesce(names, F.lit(0)).alias("name_count"),
-        (total.cast("double") / names).alias("mean_ids"),
-        F.sqrt(variance).alias("stddev_ids"),
-        F.min("value").alias("min_ids"),
-        count_quantile(0.25).alias("q25_ids"),
-        count_quantile(0.5).alias("median_ids"),
-        count_quantile(0.75).alias("q75_ids"),
-        F.max("value").alias("max_ids"),
+    named = select(schedule, "stop_id", "stop_name").where("stop_name IS NOT NULL").distinct()
+    histogram = value_histogram(aggregate(named, ["stop_name"], ids="count(*)"), "ids")
+    # Whole numbers keep the variance free of cancellation.
+    names, ids, squares = (f"sum(CAST(frequency AS DECIMAL(19)){' * value' * power})" for power in range(3))
+    return select(
+        histogram,
+        name_count="coalesce(sum(frequency), 0)",
+        mean_ids=f"double({ids}) / {names}",
+        stddev_ids=f"sqrt(try_divide(double({names} * {squares} - {ids} * {ids}), {names} * ({names} - 1)))",
+        min_ids="min(value)",
+        q25_ids=count_quantile(0.25),
+        median_ids=count_quantile(0.5),
+        q75_ids=count_quantile(0.75),
+        max_ids="max(value)",
     )

@@ -5,11 +5,10 @@ ends at it, so every link leads to a higher position. Stops on or after a cycle
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from railtide.functions.parsing import parse_integer, parse_service_time
-from railtide.relational import as_lookup, union_all
+from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select, union_all
 from railtide.storage.scratch import materialize
 
 _GRAPH = ["route_id", "direction_id"]
@@ -22,11 +21,10 @@ MAX_LINKS_PER_TASK = 250_000
 
 def stop_links(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct ``(previous_stop_id, stop_id)`` of each route and direction; first stops follow null."""
-    directed = trips.select("trip_id", "route_id", parse_integer(F.col("direction_id")).alias("direction_id")).dropna()
-    timed = stop_times.select("trip_id", "stop_id", parse_service_time(F.col("departure_time")).alias("seconds")).dropna()
-    previous = F.lag("stop_id").over(Window.partitionBy("trip_id").orderBy("seconds", "stop_id"))
-    linked = timed.withColumn("previous_stop_id", previous).join(directed, "trip_id")
-    return linked.select(*_STOP, "previous_stop_id").distinct()
+    directed = select(trips, "trip_id", "route_id", direction_id=parse_integer("direction_id")).dropna()
+    timed = evaluate_once(stop_times, seconds=parse_service_time("departure_time")).where("seconds IS NOT NULL")
+    linked = derive(timed, previous_stop_id="lag(stop_id) OVER (PARTITION BY trip_id ORDER BY seconds, stop_id)")
+    return select(linked.join(directed, "trip_id"), *_STOP, "previous_stop_id").distinct()
 
 
 def order_stops(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
@@ -36,7 +34,7 @@ def order_stops(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK)
     peeled layer by layer across the cluster. Both ways are exact.
     """
     links = materialize(links, "stop-links")
-    oversized = links.groupBy(*_GRAPH).count().where(F.col("count") > max_links_per_task)
+    oversized = aggregate(links, _GRAPH, links="count(*)").where(f"links > {max_links_per_task:d}")
     if oversized.isEmpty():
         return _order_in_tasks(links)
     small, large = (links.join(as_lookup(oversized), _GRAPH, how) for how in ("left_anti", "left_semi"))
@@ -76,16 +74,14 @@ def _order_by_peeling(links: DataFrame) -> DataFrame:
     A stop's position is the number of passes after which it is still a link's target. Each pass is written
     to shared storage, which keeps plans short and limits a lost executor's cost to the pass under way.
     """
-    passes = [links.select(*_STOP, F.lit(0).alias("depth"))]
-    remaining = materialize(links.where(F.col("previous_stop_id").isNotNull()), "open-links")
+    passes = [select(links, *_STOP, depth="0")]
+    remaining = materialize(links.where("previous_stop_id IS NOT NULL"), "open-links")
     size, size_before = remaining.count(), None
     while size and size != size_before:
-        passes.append(remaining.select(*_STOP, F.lit(len(passes)).alias("depth")))
-        targets = remaining.select(*_GRAPH, F.col("stop_id").alias("previous_stop_id")).distinct()
-        blocked = remaining.join(as_lookup(targets), [*_GRAPH, "previous_stop_id"], "left_semi")
-        remaining = materialize(blocked, "open-links")
+        passes.append(select(remaining, *_STOP, depth=str(len(passes))))
+        targets = select(remaining, *_GRAPH, previous_stop_id="stop_id").distinct()
+        remaining = materialize(remaining.join(as_lookup(targets), targets.columns, "left_semi"), "open-links")
         size, size_before = remaining.count(), size
 
-    passes.append(remaining.select(*_STOP, F.lit(None).cast("int").alias("depth")))
-    never_freed = F.bool_or(F.col("depth").isNull())
-    return union_all(passes).groupBy(*_STOP).agg(F.when(~never_freed, F.max("depth")).alias("stop_position"))
+    passes.append(select(remaining, *_STOP, depth="int(NULL)"))
+    return aggregate(union_all(passes), _STOP, stop_position="if(bool_or(depth IS NULL), NULL, max(depth))")

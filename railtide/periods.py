@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from railtide.functions.clock import instant
+from railtide.functions import Sql
+from railtide.functions.clock import day_literal, instant
 from railtide.functions.parsing import SERVICE_TIME_PATTERN
+from railtide.relational import derive
 
 Day = date | str
 Moment = datetime | str
@@ -68,9 +69,13 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1))
 
-    def holds(self, day: Column) -> Column:
-        """Whether a date column lies in the range."""
-        return day.between(self.first, self.last)
+    def as_texts(self) -> list[str]:
+        """The days as ``yyyyMMdd``."""
+        return [day.isoformat().replace("-", "") for day in self]
+
+    def holds(self, day: Sql) -> Sql:
+        """Whether a date lies in the range."""
+        return f"({day} BETWEEN {day_literal(self.first)} AND {day_literal(self.last)})"
 
 
 @dataclass(frozen=True)
@@ -96,30 +101,29 @@ class Grid:
         """A single snapshot per day."""
         return cls.every(1, service_time, service_time)
 
-    def next_snapshot(self, seconds: Column) -> Column:
+    def next_snapshot(self, seconds: Sql) -> Sql:
         """The first snapshot at or after ``seconds``; one step past the last snapshot if there is none."""
-        return (
-            F.when(seconds <= self.first, self.first)
-            .when(seconds > self.last, self.last + self.step)
-            .otherwise(seconds + F.pmod(self.first - seconds, F.lit(self.step)))
-            .cast("int")
-        )
+        return f"""
+            CASE WHEN {seconds} <= {self.first} THEN {self.first}
+                 WHEN {seconds} > {self.last} THEN {self.last + self.step}
+                 ELSE int({seconds} + pmod({self.first} - ({seconds}), {self.step}))
+            END"""
 
-    def spread(self, rows: DataFrame, since: Column, until: Column) -> DataFrame:
-        """Repeat each row for the snapshots of its day from ``since`` to ``until`` seconds, inclusive.
+    def spread(self, rows: DataFrame, since: Sql, until: Sql) -> DataFrame:
+        """Repeat each row for the snapshots of its day from ``since`` to ``until`` seconds, as ``snapshot_s``.
 
         This is an interval join without a join: a row is only ever copied to the snapshots it matters to,
         and rows that matter to none are dropped by a plain filter, which Spark pushes towards the scan.
-        Adds ``snapshot_s`` (seconds of the service day) and ``snapshot_ts``.
         """
-        start = self.next_snapshot(since)
-        covering = rows.where((since <= self.last) & (start <= until))
-        return self._repeat(covering, start, F.least(until, F.lit(self.last)).cast("int"))
+        start, stop = self.next_snapshot(since), f"int(least({until}, {self.last}))"
+        covering = rows.where(f"{since} <= {self.last} AND {start} <= {until}")
+        return derive(covering, snapshot_s=f"explode(sequence({start}, {stop}, {self.step}))")
 
     def spread_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every snapshot of its day. Meant for single snapshots and for aggregates."""
-        return self._repeat(rows, F.lit(self.first), F.lit(self.last))
+        return derive(rows, snapshot_s=f"explode(sequence({self.first}, {self.last}, {self.step}))")
+
 
-    def _repeat(self, rows: DataFrame, start: Column, stop: Column) -> DataFrame:
-        repeated = rows.withColumn("snapshot_s", F.explode(F.sequence(start, stop, F.lit(self.step))))
-        return repeated.withColumn("snapshot_ts", instant(F.col("service_day"), F.col("snapshot_s")))
+def with_snapshot_ts(rows: DataFrame) -> DataFrame:
+    """Put the timestamp ``snapshot_ts`` in the place of ``snapshot_s``, which counts seconds of the service day."""
+    return derive(rows, snapshot_s=instant("service_day", "snapshot_s")).withColumnRenamed("snapshot_s", "snapshot_ts")

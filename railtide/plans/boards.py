@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.functions.clock import is_business_day, local_time, service_day_of, service_time_of
 from railtide.network import DAY_START_HOUR, LOCAL_ZONE
@@ -12,6 +11,7 @@ from railtide.operators.estimates import departures_as_json, forecast_errors, re
 from railtide.periods import Day, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, LIVE_DAY, TEMPO
 from railtide.plans.inputs import load_boards, load_schedule
+from railtide.relational import derive, select
 from railtide.sources.boards import listed_trains, observations, rejected_polls
 from railtide.sources.schemas import DEPARTURE_COLUMNS
 from railtide.sources.stations import polls_of_stations, stations_of_lines
@@ -104,13 +104,10 @@ def assign_service_day(
     spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE, day_start_hour: int = DAY_START_HOUR
 ) -> DataFrame:
     """Place UTC events on the railway's calendar: local time, service day, service time and business day."""
-    local = local_time(F.col("ts"), zone)
-    service_day = service_day_of(local, day_start_hour)
-    events = Warehouse(spark, data_dir).read("events")
-    return events.select(
-        "event_id",
-        local.alias("local_ts"),
-        service_day.alias("service_day"),
-        service_time_of(local, day_start_hour).alias("service_time"),
-        is_business_day(service_day).alias("business_day"),
+    events = select(Warehouse(spark, data_dir).read("events"), "event_id", local_ts=local_time("ts", zone))
+    dated = derive(
+        events,
+        service_day=service_day_of("local_ts", day_start_hour),
+        service_time=service_time_of("local_ts", day_start_hour),
     )
+    return derive(dated, business_day=is_business_day("service_day"))

@@ -13,7 +13,7 @@ from railtide.operators.records import clean_flat_records, flatten, nest_records
 from railtide.operators.schedule import keep_active
 from railtide.periods import Day, DayRange, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
-from railtide.plans.inputs import load_day_frame
+from railtide.plans.inputs import load_day_frame, load_matches
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
 
@@ -106,8 +106,8 @@ def realtime_coverage(
     end: Day = LAST_DAY,
     per: Sequence[str] = ("line", "stop_id"),
 ) -> DataFrame:
-    """The share of scheduled stops that has a board estimate, by line, stop or any column of the day frame."""
-    return coverage(load_day_frame(spark, data_dir, start, end), per)
+    """The share of scheduled stops that has a board estimate, by line, stop or any column of the schedule."""
+    return coverage(load_matches(spark, data_dir, start, end), per)
 
 
 def previous_stop_delay(

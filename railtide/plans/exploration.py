@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.columns import RUN_STOP
 from railtide.network import LOCAL_ZONE
 from railtide.operators import delays, diagrams, profiles, stations
+from railtide.operators.matching import day_frame
 from railtide.operators.stop_order import order_stops, stop_links
-from railtide.periods import Day
+from railtide.periods import Day, DayRange
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY
-from railtide.plans.inputs import load_day_frame, load_schedule
+from railtide.plans.inputs import load_day_frame, load_matches, load_schedule
+from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
 
@@ -41,7 +42,7 @@ def stops_per_trip_histogram(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY
 ) -> DataFrame:
     """How many stops per run were found on the boards."""
-    return delays.matched_stops_histogram(load_day_frame(spark, data_dir, start, end))
+    return delays.matched_stops_histogram(load_matches(spark, data_dir, start, end))
 
 
 def delay_by_hour_line(spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY) -> DataFrame:
@@ -60,15 +61,15 @@ def delay_sequence_pivot(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY
 ) -> DataFrame:
     """Each long run's delays side by side along its itinerary."""
-    return profiles.delays_by_sequence(load_day_frame(spark, data_dir, start, end))
+    return profiles.delays_by_sequence(_long_trips_frame(spark, data_dir, start, end))
 
 
 def most_delayed_trips(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, quantile: float = 0.9
 ) -> DataFrame:
     """The long runs whose mean or worst delay is above a quantile of all long runs'."""
-    runs = materialize(profiles.long_runs(load_day_frame(spark, data_dir, start, end)), "long-runs")
-    return profiles.flag_most_delayed(runs, quantile).where(F.col("high_mean") | F.col("high_max"))
+    runs = materialize(profiles.long_runs(_long_trips_frame(spark, data_dir, start, end)), "long-runs")
+    return profiles.flag_most_delayed(runs, quantile).where("high_mean OR high_max")
 
 
 def delay_profile_sample(
@@ -81,8 +82,8 @@ def delay_profile_sample(
     delayed: int = 50,
 ) -> DataFrame:
     """Repeatable samples of delay profiles to plot: ordinary long runs and the most delayed ones."""
-    stops = load_day_frame(spark, data_dir, start, end).select(*RUN_STOP, "stop_sequence", "delay")
-    stops = materialize(profiles.stops_of_long_runs(stops), "long-run-stops")
+    frame = _long_trips_frame(spark, data_dir, start, end)
+    stops = materialize(frame.select(*RUN_STOP, "stop_sequence", "delay"), "long-trip-stops")
     sampled = profiles.sample_profiles(stops, profiles.flag_most_delayed(profiles.long_runs(stops)), ordinary, delayed)
     return sampled.select("sample_name", *stops.columns)
 
@@ -99,9 +100,8 @@ def trip_trajectories(
     """Export each run's timed list of stops as JSON records for line diagrams, by line and service day."""
     runs = materialize(diagrams.trajectories(load_schedule(spark, data_dir, start, end), zone), "trajectories")
     # A partition column is left out of the files, so the folders go by a copy of the line.
-    records = runs.withColumnsRenamed({"begin_time": "begin", "end_time": "end", "trip_id": "trip"}).select(
-        "begin", "end", "stops", "trip", "line", F.col("line").alias("line_name"), "service_day"
-    )
+    members = {"begin": "begin_time", "end": "end_time", "stops": "stops", "trip": "trip_id", "line": "line"}
+    records = select(runs, "service_day", line_name="line", **members)
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.result("trajectories", ["line_name", "service_day"], file_format="json").replace(records)
     return runs
@@ -137,3 +137,8 @@ def route_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """One order of stops per route and direction, merged from stopping, express and short trips."""
     warehouse = Warehouse(spark, data_dir)
     return order_stops(stop_links(warehouse.read("trips"), warehouse.read("stop_times")))
+
+
+def _long_trips_frame(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
+    schedule = profiles.of_long_trips(load_schedule(spark, data_dir, start, end))
+    return day_frame(schedule, Warehouse(spark, data_dir).departures(DayRange.of(start, end)))

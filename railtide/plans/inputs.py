@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtide.columns import BOARD_KEY
 from railtide.models.selection import Selection
 from railtide.operators.features import FRAME_COLUMNS
-from railtide.operators.matching import day_frame
+from railtide.operators.matching import day_frame, match_stops
 from railtide.operators.schedule import scheduled_stops
 from railtide.periods import Day, DayRange
 from railtide.plans.defaults import SEASON_END, SEASON_START, TEMPO
@@ -21,6 +22,12 @@ def load_schedule(spark: SparkSession, data_dir: str, start: Day, end: Day) -> D
     return scheduled_stops(Warehouse(spark, data_dir).timetable(), DayRange.of(start, end))
 
 
+def load_matches(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
+    """The scheduled stops with ``is_matched``, for questions that need no estimate to be read."""
+    keys = Warehouse(spark, data_dir).departures(DayRange.of(start, end)).select(*BOARD_KEY)
+    return match_stops(load_schedule(spark, data_dir, start, end), keys)
+
+
 def load_day_frame(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
     """The scheduled stops of a range of service days, matched with the stored departures."""
     return day_frame_of(Warehouse(spark, data_dir), DayRange.of(start, end))

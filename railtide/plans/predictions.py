@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.columns import RUN_STOP, SNAPSHOT_STOP
+from railtide.functions.logic import one_of, within
 from railtide.models import scoring
 from railtide.models.live import predict_remaining_stops
 from railtide.models.recursive import roll_forward
@@ -16,6 +16,7 @@ from railtide.operators.features import predictable_rows
 from railtide.periods import Day, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
 from railtide.plans.inputs import SEASON, load_feature_frame, load_selected
+from railtide.relational import aggregate, select
 from railtide.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,7 @@ def trip_predictions(
     """
     registry = Warehouse(spark, data_dir).read("predictors")
     predictions = predict_remaining_stops(load_feature_frame(spark, data_dir, start, end), registry, at)
-    return predictions if trip_ids is None else predictions.where(F.col("trip_id").isin(list(trip_ids)))
+    return predictions if trip_ids is None else predictions.where(one_of("trip_id", trip_ids))
 
 
 def latest_model(spark: SparkSession, data_dir: str, *, library_version: str = "1.4") -> DataFrame:
@@ -43,7 +44,7 @@ def latest_model(spark: SparkSession, data_dir: str, *, library_version: str = "
     newest = latest_models(registry).select(
         "line", "model_id", "created_ts", "library_version", "features", "coefficients", "intercept"
     )
-    of_version = latest_models(registry, library_version).select("line", F.col("model_id").alias("same_version_model_id"))
+    of_version = select(latest_models(registry, library_version), "line", same_version_model_id="model_id")
     return newest.join(of_version, "line", "left")
 
 
@@ -63,8 +64,8 @@ def regression_scores(
 
 def error_breakdown(spark: SparkSession, data_dir: str, *, selection: Selection = SEASON) -> DataFrame:
     """Where the models beat the naive forecast: by horizon, delay size, traffic and mission."""
-    dimensions = {name: F.col(name) for name in ("sequence_diff", "label", "last_observed_delay", "rolling_trips_on_line")}
-    dimensions["mission_horizon"] = F.concat("mission", F.lit("/"), F.col("sequence_diff").cast("string"))
+    dimensions = {name: name for name in ("sequence_diff", "label", "last_observed_delay", "rolling_trips_on_line")}
+    dimensions["mission_horizon"] = "concat(mission, '/', string(sequence_diff))"
     return scoring.model_errors_by(_predicted(load_selected(spark, data_dir, selection), data_dir), dimensions)
 
 
@@ -83,11 +84,10 @@ def prediction_backtest(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, tempo: int = TEMPO
 ) -> DataFrame:
     """Replay a range of days and measure how the registered models would have done, per day and line."""
-    rows = predictable_rows(load_feature_frame(spark, data_dir, start, end), Grid.every(tempo)).where(
-        F.col("sequence_diff").between(*PREDICTED_STOPS_AHEAD) & F.col("label").between(*PLAUSIBLE_DELAY)
-    )
-    per_day = _predicted(rows, data_dir).groupBy("service_day", "line", "model_id")
-    return per_day.agg(F.count("*").alias("n_rows"), *scoring.mean_absolute_errors())
+    rows = predictable_rows(load_feature_frame(spark, data_dir, start, end), Grid.every(tempo))
+    in_bounds = rows.where(f"{within('sequence_diff', PREDICTED_STOPS_AHEAD)} AND {within('label', PLAUSIBLE_DELAY)}")
+    keys = ("service_day", "line", "model_id")
+    return aggregate(_predicted(in_bounds, data_dir), keys, n_rows="count(*)", **scoring.mean_absolute_errors())
 
 
 def recursive_delay_forecast(
@@ -101,4 +101,4 @@ def recursive_delay_forecast(
 def _predicted(rows: DataFrame, data_dir: str) -> DataFrame:
     """The rows for which a registered model gives a prediction."""
     registry = Warehouse(rows.sparkSession, data_dir).read("predictors")
-    return with_predictions(rows, registry).where(F.col("predicted_delay").isNotNull())
+    return with_predictions(rows, registry).where("predicted_delay IS NOT NULL")

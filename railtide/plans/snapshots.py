@@ -6,7 +6,7 @@ from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN_STOP
 from railtide.network import DAY_CLOSED_AT, POLL_CYCLE_MINUTES
 from railtide.operators import features, snapshots
 from railtide.operators.matching import day_frame
-from railtide.periods import Day, DayRange, Grid
+from railtide.periods import Day, DayRange, Grid, with_snapshot_ts
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
 from railtide.plans.inputs import load_day_frame, load_feature_frame, load_schedule
 from railtide.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def line_median_delay(
 ) -> DataFrame:
     """Each line's median delay over the past 20 minutes, through the day."""
     medians = snapshots.recent_median_delay(load_day_frame(spark, data_dir, start, end), Grid.every(tempo))
-    return medians.withColumnRenamed("median_delay", "line_median_delay")
+    return with_snapshot_ts(medians).withColumnRenamed("median_delay", "line_median_delay")
 
 
 def line_station_median_delay(
@@ -48,7 +48,7 @@ def line_station_median_delay(
     """Each line's median delay at each stop over the past 20 minutes, through the day."""
     frame = load_day_frame(spark, data_dir, start, end)
     medians = snapshots.recent_median_delay(frame, Grid.every(tempo), per=["stop_id"])
-    return medians.withColumnRenamed("median_delay", "line_station_median_delay")
+    return with_snapshot_ts(medians).withColumnRenamed("median_delay", "line_station_median_delay")
 
 
 def approx_line_median_delay(
@@ -59,14 +59,14 @@ def approx_line_median_delay(
     An estimate would do here, but delays repeat so much that the exact histogram is smaller than a sketch.
     """
     every_cycle = Grid.every(POLL_CYCLE_MINUTES, begin="03:00:00", end="26:59:59")
-    return snapshots.recent_median_delay(load_day_frame(spark, data_dir, start, end), every_cycle)
+    return with_snapshot_ts(snapshots.recent_median_delay(load_day_frame(spark, data_dir, start, end), every_cycle))
 
 
 def rolling_trips_on_line(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, tempo: int = TEMPO
 ) -> DataFrame:
     """The trains under way on each line through the day."""
-    return snapshots.line_traffic(load_schedule(spark, data_dir, start, end), Grid.every(tempo))
+    return with_snapshot_ts(snapshots.line_traffic(load_schedule(spark, data_dir, start, end), Grid.every(tempo)))
 
 
 def snapshot_summary(
@@ -93,7 +93,7 @@ def snapshot_features(
 ) -> DataFrame:
     """The unfiltered feature matrix at one time of each day, with labels and the naive baseline."""
     frame = load_feature_frame(spark, data_dir, start, end)
-    return features.feature_matrix(frame, Grid.at(at), as_of).select(*MATRIX_COLUMNS)
+    return features.feature_matrix(frame, at, as_of).select(*MATRIX_COLUMNS)
 
 
 def snapshot_grid_features(
@@ -115,7 +115,7 @@ def snapshot_grid_features(
     """
     frame, grid = load_feature_frame(spark, data_dir, start, end), Grid.every(tempo, first_snapshot, last_snapshot)
     rows = features.predictable_rows(frame, grid, as_of, require_features=require_features, require_label=require_label)
-    return features.project_matrix(rows, level=2)
+    return rows.select(*features.matrix_columns(level=2))
 
 
 def baseline_predictions(

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.columns import RUN, RUN_STOP, SCHEDULE_COLUMNS
 from railtide.functions.clock import is_business_day
@@ -24,6 +23,7 @@ from railtide.plans.defaults import (
     SEASON_START,
 )
 from railtide.plans.inputs import load_schedule
+from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
 
 # What each listing shows at its highest level of detail.
@@ -55,7 +55,7 @@ def services_on_day(
     warehouse = Warehouse(spark, data_dir)
     calendars, exceptions = warehouse.read("calendars"), warehouse.read("calendar_dates")
     services = services_on_days(calendars, exceptions, DayRange.of(start, end), respect_weekdays)
-    return services.withColumn("business_day", is_business_day(F.col("service_day")))
+    return select(services, "service_day", "service_id", business_day=is_business_day("service_day"))
 
 
 def day_timetable(spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY) -> DataFrame:

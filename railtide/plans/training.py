@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.columns import ALL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, SNAPSHOT_STOP
 from railtide.models import pipelines
@@ -21,7 +20,7 @@ from railtide.periods import Day, DayRange, Moment, as_moment
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, RETRAINING_RUN, SEASON_END, SEASON_START, TEMPO
 from railtide.plans.inputs import SEASON, load_selected
 from railtide.plans.training_sets import save_training_days
-from railtide.relational import union_all
+from railtide.relational import aggregate, derive, select, union_all
 from railtide.session import concurrently
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -60,7 +59,7 @@ def train_test_split(
 ) -> DataFrame:
     """The selected rows split repeatably into training and test rows, with label and naive baseline."""
     rows = with_split(load_selected(spark, data_dir, selection), test_share, seed, by_run)
-    return rows.select(*SNAPSHOT_STOP, "line", "label", F.col("last_observed_delay").alias("naive_pred"), "is_test")
+    return rows.selectExpr(*SNAPSHOT_STOP, "line", "label", "last_observed_delay AS naive_pred", "is_test")
 
 
 def standard_scale(
@@ -76,8 +75,8 @@ def standard_scale(
 
 def polynomial_features(spark: SparkSession, data_dir: str, *, selection: Selection = SEASON) -> DataFrame:
     """The selected rows' features expanded to all terms up to degree two, the constant first."""
-    terms = F.array(F.lit(1.0), *quadratic_terms(selection.features))
-    return load_selected(spark, data_dir, selection).select(*SNAPSHOT_STOP, terms.alias("terms"))
+    terms = f"array({', '.join(quadratic_terms(selection.features))})"
+    return select(load_selected(spark, data_dir, selection), *SNAPSHOT_STOP, terms=terms)
 
 
 def train_line_models(
@@ -123,11 +122,12 @@ def nightly_rebuild_and_retrain(
     save_training_days(warehouse, new_days, selection.tempo)
     models = _retrain(warehouse, selection, LinearSpec(selection.features), as_moment(run_time), new_days)
 
-    day = F.col("service_day")
-    extent = (
-        selection.apply(warehouse.read("training_rows"))
-        .groupBy("line")
-        .agg(F.count_if(new_days.holds(day)).alias("n_new_rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    extent = aggregate(
+        selection.apply(warehouse.read("training_rows")),
+        ["line"],
+        n_new_rows=f"count_if({new_days.holds('service_day')})",
+        first_day="min(service_day)",
+        last_day="max(service_day)",
     )
     return models.join(extent, "line").select(
         *("line", "n_rows", "n_new_rows", "first_day", "last_day"),
@@ -147,12 +147,15 @@ def train_on_large_delays(
 
     def fit_and_score(threshold_on: str) -> DataFrame:
         spec = variants[threshold_on]
-        models, is_test, is_large = fit_line_models(rows, spec), F.col("is_test"), spec.in_scope()
-        errors = mean_absolute_errors(is_test & is_large, "_large") + mean_absolute_errors(is_test & ~is_large, "_small")
-        fitted = models.coefficients().select(
-            "line", F.lit(threshold_on).alias("threshold_on"), F.col("n_rows").alias("n_large"), "coefficients", "intercept"
+        models = fit_line_models(rows, spec)
+        scores = aggregate(
+            models.predict(rows.where("is_test")),
+            ["line"],
+            **mean_absolute_errors(spec.in_scope(), "_large"),
+            **mean_absolute_errors(f"NOT {spec.in_scope()}", "_small"),
         )
-        return fitted.join(models.predict(rows).groupBy("line").agg(*errors), "line")
+        described = ("line", f"'{threshold_on}' AS threshold_on", "n_rows AS n_large", "coefficients", "intercept")
+        return models.coefficients().selectExpr(*described).join(scores, "line", "left")
 
     return union_all(concurrently(spark, fit_and_score, variants))
 
@@ -194,14 +197,13 @@ def _retrain(
     """The registry rows of one training run, with their scores as columns."""
     rows = with_split(selection.apply(warehouse.read("training_rows")))
     models = fit_line_models(rows, spec)
-    is_test = F.col("is_test")
-    scores = models.predict(rows).groupBy("line").agg(F.count_if(is_test).alias("n_test"), *mean_absolute_errors(is_test))
-    description = F.to_json(F.struct("n_rows", "n_test", "model_mae", "naive_mae"))
-    scored = models.coefficients().join(scores, "line").withColumn("score_description", description)
+    scores = aggregate(models.predict(rows.where("is_test")), ["line"], n_test="count(*)", **mean_absolute_errors())
+    description = "to_json(struct(n_rows, zeroifnull(n_test) AS n_test, model_mae, naive_mae))"
+    scored = derive(models.coefficients().join(scores, "line", "left"), score_description=description)
 
     settings = hashlib.sha256(repr((selection, spec, new_days)).encode()).hexdigest()[:8]
     training_run = f"{run_time:%Y%m%dT%H%M%S}-{settings}"
     registered = register_models(
         warehouse.table("predictors"), scored, training_run, run_time, selection.days, spec.label_threshold
     )
-    return registered.select("*", F.inline(F.array(F.from_json("score_description", _SCORES_SCHEMA))))
+    return registered.selectExpr("*", f"inline(array(from_json(score_description, '{_SCORES_SCHEMA}')))")

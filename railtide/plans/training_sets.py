@@ -4,16 +4,16 @@ from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.columns import ALL_FEATURES, SNAPSHOT_STOP
-from railtide.operators.features import CONTEXT_COLUMNS, FRAME_COLUMNS, predictable_rows, project_matrix, split_matrix
+from railtide.operators.features import CONTEXT_COLUMNS, FRAME_COLUMNS, matrix_columns, predictable_rows, split_matrix
 from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
 from railtide.network import DAY_CLOSED_AT
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, TEMPO
 from railtide.plans.inputs import day_frame_of
 from railtide.plans.snapshots import MATRIX_COLUMNS
+from railtide.relational import select
 from railtide.session import concurrently
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import staged
@@ -33,11 +33,9 @@ def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of:
     rows = predictable_rows(frames.read(frame_partitions), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
-    training_rows.replace_partitions(
-        rows.select(*SNAPSHOT_STOP, *ALL_FEATURES, "label", F.lit(tempo).alias("tempo")), partitions
-    )
-    label_ev = F.col("label") - F.col("last_observed_delay")
-    return training_rows.read(partitions).select(*SNAPSHOT_STOP, *ALL_FEATURES, "label", label_ev.alias("label_ev"))
+    columns = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
+    training_rows.replace_partitions(select(rows, *columns, tempo=str(tempo)), partitions)
+    return select(training_rows.read(partitions), *columns, label_ev="label - last_observed_delay")
 
 
 def daily_training_set(
@@ -88,8 +86,7 @@ def predictable_datasets(
     Level 2 saves only those, level 1 adds context columns to the features and level 0 the whole day frame.
     Returns the four saved sets joined back together.
     """
-    if level not in (0, 1, 2):
-        raise ValueError(f"the level of detail is 0, 1 or 2, not {level!r}")
+    columns = matrix_columns(level)
     warehouse = Warehouse(spark, data_dir, output_dir)
     frame = day_frame_of(warehouse, DayRange.of(start, end))
     if level > 0:
@@ -97,7 +94,7 @@ def predictable_datasets(
 
     with staged(frame, "day-frame") as written:
         rows = predictable_rows(written, Grid.at(at), require_features=require_features, require_label=require_label)
-        with staged(project_matrix(rows, level), "predictable-rows") as matrix:
+        with staged(rows.select(*columns), "predictable-rows") as matrix:
             datasets = split_matrix(matrix)
             tables = {name: warehouse.result(f"datasets/{name}") for name in datasets}
             concurrently(spark, lambda name: tables[name].replace(datasets[name]), datasets)

@@ -5,82 +5,80 @@ counted per value, which is combined before the shuffle and spreads a hot group
 read off the running total of that histogram.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.functions import Sql
+from railtide.relational import aggregate, derive, select
+
 # Bands per unit of log(1 + |value|). All doubles together fall in fewer than 1.5 million bands.
 _BANDS_PER_LOG_UNIT = 1000
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_IN_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
-def delay_histogram(rows: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+def delay_histogram(rows: DataFrame, keys: Sequence[str], **counts: Sql) -> DataFrame:
     """Per group and ``delay``: ``observations`` (rows, or 0 for a null delay) and any further counts."""
-    extra = [count.alias(name) for name, count in counts.items()]
-    return rows.groupBy(*keys, "delay").agg(F.count("delay").alias("observations"), *extra)
+    return aggregate(rows, [*keys, "delay"], observations="count(delay)", **counts)
 
 
 def delay_statistics(histogram: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """Per group of a ``delay_histogram``: ``observations``, ``mean_delay``, ``median_delay`` and ``sums``.
+    """Per group of a ``delay_histogram``: ``sums``, ``observations``, ``mean_delay`` and ``median_delay``.
 
     The median of an even count is the mean of the middle two. A delay may appear on several histogram rows.
     """
-    delay, weight = F.col("delay").cast("double"), F.col("observations")
-    ascending = Window.partitionBy(*keys).orderBy("delay")
-    so_far = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    lower_middle = F.min(F.when(F.col("_past_half") >= 0, delay))
-    upper_middle = F.min(F.when(F.col("_past_half") > 0, delay))
-    return (
-        histogram.withColumn("_past_half", 2 * so_far - total)
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.sum(weight).alias("observations"),
-            F.try_divide(F.sum(delay * weight), F.sum(weight)).alias("mean_delay"),
-            ((lower_middle + upper_middle) / 2).alias("median_delay"),
-        )
+    ascending = f"PARTITION BY {', '.join(keys)} ORDER BY delay"
+    so_far, total = (f"sum(observations) OVER ({ascending} {frame})" for frame in (_SO_FAR, _IN_ALL))
+    return aggregate(
+        derive(histogram, past_half=f"2 * {so_far} - {total}"),
+        keys,
+        **{name: f"sum({name})" for name in (*sums, "observations")},
+        mean_delay="try_divide(sum(double(delay) * observations), sum(observations))",
+        median_delay="(min(if(past_half >= 0, delay, NULL)) + min(if(past_half > 0, delay, NULL))) / 2",
     )
 
 
 def value_histogram(rows: DataFrame, column: str) -> DataFrame:
     """The ``frequency`` of each non-null ``value`` of a column."""
-    return rows.select(F.col(column).alias("value")).dropna().groupBy("value").agg(F.count("*").alias("frequency"))
+    return aggregate(select(rows, value=column).where("value IS NOT NULL"), ["value"], frequency="count(*)")
 
 
-def count_quantile(share: float) -> Column:
+def count_quantile(share: float) -> Sql:
     """Aggregates a ``value_histogram`` of *counts* to their exact quantile.
 
     Counts that add up to n take fewer than sqrt(2n) distinct values, so this one fits in a buffer at any size.
     """
-    return F.percentile("value", share, F.col("frequency"))
+    return f"percentile(value, {_share(share)}, frequency)"
 
 
 def exact_quantile(rows: DataFrame, column: str, share: float) -> Column:
     """The exact quantile of any numeric column, as a scalar subquery to compare rows with.
 
-    It lies at position ``share * (n - 1)`` of the ascending values, interpolated linearly. Distinct values
-    are ranked inside narrow bands in parallel; only one total per band meets in a single task.
+    It lies at position ``share * (n - 1)`` of the ascending values, interpolated linearly. One total per
+    narrow band of values shows which bands hold that position, and only their values are ranked.
     """
-    value = F.col("value").cast("double")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    histogram = value_histogram(rows, column).withColumn("band", band)
-
-    bands = Window.orderBy("band")
-    up_to_band = F.sum("in_band").over(bands.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("in_band").over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    position, below = F.col("position"), F.col("below")
-    around_position = (
-        histogram.groupBy("band")
-        .agg(F.sum("frequency").alias("in_band"))
-        .withColumns({"below": up_to_band - F.col("in_band"), "position": (total - 1) * share})
-        .where((below <= F.ceil(position)) & (below + F.col("in_band") > F.floor(position)))
-    )
+    banded = select(rows, value=f"double({column})").where("value IS NOT NULL")
+    banded = derive(banded, band=f"floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_LOG_UNIT})")
+    around_position = derive(
+        aggregate(banded, ["band"], in_band="count(*)"),
+        below=f"sum(in_band) OVER (ORDER BY band {_SO_FAR}) - in_band",
+        position=f"(sum(in_band) OVER (ORDER BY band {_IN_ALL}) - 1) * {_share(share)}",
+    ).where("below <= ceil(position) AND below + in_band > floor(position)")
 
     # Two neighbouring positions lie in at most two bands.
-    ranked = histogram.join(F.broadcast(around_position), "band").withColumn(
-        "last_position", below + F.sum("frequency").over(Window.partitionBy("band").orderBy("value")) - 1
+    candidates = banded.join(F.broadcast(around_position), "band")
+    ranked = derive(
+        aggregate(candidates, ["band", "below", "position", "value"], frequency="count(*)"),
+        last_position="below + sum(frequency) OVER (PARTITION BY band ORDER BY value) - 1",
     )
-    lower = F.min(F.when(F.col("last_position") >= F.floor(position), value))
-    upper = F.min(F.when(F.col("last_position") >= F.ceil(position), value))
-    return ranked.select(lower + (upper - lower) * F.max(position - F.floor(position))).scalar()
+    lower, upper = (f"min(if(last_position >= {side}(position), value, NULL))" for side in ("floor", "ceil"))
+    return ranked.selectExpr(f"{lower} + ({upper} - {lower}) * max(position - floor(position))").scalar()
+
+
+def _share(share: float) -> Sql:
+    if not 0 <= share <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, unlike {share}")
+    return f"{float(share)}D"

@@ -1,65 +1,83 @@
-"""General building blocks that stay balanced when one key holds much of the data."""
+"""General DataFrame building blocks. They stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railtide.functions import Sql
+from railtide.functions.logic import quoted
 from railtide.storage.scratch import materialize
 
 
-def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A few rows of parameters as a table. Going through Arrow spares starting Python workers to read them."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))), schema)
+def select(rows: DataFrame, /, *kept: str, **derived: Sql) -> DataFrame:
+    """Some columns as they are, followed by named expressions."""
+    return rows.selectExpr(*kept, *(f"{expression} AS `{name}`" for name, expression in derived.items()))
+
+
+def derive(rows: DataFrame, /, **derived: Sql) -> DataFrame:
+    """All columns, with named expressions added or put in the place of a column of their name."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in derived.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: Sql) -> DataFrame:
+    """One row per key with named aggregate expressions."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()))
+
+
+def evaluate_once(rows: DataFrame, /, **costly: Sql) -> DataFrame:
+    """Add columns that later filters cannot be pushed through.
+
+    Catalyst copies a column's expression into every filter on it. For a parse that multiplies the work, and
+    soon makes the generated method too long for the JVM to compile.
+    """
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in costly.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
+def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows of parameters as a table. Going through Arrow spares starting Python workers to read them."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sql, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each key in the given order.
 
     Spark plans this shape as a group limit on both sides of the shuffle, so each task sends at most ``n``
     rows per key, however many it holds.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    placed = derive(rows, _place=f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+    return placed.where(f"_place <= {n:d}").drop("_place")
 
 
-def as_lookup(aggregate: DataFrame) -> DataFrame:
+def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to detail rows on its own grouping key.
 
     Left alone, the aggregate is finished inside the join's stage. Adaptive execution then neither knows its
     size nor may split the join's hot partitions. Behind a shuffle of its own it is measured: broadcast if it
     turns out small, and joined with skew handling if not.
     """
-    return aggregate.hint("rebalance")
+    return summary.hint("rebalance")
 
 
-def by_dimension(rows: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+def by_dimension(rows: DataFrame, dimensions: Mapping[str, Sql]) -> DataFrame:
     """Repeat each row per dimension as ``dimension`` and ``dimension_value``, leaving out null values.
 
     Grouping the result gives several breakdowns in one pass, and they are combined before the shuffle.
     """
-    pairs = [
-        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value"))
-        for name, value in dimensions.items()
-    ]
-    return rows.select("*", F.inline(F.array(*pairs))).where(F.col("dimension_value").isNotNull())
-
-
-def evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that later filters cannot be pushed through.
-
-    Catalyst copies a column's expression into every filter on it, which would repeat a costly parse.
-    """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    pairs = ", ".join(f"struct({quoted(name)} AS name, string({value}) AS value)" for name, value in dimensions.items())
+    stacked = rows.selectExpr("*", f"inline(array({pairs})) AS (dimension, dimension_value)")
+    return stacked.where("dimension_value IS NOT NULL")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -68,13 +86,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     Rows are cut into sorted ranges and numbered inside each; only one count per range is then summed up.
     """
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ranged = materialize(ranged, "sorted-rows")
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*within, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first"))
-    )
-    numbered = ranged.join(as_lookup(offsets), [*within, "_range"])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset") + 1).alias("row_no"))
+    serials = derive(ranged, _range="spark_partition_id()", _serial="monotonically_increasing_id()")
+    serials = materialize(serials, "sorted-rows")
+    ranges = aggregate(serials, [*within, "_range"], _rows="count(*)", _last="max(_serial)")
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    offsets = derive(ranges, _offset=f"sum(_rows) OVER ({group} ORDER BY _range) - _last")
+    return select(serials.join(as_lookup(offsets), [*within, "_range"]), *rows.columns, row_no="_serial + _offset")

@@ -4,16 +4,15 @@ A payload is ``<passages>`` holding one ``<train>`` per upcoming departure. No p
 that is unusable comes back with the reason.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from railtide.functions.clock import seconds_between, service_day_of, service_time_of
+from railtide.functions.clock import day_text, seconds_between, service_day_of, service_time_of
 from railtide.functions.keys import BOARD_CODE_LENGTH, day_train_num, station_of_code
 from railtide.functions.parsing import matches, non_empty, parse_board_time
-from railtide.functions.xml import parse_document
-from railtide.relational import evaluated_once
+from railtide.functions.xml import parse_document, root_name
+from railtide.relational import derive, evaluate_once, select
 
-# The board's own element names: train number, mission code, terminus and status.
+# The board's own element names: expected time, train number, mission code, terminus and status.
 _BOARD_ROOT = "passages"
 _BOARD_SCHEMA = """
     train array<struct<
@@ -22,6 +21,7 @@ _BOARD_SCHEMA = """
 """
 
 _POLL = ("poll_id", "station_8d", "request_ts")
+_BLANK = r"\s*"
 
 REJECT_SCHEMA = "poll_id bigint, station_8d string, request_ts timestamp_ntz, reason string, payload string"
 OBSERVATION_SCHEMA = """
@@ -37,30 +37,36 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     Copies of a poll are dropped first. That shuffle also spreads the parsing evenly, whichever station the
     large payloads come from.
     """
-    distinct = polls.dropDuplicates(["poll_id"])
-    parsed = evaluated_once(distinct, "board", parse_document(F.col("payload"), _BOARD_SCHEMA))
-    trains = F.when(F.col("board.root") == _BOARD_ROOT, F.transform("board.content.train", _read_train))
-    has_bad_train = F.exists("trains", lambda train: train.train_num.isNull() | train.expected_ts.isNull())
-    reason = (
-        F.when(F.length("station_8d") != BOARD_CODE_LENGTH, "bad_station")
-        .when(F.col("payload").isNull() | matches(F.col("payload"), r"\s*"), "no_payload")
-        .when(F.col("board").isNull(), "malformed")
-        .when(F.col("trains").isNull(), "no_trains")
-        .when(has_bad_train, "bad_train")
-    )
-    judged = evaluated_once(parsed, "trains", trains).withColumn("reason", reason)
-    evidence = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return judged.select(*_POLL, "trains", "reason", evidence.alias("payload"))
+    parsed = evaluate_once(polls.dropDuplicates(["poll_id"]), board=parse_document("payload", _BOARD_SCHEMA))
+    trains = f"""
+        transform(if({root_name("payload")} = '{_BOARD_ROOT}', board.train, NULL), (train, position) -> struct(
+            position AS train_pos,
+            {non_empty("train.date._VALUE")} AS board_date,
+            train.date._mode AS date_mode,
+            {non_empty("train.num")} AS train_num,
+            {non_empty("train.miss")} AS miss,
+            {non_empty("train.term")} AS term,
+            {non_empty("train.etat")} AS etat,
+            {parse_board_time("train.date._VALUE")} AS expected_ts))"""
+    reason = f"""
+        CASE WHEN length(station_8d) <> {BOARD_CODE_LENGTH} THEN 'bad_station'
+             WHEN payload IS NULL OR {matches("payload", _BLANK)} THEN 'no_payload'
+             WHEN board IS NULL THEN 'malformed'
+             WHEN trains IS NULL THEN 'no_trains'
+             WHEN exists(trains, train -> train.train_num IS NULL OR train.expected_ts IS NULL) THEN 'bad_train'
+        END"""
+    judged = evaluate_once(evaluate_once(parsed, trains=trains), reason=reason)
+    return select(judged, *_POLL, "trains", "reason", payload="if(reason IS NULL, NULL, payload)")
 
 
 def listed_trains(boards: DataFrame) -> DataFrame:
     """One row per train on a well-formed board, numbered from 0 by ``train_pos``."""
-    return boards.select(*_POLL, F.inline("trains"))
+    return boards.selectExpr(*_POLL, "inline(trains)")
 
 
 def rejected_polls(boards: DataFrame) -> DataFrame:
     """The polls that yield no usable board, in ``REJECT_SCHEMA``. One bad train rejects its whole poll."""
-    return boards.where(F.col("reason").isNotNull()).select(*_POLL, "reason", "payload")
+    return select(boards.where("reason IS NOT NULL"), *_POLL, "reason", "payload")
 
 
 def without_repeats(boards: DataFrame) -> DataFrame:
@@ -68,10 +74,11 @@ def without_repeats(boards: DataFrame) -> DataFrame:
 
     Sorting a board puts its repeats side by side, so this needs no shuffle.
     """
-    accepted = F.when(F.col("reason").isNull(), F.col("trains"))
-    by_name = evaluated_once(boards, "by_name", F.sort_array(F.transform(accepted, _name_and_position)))
-    firsts = F.filter("by_name", lambda entry, place: ~entry["name"].eqNullSafe(F.get("by_name", place - 1)["name"]))
-    return by_name.withColumn("trains", F.transform(firsts, lambda entry: F.get("trains", entry.train_pos))).drop("by_name")
+    entry = f"struct(struct({service_day_of('train.expected_ts')}, train.train_num) AS name, train.train_pos AS pos)"
+    by_name = f"sort_array(transform(if(reason IS NULL, trains, NULL), train -> {entry}))"
+    firsts = "filter(by_name, (entry, place) -> entry.name IS DISTINCT FROM get(by_name, place - 1).name)"
+    kept = f"transform({firsts}, entry -> trains[entry.pos])"
+    return derive(evaluate_once(evaluate_once(boards, by_name=by_name), kept=kept), trains="kept").drop("by_name", "kept")
 
 
 def observations(boards: DataFrame) -> DataFrame:
@@ -79,37 +86,12 @@ def observations(boards: DataFrame) -> DataFrame:
 
     ``data_freshness`` is how many seconds ahead of the passage the estimate was made.
     """
-    expected = F.col("expected_ts")
-    return listed_trains(without_repeats(boards)).select(
-        "poll_id",
-        day_train_num(service_day_of(expected), F.col("train_num")).alias("day_train_num"),
-        station_of_code(F.col("station_8d")).alias("station_id"),
-        "station_8d",
-        "train_pos",
-        "train_num",
-        "miss",
-        "term",
-        "etat",
-        "board_date",
-        "request_ts",
-        "expected_ts",
-        service_day_of(expected).alias("expected_passage_day"),
-        service_time_of(expected).alias("expected_passage_time"),
-        seconds_between(F.col("request_ts"), expected).alias("data_freshness"),
-    )
-
-
-def _read_train(train: Column, position: Column) -> Column:
-    return F.struct(
-        position.alias("train_pos"),
-        non_empty(train.date["_VALUE"]).alias("board_date"),
-        train.date["_mode"].alias("date_mode"),
-        non_empty(train.num).alias("train_num"),
-        *(non_empty(train[name]).alias(name) for name in ("miss", "term", "etat")),
-        parse_board_time(train.date["_VALUE"]).alias("expected_ts"),
+    observed = derive(
+        listed_trains(without_repeats(boards)),
+        day_train_num=day_train_num(day_text(service_day_of("expected_ts")), "train_num"),
+        station_id=station_of_code("station_8d"),
+        expected_passage_day=service_day_of("expected_ts"),
+        expected_passage_time=service_time_of("expected_ts"),
+        data_freshness=seconds_between("request_ts", "expected_ts"),
     )
-
-
-def _name_and_position(train: Column) -> Column:
-    name = F.struct(service_day_of(train.expected_ts).alias("day"), train.train_num.alias("number"))
-    return F.struct(name.alias("name"), train.train_pos.alias("train_pos"))
+    return select(observed, *(field.split()[0] for field in OBSERVATION_SCHEMA.split(",")))

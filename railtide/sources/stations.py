@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.functions.keys import BOARD_CODE_LENGTH, station_of_code
-from railtide.functions.logic import lookup
+from railtide.functions.logic import lookup, one_of, quoted, text_array
 from railtide.functions.parsing import matches
 from railtide.network import POLLED_LINES
-from railtide.relational import as_lookup
+from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select
 from railtide.sources.feeds import FILE, header_lines
 
 STATION_LISTS = ("all", "responding", "top", "scheduled")
@@ -19,36 +18,27 @@ STATION_LINES_FILE = "station_lines.csv"
 def station_lists(feed_lines: DataFrame, names: Sequence[str] = STATION_LISTS) -> DataFrame:
     """The distinct 7- and 8-digit codes on the named lists, each also as a 7-digit ``station_id``."""
     if not names or set(names) - set(STATION_LISTS):
-        raise ValueError(f"station lists are named {', '.join(STATION_LISTS)}, not {list(names)}")
-    list_of_file = {f"stations_{name}.csv": name for name in names}
-    entries = feed_lines.where(F.col("file_name").isin(list(list_of_file))).select(
-        lookup(list_of_file, F.col("file_name")).alias("list_name"), F.explode(F.split("line_text", ",")).alias("entry")
-    )
-    code = F.col("station_code")
-    return (
-        entries.select("list_name", F.trim("entry").alias("station_code"))
-        .where(matches(code, r"\d{7,8}"))
-        .distinct()
-        .withColumn("station_id", station_of_code(code))
-    )
+        raise ValueError(f"station lists are named {', '.join(STATION_LISTS)}, not {names!r}")
+    list_of_file = {f"stations_{name}.csv": quoted(name) for name in names}
+    entries = derive(feed_lines.where(one_of("file_name", list_of_file)), entry="explode(split(line_text, ','))")
+    codes = select(entries, list_name=lookup("file_name", list_of_file), station_code="trim(entry)")
+    distinct = codes.where(matches("station_code", r"\d{7,8}")).distinct()
+    return derive(distinct, station_id=station_of_code("station_code"))
 
 
 def stations_of_lines(feed_lines: DataFrame, lines: Sequence[str] = POLLED_LINES) -> DataFrame:
     """The stations that the station-by-line file flags for any of the lines, with the flagged ones."""
-    file_lines = feed_lines.where(F.col("file_name") == STATION_LINES_FILE)
-    records = (
-        file_lines.join(as_lookup(header_lines(file_lines)), list(FILE))
-        .where(F.col("line_no") != F.col("header_no"))
-        .select(F.split("header", ";").alias("names"), F.split("line_text", ";").alias("fields"))
-        .where(F.size("names") == F.size("fields"))
-        .withColumn("line", F.explode(F.lit(list(lines))))
-    )
-    code, flag = (F.get("fields", F.array_position("names", name) - 1) for name in ("code_uic", F.col("line")))
-    return (
-        records.where(matches(code, r"\d{8}") & (flag != ""))
-        .groupBy(code.alias("station_8d"))
-        .agg(F.array_join(F.sort_array(F.collect_set("line")), ",").alias("line_names"))
-        .select("station_8d", station_of_code(F.col("station_8d")).alias("station_id"), "line_names")
+    file_lines = feed_lines.where(f"file_name = '{STATION_LINES_FILE}'")
+    headers = derive(header_lines(file_lines), names="split(header, ';')")
+    body = file_lines.join(as_lookup(headers), list(FILE)).where("line_no <> header_no")
+    records = evaluate_once(body, fields="split(line_text, ';')").where("size(fields) = size(names)")
+    coded = derive(records, station_8d="get(fields, int(array_position(names, 'code_uic')) - 1)")
+    flags = derive(coded.where(matches("station_8d", r"\d{8}")), line=f"explode({text_array(lines)})")
+    return aggregate(
+        flags.where("get(fields, int(array_position(names, line)) - 1) <> ''"),
+        ["station_8d"],
+        station_id=station_of_code("station_8d"),
+        line_names="array_join(sort_array(collect_set(line)), ',')",
     )
 
 
@@ -57,8 +47,8 @@ def polls_of_stations(polls: DataFrame, stations: Sequence[str] | DataFrame | No
     if stations is None:
         return polls
     if isinstance(stations, DataFrame):
-        return polls.join(as_lookup(stations.select("station_8d")), "station_8d", "left_semi")
+        return polls.join(as_lookup(select(stations, "station_8d")), "station_8d", "left_semi")
     codes = [str(code) for code in stations]
     if wrong := [code for code in codes if len(code) != BOARD_CODE_LENGTH]:
         raise ValueError(f"a board's station code has {BOARD_CODE_LENGTH} characters, unlike {wrong}")
-    return polls.where(F.col("station_8d").isin(codes))
+    return polls.where(one_of("station_8d", codes))

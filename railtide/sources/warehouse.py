@@ -4,12 +4,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.functions.clock import instant
+from railtide.functions.keys import day_text_of_key
 from railtide.functions.parsing import parse_day, parse_service_time
 from railtide.periods import DayRange
-from railtide.relational import small_frame
+from railtide.relational import derive, small_frame
 from railtide.storage.files import Folder
 from railtide.sources.schemas import SCHEMAS, TIMETABLE_TABLES
 from railtide.storage.scratch import scratch_folder
@@ -64,11 +64,11 @@ class Warehouse:
 
     def timetable(self) -> Timetable:
         """The current timetable."""
-        return Timetable(**{name: self.read(name).select(*table.columns) for name, table in TIMETABLE_TABLES.items()})
+        return Timetable(**{name: self.read(name) for name in TIMETABLE_TABLES})
 
     def departures(self, days: DayRange) -> DataFrame:
         """The stored board estimates of some service days."""
-        return read_departures(self._current("departures"), [day.isoformat().replace("-", "") for day in days])
+        return read_departures(self._current("departures"), days.as_texts())
 
     def import_path(self, name: str) -> str:
         """Where the imported or landed files of an input table lie."""
@@ -117,22 +117,21 @@ def departure_partitions(days: Collection[str]) -> list[str]:
 
 def read_departures(table: VersionedTable, days: Collection[str]) -> DataFrame:
     """The departures of some ``yyyyMMdd`` days. The key range lets an unpartitioned import skip row groups."""
-    key = F.col("day_train_num")
-    return table.read(departure_partitions(days)).where((key >= min(days)) & (key < f"{int(max(days)) + 1:08d}"))
+    key_range = f"day_train_num >= '{min(days)}' AND day_train_num < '{int(max(days)) + 1:08d}'"
+    return table.read(departure_partitions(days)).where(key_range)
 
 
 def _with_bookkeeping(name: str, imported: DataFrame) -> DataFrame:
     """Give imported rows the columns that jobs keep beside the declared ones."""
     if name == "predictors":
-        return imported.withColumn("training_run", F.lit("imported"))
+        return derive(imported, training_run="'imported'")
     if name == "departures":
-        return imported.withColumns(
-            {
-                "request_ts": instant(parse_day(F.col("request_day")), parse_service_time(F.col("request_time"))),
-                "train_pos": F.lit(None).cast("int"),
-                "expected_ts": F.lit(None).cast("timestamp_ntz"),
-                "poll_id": F.lit(None).cast("bigint"),
-                "day": F.col("day_train_num").substr(1, 8),
-            }
+        return derive(
+            imported,
+            request_ts=instant(parse_day("request_day"), parse_service_time("request_time")),
+            train_pos="CAST(NULL AS INT)",
+            expected_ts="CAST(NULL AS TIMESTAMP_NTZ)",
+            poll_id="CAST(NULL AS BIGINT)",
+            day=day_text_of_key("day_train_num"),
         )
     return imported

@@ -50,4 +50,4 @@ def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> I
 def _write_and_read(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
     path = f"{folder.path}/rows"
     partitioned_writer(rows, partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

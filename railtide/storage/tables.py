@@ -2,19 +2,19 @@
 
 ``VersionedTable`` is for data that gets replaced, ``AppendLog`` for data that only grows. Neither overwrites
 a file in place, which would leave readers with half a table whenever a job fails. Each table expects one
-writer at a time.
+writer at a time, and partition columns without nulls.
 """
 
 import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from railtide.functions import Sql
+from railtide.functions.logic import all_of, one_of, quoted
 from railtide.storage.files import Folder, OwnFolder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = "_manifest.json"
 
 # Exported JSON records spell out their nulls, so that all of them have the same members.
@@ -35,13 +35,21 @@ def partition_name(**values: object) -> str:
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
     """The partitions that the rows fall in. Tables are partitioned by time, so there are few."""
-    names = rows.select(*partition_by).distinct().select(_partition_column(partition_by))
-    return sorted(name for (name,) in names.collect())
+    distinct = rows.select(*partition_by).distinct().collect()
+    return sorted(partition_name(**partition.asDict()) for partition in distinct)
 
 
-def _partition_column(partition_by: Sequence[str]) -> Column:
-    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in partition_by}
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+def _in_partitions(names: Collection[str]) -> Sql:
+    """Whether a row belongs to one of the partitions, as plain comparisons that a scan can use."""
+    last_values: dict[tuple, list[str]] = {}
+    for name in names:
+        *parents, (column, value) = (tuple(level.split("=")) for level in name.split("/"))
+        last_values.setdefault((column, *parents), []).append(value)
+    groups = (
+        all_of([*(f"{parent} = {quoted(value)}" for parent, value in parents), one_of(column, values)])
+        for (column, *parents), values in last_values.items()
+    )
+    return f"({' OR '.join(groups) or 'false'})"
 
 
 class VersionedTable:
@@ -93,7 +101,7 @@ class VersionedTable:
         schema = StructType.fromJson(manifest["schema"])
         paths = [path for name, path in self._locations(manifest).items() if partitions is None or name in partitions]
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.folder.path)
-        written = reader.load(paths).select(schema.names)
+        written = reader.load(paths).selectExpr(schema.names)
         return written if inherited is None else inherited.unionByName(written)
 
     def replace(self, rows: DataFrame) -> None:
@@ -139,12 +147,9 @@ class VersionedTable:
     def _inherited(self, replaced: Collection[str], wanted: Collection[str] | None) -> DataFrame | None:
         if self._base is None or "" in replaced:
             return None
-        if wanted is None and not replaced:
-            return self._base
-        name = _partition_column(self.partition_by)
-        if wanted is None:
-            return self._base.where(~name.isin(list(replaced)))
-        return self._base.where(name.isin([partition for partition in wanted if partition not in replaced]))
+        if wanted is not None:
+            return self._base.where(_in_partitions([name for name in wanted if name not in replaced]))
+        return self._base.where(f"NOT {_in_partitions(replaced)}") if replaced else self._base
 
 
 class AppendLog:
@@ -166,7 +171,7 @@ class AppendLog:
         wanted = [""] if partitions is None else partitions
         paths = [self.folder.child(name) for name in wanted if self.folder.exists(name)]
         options = {"basePath": self.folder.path} if paths else {}
-        return self.spark.read.load(paths, "parquet", schema, **options).select(schema.names)
+        return self.spark.read.load(paths, "parquet", schema, **options).selectExpr(schema.names)
 
     def append_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Append the rows whose key is not logged yet. This also completes a write that was cut short.

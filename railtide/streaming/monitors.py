@@ -7,10 +7,9 @@ a revised estimate leaves its old window and why a replayed batch counts nothing
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.columns import BOARD_KEY
-from railtide.functions.clock import wall_clock, window_start
+from railtide.functions.clock import day_literal, wall_clock, window_start
 from railtide.models.live import predict_remaining_stops
 from railtide.network import DAY_START_HOUR, POLL_CYCLE_MINUTES, RECENT_SECONDS
 from railtide.operators.estimates import delays_per_window
@@ -18,6 +17,7 @@ from railtide.operators.features import FRAME_COLUMNS
 from railtide.operators.matching import day_frame, match_entries, match_targets
 from railtide.operators.schedule import scheduled_stops
 from railtide.periods import DayRange, service_time_on
+from railtide.relational import aggregate, derive, select
 from railtide.sources.boards import observations, without_repeats
 from railtide.sources.warehouse import Warehouse, departure_partitions
 from railtide.storage.scratch import staged
@@ -39,23 +39,19 @@ class PollHealth:
 
     def add(self, boards: DataFrame) -> None:
         """Log each poll's outcome once, then recount the hours in which the batch's polls were made."""
-        outcomes = with_request_hour(
-            without_repeats(boards).select(
-                "poll_id", "station_8d", "request_ts", "reason", F.array_size("trains").alias("trains")
-            )
-        )
-        hours = partitions_of(with_request_hour(boards), REQUEST_HOUR)
+        polls = with_request_hour(boards)
+        described = ("poll_id", "station_8d", "request_ts", "reason", *REQUEST_HOUR)
+        outcomes = select(without_repeats(polls), *described, trains="array_size(trains)")
+        hours = partitions_of(polls, REQUEST_HOUR)
         self._outcomes.append_new(outcomes, hours)
-        accepted = F.col("reason").isNull()
-        figures = (
-            self._outcomes.read(outcomes.schema, hours)
-            .groupBy(*REQUEST_HOUR, window_start(F.col("request_ts"), POLL_CYCLE_MINUTES).alias("window_start"))
-            .agg(
-                F.count("*").alias("polls"),
-                F.count_if(~accepted).alias("rejected_polls"),
-                F.count_distinct(F.when(accepted, F.col("station_8d"))).alias("responding_stations"),
-                F.sum(F.zeroifnull("trains")).alias("observations"),
-            )
+        logged = self._outcomes.read(outcomes.schema, hours)
+        figures = aggregate(
+            derive(logged, window_start=window_start("request_ts", POLL_CYCLE_MINUTES)),
+            [*REQUEST_HOUR, "window_start"],
+            polls="count(*)",
+            rejected_polls="count(reason)",
+            responding_stations="count(DISTINCT if(reason IS NULL, station_8d, NULL))",
+            observations="sum(zeroifnull(trains))",
         )
         self._figures.replace_partitions(figures, hours)
 
@@ -103,8 +99,8 @@ class LivePredictions:
 
     def add(self, boards: DataFrame) -> None:
         """Upsert the batch's estimates for the instant's service day, and predict again if there were any."""
-        in_time = boards.where(F.col("request_ts") <= wall_clock(self._at))
-        if self._departures.upsert(observations(in_time).where(F.col("expected_passage_day") == self._day)):
+        in_time = boards.where(f"request_ts <= {wall_clock(self._at)}")
+        if self._departures.upsert(observations(in_time).where(f"expected_passage_day = {day_literal(self._day)}")):
             self._refresh()
 
     def read(self) -> DataFrame:
