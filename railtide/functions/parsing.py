@@ -45,8 +45,11 @@ def parse_service_time(text: Sql) -> Sql:
 
 def parse_board_time(text: Sql) -> Sql:
     """A real minute written ``dd/MM/yyyy HH:mm``, as a wall-clock timestamp."""
-    iso = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', substr({text}, 1, 2), substr({text}, 11, 6))"
-    return f"if({matches(text, BOARD_TIME_PATTERN)}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
+    year, month, day, hour, minute = (
+        f"int(substr({text}, {start}, {width}))" for start, width in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
+    )
+    moment = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
+    return f"if({matches(text, BOARD_TIME_PATTERN)}, {moment}, NULL)"
 
 
 def known(text: Sql) -> Sql:

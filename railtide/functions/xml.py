@@ -25,11 +25,11 @@ def root_name(text: Sql) -> Sql:
 
 
 def parse_document(text: Sql, schema: str) -> Sql:
-    """The content of the root element as a struct; null unless the whole text is well-formed XML."""
+    """An array that holds the root element's content if the whole text is well-formed XML, and else nothing."""
     # Under a name of their own, the outermost tags only pair up if one element spans the whole text.
     framed = f"""
         CASE WHEN {text} RLIKE r'{_FILLED_DOCUMENT}' THEN regexp_replace({text}, r'{_FILLED_DOCUMENT}', '$1_r$3_r$4')
              WHEN {text} RLIKE r'{_EMPTY_DOCUMENT}' THEN {text}
         END"""
     content = f"from_xml({framed}, '{schema}, {_CORRUPT} string', map('columnNameOfCorruptRecord', '{_CORRUPT}'))"
-    return f"get(filter(array({content}), parsed -> parsed.{_CORRUPT} IS NULL), 0)"
+    return f"filter(array({content}), parsed -> parsed IS NOT NULL AND parsed.{_CORRUPT} IS NULL)"

@@ -99,7 +99,7 @@ def _count_orphans(accepted: DataFrame) -> DataFrame:
     linked = {name: _foreign_keys(table) for name, table in TIMETABLE_TABLES.items() if table.foreign_keys}
     pointing = accepted.selectExpr(*_DOWNLOADED_TABLE, "line_no", f"inline({lookup('table_name', linked)})")
     targets = sorted({target for table in TIMETABLE_TABLES.values() for _, target in table.foreign_keys})
-    defined = select(accepted.where(one_of("table_name", targets)), *DOWNLOAD, target="table_name", id="get(key, 0)")
+    defined = select(accepted.where(one_of("table_name", targets)), *DOWNLOAD, target="table_name", id="key")
     dangling = pointing.where("id IS NOT NULL").join(as_lookup(defined.distinct()), defined.columns, "left_anti")
     return aggregate(dangling, _DOWNLOADED_TABLE, orphans="count(DISTINCT line_no)")
 

@@ -26,13 +26,13 @@ def services_on_days(
     candidates = derive(derive(_weekly_patterns(calendars), service_day=every_day), day=day_text("service_day"))
     texts = days.as_texts()
     exceptions = calendar_dates.where(f"exception_date BETWEEN '{texts[0]}' AND '{texts[-1]}'")
-    return select(_running(candidates, exceptions, respect_weekdays), "service_day", "service_id", "day")
+    return select(_decided(candidates, exceptions, respect_weekdays).where("runs"), "service_day", "service_id", "day")
 
 
-def keep_running(rows: DataFrame, calendars: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """The rows whose ``service_id`` runs on their ``service_day`` and ``day``, for days only known from data."""
-    candidates = rows.join(_weekly_patterns(calendars), "service_id")
-    return select(_running(candidates, calendar_dates, respect_weekdays=True), *rows.columns)
+def with_runs_flag(rows: DataFrame, calendars: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Add ``runs``: whether a row's ``service_id`` runs on its own ``service_day`` and ``day``."""
+    candidates = rows.join(_weekly_patterns(calendars), "service_id", "left")
+    return select(_decided(candidates, calendar_dates, respect_weekdays=True), *rows.columns, "runs")
 
 
 def _weekly_patterns(calendars: DataFrame) -> DataFrame:
@@ -41,13 +41,13 @@ def _weekly_patterns(calendars: DataFrame) -> DataFrame:
     return select(calendars, "service_id", weekdays=f"array({flags})", **validity)
 
 
-def _running(candidates: DataFrame, calendar_dates: DataFrame, respect_weekdays: bool) -> DataFrame:
-    exceptions = select(calendar_dates, "service_id", "exception_type", day="exception_date")
+def _decided(candidates: DataFrame, calendar_dates: DataFrame, respect_weekdays: bool) -> DataFrame:
+    for flag, kind in (("is_added", _ADDED), ("is_removed", _REMOVED)):
+        exceptions = calendar_dates.where(f"exception_type = '{kind}'")
+        marks = select(exceptions, "service_id", day="exception_date", **{flag: "true"})
+        candidates = candidates.join(marks, ["service_id", "day"], "left")
     regular = "service_day BETWEEN valid_from AND valid_until"
     if respect_weekdays:
         regular += " AND weekdays[weekday(service_day)]"
-    return (
-        candidates.join(exceptions.where(f"exception_type = '{_ADDED}'"), ["service_id", "day"], "left")
-        .where(f"exception_type IS NOT NULL OR ({regular})")
-        .join(exceptions.where(f"exception_type = '{_REMOVED}'"), ["service_id", "day"], "left_anti")
-    )
+    has_calendar = "weekdays IS NOT NULL"
+    return derive(candidates, runs=f"{has_calendar} AND is_removed IS NULL AND (is_added OR {regular}) IS TRUE")

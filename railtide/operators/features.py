@@ -14,7 +14,7 @@ from railtide.operators.snapshots import (
     LINE_SNAPSHOT,
     line_traffic,
     recent_median_delay,
-    while_rolling,
+    rolling_stops,
     with_anchor,
     with_passage_state,
 )
@@ -59,7 +59,7 @@ def feature_matrix(frame: DataFrame, at: str, as_of: str = DAY_CLOSED_AT) -> Dat
 
 def stops_ahead(frame: DataFrame, grid: Grid, as_of: str = DAY_CLOSED_AT) -> DataFrame:
     """Stops of rolling runs that are passed neither on schedule nor as observed, with labels and baselines."""
-    stops = with_passage_state(with_anchor(while_rolling(frame, grid)))
+    stops = with_passage_state(with_anchor(rolling_stops(frame, grid)))
     return _with_outcomes(stops.where("NOT passed_schedule AND passed_realtime IS NOT TRUE"), as_of)
 
 

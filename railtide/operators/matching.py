@@ -14,16 +14,16 @@ from railtide.functions.keys import (
 )
 from railtide.functions.parsing import INTEGER_PATTERN, known, matches, parse_day, parse_integer, parse_service_time
 from railtide.network import DAY_CLOSED_AT
-from railtide.operators.calendar import keep_running
+from railtide.operators.calendar import with_runs_flag
 from railtide.operators.schedule import routed_trips, timed_stops
 from railtide.periods import as_seconds
-from railtide.relational import aggregate, derive, evaluate_once, select
+from railtide.relational import aggregate, derive, evaluate_once, never_broadcast, select
 from railtide.sources.warehouse import Timetable
 
 
 def match_stops(stops: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the columns of each stop's board entry, and ``is_matched``. Stops that share a key all match."""
-    joined = stops.join(derive(entries, is_matched="true"), list(BOARD_KEY), "left")
+    joined = stops.join(never_broadcast(derive(entries, is_matched="true")), list(BOARD_KEY), "left")
     return derive(joined, is_matched="is_matched IS NOT NULL")
 
 
@@ -62,15 +62,20 @@ def match_targets(timetable: Timetable) -> DataFrame:
 
 
 def match_entries(entries: DataFrame, targets: DataFrame, timetable: Timetable) -> DataFrame:
-    """One row per board entry and scheduled stop that it stands for, on the day that its own key names.
+    """Board entries beside each stop of their train and station; ``runs`` marks those that they stand for.
 
-    This goes from the boards to the timetable, so no calendar is expanded and no day range is needed.
+    This goes from the boards to the timetable and asks about the day that each key names, so no calendar is
+    expanded and no day range is needed. An entry without any such stop stays, with ``runs`` false.
     """
-    dated = evaluate_once(entries, service_day=day_of_key("day_train_num")).where("service_day IS NOT NULL")
-    named = derive(dated, day=day_text_of_key("day_train_num"), train_num=train_of_key("day_train_num"))
-    candidates = named.join(targets, ["station_id", "train_num"])
-    running = keep_running(candidates, timetable.calendars, timetable.calendar_dates)
-    return derive(running, scheduled_ts=instant("service_day", "scheduled_s"))
+    named = derive(entries, day=day_text_of_key("day_train_num"), train_num=train_of_key("day_train_num"))
+    candidates = never_broadcast(named).join(targets, ["station_id", "train_num"], "left")
+    # Entries without a stop would all meet at the null service in the calendar joins, so they are spread out.
+    spread = derive(candidates, service_id="coalesce(service_id, train_num)", service_day=day_of_key("day_train_num"))
+    return derive(
+        with_runs_flag(spread, timetable.calendars, timetable.calendar_dates),
+        runs="runs AND scheduled_s IS NOT NULL AND service_day IS NOT NULL",
+        scheduled_ts=instant("service_day", "scheduled_s"),
+    )
 
 
 def resolve_trains(departures: DataFrame, timetable: Timetable) -> DataFrame:
@@ -82,17 +87,15 @@ def resolve_trains(departures: DataFrame, timetable: Timetable) -> DataFrame:
         stops="count(*)",
         **{name: f"min({name})" for name in ("trip_id", "stop_id", "scheduled_s")},
     )
-    entries = select(departures, *BOARD_KEY)
+    candidates = "sum(if(runs, stops, 0))"
     details = ("trip_id", "stop_id", "scheduled_ts")
-    found = select(match_entries(entries, targets, timetable), *BOARD_KEY, "stops", *details)
-    candidates = "coalesce(sum(stops), 0)"
     return aggregate(
-        found.unionByName(entries, allowMissingColumns=True),
-        BOARD_KEY,
+        match_entries(select(departures, *BOARD_KEY), targets, timetable),
+        [*BOARD_KEY, "train_num"],
         candidates=candidates,
         match_status=f"CASE {candidates} WHEN 0 THEN 'unscheduled' WHEN 1 THEN 'matched' ELSE 'ambiguous' END",
-        **{name: f"if({candidates} = 1, min({name}), NULL)" for name in details},
-    )
+        **{name: f"if({candidates} = 1, min({name}) FILTER (WHERE runs), NULL)" for name in details},
+    ).drop("train_num")
 
 
 def look_up_departures(requests: DataFrame, departures: DataFrame, fail_on_miss: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from railtide.columns import RUN
 from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.network import DAY_CLOSED_AT, RECENT_SECONDS
@@ -30,6 +31,11 @@ def while_rolling(rows: DataFrame, grid: Grid) -> DataFrame:
     return grid.spread(rows, "first_departure_s", "last_departure_s - 1")
 
 
+def rolling_stops(frame: DataFrame, grid: Grid) -> DataFrame:
+    """``while_rolling`` for work per run: its stops are brought together first, so their copies need no shuffle."""
+    return while_rolling(frame.repartition(*RUN), grid)
+
+
 def with_passage_state(stops: DataFrame) -> DataFrame:
     """Add whether each stop was passed at its snapshot, and its delay as either observed or still expected."""
     return derive(
@@ -64,7 +70,7 @@ def with_anchor(stops: DataFrame, rolling_only: bool = False) -> DataFrame:
 def run_progress(frame: DataFrame, grid: Grid) -> DataFrame:
     """Per snapshot and rolling run: how far along it should be, and where it was last seen."""
     keys = ("service_day", "snapshot_s", "trip_id")
-    runs = aggregate(while_rolling(frame, grid), keys, trip_status=_TRIP_STATUS, anchor=_anchor("true"))
+    runs = aggregate(rolling_stops(frame, grid), keys, trip_status=_TRIP_STATUS, anchor=_anchor("true"))
     return derive(
         with_snapshot_ts(runs),
         last_stop_id="anchor.stop_id",

@@ -39,9 +39,7 @@ def board_cycle_ingest(
 
 def board_xml_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per train on every well-formed board, with its values as unvalidated text."""
-    return listed_trains(load_boards(spark, data_dir)).select(
-        "poll_id", "train_pos", "station_8d", "request_ts", "board_date", "date_mode", "train_num", "miss", "term", "etat"
-    )
+    return listed_trains(load_boards(spark, data_dir))
 
 
 def board_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

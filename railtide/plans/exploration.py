@@ -15,6 +15,10 @@ from railtide.plans.inputs import load_day_frame, load_matches, load_schedule
 from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
+from railtide.storage.tables import gathered
+
+# A partition column is left out of the files, so the folders go by a copy of the line.
+_TRAJECTORY_FOLDERS = ("line_name", "service_day")
 
 
 def station_hourly_stops(
@@ -99,11 +103,10 @@ def trip_trajectories(
 ) -> DataFrame:
     """Export each run's timed list of stops as JSON records for line diagrams, by line and service day."""
     runs = materialize(diagrams.trajectories(load_schedule(spark, data_dir, start, end), zone), "trajectories")
-    # A partition column is left out of the files, so the folders go by a copy of the line.
     members = {"begin": "begin_time", "end": "end_time", "stops": "stops", "trip": "trip_id", "line": "line"}
     records = select(runs, "service_day", line_name="line", **members)
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    warehouse.result("trajectories", ["line_name", "service_day"], file_format="json").replace(records)
+    export = Warehouse(spark, data_dir, output_dir).result("trajectories", _TRAJECTORY_FOLDERS, file_format="json")
+    export.replace(gathered(records, _TRAJECTORY_FOLDERS))
     return runs
 
 

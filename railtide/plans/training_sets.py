@@ -17,7 +17,14 @@ from railtide.relational import select
 from railtide.session import concurrently
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import staged
-from railtide.storage.tables import partition_name
+from railtide.storage.tables import gathered, partition_name
+
+_SAVED_FRAME_COLUMNS = tuple(
+    dict.fromkeys((*FRAME_COLUMNS, *CONTEXT_COLUMNS, "route_id", "is_matched", "passed_schedule", "passed_realtime"))
+)
+
+# Up to this many days, every task writing a file per day is cheaper than regrouping the rows by day.
+_FEW_DAYS = 14
 
 
 def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of: str = DAY_CLOSED_AT) -> DataFrame:
@@ -28,13 +35,14 @@ def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of:
     grid = Grid.every(tempo)
     frames = warehouse.result("day_frames", ["service_day"])
     frame_partitions = [partition_name(service_day=day) for day in days]
-    frames.replace_partitions(with_passed_flags(day_frame_of(warehouse, days), as_of), frame_partitions)
+    frame = select(with_passed_flags(day_frame_of(warehouse, days), as_of), *_SAVED_FRAME_COLUMNS)
+    frames.replace_partitions(_by_day(frame, days), frame_partitions)
 
     rows = predictable_rows(frames.read(frame_partitions), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
     columns = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
-    training_rows.replace_partitions(select(rows, *columns, tempo=str(tempo)), partitions)
+    training_rows.replace_partitions(_by_day(select(rows, *columns, tempo=str(tempo)), days), partitions)
     return select(training_rows.read(partitions), *columns, label_ev="label - last_observed_delay")
 
 
@@ -101,3 +109,7 @@ def predictable_datasets(
 
     joined = reduce(lambda left, right: left.join(right, list(SNAPSHOT_STOP)), (table.read() for table in tables.values()))
     return joined.select(*MATRIX_COLUMNS) if level == 2 else joined
+
+
+def _by_day(rows: DataFrame, days: DayRange) -> DataFrame:
+    return gathered(rows, ["service_day"]) if len(list(days)) > _FEW_DAYS else rows

@@ -70,6 +70,15 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Have a table that grows with the data joined by sorting, which can spill.
+
+    Spark judges a scan by its size on disk. Timetables and departures compress so well that millions of
+    rows can pass for a small table.
+    """
+    return facts.hint("merge")
+
+
 def by_dimension(rows: DataFrame, dimensions: Mapping[str, Sql]) -> DataFrame:
     """Repeat each row per dimension as ``dimension`` and ``dimension_value``, leaving out null values.
 

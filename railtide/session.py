@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,20 +12,22 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
 
-
-def start_session(app_name: str = "railtide") -> SparkSession:
-    """A session with the settings the jobs are designed for. Master and sizing come from ``spark-submit``.
-
-    Joins on stations and lines are skewed by nature; adaptive execution splits their oversized partitions.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+# What the jobs run best with. They give the same results without any of it.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Joins on stations and lines are skewed by nature; splitting them is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables compress so well that a megabyte on disk is a lot of work: cut small inputs finer.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches share most of their stages, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def start_session(app_name: str = "railtide", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``RECOMMENDED_SETTINGS`` and then ``settings``. Master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,7 +1,6 @@
 """Reading polled departure boards: from XML payloads to trains, observations and rejected polls.
 
-A payload is ``<passages>`` holding one ``<train>`` per upcoming departure. No payload can fail a job: one
-that is unusable comes back with the reason.
+No payload can fail a job: one that is unusable comes back with the reason.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,8 @@ from pyspark.sql import DataFrame
 from railtide.functions.clock import day_text, seconds_between, service_day_of, service_time_of
 from railtide.functions.keys import BOARD_CODE_LENGTH, day_train_num, station_of_code
 from railtide.functions.parsing import matches, non_empty, parse_board_time
-from railtide.functions.xml import parse_document, root_name
 from railtide.relational import derive, evaluate_once, select
-
-# The board's own element names: expected time, train number, mission code, terminus and status.
-_BOARD_ROOT = "passages"
-_BOARD_SCHEMA = """
-    train array<struct<
-        date: struct<_VALUE: string, _mode: string>, num: string, miss: string, term: string, etat: string
-    >>
-"""
+from railtide.sources.board_xml import trains_of
 
 _POLL = ("poll_id", "station_8d", "request_ts")
 _BLANK = r"\s*"
@@ -37,31 +28,30 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     Copies of a poll are dropped first. That shuffle also spreads the parsing evenly, whichever station the
     large payloads come from.
     """
-    parsed = evaluate_once(polls.dropDuplicates(["poll_id"]), board=parse_document("payload", _BOARD_SCHEMA))
-    trains = f"""
-        transform(if({root_name("payload")} = '{_BOARD_ROOT}', board.train, NULL), (train, position) -> struct(
-            position AS train_pos,
-            {non_empty("train.date._VALUE")} AS board_date,
-            train.date._mode AS date_mode,
-            {non_empty("train.num")} AS train_num,
-            {non_empty("train.miss")} AS miss,
-            {non_empty("train.term")} AS term,
-            {non_empty("train.etat")} AS etat,
-            {parse_board_time("train.date._VALUE")} AS expected_ts))"""
+    parsed = evaluate_once(polls.dropDuplicates(["poll_id"]), trains=trains_of("payload"))
     reason = f"""
         CASE WHEN length(station_8d) <> {BOARD_CODE_LENGTH} THEN 'bad_station'
-             WHEN payload IS NULL OR {matches("payload", _BLANK)} THEN 'no_payload'
-             WHEN board IS NULL THEN 'malformed'
-             WHEN trains IS NULL THEN 'no_trains'
-             WHEN exists(trains, train -> train.train_num IS NULL OR train.expected_ts IS NULL) THEN 'bad_train'
+             WHEN trains IS NULL THEN if(NOT {matches("payload", _BLANK)}, 'malformed', 'no_payload')
+             WHEN size(trains) = 0 THEN 'no_trains'
+             WHEN exists(trains, train -> train.num = '' OR {parse_board_time("train.date")} IS NULL) THEN 'bad_train'
         END"""
-    judged = evaluate_once(evaluate_once(parsed, trains=trains), reason=reason)
+    judged = evaluate_once(parsed, reason=reason)
     return select(judged, *_POLL, "trains", "reason", payload="if(reason IS NULL, NULL, payload)")
 
 
 def listed_trains(boards: DataFrame) -> DataFrame:
-    """One row per train on a well-formed board, numbered from 0 by ``train_pos``."""
-    return boards.selectExpr(*_POLL, "inline(trains)")
+    """One row per train on a well-formed board, numbered from 0 by ``train_pos``, with unvalidated texts."""
+    return select(
+        boards.selectExpr(*_POLL, "inline(trains)"),
+        "poll_id",
+        train_pos="pos",
+        station_8d="station_8d",
+        request_ts="request_ts",
+        board_date=non_empty("date"),
+        date_mode="mode",
+        train_num=non_empty("num"),
+        **{name: non_empty(name) for name in ("miss", "term", "etat")},
+    )
 
 
 def rejected_polls(boards: DataFrame) -> DataFrame:
@@ -74,11 +64,13 @@ def without_repeats(boards: DataFrame) -> DataFrame:
 
     Sorting a board puts its repeats side by side, so this needs no shuffle.
     """
-    entry = f"struct(struct({service_day_of('train.expected_ts')}, train.train_num) AS name, train.train_pos AS pos)"
-    by_name = f"sort_array(transform(if(reason IS NULL, trains, NULL), train -> {entry}))"
+    name = f"struct(train.num, {service_day_of(parse_board_time('train.date'))})"
+    by_name = f"sort_array(transform(trains, train -> struct({name} AS name, train.pos AS pos)))"
+    may_repeat = "reason IS NULL AND size(array_distinct(trains.num)) < size(trains)"
+    sorted_boards = evaluate_once(boards, by_name=f"if({may_repeat}, {by_name}, NULL)")
     firsts = "filter(by_name, (entry, place) -> entry.name IS DISTINCT FROM get(by_name, place - 1).name)"
-    kept = f"transform({firsts}, entry -> trains[entry.pos])"
-    return derive(evaluate_once(evaluate_once(boards, by_name=by_name), kept=kept), trains="kept").drop("by_name", "kept")
+    kept = f"if(reason IS NULL, coalesce(transform({firsts}, entry -> trains[entry.pos]), trains), NULL)"
+    return derive(evaluate_once(sorted_boards, kept=kept), trains="kept").drop("by_name", "kept")
 
 
 def observations(boards: DataFrame) -> DataFrame:
@@ -87,7 +79,7 @@ def observations(boards: DataFrame) -> DataFrame:
     ``data_freshness`` is how many seconds ahead of the passage the estimate was made.
     """
     observed = derive(
-        listed_trains(without_repeats(boards)),
+        evaluate_once(listed_trains(without_repeats(boards)), expected_ts=parse_board_time("board_date")),
         day_train_num=day_train_num(day_text(service_day_of("expected_ts")), "train_num"),
         station_id=station_of_code("station_8d"),
         expected_passage_day=service_day_of("expected_ts"),

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.storage.files import Folder, OwnFolder
-from railtide.storage.tables import partitioned_writer
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,5 +48,5 @@ def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> I
 
 def _write_and_read(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
     path = f"{folder.path}/rows"
-    partitioned_writer(rows, partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

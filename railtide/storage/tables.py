@@ -8,7 +8,7 @@ writer at a time, and partition columns without nulls.
 import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtide.functions import Sql
@@ -21,11 +21,12 @@ _MANIFEST = "_manifest.json"
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": False}}
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives each partition few, well-sized files and splits a large one over many tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows regrouped so that a write gives each partition few files, yet splits a large one over many tasks.
+
+    This costs a shuffle. It pays where every task would otherwise write a small file to each of many partitions.
+    """
+    return rows.hint("rebalance", *partition_by)
 
 
 def partition_name(**values: object) -> str:
@@ -117,7 +118,8 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, number: int, carried_over: dict[str, str | None]) -> None:
         version = self.folder.reserve(f"version={number:09d}")
-        partitioned_writer(rows, self.partition_by).save(version.path, self._format, **_WRITE_OPTIONS.get(self._format, {}))
+        writer = rows.write.partitionBy(*self.partition_by).options(**_WRITE_OPTIONS.get(self._format, {}))
+        writer.save(version.path, self._format)
         content = Folder(self.spark, version.path)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         partitions = carried_over | dict.fromkeys(content.glob(pattern) if pattern else [""], version.name)
@@ -181,4 +183,4 @@ class AppendLog:
         if self.folder.exists():
             touched = partitions_of(rows, self.partition_by) if partitions is None else partitions
             rows = rows.join(self.read(rows.schema, touched), self.key, "left_anti").select(rows.columns)
-        partitioned_writer(rows, self.partition_by).mode("append").parquet(self.folder.path)
+        gathered(rows, self.partition_by).write.partitionBy(*self.partition_by).mode("append").parquet(self.folder.path)

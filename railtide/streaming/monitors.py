@@ -78,7 +78,7 @@ class LineDelays:
         if days := self._estimates.upsert(observations(boards)):
             timetable = self._warehouse.timetable()
             entries = self._estimates.of_days(days).select(*BOARD_KEY, "day", "expected_ts")
-            matches = match_entries(entries, match_targets(timetable), timetable)
+            matches = match_entries(entries, match_targets(timetable), timetable).where("runs")
             self._figures.replace_partitions(delays_per_window(matches, RECENT_SECONDS // 60), departure_partitions(days))
 
     def read(self) -> DataFrame:
