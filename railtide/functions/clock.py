@@ -5,6 +5,7 @@ times that fall in a clock change. Nothing here uses them, so results are the sa
 """
 
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from railtide.functions import Sql
 from railtide.functions.logic import quoted
@@ -70,6 +71,11 @@ def local_time(utc: Sql, zone: str = LOCAL_ZONE) -> Sql:
     return f"convert_timezone('UTC', {quoted(zone)}, {utc})"
 
 
+def local_now(zone: str = LOCAL_ZONE) -> Sql:
+    """What the clocks of ``zone`` show at this moment, as a constant."""
+    return wall_clock(datetime.now(ZoneInfo(zone)).replace(tzinfo=None))
+
+
 def epoch_seconds(local: Sql, zone: str = LOCAL_ZONE) -> Sql:
     """A wall-clock time of ``zone`` as seconds since the Unix epoch."""
     return seconds_between(wall_clock(datetime(1970, 1, 1)), f"convert_timezone({quoted(zone)}, 'UTC', {local})")

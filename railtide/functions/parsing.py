@@ -45,11 +45,15 @@ def parse_service_time(text: Sql) -> Sql:
 
 def parse_board_time(text: Sql) -> Sql:
     """A real minute written ``dd/MM/yyyy HH:mm``, as a wall-clock timestamp."""
+    return f"if({matches(text, BOARD_TIME_PATTERN)}, {checked_board_time(text)}, NULL)"
+
+
+def checked_board_time(text: Sql) -> Sql:
+    """``parse_board_time`` for a text whose shape was checked already."""
     year, month, day, hour, minute = (
         f"int(substr({text}, {start}, {width}))" for start, width in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
     )
-    moment = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
-    return f"if({matches(text, BOARD_TIME_PATTERN)}, {moment}, NULL)"
+    return f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
 
 
 def known(text: Sql) -> Sql:

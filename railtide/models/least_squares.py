@@ -5,6 +5,7 @@ least squares needs to know. Both are plain aggregations that are combined befor
 line weighs no more than its share. Only the sums are collected: a few hundred numbers per model line.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.columns import MODEL_FEATURES
+from railtide.columns import MODEL_FEATURES, SNAPSHOT_STOP
 from railtide.functions import Sql
 from railtide.models.preprocessing import fit_scalers, quadratic_terms, standardize
 from railtide.relational import aggregate, select, small_frame
@@ -58,6 +59,11 @@ class LineModels:
     scalers: dict[str, dict]
     weights: dict[str, np.ndarray]
 
+    def fingerprint(self) -> str:
+        """A name that is the same exactly when the same kind of model was fitted on the same rows."""
+        contents = sorted((line, scaler["n_rows"], scaler["checksum"]) for line, scaler in self.scalers.items())
+        return hashlib.sha256(repr((self.spec, contents)).encode()).hexdigest()[:16]
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_delay`` to the rows of lines that have a model."""
         weights = [{"line": line, "weights": weights.tolist()} for line, weights in self.weights.items()]
@@ -85,8 +91,9 @@ class LineModels:
 def fit_line_models(rows: DataFrame, spec: LinearSpec = LinearSpec()) -> LineModels:
     """Fit each line with at least ``min_rows`` selected rows in scope, on those of them that are not ``is_test``."""
     in_scope = rows.where(spec.in_scope())
-    enough = fit_scalers(in_scope, spec.features).where(f"n_rows >= {spec.min_rows:d}")
-    scalers = {scaler.line: scaler.asDict() for scaler in enough.collect()}
+    checksum = f"bit_xor(xxhash64({', '.join((*SNAPSHOT_STOP, *spec.features))}, label, is_test))"
+    per_line = fit_scalers(in_scope, spec.features, n_rows="count(*)", checksum=checksum)
+    scalers = {scaler.line: scaler.asDict() for scaler in per_line.collect() if scaler.n_rows >= spec.min_rows}
     products = _sum_products(_standardized(in_scope.where("NOT is_test"), scalers, spec), spec.terms())
     return LineModels(rows.sparkSession, spec, scalers, {line: _solve(sums) for line, sums in products.items()})
 

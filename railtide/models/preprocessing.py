@@ -12,14 +12,13 @@ from railtide.network import MODEL_LINES
 from railtide.relational import aggregate, select
 
 
-def fit_scalers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per model line: ``n_rows`` and each feature's ``mean_`` and population ``deviation_``, 0 if constant."""
-    statistics = {}
+def fit_scalers(rows: DataFrame, features: Sequence[str], **statistics: Sql) -> DataFrame:
+    """Per model line: each feature's ``mean_`` and population ``deviation_`` (0 if constant), and ``statistics``."""
     for name in features:
         statistics[f"mean_{name}"] = f"avg(double({name}))"
-        # Float noise leaves a constant with a tiny deviation, so constancy is judged on the values themselves.
+        # Float noise leaves a constant with a tiny deviation, so constancy is decided on the values themselves.
         statistics[f"deviation_{name}"] = f"if(min({name}) < max({name}), stddev_pop(double({name})), 0)"
-    return aggregate(rows.where(one_of("line", MODEL_LINES)), ["line"], n_rows="count(*)", **statistics)
+    return aggregate(rows.where(one_of("line", MODEL_LINES)), ["line"], **statistics)
 
 
 def standardize(rows: DataFrame, scalers: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from railtide.network import PLAUSIBLE_DELAY
 from railtide.operators.features import remaining_stops
 from railtide.operators.propagation import with_previous_stop
 from railtide.operators.snapshots import RUN_AT_SNAPSHOT
-from railtide.relational import aggregate, as_lookup, derive, select
+from railtide.relational import aggregate, derive, join_back, select
 
 _LINE_DAY = ["service_day", "line"]
 
@@ -38,6 +38,6 @@ def carry_over_models(frame: DataFrame) -> DataFrame:
 def roll_forward(frame: DataFrame, at: str) -> DataFrame:
     """Per remaining stop at a service time: its ``step`` from the anchor and the delay carried that far."""
     step = f"row_number() OVER ({RUN_AT_SNAPSHOT} ORDER BY stop_sequence, stop_id)"
-    stops = derive(remaining_stops(frame, at), step=step).join(as_lookup(carry_over_models(frame)), _LINE_DAY, "left")
+    stops = join_back(derive(remaining_stops(frame, at), step=step), carry_over_models(frame), _LINE_DAY, "left")
     carried = "aggregate(sequence(1, step), double(last_observed_delay), (before, _) -> intercept + slope * before)"
     return derive(stops, predicted_delay=carried)

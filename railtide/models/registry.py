@@ -1,7 +1,6 @@
 """The model registry: a table with one row per trained linear model, holding plain numbers and names."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from railtide import __version__
 from railtide.columns import NUMERIC_FEATURES
 from railtide.functions import Sql
-from railtide.functions.clock import wall_clock
+from railtide.functions.clock import local_now
 from railtide.functions.logic import one_of, quoted
 from railtide.network import MODEL_LINES
 from railtide.periods import DayRange
@@ -59,7 +58,6 @@ def register_models(
     registry: VersionedTable,
     models: DataFrame,
     training_run: str,
-    run_time: datetime,
     trained_on: DayRange,
     delay_threshold: int | None = None,
 ) -> DataFrame:
@@ -76,7 +74,7 @@ def register_models(
             models.withColumn("newest", newest),
             *("line", "features", "coefficients", "intercept", "score_description"),
             model_id="coalesce(newest.id, 0) + row_number() OVER (ORDER BY line)",
-            created_ts=f"greatest(newest.ts, {wall_clock(run_time)})",
+            created_ts=f"greatest(newest.ts, {local_now()})",
             training_set_start=quoted(days[0]),
             training_set_end=quoted(days[-1]),
             library_version=quoted(__version__),

@@ -6,7 +6,7 @@ from railtide.functions import Sql
 from railtide.functions.keys import BOARD_CODE_LENGTH, station_of_code
 from railtide.functions.logic import lookup, one_of, quoted
 from railtide.functions.parsing import INTEGER_PATTERN, SERVICE_TIME_PATTERN, matches
-from railtide.relational import aggregate, as_lookup, select, small_frame, union_all
+from railtide.relational import aggregate, join_back, select, small_frame, union_all
 from railtide.sources.feeds import DOWNLOAD
 from railtide.sources.schemas import TIMETABLE_TABLES, TimetableTable
 from railtide.sources.warehouse import Timetable
@@ -100,7 +100,7 @@ def _count_orphans(accepted: DataFrame) -> DataFrame:
     pointing = accepted.selectExpr(*_DOWNLOADED_TABLE, "line_no", f"inline({lookup('table_name', linked)})")
     targets = sorted({target for table in TIMETABLE_TABLES.values() for _, target in table.foreign_keys})
     defined = select(accepted.where(one_of("table_name", targets)), *DOWNLOAD, target="table_name", id="key")
-    dangling = pointing.where("id IS NOT NULL").join(as_lookup(defined.distinct()), defined.columns, "left_anti")
+    dangling = join_back(pointing.where("id IS NOT NULL"), defined.distinct(), defined.columns, "left_anti")
     return aggregate(dangling, _DOWNLOADED_TABLE, orphans="count(DISTINCT line_no)")
 
 

@@ -5,36 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from railtide.columns import RUN
-from railtide.functions.clock import epoch_seconds
+from railtide.functions import Sql
+from railtide.functions.clock import epoch_seconds, instant
 from railtide.functions.logic import all_of, one_of
 from railtide.network import LOCAL_ZONE
-from railtide.relational import aggregate, as_lookup, derive, select
-
-
-def trajectories(schedule: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per run of a known line: its ``stops`` as ``(stop_id, time)`` in time order, in epoch seconds."""
-    in_order = "sort_array(collect_list(struct(epoch, stop_id)))"
-    return aggregate(
-        derive(schedule.where("line IS NOT NULL"), epoch=epoch_seconds("scheduled_ts", zone)),
-        [*RUN, "line"],
-        begin_time="min(epoch)",
-        end_time="max(epoch)",
-        stops=f"transform({in_order}, stop -> named_struct('stop_id', stop.stop_id, 'time', stop.epoch))",
+from railtide.operators.schedule import dated_trips, timed_stops
+from railtide.periods import DayRange
+from railtide.relational import aggregate, derive, evaluate_once, join_back, select
+from railtide.sources.warehouse import Timetable
+
+
+def trajectories(timetable: Timetable, days: DayRange, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per run: its ``stops`` as ``(stop_id, time)`` in time order, its ``begin_time`` and its ``end_time``.
+
+    Times are epoch seconds. A trip's stops are gathered once, and then only shifted to each of its days.
+    Just the runs that a clock change falls in have every stop converted by itself.
+    """
+
+    def epoch(seconds: Sql) -> Sql:
+        return epoch_seconds(instant("service_day", seconds), zone)
+
+    in_order = "sort_array(collect_list(struct(bigint(scheduled_s) AS seconds, stop_id)))"
+    runs = evaluate_once(
+        aggregate(timed_stops(timetable), ["trip_id"], calls=in_order).join(dated_trips(timetable, days), "trip_id"),
+        first_shift=f"{epoch('calls[0].seconds')} - calls[0].seconds",
+        last_shift=f"{epoch('element_at(calls, -1).seconds')} - element_at(calls, -1).seconds",
+    )
+    converted = f"sort_array(transform(calls, stop -> struct({epoch('stop.seconds')} AS seconds, stop.stop_id)))"
+    steady = derive(
+        runs,
+        calls=f"if(first_shift = last_shift, calls, {converted})",
+        shift="if(first_shift = last_shift, first_shift, 0)",
+    )
+    return select(
+        steady,
+        *RUN,
+        "route_id",
+        "line",
+        begin_time="calls[0].seconds + shift",
+        end_time="element_at(calls, -1).seconds + shift",
+        stops="transform(calls, stop -> named_struct('stop_id', stop.stop_id, 'time', stop.seconds + shift))",
     )
 
 
-def stop_matrix(schedule: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per run: the ``stop_ids`` of its route that day, and its epoch seconds at each, null where it does not call.
+def stop_matrix(runs: DataFrame) -> DataFrame:
+    """Per run of ``trajectories``: the ``stop_ids`` of its route that day, and its time at each or else null.
 
     Arrays stand in for pivoted columns, whose number would grow with the network.
     """
     route_day = ["route_id", "service_day"]
-    served = select(schedule, *route_day, "stop_id").distinct()
+    served = select(runs, *route_day, stop_id="explode(stops.stop_id)").distinct()
     headings = aggregate(served, route_day, stop_ids="sort_array(collect_list(stop_id))")
-    calls = f"map_from_entries(collect_list(struct(stop_id, {epoch_seconds('scheduled_ts', zone)})))"
-    runs = aggregate(schedule, ["trip_id", *route_day], calls=calls).join(as_lookup(headings), route_day)
-    epochs = "transform(stop_ids, stop_id -> try_element_at(calls, stop_id))"
-    return select(runs, *RUN, "route_id", "stop_ids", stop_epochs=epochs)
+    rows = evaluate_once(join_back(runs, headings, route_day), times="map_from_entries(stops)")
+    epochs = "transform(stop_ids, stop_id -> try_element_at(times, stop_id))"
+    return select(rows, *RUN, "route_id", "stop_ids", stop_epochs=epochs)
 
 
 def along_longest_itinerary(schedule: DataFrame, min_shared_stops: int = 5) -> DataFrame:
@@ -44,7 +68,7 @@ def along_longest_itinerary(schedule: DataFrame, min_shared_stops: int = 5) -> D
     ranked = derive(lined, place="rank() OVER (PARTITION BY line, service_day ORDER BY trip_stop_count DESC, trip_id)")
     on_section = ["stop_id", "line", "service_day"]
     sections = select(ranked.where("place = 1"), *on_section, section_trip_id="trip_id", section_position="stop_rank")
-    placed = lined.join(as_lookup(sections), on_section)
+    placed = join_back(lined, sections, on_section)
     counted = derive(placed, shared_stops="count(*) OVER (PARTITION BY trip_id, service_day)")
     return counted.where(f"shared_stops >= {min_shared_stops:d}")
 

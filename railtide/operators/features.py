@@ -19,7 +19,7 @@ from railtide.operators.snapshots import (
     with_passage_state,
 )
 from railtide.periods import Grid, as_seconds, with_snapshot_ts
-from railtide.relational import aggregate, as_lookup, derive, select
+from railtide.relational import aggregate, derive, join_back, select
 
 # The columns of the day frame that features are made from.
 FRAME_COLUMNS = (
@@ -154,9 +154,9 @@ def _with_live_state(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFram
     at_stop = [*LINE_SNAPSHOT, "stop_id"]
     medians = select(recent_median_delay(frame, grid, ["stop_id"]), *at_stop, line_station_median_delay="median_delay")
     traffic = line_traffic(frame, grid).drop("rolling_stop_rows")
-    return stops.join(as_lookup(medians), at_stop, "left").join(as_lookup(traffic), list(LINE_SNAPSHOT), "left")
+    return join_back(join_back(stops, medians, at_stop, "left"), traffic, LINE_SNAPSHOT, "left")
 
 
 def _with_line_median(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:
     medians = select(recent_median_delay(frame, grid), *LINE_SNAPSHOT, line_median_delay="median_delay")
-    return stops.join(as_lookup(medians), list(LINE_SNAPSHOT), "left")
+    return join_back(stops, medians, LINE_SNAPSHOT, "left")

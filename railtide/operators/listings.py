@@ -16,7 +16,7 @@ from railtide.functions.parsing import parse_day, parse_decimal, parse_integer,
 from railtide.operators.calendar import services_on_days
 from railtide.operators.schedule import OPENS_RUN, keep_active, timed_stops
 from railtide.periods import Day, DayRange, as_seconds
-from railtide.relational import derive, number_rows, select, top_per_key
+from railtide.relational import derive, never_broadcast, number_rows, select, top_per_key
 from railtide.sources.schemas import AGENCIES, CALENDARS, ROUTES, STOP_TIMES, STOPS, TRIPS, TimetableTable
 from railtide.sources.warehouse import Timetable
 
@@ -87,8 +87,8 @@ def entities_at(levels: Levels, level: int) -> list[TimetableTable]:
 
 def joined_trips(timetable: Timetable, wanted: TripFilter = TripFilter()) -> DataFrame:
     """Trips with the stored columns of their calendar, route and agency; a trip lacking one is left out."""
-    routes = timetable.routes.join(timetable.agencies, "agency_id")
-    trips = timetable.trips.join(routes, "route_id").join(timetable.calendars, "service_id")
+    routed = timetable.trips.join(timetable.routes, "route_id").join(timetable.agencies, "agency_id")
+    trips = routed.join(timetable.calendars, "service_id")
     if wanted.line is not None:
         trips = trips.where(f"route_short_name = {quoted(wanted.line)}")
     if wanted.trip_ids is not None:
@@ -106,8 +106,8 @@ def joined_stop_times(
 ) -> DataFrame:
     """Stop times with ``departure_seconds`` and the stored columns of their stop and of ``joined_trips``."""
     timed = derive(timetable.stop_times, departure_seconds=parse_service_time("departure_time"))
-    wanted = timed.where(stops.condition())
-    return wanted.join(joined_trips(timetable, trips), "trip_id").join(timetable.stops, "stop_id")
+    located = timed.where(stops.condition()).join(timetable.stops, "stop_id")
+    return located.join(joined_trips(timetable, trips), "trip_id")
 
 
 def list_trips(timetable: Timetable, wanted: TripFilter = TripFilter(), level: int = 4) -> DataFrame:
@@ -158,16 +158,22 @@ def stop_points_by_line(timetable: Timetable) -> DataFrame:
     return _served_stops(timetable).join(list_stop_points(timetable), "stop_id")
 
 
-def first_page(rows: DataFrame, order: Sequence[str], limit: object = None) -> DataFrame:
-    """The first ``limit`` rows with ``row_no``, and their count with and without the limit on every row.
+def first_rows(rows: DataFrame, order: Sequence[str], limit: object = None) -> DataFrame:
+    """The first ``limit`` rows in a total order, which makes them repeatable.
 
     The limit often comes straight from a request, so one that is zero or not a number means no limit.
     """
+    size = _page_size(limit)
+    return rows if size is None else rows.orderBy(*order).limit(size)
+
+
+def first_page(rows: DataFrame, order: Sequence[str], limit: object = None) -> DataFrame:
+    """The ``first_rows`` with ``row_no``, and their count with and without the limit on every row."""
     total = rows.selectExpr("count(*)").scalar()
     size = _page_size(limit)
     if size is None:
         return derive(number_rows(rows, order).withColumn("total_rows", total), page_rows="total_rows")
-    page = derive(rows.orderBy(*order).limit(size), row_no=f"row_number() OVER (ORDER BY {', '.join(order)})")
+    page = derive(first_rows(rows, order, size), row_no=f"row_number() OVER (ORDER BY {', '.join(order)})")
     return derive(page.withColumn("total_rows", total), page_rows=f"least(total_rows, {size})")
 
 
@@ -183,7 +189,7 @@ def _page_size(limit: object) -> int | None:
 
 def _served_stops(timetable: Timetable) -> DataFrame:
     lines = select(timetable.routes, "route_id", line="route_short_name").where("line IS NOT NULL")
-    calls = timetable.stop_times.join(timetable.trips.join(lines, "route_id"), "trip_id")
+    calls = never_broadcast(timetable.stop_times).join(timetable.trips.join(lines, "route_id"), "trip_id")
     return select(calls, "line", "stop_id").distinct()
 
 

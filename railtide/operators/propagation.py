@@ -6,7 +6,7 @@ from railtide.columns import RUN
 from railtide.functions.clock import instant
 from railtide.functions.logic import within
 from railtide.network import PLAUSIBLE_DELAY
-from railtide.relational import aggregate, as_lookup, derive, select, top_per_key
+from railtide.relational import aggregate, derive, join_back, select, top_per_key
 
 # Trains follow each other at a stop if they are of one line and direction.
 _PLATFORM = ("stop_id", "service_day", "line", "direction_id")
@@ -58,7 +58,7 @@ def with_train_ahead(frame: DataFrame) -> DataFrame:
     once_per_second = timeline.where("is_due AND next_second IS DISTINCT FROM second")
     known_when_due = select(once_per_second, *_PLATFORM, "latest", "runner_up", scheduled_s="second")
 
-    joined = frame.join(as_lookup(known_when_due), [*_PLATFORM, "scheduled_s"], "left")
+    joined = join_back(frame, known_when_due, [*_PLATFORM, "scheduled_s"], "left")
     return select(
         derive(joined, ahead="if(latest.trip_id = trip_id, runner_up, latest)"),
         *frame.columns,

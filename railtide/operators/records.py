@@ -5,13 +5,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
-from railtide.columns import BOARD_KEY
+from railtide.columns import BOARD_KEY, RUN
 from railtide.functions.keys import day_train_num, station_of_stop, train_of_trip
 from railtide.functions.parsing import known, parse_integer
 from railtide.operators.calendar import services_on_days
 from railtide.operators.listings import STOP_TIME_LEVELS, StopFilter, TripFilter, entities_at, joined_stop_times
+from railtide.operators.matching import match_stops
 from railtide.periods import DayRange
-from railtide.relational import derive, select
+from railtide.relational import aggregate, derive, select
 from railtide.sources.schemas import DEPARTURE_COLUMNS
 from railtide.sources.warehouse import Timetable
 
@@ -35,9 +36,7 @@ def nest_records(
     days: DayRange,
     trips: TripFilter = TripFilter(),
     stops: StopFilter = StopFilter(),
-    *,
     level: int = 3,
-    matched_only: bool = False,
 ) -> DataFrame:
     """Per scheduled stop: its ids, a struct of stored text per entity of the level, and ``realtime``.
 
@@ -51,12 +50,19 @@ def nest_records(
         day_train_num=day_train_num("day", train_of_trip("trip_id")),
     )
     realtime = select(departures, *BOARD_KEY, realtime=f"struct({', '.join(DEPARTURE_COLUMNS)})")
-    matched = scheduled.join(realtime, list(BOARD_KEY), "inner" if matched_only else "left")
+    matched = match_stops(scheduled, realtime)
     entities = entities_at(STOP_TIME_LEVELS, level)
     members = {_MEMBERS[table.name]: f"struct({', '.join(table.columns)})" for table in entities}
     return select(matched, "service_day", "trip_id", "stop_id", **members, realtime="realtime")
 
 
+def count_records(records: DataFrame) -> DataFrame:
+    """Per service day of nested records: ``trips``, ``stop_times`` and ``matched_stop_times``."""
+    runs = aggregate(records, RUN, stops="count(*)", matched="count(realtime.station_id)")
+    counts = {"trips": "count(*)", "stop_times": "sum(stops)", "matched_stop_times": "sum(matched)"}
+    return aggregate(runs, ["service_day"], **counts)
+
+
 def flatten(records: DataFrame) -> DataFrame:
     """Replace every struct, at any depth, by its fields as ``<struct>_<field>`` columns."""
     fields = {"_".join(path): ".".join(f"`{name}`" for name in path) for path in _leaves(records.schema)}

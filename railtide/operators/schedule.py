@@ -13,7 +13,7 @@ from railtide.functions.keys import day_train_num, station_of_stop, train_of_tri
 from railtide.functions.parsing import known, parse_integer, parse_service_time
 from railtide.operators.calendar import services_on_days
 from railtide.periods import Day, DayRange, as_day, as_seconds
-from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select
+from railtide.relational import aggregate, derive, evaluate_once, join_back, never_broadcast, select
 from railtide.sources.warehouse import Timetable
 
 # True on exactly one stop of each run, so that runs can be counted without a distinct count.
@@ -34,6 +34,12 @@ def routed_trips(timetable: Timetable) -> DataFrame:
     )
 
 
+def dated_trips(timetable: Timetable, days: DayRange, respect_weekdays: bool = True) -> DataFrame:
+    """``routed_trips`` repeated for each ``service_day`` (as text: ``day``) on which they run."""
+    services = services_on_days(timetable.calendars, timetable.calendar_dates, days, respect_weekdays)
+    return routed_trips(timetable).join(services, "service_id")
+
+
 def timed_stops(timetable: Timetable) -> DataFrame:
     """Stop times at known stops with a readable departure, each with the outline of its trip.
 
@@ -60,10 +66,8 @@ def timed_stops(timetable: Timetable) -> DataFrame:
 
 def scheduled_stops(timetable: Timetable, days: DayRange, respect_weekdays: bool = True) -> DataFrame:
     """One row per service day and stop of each trip that runs on it: the *schedule*."""
-    services = services_on_days(timetable.calendars, timetable.calendar_dates, days, respect_weekdays)
-    runs = routed_trips(timetable).join(services, "service_id")
     return derive(
-        timed_stops(timetable).join(runs, "trip_id"),
+        timed_stops(timetable).join(never_broadcast(dated_trips(timetable, days, respect_weekdays)), "trip_id"),
         day_train_num=day_train_num("day", "train_num"),
         scheduled_ts=instant("service_day", "scheduled_s"),
         business_day=is_business_day("service_day"),
@@ -103,7 +107,7 @@ def with_key_rows(schedule: DataFrame) -> DataFrame:
     Nearly every key is unique, so only the shared ones are joined back.
     """
     shared = aggregate(schedule, BOARD_KEY, key_rows="count(*)").where("key_rows > 1")
-    return derive(schedule.join(as_lookup(shared), list(BOARD_KEY), "left"), key_rows="coalesce(key_rows, 1)")
+    return derive(join_back(schedule, shared, BOARD_KEY, "left"), key_rows="coalesce(key_rows, 1)")
 
 
 def resolve_stop_times(stop_times: DataFrame, day: Day) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from railtide.functions.parsing import parse_integer, parse_service_time
-from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select, union_all
+from railtide.relational import aggregate, derive, evaluate_once, join_back, select, union_all
 from railtide.storage.scratch import materialize
 
 _GRAPH = ["route_id", "direction_id"]
@@ -37,7 +37,7 @@ def order_stops(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK)
     oversized = aggregate(links, _GRAPH, links="count(*)").where(f"links > {max_links_per_task:d}")
     if oversized.isEmpty():
         return _order_in_tasks(links)
-    small, large = (links.join(as_lookup(oversized), _GRAPH, how) for how in ("left_anti", "left_semi"))
+    small, large = (join_back(links, oversized, _GRAPH, how) for how in ("left_anti", "left_semi"))
     return _order_in_tasks(small).unionByName(_order_by_peeling(large))
 
 
@@ -80,7 +80,7 @@ def _order_by_peeling(links: DataFrame) -> DataFrame:
     while size and size != size_before:
         passes.append(select(remaining, *_STOP, depth=str(len(passes))))
         targets = select(remaining, *_GRAPH, previous_stop_id="stop_id").distinct()
-        remaining = materialize(remaining.join(as_lookup(targets), targets.columns, "left_semi"), "open-links")
+        remaining = materialize(join_back(remaining, targets, targets.columns, "left_semi"), "open-links")
         size, size_before = remaining.count(), size
 
     passes.append(select(remaining, *_STOP, depth="int(NULL)"))

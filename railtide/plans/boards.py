@@ -12,7 +12,7 @@ from railtide.periods import Day, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, LIVE_DAY, TEMPO
 from railtide.plans.inputs import load_boards, load_schedule
 from railtide.relational import derive, select
-from railtide.sources.boards import listed_trains, observations, rejected_polls
+from railtide.sources.boards import estimates_of, listed_trains, observations, rejected_polls
 from railtide.sources.schemas import DEPARTURE_COLUMNS
 from railtide.sources.stations import polls_of_stations, stations_of_lines
 from railtide.sources.warehouse import Warehouse
@@ -64,7 +64,7 @@ def board_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_replay_delays(spark: SparkSession, data_dir: str, *, day: Day = LIVE_DAY, tempo: int = TEMPO) -> DataFrame:
     """What the boards really showed for each rolling train through a day, without any later poll."""
     schedule = load_schedule(spark, data_dir, day, day)
-    return replay_boards(schedule, board_normalize(spark, data_dir), Grid.every(tempo)).select(
+    return replay_boards(schedule, estimates_of(load_boards(spark, data_dir)), Grid.every(tempo)).select(
         "snapshot_ts", "trip_id", "stop_id", "request_ts", "expected_ts", "known_delay", "passed_realtime"
     )
 

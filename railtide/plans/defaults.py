@@ -1,4 +1,4 @@
-"""The days and clocks that jobs use unless told otherwise. No job ever reads the machine's clock."""
+"""The days and clocks that jobs use unless told otherwise. No result depends on the machine's clock."""
 
 # The week under study, and the time of day at which single snapshots are taken.
 FIRST_DAY = "2017-02-13"
@@ -12,9 +12,8 @@ SEASON_END = "2017-07-01"
 # Minutes between the snapshots of a training set.
 TEMPO = 30
 
-# When the nightly training set is built, when models are retrained, and the instant of live predictions.
+# When the nightly training set is built, and the instant and day that the landed polls are replayed for.
 NIGHTLY_RUN = "2017-02-16 04:00:00"
-RETRAINING_RUN = "2017-02-20 06:00:00"
 LIVE_INSTANT = "2017-02-20 12:00:00"
 LIVE_DAY = "2017-02-20"
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from railtide.columns import RUN_STOP, SCHEDULE_COLUMNS
 from railtide.network import DAY_CLOSED_AT
 from railtide.operators.delays import coverage, line_report, station_state, summarize_days
+from railtide.operators.listings import StopFilter, TripFilter, first_rows
 from railtide.operators.matching import resolve_trains, with_passed_flags
 from railtide.operators.propagation import blocking_scores, with_previous_stop, with_train_ahead
-from railtide.operators.records import clean_flat_records, flatten, nest_records
+from railtide.operators.records import clean_flat_records, count_records, flatten, nest_records
 from railtide.operators.schedule import keep_active
 from railtide.periods import Day, DayRange, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
@@ -56,12 +57,36 @@ def nested_records(
     *,
     start: Day = FIRST_DAY,
     end: Day = LAST_DAY,
+    line: str | None = None,
+    trip_ids: Sequence[str] | None = None,
+    active_at: str | None = None,
+    station_code: str | None = None,
     level: int = 3,
     matched_only: bool = False,
+    limit: object = None,
 ) -> DataFrame:
     """Each scheduled stop as a nested record of its stop time, trip, stop and stored departure."""
     warehouse, days = Warehouse(spark, data_dir), DayRange.of(start, end)
-    return nest_records(warehouse.timetable(), warehouse.departures(days), days, level=level, matched_only=matched_only)
+    trips = TripFilter(line, trip_ids, begun_by=active_at, not_arrived_at=active_at)
+    stops = StopFilter(station_code=station_code)
+    records = nest_records(warehouse.timetable(), warehouse.departures(days), days, trips, stops, level)
+    return first_rows(records.where("realtime IS NOT NULL") if matched_only else records, RUN_STOP, limit)
+
+
+def timetable_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = FIRST_DAY,
+    end: Day = LAST_DAY,
+    line: str | None = None,
+    active_at: str | None = None,
+    station_code: str | None = None,
+    limit: object = None,
+) -> DataFrame:
+    """Per day, how many trips and stop times a request for records would return, and how many with an estimate."""
+    wanted = {"line": line, "active_at": active_at, "station_code": station_code, "limit": limit}
+    return count_records(nested_records(spark, data_dir, start=start, end=end, level=0, **wanted))
 
 
 def flat_records(

@@ -32,7 +32,8 @@ def peak_stations(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, quantile: float = 0.8
 ) -> DataFrame:
     """The stops whose busiest hour is above a quantile of all stops' busiest hours."""
-    return stations.busiest_stops(stations.hourly_peaks(load_schedule(spark, data_dir, start, end)), quantile)
+    peaks = materialize(stations.hourly_peaks(load_schedule(spark, data_dir, start, end)), "peaks")
+    return stations.busiest_stops(peaks, quantile)
 
 
 def station_name_ambiguity(
@@ -102,10 +103,12 @@ def trip_trajectories(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export each run's timed list of stops as JSON records for line diagrams, by line and service day."""
-    runs = materialize(diagrams.trajectories(load_schedule(spark, data_dir, start, end), zone), "trajectories")
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    runs = diagrams.trajectories(warehouse.timetable(), DayRange.of(start, end), zone)
+    runs = materialize(runs.where("line IS NOT NULL").drop("route_id"), "trajectories")
     members = {"begin": "begin_time", "end": "end_time", "stops": "stops", "trip": "trip_id", "line": "line"}
     records = select(runs, "service_day", line_name="line", **members)
-    export = Warehouse(spark, data_dir, output_dir).result("trajectories", _TRAJECTORY_FOLDERS, file_format="json")
+    export = warehouse.result("trajectories", _TRAJECTORY_FOLDERS, file_format="json")
     export.replace(gathered(records, _TRAJECTORY_FOLDERS))
     return runs
 
@@ -114,7 +117,8 @@ def timetable_pivot(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """The trip-by-stop matrix of scheduled times for every route and day."""
-    return diagrams.stop_matrix(load_schedule(spark, data_dir, start, end), zone)
+    runs = diagrams.trajectories(Warehouse(spark, data_dir).timetable(), DayRange.of(start, end), zone)
+    return diagrams.stop_matrix(runs)
 
 
 def route_section_trips(

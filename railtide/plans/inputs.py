@@ -13,7 +13,7 @@ from railtide.sources.boards import parse_polls
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
 
-# The rows that models learn from and are judged on, unless a job is told otherwise.
+# The rows that models learn from and are scored on, unless a job is told otherwise.
 SEASON = Selection(DayRange.of(SEASON_START, SEASON_END), TEMPO)
 
 

@@ -51,7 +51,8 @@ def latest_model(spark: SparkSession, data_dir: str, *, library_version: str = "
 def predict_delays(spark: SparkSession, data_dir: str, *, library_version: str | None = None) -> DataFrame:
     """Every saved feature row scored with its line's latest model, optionally of one library version."""
     warehouse = Warehouse(spark, data_dir)
-    scored = with_predictions(warehouse.read("training_rows"), warehouse.read("predictors"), library_version=library_version)
+    rows, registry = warehouse.read("training_rows"), warehouse.read("predictors")
+    scored = with_predictions(rows, registry, library_version=library_version)
     return scored.select(*SNAPSHOT_STOP, "tempo", "model_id", "predicted_delay")
 
 

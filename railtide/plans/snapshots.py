@@ -22,9 +22,8 @@ def snapshot_state(
     # The schedule is still partitioned by trip before it is matched, so the trip status costs no shuffle here.
     schedule = snapshots.with_trip_status(Grid.at(at).spread_all(load_schedule(spark, data_dir, start, end)))
     frame = day_frame(schedule, Warehouse(spark, data_dir).departures(DayRange.of(start, end)))
-    return snapshots.with_passage_state(frame).select(
-        *RUN_STOP, "passed_schedule", "age_seconds", "passed_realtime", "observed_delay", "expected_delay", "trip_status"
-    )
+    state = ("passed_schedule", "age_seconds", "passed_realtime", "observed_delay", "expected_delay", "trip_status")
+    return snapshots.with_passage_state(frame).select(*RUN_STOP, *state)
 
 
 def trip_progress(

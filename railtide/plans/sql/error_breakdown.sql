@@ -6,6 +6,8 @@ WITH described AS (
            mission || '/' || sequence_diff AS mission_horizon
     FROM scored_selection
 )
-SELECT line, dimension, dimension_value, count(*) AS n_rows, avg(model_error) AS model_mae, avg(naive_error) AS naive_mae
-FROM (UNPIVOT described ON COLUMNS(* EXCLUDE (line, model_error, naive_error)) INTO NAME dimension VALUE dimension_value)
+SELECT line, dimension, dimension_value, count(*) AS n_rows,
+       avg(model_error) AS model_mae, avg(naive_error) AS naive_mae
+FROM (UNPIVOT described ON COLUMNS(* EXCLUDE (line, model_error, naive_error))
+      INTO NAME dimension VALUE dimension_value)
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH estimates AS (
        CASE WHEN regexp_full_match(expected_passage_day, '[0-9]{8}')
             THEN try_strptime(expected_passage_day, '%Y%m%d') END AS passage_day,
        CASE WHEN regexp_full_match(expected_passage_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
-            THEN split_part(expected_passage_time, ':', 1)::INT * 3600 + split_part(expected_passage_time, ':', 2)::INT * 60
+            THEN split_part(expected_passage_time, ':', 1)::INT * 3600
+                 + split_part(expected_passage_time, ':', 2)::INT * 60
                  + split_part(expected_passage_time, ':', 3)::INT END AS passage_seconds
     FROM departures
 )

@@ -91,16 +91,26 @@ def resolve_service_times(spark: SparkSession, data_dir: str, *, day: Day = CLOC
     return resolved.select("trip_id", "stop_id", "arrival_ts", "departure_ts", "dwell_seconds")
 
 
-def distinct_routes(spark: SparkSession, data_dir: str, *, one_per_line: bool = True, level: int = 2) -> DataFrame:
+def distinct_routes(
+    spark: SparkSession, data_dir: str, *, one_per_line: bool = True, level: int = 2, limit: object = None
+) -> DataFrame:
     """One representative route per line, or every route, with its agency."""
-    return _shown(listings.list_routes(Warehouse(spark, data_dir).timetable(), one_per_line, level), _ROUTE_COLUMNS)
+    routes = listings.list_routes(Warehouse(spark, data_dir).timetable(), one_per_line, level)
+    return _shown(routes, _ROUTE_COLUMNS, limit)
 
 
 def stop_points(
-    spark: SparkSession, data_dir: str, *, stop_id: str | None = None, line: str | None = None, level: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stop_id: str | None = None,
+    line: str | None = None,
+    level: int = 1,
+    limit: object = None,
 ) -> DataFrame:
     """The stop points, without the stop areas that duplicate them."""
-    return _shown(listings.list_stop_points(Warehouse(spark, data_dir).timetable(), stop_id, line, level), _STOP_COLUMNS)
+    points = listings.list_stop_points(Warehouse(spark, data_dir).timetable(), stop_id, line, level)
+    return _shown(points, _STOP_COLUMNS, limit)
 
 
 def stations_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +127,11 @@ def trips_enriched(
     on_day: Day | None = None,
     active_at: str | None = None,
     level: int = 4,
+    limit: object = None,
 ) -> DataFrame:
     """Trips with their calendar, route and agency; a lower ``level`` shows less, down to ids at 0."""
     wanted = TripFilter(line, trip_ids, on_day, begun_by=active_at, not_arrived_at=active_at)
-    return _shown(listings.list_trips(Warehouse(spark, data_dir).timetable(), wanted, level), _TRIP_COLUMNS)
+    return _shown(listings.list_trips(Warehouse(spark, data_dir).timetable(), wanted, level), _TRIP_COLUMNS, limit)
 
 
 def stop_times_enriched(spark: SparkSession, data_dir: str, *, level: int = 4) -> DataFrame:
@@ -140,12 +151,13 @@ def stop_times_filter(
     station_code: str | None = HUB_STATION,
     departs_from: str | None = "07:00:00",
     departs_until: str | None = "25:30:00",
+    limit: object = None,
 ) -> DataFrame:
     """Find departures by line, trips, day, stop, station and time. ``None`` lifts a condition."""
     trips = TripFilter(line, trip_ids, on_day, begun_by=active_at, not_arrived_at=active_at)
     stops = StopFilter(stop_id, station_code, departs_from, departs_until)
     found = listings.list_stop_times(Warehouse(spark, data_dir).timetable(), trips, stops)
-    return found.select(*_DEPARTURE_COLUMNS, "service_id")
+    return _shown(found, (*_DEPARTURE_COLUMNS, "service_id"), limit)
 
 
 def timetable_limit(spark: SparkSession, data_dir: str, *, limit: object = 100) -> DataFrame:
@@ -160,6 +172,7 @@ def timetable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_timetable(Warehouse(spark, data_dir).timetable())
 
 
-def _shown(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
-    present = set(listing.columns)
-    return listing.select([name for name in columns if name in present])
+def _shown(listing: DataFrame, columns: Sequence[str], limit: object = None) -> DataFrame:
+    """Those of the columns that the listing's level has. They start with its key, so they also order it."""
+    present = [name for name in columns if name in listing.columns]
+    return listings.first_rows(select(listing, *present), present, limit)

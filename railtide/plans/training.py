@@ -1,23 +1,21 @@
 """Fitting, scoring and registering delay models from the saved training days."""
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import ALL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, SNAPSHOT_STOP
-from railtide.models import pipelines
 from railtide.models.least_squares import LinearSpec, fit_line_models
+from railtide.models.pipelines import PipelineStore, apply_pipelines, fit_pipelines, regressor_named
 from railtide.models.preprocessing import fit_scalers, quadratic_terms, standardize
 from railtide.models.registry import register_models
 from railtide.models.scoring import mean_absolute_errors
 from railtide.models.selection import Selection, with_split
 from railtide.network import LARGE_DELAY_SECONDS, MODEL_LINES, PLAUSIBLE_DELAY, PREDICTED_STOPS_AHEAD
-from railtide.periods import Day, DayRange, Moment, as_moment
-from railtide.plans.defaults import FIRST_DAY, LAST_DAY, RETRAINING_RUN, SEASON_END, SEASON_START, TEMPO
+from railtide.periods import Day, DayRange
+from railtide.plans.defaults import FIRST_DAY, LAST_DAY, SEASON_END, SEASON_START, TEMPO
 from railtide.plans.inputs import SEASON, load_selected
 from railtide.plans.training_sets import save_training_days
 from railtide.relational import aggregate, derive, select, union_all
@@ -90,16 +88,15 @@ def train_line_models(
     features: Sequence[str] = MODEL_FEATURES,
     label_threshold: int | None = None,
     last_delay_threshold: int | None = None,
-    run_time: Moment = RETRAINING_RUN,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Retraining job: fit one linear delay model per line, score it on held-out rows and register it.
 
-    ``run_time`` names the run: starting the job again with the same arguments registers nothing twice.
+    Models fitted on the very same rows are registered once, so after a stop the job is simply started again.
     """
     selection = Selection(DayRange.of(start, end), tempo, tuple(lines), tuple(features))
     spec = LinearSpec(selection.features, label_threshold=label_threshold, last_delay_threshold=last_delay_threshold)
-    return _retrain(Warehouse(spark, data_dir, output_dir), selection, spec, as_moment(run_time)).select(
+    return _retrain(Warehouse(spark, data_dir, output_dir), selection, spec).select(
         "line", "features", "n_rows", "n_test", "coefficients", "intercept", "model_mae", "naive_mae"
     )
 
@@ -111,7 +108,6 @@ def nightly_rebuild_and_retrain(
     start: Day = FIRST_DAY,
     end: Day = LAST_DAY,
     selection: Selection = SEASON,
-    run_time: Moment = RETRAINING_RUN,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The nightly chain: save the training days from ``start`` to ``end``, then retrain on all saved days.
@@ -120,7 +116,7 @@ def nightly_rebuild_and_retrain(
     """
     warehouse, new_days = Warehouse(spark, data_dir, output_dir), DayRange.of(start, end)
     save_training_days(warehouse, new_days, selection.tempo)
-    models = _retrain(warehouse, selection, LinearSpec(selection.features), as_moment(run_time), new_days)
+    models = _retrain(warehouse, selection, LinearSpec(selection.features))
 
     extent = aggregate(
         selection.apply(warehouse.read("training_rows")),
@@ -175,6 +171,8 @@ def train_custom_regressor(
     *,
     regressor: str | Estimator = "tree",
     features: Sequence[str] = NUMERIC_FEATURES,
+    scale: bool = False,
+    polynomial: bool = False,
     selection: Selection = SEASON,
     min_rows: int = 200,
     output_dir: str | None = None,
@@ -183,17 +181,15 @@ def train_custom_regressor(
 
     ``regressor`` is an estimator, or ``tree``, ``forest`` or ``boosted`` for a ready-made one.
     """
-    estimator = pipelines.regressor_named(regressor) if isinstance(regressor, str) else regressor
+    estimator = regressor_named(regressor) if isinstance(regressor, str) else regressor
     selected = with_split(load_selected(spark, data_dir, replace(selection, features=features)))
     rows = materialize(selected.select(*SNAPSHOT_STOP, "line", "label", "is_test", *features), "examples", ["line"])
-    store = pipelines.PipelineStore(spark, Warehouse(spark, data_dir, output_dir).output.child("line_pipelines"))
-    store.save(pipelines.fit_pipelines(rows, estimator, features, min_rows))
-    return pipelines.apply_pipelines(rows, store.load()).select(*_PREDICTION_COLUMNS)
+    store = PipelineStore(spark, Warehouse(spark, data_dir, output_dir).output.child("line_pipelines"))
+    store.save(fit_pipelines(rows, estimator, features, scale=scale, polynomial=polynomial, min_rows=min_rows))
+    return apply_pipelines(rows, store.load()).select(*_PREDICTION_COLUMNS)
 
 
-def _retrain(
-    warehouse: Warehouse, selection: Selection, spec: LinearSpec, run_time: datetime, new_days: DayRange | None = None
-) -> DataFrame:
+def _retrain(warehouse: Warehouse, selection: Selection, spec: LinearSpec) -> DataFrame:
     """The registry rows of one training run, with their scores as columns."""
     rows = with_split(selection.apply(warehouse.read("training_rows")))
     models = fit_line_models(rows, spec)
@@ -201,9 +197,6 @@ def _retrain(
     description = "to_json(struct(n_rows, zeroifnull(n_test) AS n_test, model_mae, naive_mae))"
     scored = derive(models.coefficients().join(scores, "line", "left"), score_description=description)
 
-    settings = hashlib.sha256(repr((selection, spec, new_days)).encode()).hexdigest()[:8]
-    training_run = f"{run_time:%Y%m%dT%H%M%S}-{settings}"
-    registered = register_models(
-        warehouse.table("predictors"), scored, training_run, run_time, selection.days, spec.label_threshold
-    )
+    registry, training_run = warehouse.table("predictors"), f"fit-{models.fingerprint()}"
+    registered = register_models(registry, scored, training_run, selection.days, spec.label_threshold)
     return registered.selectExpr("*", f"inline(array(from_json(score_description, '{_SCORES_SCHEMA}')))")

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import ALL_FEATURES, SNAPSHOT_STOP
+from railtide.network import DAY_CLOSED_AT
 from railtide.operators.features import CONTEXT_COLUMNS, FRAME_COLUMNS, matrix_columns, predictable_rows, split_matrix
 from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
-from railtide.network import DAY_CLOSED_AT
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, TEMPO
 from railtide.plans.inputs import day_frame_of
 from railtide.plans.snapshots import MATRIX_COLUMNS
@@ -107,7 +107,8 @@ def predictable_datasets(
             tables = {name: warehouse.result(f"datasets/{name}") for name in datasets}
             concurrently(spark, lambda name: tables[name].replace(datasets[name]), datasets)
 
-    joined = reduce(lambda left, right: left.join(right, list(SNAPSHOT_STOP)), (table.read() for table in tables.values()))
+    saved = [table.read() for table in tables.values()]
+    joined = reduce(lambda left, right: left.join(right, list(SNAPSHOT_STOP)), saved)
     return joined.select(*MATRIX_COLUMNS) if level == 2 else joined
 
 

@@ -60,20 +60,20 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sql, n: int = 1) ->
     return placed.where(f"_place <= {n:d}").drop("_place")
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back to detail rows on its own grouping key.
+def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join detail rows to a summary that was grouped by the same key.
 
-    Left alone, the aggregate is finished inside the join's stage. Adaptive execution then neither knows its
+    In a plain join the summary is finished inside the join's stage. Adaptive execution then neither knows its
     size nor may split the join's hot partitions. Behind a shuffle of its own it is measured: broadcast if it
     turns out small, and joined with skew handling if not.
     """
-    return summary.hint("rebalance")
+    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def never_broadcast(facts: DataFrame) -> DataFrame:
     """Have a table that grows with the data joined by sorting, which can spill.
 
-    Spark judges a scan by its size on disk. Timetables and departures compress so well that millions of
+    Spark estimates a scan by its size on disk. Timetables and departures compress so well that millions of
     rows can pass for a small table.
     """
     return facts.hint("merge")
@@ -100,4 +100,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     ranges = aggregate(serials, [*within, "_range"], _rows="count(*)", _last="max(_serial)")
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     offsets = derive(ranges, _offset=f"sum(_rows) OVER ({group} ORDER BY _range) - _last")
-    return select(serials.join(as_lookup(offsets), [*within, "_range"]), *rows.columns, row_no="_serial + _offset")
+    return select(join_back(serials, offsets, [*within, "_range"]), *rows.columns, row_no="_serial + _offset")

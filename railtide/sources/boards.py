@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from railtide.functions.clock import day_text, seconds_between, service_day_of, service_time_of
 from railtide.functions.keys import BOARD_CODE_LENGTH, day_train_num, station_of_code
-from railtide.functions.parsing import matches, non_empty, parse_board_time
+from railtide.functions.parsing import checked_board_time, matches, non_empty, parse_board_time
 from railtide.relational import derive, evaluate_once, select
 from railtide.sources.board_xml import trains_of
 
@@ -35,8 +35,8 @@ def parse_polls(polls: DataFrame) -> DataFrame:
              WHEN size(trains) = 0 THEN 'no_trains'
              WHEN exists(trains, train -> train.num = '' OR {parse_board_time("train.date")} IS NULL) THEN 'bad_train'
         END"""
-    judged = evaluate_once(parsed, reason=reason)
-    return select(judged, *_POLL, "trains", "reason", payload="if(reason IS NULL, NULL, payload)")
+    assessed = evaluate_once(parsed, reason=reason)
+    return select(assessed, *_POLL, "trains", "reason", payload="if(reason IS NULL, NULL, payload)")
 
 
 def listed_trains(boards: DataFrame) -> DataFrame:
@@ -60,29 +60,34 @@ def rejected_polls(boards: DataFrame) -> DataFrame:
 
 
 def without_repeats(boards: DataFrame) -> DataFrame:
-    """Boards that keep only the first listing of each train and service day; rejected ones keep none.
+    """The boards, of which the accepted ones keep only the first listing of each train and service day.
 
     Sorting a board puts its repeats side by side, so this needs no shuffle.
     """
-    name = f"struct(train.num, {service_day_of(parse_board_time('train.date'))})"
+    name = f"concat(train.num, '_', unix_date({service_day_of(checked_board_time('train.date'))}))"
     by_name = f"sort_array(transform(trains, train -> struct({name} AS name, train.pos AS pos)))"
     may_repeat = "reason IS NULL AND size(array_distinct(trains.num)) < size(trains)"
     sorted_boards = evaluate_once(boards, by_name=f"if({may_repeat}, {by_name}, NULL)")
     firsts = "filter(by_name, (entry, place) -> entry.name IS DISTINCT FROM get(by_name, place - 1).name)"
-    kept = f"if(reason IS NULL, coalesce(transform({firsts}, entry -> trains[entry.pos]), trains), NULL)"
+    kept = f"coalesce(transform({firsts}, entry -> trains[entry.pos]), trains)"
     return derive(evaluate_once(sorted_boards, kept=kept), trains="kept").drop("by_name", "kept")
 
 
 def observations(boards: DataFrame) -> DataFrame:
-    """One row per accepted poll and train, in ``OBSERVATION_SCHEMA``.
+    """One row per accepted poll, service day and train, in ``OBSERVATION_SCHEMA``."""
+    return estimates_of(without_repeats(boards))
+
+
+def estimates_of(boards: DataFrame) -> DataFrame:
+    """``observations`` with a board's repeats left in, for callers that go on to pick one row per train anyway.
 
     ``data_freshness`` is how many seconds ahead of the passage the estimate was made.
     """
+    timed = evaluate_once(listed_trains(boards.where("reason IS NULL")), expected_ts=checked_board_time("board_date"))
     observed = derive(
-        evaluate_once(listed_trains(without_repeats(boards)), expected_ts=parse_board_time("board_date")),
-        day_train_num=day_train_num(day_text(service_day_of("expected_ts")), "train_num"),
+        derive(timed, expected_passage_day=service_day_of("expected_ts")),
+        day_train_num=day_train_num(day_text("expected_passage_day"), "train_num"),
         station_id=station_of_code("station_8d"),
-        expected_passage_day=service_day_of("expected_ts"),
         expected_passage_time=service_time_of("expected_ts"),
         data_freshness=seconds_between("request_ts", "expected_ts"),
     )

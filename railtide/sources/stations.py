@@ -8,8 +8,9 @@ from railtide.functions.keys import BOARD_CODE_LENGTH, station_of_code
 from railtide.functions.logic import lookup, one_of, quoted, text_array
 from railtide.functions.parsing import matches
 from railtide.network import POLLED_LINES
-from railtide.relational import aggregate, as_lookup, derive, evaluate_once, select
+from railtide.relational import aggregate, derive, evaluate_once, join_back, select
 from railtide.sources.feeds import FILE, header_lines
+from railtide.storage.scratch import materialize
 
 STATION_LISTS = ("all", "responding", "top", "scheduled")
 STATION_LINES_FILE = "station_lines.csv"
@@ -30,7 +31,7 @@ def stations_of_lines(feed_lines: DataFrame, lines: Sequence[str] = POLLED_LINES
     """The stations that the station-by-line file flags for any of the lines, with the flagged ones."""
     file_lines = feed_lines.where(f"file_name = '{STATION_LINES_FILE}'")
     headers = derive(header_lines(file_lines), names="split(header, ';')")
-    body = file_lines.join(as_lookup(headers), list(FILE)).where("line_no <> header_no")
+    body = join_back(file_lines, headers, FILE).where("line_no <> header_no")
     records = evaluate_once(body, fields="split(line_text, ';')").where("size(fields) = size(names)")
     coded = derive(records, station_8d="get(fields, int(array_position(names, 'code_uic')) - 1)")
     flags = derive(coded.where(matches("station_8d", r"\d{8}")), line=f"explode({text_array(lines)})")
@@ -47,7 +48,8 @@ def polls_of_stations(polls: DataFrame, stations: Sequence[str] | DataFrame | No
     if stations is None:
         return polls
     if isinstance(stations, DataFrame):
-        return polls.join(as_lookup(select(stations, "station_8d")), "station_8d", "left_semi")
+        # Written out, the list has a known size before any payload is shuffled to meet it.
+        return polls.join(materialize(select(stations, "station_8d"), "stations"), "station_8d", "left_semi")
     codes = [str(code) for code in stations]
     if wrong := [code for code in codes if len(code) != BOARD_CODE_LENGTH]:
         raise ValueError(f"a board's station code has {BOARD_CODE_LENGTH} characters, unlike {wrong}")

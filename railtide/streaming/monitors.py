@@ -18,7 +18,7 @@ from railtide.operators.matching import day_frame, match_entries, match_targets
 from railtide.operators.schedule import scheduled_stops
 from railtide.periods import DayRange, service_time_on
 from railtide.relational import aggregate, derive, select
-from railtide.sources.boards import observations, without_repeats
+from railtide.sources.boards import estimates_of, without_repeats
 from railtide.sources.warehouse import Warehouse, departure_partitions
 from railtide.storage.scratch import staged
 from railtide.storage.tables import partitions_of
@@ -41,7 +41,7 @@ class PollHealth:
         """Log each poll's outcome once, then recount the hours in which the batch's polls were made."""
         polls = with_request_hour(boards)
         described = ("poll_id", "station_8d", "request_ts", "reason", *REQUEST_HOUR)
-        outcomes = select(without_repeats(polls), *described, trains="array_size(trains)")
+        outcomes = select(without_repeats(polls), *described, trains="if(reason IS NULL, size(trains), 0)")
         hours = partitions_of(polls, REQUEST_HOUR)
         self._outcomes.append_new(outcomes, hours)
         logged = self._outcomes.read(outcomes.schema, hours)
@@ -51,7 +51,7 @@ class PollHealth:
             polls="count(*)",
             rejected_polls="count(reason)",
             responding_stations="count(DISTINCT if(reason IS NULL, station_8d, NULL))",
-            observations="sum(zeroifnull(trains))",
+            observations="sum(trains)",
         )
         self._figures.replace_partitions(figures, hours)
 
@@ -75,11 +75,12 @@ class LineDelays:
 
     def add(self, boards: DataFrame) -> None:
         """Upsert the batch's estimates, then recompute their service days against the current timetable."""
-        if days := self._estimates.upsert(observations(boards)):
+        if days := self._estimates.upsert(estimates_of(boards)):
             timetable = self._warehouse.timetable()
             entries = self._estimates.of_days(days).select(*BOARD_KEY, "day", "expected_ts")
             matches = match_entries(entries, match_targets(timetable), timetable).where("runs")
-            self._figures.replace_partitions(delays_per_window(matches, RECENT_SECONDS // 60), departure_partitions(days))
+            figures = delays_per_window(matches, minutes=RECENT_SECONDS // 60)
+            self._figures.replace_partitions(figures, departure_partitions(days))
 
     def read(self) -> DataFrame:
         """The figures so far."""
@@ -100,7 +101,7 @@ class LivePredictions:
     def add(self, boards: DataFrame) -> None:
         """Upsert the batch's estimates for the instant's service day, and predict again if there were any."""
         in_time = boards.where(f"request_ts <= {wall_clock(self._at)}")
-        if self._departures.upsert(observations(in_time).where(f"expected_passage_day = {day_literal(self._day)}")):
+        if self._departures.upsert(estimates_of(in_time).where(f"expected_passage_day = {day_literal(self._day)}")):
             self._refresh()
 
     def read(self) -> DataFrame:
@@ -112,6 +113,6 @@ class LivePredictions:
     def _refresh(self) -> None:
         schedule = scheduled_stops(self._warehouse.timetable(), DayRange.of(self._day))
         frame = day_frame(schedule, self._departures.of_days([f"{self._day:%Y%m%d}"]))
-        service_time = service_time_on(self._day, self._at)
+        registry, service_time = self._warehouse.read("predictors"), service_time_on(self._day, self._at)
         with staged(frame.select(*FRAME_COLUMNS), "day-frame") as written:
-            self._predictions.replace(predict_remaining_stops(written, self._warehouse.read("predictors"), service_time))
+            self._predictions.replace(predict_remaining_stops(written, registry, service_time))

@@ -20,7 +20,8 @@ PLAIN = f'<?xml version="1.0" encoding="UTF-8"?>\n<passages gare="10000001">\n{T
 FRAGMENTS = [
     *("<train>", "</train>", "<train/>", TRAIN, "</passages>", "<passages/>", "<x>", "</x>", "<x a='>'/>"),
     *("<term/>", "<term> 1 </term>", "<etat>held &amp; détourné</etat>", "<platform>2</platform>", "<numx>1</numx>"),
-    *("<!-- note -->", "<?note x?>", "<![CDATA[<train>]]>", "&#233;", "&nope;", "&", "<", "]]>", "text", "\x01", " \r\n"),
+    *("<!-- note -->", "<?note x?>", "<![CDATA[<train>]]>", "&#233;", "&nope;"),
+    *("&", "<", "]]>", "text", "\x01", " \r\n"),
 ]
 
 
@@ -47,7 +48,7 @@ def test_trains_agree_with_another_xml_parser(spark):
         *(PLAIN[:gap] + PLAIN[gap + 1 :] for gap in range(PLAIN.index("<passages"), len(PLAIN))),
         *(PLAIN[:spot] + fragment + PLAIN[spot:] for spot in between_elements for fragment in FRAGMENTS),
         *("".join(chance.choices(FRAGMENTS, k=chance.randint(1, 4))) for _ in range(2000)),
-        *(PLAIN.replace("000042", text) for text in (" 42\t", "", "4<!-- 3 -->2", "<![CDATA[<42>]]>", "é", "a>b")),
+        *(PLAIN.replace("000042", text) for text in (" 42\t", "", "4<!-- 3 -->2", "<![CDATA[<42>]]>", "é>", "4<x/>")),
         PLAIN + PLAIN[PLAIN.index("<passages") :],
         PLAIN.replace("passages", "departures"),
         PLAIN.replace("<passages", "<!DOCTYPE passages>\n<passages"),
@@ -121,7 +122,8 @@ def test_precedence_of_estimates(spark, network, output_dir):
     data_dir, polled = network.write(), [f"{station_id(station)}1" for station in range(6)]
 
     merged = boards.board_cycle_ingest(spark, data_dir, stations=polled, output_dir=output_dir)
-    assert rows_of(merged.where("day_train_num = '20170215_000001'"), "station_id", "expected_passage_time", "miss") == [
+    first_train = merged.where("day_train_num = '20170215_000001'")
+    assert rows_of(first_train, "station_id", "expected_passage_time", "miss") == [
         (station_id(0), "08:00:00", "ZEUS"),
         (station_id(1), "08:12:00", "ZEUS"),
         (station_id(2), "08:13:00", "ZEUS"),
@@ -130,7 +132,8 @@ def test_precedence_of_estimates(spark, network, output_dir):
         (station_id(5), "08:16:00", None),
         (station_id(6), "08:00:00", "ZEUS"),
     ]
-    assert rows_of(boards.board_cycle_ingest(spark, data_dir, stations=polled, output_dir=output_dir)) == rows_of(merged)
+    replayed = boards.board_cycle_ingest(spark, data_dir, stations=polled, output_dir=output_dir)
+    assert rows_of(replayed) == rows_of(merged)
 
 
 def test_a_station_code_has_eight_characters(spark, small_data):

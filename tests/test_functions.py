@@ -108,10 +108,8 @@ def test_finite_values(spark):
 def test_csv_splitting_agrees_with_the_standard_reader_on_every_short_line(spark):
     field = r'("([^"]|"")*"|[^",]*)'
     lines = ["".join(chars) for size in range(1, 8) for chars in itertools.product('a," ', repeat=size)]
-    cases = {
-        line: [value or None for value in next(csv.reader([line]))] if re.fullmatch(f"{field}(,{field})*", line) else None
-        for line in lines
-    }
+    well_quoted = [line for line in lines if re.fullmatch(f"{field}(,{field})*", line)]
+    cases = dict.fromkeys(lines) | {line: [value or None for value in next(csv.reader([line]))] for line in well_quoted}
     check(spark, f"transform({split_csv('x')}, field -> {field_value('field')})", cases)
 
 

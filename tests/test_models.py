@@ -3,7 +3,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
 from railtide.columns import MODEL_FEATURES, SNAPSHOT_STOP
 from railtide.models.least_squares import LinearSpec, fit_line_models
@@ -44,7 +44,7 @@ def add_examples(network, line, count, label, **fixed):
     generator = np.random.default_rng(count)
     for number in range(count):
         row = dict(zip(FEATURES, map(int, generator.integers(1, 40, 5)))) | {"business_day": True} | fixed
-        key = {"trip_id": f"{line}{number}", "stop_id": "S", "service_day": date(2017, 1, 9), "snapshot_ts": at("12:00")}
+        key = {"trip_id": str(number), "stop_id": line, "service_day": date(2017, 1, 9), "snapshot_ts": at("12:00")}
         row["scheduled_trip_time"] = 120 * row["sequence_diff"]
         network.tables["training_rows"].append(row | key | {"tempo": 30, "line": line, "label": label(row)})
 
@@ -149,7 +149,15 @@ def test_any_regressor_is_saved_with_its_features(spark, network, output_dir):
     predicted = training.train_custom_regressor(spark, network.write(), output_dir=output_dir, **options)
     assert set(rows_of(predicted, "line")) == {"C"}
     assert predicted.where("is_test").selectExpr("avg(abs(label - predicted_delay))").first()[0] < 30
-    assert PipelineStore(spark, f"{output_dir}/line_pipelines").load()["C"].stages[0].getInputCols() == ["sequence_diff"]
+    saved = PipelineStore(spark, f"{output_dir}/line_pipelines").load()
+    assert saved["C"].stages[0].getInputCols() == ["sequence_diff"]
+
+
+def test_features_can_be_scaled_and_expanded_for_a_regressor(spark, network):
+    add_examples(network, "C", 300, lambda row: row["sequence_diff"] * row["last_observed_delay"])
+    options = {"features": ["sequence_diff", "last_observed_delay"], "scale": True, "polynomial": True}
+    predicted = training.train_custom_regressor(spark, network.write(), regressor=LinearRegression(), **options)
+    assert predicted.selectExpr("max(abs(label - predicted_delay))").first()[0] < 1e-6
 
 
 @pytest.mark.parametrize(
@@ -194,8 +202,10 @@ def test_new_models_are_the_latest_and_are_registered_once(spark, network):
     add_examples(network, "C", 40, lambda row: row["last_observed_delay"])
     network.add("predictors", model_id=41, line="C", created_ts=datetime(2030, 1, 1), coefficients=[], intercept=0.0)
     data_dir = network.write()
-    for run_time in ("2017-02-20 06:00", "2017-02-20 06:00", "2017-02-21 06:00"):
-        training.train_line_models(spark, data_dir, run_time=run_time, output_dir=data_dir)
+    for _ in range(2):
+        training.train_line_models(spark, data_dir, output_dir=data_dir)
+    network.tables["training_rows"][0]["label"] += 60
+    training.train_line_models(spark, network.write(), output_dir=data_dir)
 
     registry = Warehouse(spark, data_dir).read("predictors")
     assert rows_of(registry, "model_id", "training_set_start") == [(41, None), (42, "20170101"), (43, "20170101")]

@@ -43,8 +43,9 @@ def test_train_ahead_agrees_with_comparing_all_pairs(spark):
 
     schema = """trip_id string, service_day date, stop_id string, line string, direction_id int, scheduled_s int,
                 observed_s bigint, delay bigint"""
-    found = rows_of(with_train_ahead(small_frame(spark, rows, schema)), "trip_id", "ahead_trip_id", "ahead_delay", "gap_seconds")
-    assert found == [(row["trip_id"], *ahead_of(row)) for row in rows]
+    found = with_train_ahead(small_frame(spark, rows, schema))
+    expected = [(row["trip_id"], *ahead_of(row)) for row in rows]
+    assert rows_of(found, "trip_id", "ahead_trip_id", "ahead_delay", "gap_seconds") == expected
 
 
 def test_only_a_section_that_passes_delay_on_scores(spark, network):

@@ -7,7 +7,7 @@ import pytest
 
 from railtide.plans import boards, delays, predictions, training
 from railtide.quantiles import delay_histogram, delay_statistics, exact_quantile
-from railtide.relational import aggregate, as_lookup, small_frame, top_per_key
+from railtide.relational import aggregate, join_back, small_frame, top_per_key
 from tests.support import rows_of, session_settings
 
 
@@ -25,11 +25,12 @@ def test_histogram_medians_agree_with_numpy(spark):
     assert statistics == [(0, None, None)] + [(len(group), np.mean(group), np.median(group)) for group in groups[1:]]
 
 
-@pytest.mark.parametrize("values", [[], [5.0], [2.0] * 9, [-1e300, -1.0, 0.0, 1e-9, 7.0, 7.0, 7.000001, 7.000002, 1e12]])
+@pytest.mark.parametrize("values", [[], [5.0], [2.0] * 9, [-1e300, -1, 0, 1e-9, 7, 7, 7.000001, 7.000002, 1e12]])
 def test_exact_quantiles_agree_with_numpy(spark, values):
     rows, shares = small_frame(spark, [{"x": value} for value in [*values, None]], "x double"), (0, 0.3, 0.8, 0.9, 1)
     quantiles = spark.range(1).select([exact_quantile(rows, "x", share) for share in shares]).first()
-    assert list(quantiles) == [pytest.approx(np.quantile(values, share), rel=1e-12) if values else None for share in shares]
+    expected = pytest.approx(list(np.quantile(values, shares)), rel=1e-12) if values else [None] * len(shares)
+    assert list(quantiles) == expected
 
 
 def test_a_hot_key_is_cut_down_before_the_shuffle(spark, capsys):
@@ -45,7 +46,7 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, capsys):
     }
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 4 = 0, id, 0) AS key")
     with session_settings(spark, settings):
-        joined = rows.join(as_lookup(aggregate(rows, ["key"], size="count(*)")), "key", "left")
+        joined = join_back(rows, aggregate(rows, ["key"], size="count(*)"), ["key"], "left")
         joined.collect()
         assert "skew=true" in plan_of(joined, capsys)
 

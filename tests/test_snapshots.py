@@ -54,9 +54,9 @@ def test_a_grid_gives_the_stops_ahead_of_each_single_snapshot(spark, medium_data
     from_grid = rows_of(grid.where(f"snapshot_ts = TIMESTAMP_NTZ '{moment}'"), *snapshots.MATRIX_COLUMNS)
     state = snapshots.snapshot_state(spark, medium_data, **ONE_DAY, at=time)
     ahead = state.where("trip_status > 0 AND NOT passed_schedule AND passed_realtime IS NOT TRUE")
-    single = snapshots.snapshot_features(spark, medium_data, **ONE_DAY, at=time).join(ahead, list(RUN_STOP), "left_semi")
+    single = snapshots.snapshot_features(spark, medium_data, **ONE_DAY, at=time)
     assert from_grid
-    assert_same_rows(from_grid, rows_of(single))
+    assert_same_rows(from_grid, rows_of(single.join(ahead, list(RUN_STOP), "left_semi")))
 
 
 def test_live_features_equal_training_features(spark, medium_data):
@@ -83,7 +83,8 @@ def test_a_rerun_replaces_its_day_only(spark, two_days, output_dir):
         return rows_of(warehouse.read("training_rows"), "tempo", "service_day", "label"), rows_of(matched)
 
     tuesday, wednesday = date(2017, 2, 14), date(2017, 2, 15)
-    training_sets.training_set_backfill(spark, two_days.write(), start="20170201", end="20170228", output_dir=output_dir)
+    february = {"start": "20170201", "end": "20170228"}
+    training_sets.training_set_backfill(spark, two_days.write(), **february, output_dir=output_dir)
     training_sets.daily_training_set(spark, two_days.write(), tempo=60, output_dir=output_dir)
     assert saved() == ([(30, tuesday, 180), (30, wednesday, 180), (60, wednesday, 180)], [(tuesday, 4), (wednesday, 4)])
 

@@ -20,9 +20,9 @@ def test_calendar_rules(spark, network):
     network.service("unreadable", start="20170231")
     network.service("added", end="20170101")
     network.service("added and removed")
-    exceptions = [("added", "1"), ("added and removed", "1"), ("added and removed", "2"), ("no row", "1"), ("daily", "3")]
-    for service, kind in exceptions:
-        network.add("calendar_dates", service_id=service, exception_date=DAY, exception_type=kind)
+    for service, kinds in {"added": "1", "added and removed": "12", "no row": "1", "daily": "3"}.items():
+        for kind in kinds:
+            network.add("calendar_dates", service_id=service, exception_date=DAY, exception_type=kind)
     data_dir = network.write()
 
     running = ["added", "daily", "one day"]
@@ -78,7 +78,8 @@ def test_bad_station_codes_and_levels_are_refused(spark, three_trips):
 
 
 @pytest.mark.parametrize(
-    ("listing", "ids"), [(timetable.trips_enriched, ["trip_id"]), (timetable.stop_times_enriched, ["trip_id", "stop_id"])]
+    ("listing", "ids"),
+    [(timetable.trips_enriched, ["trip_id"]), (timetable.stop_times_enriched, ["trip_id", "stop_id"])],
 )
 def test_levels_add_columns_but_keep_rows(spark, small_data, listing, ids):
     levels = [listing(spark, small_data, level=level) for level in range(5)]
@@ -141,6 +142,26 @@ def test_lookup_lists_or_refuses_misses(spark, network):
         look_up_departures(requests, departures, fail_on_miss=True)
 
 
+def test_a_limit_applies_before_the_count(spark, network):
+    network.trip(1, ["08:00:00", "08:10:00"])
+    network.trip(2, ["09:00:00", "09:10:00"])
+    network.seen(2, ["09:01:00", "09:11:00"])
+    data_dir = network.write()
+    assert rows_of(delays.timetable_counts(spark, data_dir, **ONE_DAY, limit=3)) == [(date(2017, 2, 15), 2, 3, 1)]
+    first_matched = delays.nested_records(spark, data_dir, **ONE_DAY, matched_only=True, limit=1)
+    assert rows_of(first_matched, "trip_id", "stop_id") == [(trip_id(2), stop_id(0))]
+    assert rows_of(timetable.stop_points(spark, data_dir, line="C", limit=1), "stop_id") == [stop_id(0)]
+
+
+def test_trajectories_follow_a_clock_change(spark, network):
+    """At 02:00 the clocks jump to 03:00: 02:30 is read as 03:30, and so comes after 03:10."""
+    network.trip(1, ["25:50:00", "26:30:00", "27:10:00"])
+    run = exploration.trip_trajectories(spark, network.write(), start="20170325", end="20170325").first()
+    begin = 1490489400
+    assert run.stops == [(stop_id(0), begin), (stop_id(2), begin + 1200), (stop_id(1), begin + 2400)]
+    assert (run.begin_time, run.end_time) == (begin, begin + 2400)
+
+
 def test_records_nest_by_level_and_flatten_at_any_depth(spark, three_trips):
     members = delays.nested_records(spark, three_trips, **ONE_DAY, level=4).columns[3:]
     assert members == ["stoptime", "trip", "stop", "route", "agency", "calendar", "realtime"]
