@@ -92,7 +92,7 @@ def fit_line_models(rows: DataFrame, spec: LinearSpec = LinearSpec()) -> LineMod
     """Fit each line with at least ``min_rows`` selected rows in scope, on those of them that are not ``is_test``."""
     in_scope = rows.where(spec.in_scope())
     checksum = f"bit_xor(xxhash64({', '.join((*SNAPSHOT_STOP, *spec.features))}, label, is_test))"
-    per_line = fit_scalers(in_scope, spec.features, n_rows="count(*)", checksum=checksum)
+    per_line = fit_scalers(in_scope, spec.features, among="NOT is_test", n_rows="count(*)", checksum=checksum)
     scalers = {scaler.line: scaler.asDict() for scaler in per_line.collect() if scaler.n_rows >= spec.min_rows}
     products = _sum_products(_standardized(in_scope.where("NOT is_test"), scalers, spec), spec.terms())
     return LineModels(rows.sparkSession, spec, scalers, {line: _solve(sums) for line, sums in products.items()})

@@ -12,12 +12,16 @@ from railtide.network import MODEL_LINES
 from railtide.relational import aggregate, select
 
 
-def fit_scalers(rows: DataFrame, features: Sequence[str], **statistics: Sql) -> DataFrame:
-    """Per model line: each feature's ``mean_`` and population ``deviation_`` (0 if constant), and ``statistics``."""
+def fit_scalers(rows: DataFrame, features: Sequence[str], among: Sql = "true", **statistics: Sql) -> DataFrame:
+    """Per model line: each feature's ``mean_`` and population ``deviation_``, which is 0 for a constant.
+
+    Only the rows that meet ``among`` are measured. Further ``statistics`` over all rows come in the same pass.
+    """
     for name in features:
-        statistics[f"mean_{name}"] = f"avg(double({name}))"
+        value = f"if({among}, double({name}), NULL)"
+        statistics[f"mean_{name}"] = f"avg({value})"
         # Float noise leaves a constant with a tiny deviation, so constancy is decided on the values themselves.
-        statistics[f"deviation_{name}"] = f"if(min({name}) < max({name}), stddev_pop(double({name})), 0)"
+        statistics[f"deviation_{name}"] = f"if(min({value}) < max({value}), stddev_pop({value}), 0)"
     return aggregate(rows.where(one_of("line", MODEL_LINES)), ["line"], **statistics)
 
 

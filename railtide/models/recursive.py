@@ -39,5 +39,10 @@ def roll_forward(frame: DataFrame, at: str) -> DataFrame:
     """Per remaining stop at a service time: its ``step`` from the anchor and the delay carried that far."""
     step = f"row_number() OVER ({RUN_AT_SNAPSHOT} ORDER BY stop_sequence, stop_id)"
     stops = join_back(derive(remaining_stops(frame, at), step=step), carry_over_models(frame), _LINE_DAY, "left")
-    carried = "aggregate(sequence(1, step), double(last_observed_delay), (before, _) -> intercept + slope * before)"
-    return derive(stops, predicted_delay=carried)
+    # Applying the model ``step`` times adds up a geometric series. expm1 keeps it exact for slopes close to 1.
+    series = """
+        CASE WHEN slope = 1 THEN step
+             WHEN slope > 0 THEN expm1(step * ln(slope)) / (slope - 1)
+             ELSE (pow(slope, step) - 1) / (slope - 1)
+        END"""
+    return derive(stops, predicted_delay=f"pow(slope, step) * last_observed_delay + intercept * {series}")

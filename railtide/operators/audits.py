@@ -97,11 +97,15 @@ def audit_polling(schedule: DataFrame, listed: DataFrame, boards: DataFrame, dep
 def _count_orphans(accepted: DataFrame) -> DataFrame:
     """Records with a foreign key that no accepted record of the same download has as its key."""
     linked = {name: _foreign_keys(table) for name, table in TIMETABLE_TABLES.items() if table.foreign_keys}
-    pointing = accepted.selectExpr(*_DOWNLOADED_TABLE, "line_no", f"inline({lookup('table_name', linked)})")
+    # Records that point at the same rows are checked as one, so the copies of a line weigh nothing in the join.
+    pointing = select(accepted, *_DOWNLOADED_TABLE, pointers=lookup("table_name", linked))
+    alike = aggregate(pointing, pointing.columns, records="count(*)")
+    pointers = alike.selectExpr("*", "inline(pointers)").where("id IS NOT NULL")
+
     targets = sorted({target for table in TIMETABLE_TABLES.values() for _, target in table.foreign_keys})
     defined = select(accepted.where(one_of("table_name", targets)), *DOWNLOAD, target="table_name", id="key")
-    dangling = join_back(pointing.where("id IS NOT NULL"), defined.distinct(), defined.columns, "left_anti")
-    return aggregate(dangling, _DOWNLOADED_TABLE, orphans="count(DISTINCT line_no)")
+    dangling = join_back(pointers, defined.distinct(), defined.columns, "left_anti")
+    return aggregate(select(dangling, *alike.columns).distinct(), _DOWNLOADED_TABLE, orphans="sum(records)")
 
 
 def _foreign_keys(table: TimetableTable) -> Sql:

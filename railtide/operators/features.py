@@ -1,7 +1,8 @@
 """Feature rows for delay models: replayed with labels for training, and as they stand now for prediction.
 
 Both are built from the same operators, so a model is applied to the same quantities that it was fitted on.
-These functions read the day frame several times; give them one that is written, not a long plan.
+These functions read the day frame several times; give them one that is written, not a long plan. The
+``needed_for`` functions leave out beforehand the rows that cannot matter, which is most of them for one instant.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,11 @@ from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN, RUN_STOP, SNAPSH
 from railtide.functions import Sql
 from railtide.functions.logic import all_present
 from railtide.network import DAY_CLOSED_AT
+from railtide.operators.schedule import OPENS_RUN
 from railtide.operators.snapshots import (
     LINE_SNAPSHOT,
+    WHILE_RECENT,
+    WHILE_ROLLING,
     line_traffic,
     recent_median_delay,
     rolling_stops,
@@ -77,6 +81,11 @@ def predictable_rows(
     return with_snapshot_ts(rows.where(all_present(required)))
 
 
+def needed_for_predictable_rows(frame: DataFrame, grid: Grid) -> DataFrame:
+    """The rows of a day frame that are rolling or recent at some snapshot."""
+    return frame.where(f"{grid.touches(*WHILE_ROLLING)} OR {grid.touches(*WHILE_RECENT)}")
+
+
 def matrix_columns(level: int) -> tuple[str, ...]:
     """Level 2 keeps the ids and the four datasets, level 1 adds context columns, level 0 keeps everything."""
     essential = (*SNAPSHOT_STOP, *(name for columns in DATASETS.values() for name in columns))
@@ -110,9 +119,8 @@ def mark_remaining_stops(frame: DataFrame, at: str) -> DataFrame:
 
     A train that has not been seen anywhere yet has nothing to predict from, and gets neither flag.
     """
-    reached = f"{_last_passed_sequence(at)} OVER (PARTITION BY trip_id, service_day)"
     return derive(
-        derive(frame.where("stop_sequence IS NOT NULL"), reached=reached),
+        _with_reached(frame.where("stop_sequence IS NOT NULL"), at),
         is_passed="(stop_sequence <= reached) IS TRUE",
         to_predict="(stop_sequence > reached) IS TRUE",
     ).drop("reached")
@@ -132,6 +140,18 @@ def live_features(frame: DataFrame, at: str) -> DataFrame:
     return derive(vectors, is_predictable=all_present(MODEL_FEATURES))
 
 
+def needed_for_live_features(frame: DataFrame, at: str) -> DataFrame:
+    """The stops from each anchor on, the recent passages, and one stop of each rolling run to count it by."""
+    grid = Grid.at(at)
+    describes_line = f"{grid.touches(*WHILE_RECENT)} OR {OPENS_RUN} AND {grid.touches(*WHILE_ROLLING)}"
+    needed = _with_reached(frame, at).where(f"stop_sequence >= reached OR {describes_line}")
+    return select(needed, *FRAME_COLUMNS).drop("mission", "direction_id")
+
+
+def _with_reached(frame: DataFrame, at: str) -> DataFrame:
+    return derive(frame, reached=f"{_last_passed_sequence(at)} OVER (PARTITION BY trip_id, service_day)")
+
+
 def _last_passed_sequence(at: str) -> Sql:
     return f"max(if(observed_s <= {as_seconds(at)}, stop_sequence, NULL))"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railtide.columns import RUN
 from railtide.quantiles import exact_quantile
-from railtide.relational import aggregate, derive, select, union_all
+from railtide.relational import aggregate, derive, select, top_per_key, union_all
 
 # A run is long if it was still observed at this sequence. Profiles show the sequences below the width.
 LONG_RUN_SEQUENCE = 15
@@ -22,8 +22,9 @@ def of_long_trips(schedule: DataFrame) -> DataFrame:
 
 def delays_by_sequence(frame: DataFrame) -> DataFrame:
     """One row per long run with ``delay_0``, ``delay_1``, ...; the greatest stop id settles a repeated sequence."""
-    cells = {f"delay_{k}": f"max_by(delay, if(stop_sequence = {k}, stop_id, NULL))" for k in range(PROFILE_WIDTH)}
-    runs = aggregate(frame.where(f"delay IS NOT NULL AND {_IN_PROFILE}"), RUN, **cells)
+    observed = frame.where(f"delay IS NOT NULL AND {_IN_PROFILE}").repartition(*RUN)
+    cells = {f"delay_{k}": f"max(if(stop_sequence = {k}, delay, NULL))" for k in range(PROFILE_WIDTH)}
+    runs = aggregate(top_per_key(observed, [*RUN, "stop_sequence"], "stop_id DESC"), RUN, **cells)
     return runs.where(f"delay_{LONG_RUN_SEQUENCE} IS NOT NULL")
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from railtide.columns import RUN
+from railtide.columns import RUN, RUN_STOP
+from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.functions.logic import within
 from railtide.network import PLAUSIBLE_DELAY
-from railtide.relational import aggregate, derive, join_back, select, top_per_key
+from railtide.relational import aggregate, derive, select, top_per_key, union_all
+from railtide.storage.scratch import materialize
 
 # Trains follow each other at a stop if they are of one line and direction.
 _PLATFORM = ("stop_id", "service_day", "line", "direction_id")
@@ -17,6 +19,10 @@ _SECTION = ("from_stop_id", "to_stop_id")
 # No service time reaches 100 hours.
 _END_OF_SERVICE_TIMES = 100 * 3600
 
+# The day of a platform with more stops than this is cut into slices of time, which are sorted in parallel.
+BUSY_PLATFORM_STOPS = 50_000
+_SLICE_SECONDS = 30
+
 
 def with_previous_stop(frame: DataFrame) -> DataFrame:
     """Add the delay and scheduled time of the run's observed stop whose sequence is exactly one less.
@@ -32,47 +38,51 @@ def with_previous_stop(frame: DataFrame) -> DataFrame:
     ).drop("previous")
 
 
-def with_train_ahead(frame: DataFrame) -> DataFrame:
-    """Add the last other train of the same line and direction seen at the stop by its scheduled time.
+def trains_ahead(frame: DataFrame, busy_platform_stops: int = BUSY_PLATFORM_STOPS) -> DataFrame:
+    """Per stop: the last other train of the same line and direction that was seen there by its scheduled time.
 
-    This as-of join sorts a platform's *seconds*, not its trains: of the trains seen or due in one second, two
-    stand for all. However busy the hub, its timeline is then no longer than a service day. It takes two
-    because a train that runs early can itself be the last one seen.
+    This as-of join puts sightings and scheduled stops on one timeline per platform, and carries the last two
+    sightings forward: two, because a train that runs early can itself be the last one seen. The frame is read
+    several times, so give it one that is written.
     """
-    placed = frame.where("line IS NOT NULL AND direction_id IS NOT NULL")
-    seen = select(
-        placed.where(f"observed_s < {_END_OF_SERVICE_TIMES}"),
-        *_PLATFORM,
-        second="int(greatest(observed_s, 0))",
-        is_due="false",
-        sighting="struct(observed_s, trip_id, delay)",
-    )
-    due = select(placed, *_PLATFORM, second="scheduled_s", is_due="true")
-    events = seen.unionByName(due, allowMissingColumns=True)
-    timeline = top_per_key(events, [*_PLATFORM, "second", "is_due"], "sighting DESC", n=2)
+    busy = aggregate(frame, _PLATFORM, is_busy=f"count(*) > {busy_platform_stops:d}").where("is_busy")
+    has_platform = "line IS NOT NULL AND direction_id IS NOT NULL"
+    placed = frame.where(has_platform).join(materialize(busy, "busy-platforms"), list(_PLATFORM), "left")
+    seen = _on_timeline(placed.where(f"observed_s < {_END_OF_SERVICE_TIMES}"), "observed_s", is_due="false")
+    timeline = union_all([seen, _carried_into_later_slices(seen), _on_timeline(placed, "scheduled_s", is_due="true")])
 
-    in_order = f"PARTITION BY {', '.join(_PLATFORM)} ORDER BY second, is_due, sighting"
+    in_order = f"PARTITION BY {', '.join(_PLATFORM)}, slice ORDER BY second, is_due, trip_id"
     before = f"IGNORE NULLS OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    timeline = derive(timeline, latest=f"last(sighting) {before}", next_second=f"lead(second) OVER ({in_order})")
-    timeline = derive(timeline, runner_up=f"last(if(is_due, NULL, latest)) {before}")
-    once_per_second = timeline.where("is_due AND next_second IS DISTINCT FROM second")
-    known_when_due = select(once_per_second, *_PLATFORM, "latest", "runner_up", scheduled_s="second")
-
-    joined = join_back(frame, known_when_due, [*_PLATFORM, "scheduled_s"], "left")
-    return select(
-        derive(joined, ahead="if(latest.trip_id = trip_id, runner_up, latest)"),
-        *frame.columns,
+    timeline = derive(timeline, latest=f"last(if(is_due, NULL, struct(second, trip_id, delay))) {before}")
+    timeline = derive(timeline, ahead=f"if(latest.trip_id = trip_id, last(if(is_due, NULL, latest)) {before}, latest)")
+    found = select(
+        timeline.where("is_due"),
+        *RUN_STOP,
         ahead_trip_id="ahead.trip_id",
         ahead_delay="ahead.delay",
-        gap_seconds="scheduled_s - ahead.observed_s",
+        gap_seconds="second - ahead.second",
     )
+    return found.unionByName(select(frame.where(f"NOT ({has_platform})"), *RUN_STOP), allowMissingColumns=True)
+
+
+def _on_timeline(stops: DataFrame, second: Sql, is_due: Sql) -> DataFrame:
+    time_slice = f"if(is_busy, greatest({second}, 0) DIV {_SLICE_SECONDS}, NULL)"
+    return select(stops, *_PLATFORM, "trip_id", "delay", second=f"bigint({second})", is_due=is_due, slice=time_slice)
+
+
+def _carried_into_later_slices(seen: DataFrame) -> DataFrame:
+    """Copies of each slice's last two sightings for the slices after it, until two newer ones take over."""
+    closing = top_per_key(seen.where("slice IS NOT NULL"), [*_PLATFORM, "slice"], "second DESC, trip_id DESC", n=2)
+    in_order = f"PARTITION BY {', '.join(_PLATFORM)} ORDER BY second, trip_id"
+    lasting = derive(closing, until=f"lead(slice, 2, {_END_OF_SERVICE_TIMES // _SLICE_SECONDS}) OVER ({in_order})")
+    return derive(lasting.where("until > slice"), slice="explode(sequence(slice + 1, until))").drop("until")
 
 
 def section_traversals(frame: DataFrame) -> DataFrame:
-    """One row per run and pair of consecutive stops that were both observed with a plausible delay."""
+    """One row per run and pair of consecutive stops, with the delay at each if it was observed and is plausible."""
     along = "OVER (PARTITION BY trip_id, service_day ORDER BY scheduled_s, stop_id)"
     return select(
-        frame,
+        derive(frame, delay=f"if({within('delay', PLAUSIBLE_DELAY)}, delay, NULL)"),
         *RUN,
         from_stop_id="stop_id",
         to_stop_id=f"lead(stop_id) {along}",
@@ -80,42 +90,43 @@ def section_traversals(frame: DataFrame) -> DataFrame:
         due_out_s=f"lead(scheduled_s) {along}",
         delay_in="delay",
         delay_out=f"lead(delay) {along}",
-    ).where(f"{within('delay_in', PLAUSIBLE_DELAY)} AND {within('delay_out', PLAUSIBLE_DELAY)}")
+    ).where("to_stop_id IS NOT NULL")
 
 
 def blocking_scores(frame: DataFrame, safe_gap_seconds: int = 180, prior_followers: int = 10) -> DataFrame:
-    """Per section: the delay, in seconds, that a following train can expect to pick up from the one ahead.
+    """Per scheduled section: the delay, in seconds, that a following train can expect from the one ahead.
 
-    A follower is *pressed* if, keeping the delay it came in with, it would leave the section less than
-    ``safe_gap_seconds`` after the train ahead really did. ``blocking_score`` is the delay that pressed
-    followers gained beyond what unhindered trains gain there, spread over all followers. ``prior_followers``
-    imagined harmless ones keep a rarely used section from scoring high on a single incident.
+    ``followers`` were observed at both ends, behind a train that was seen to leave. One is *pressed* if, keeping
+    the delay it came in with, it would leave less than ``safe_gap_seconds`` after that train really did.
+    ``blocking_score`` is the delay that pressed followers gained beyond what other trains gain there, spread
+    over all followers. ``prior_followers`` imagined harmless ones keep a single incident from scoring high, and
+    a section without evidence scores 0.
 
     Trains due in the same second are pooled first, which bounds the sequence that is sorted per section.
     """
     slots = aggregate(
         section_traversals(frame),
         [*_SECTION, "service_day", "due_in_s"],
-        trains="count(*)",
+        scheduled="count(*)",
+        observed="count(delay_out - delay_in)",
         gain="sum(delay_out - delay_in)",
         unhindered_out_s="avg(due_out_s + delay_in)",
         cleared_s="max(due_out_s + delay_out)",
     )
     queue = "OVER (PARTITION BY from_stop_id, to_stop_id, service_day ORDER BY due_in_s)"
     queued = derive(
-        slots,
-        headway=f"due_in_s - lag(due_in_s) {queue}",
-        is_pressed=f"(unhindered_out_s - lag(cleared_s) {queue} < {safe_gap_seconds:d}) IS TRUE",
+        slots, headway=f"due_in_s - lag(due_in_s) {queue}", gap=f"unhindered_out_s - lag(cleared_s) {queue}"
     )
+    pressed, free = (f"FILTER (WHERE (gap < {safe_gap_seconds:d}) {test})" for test in ("IS TRUE", "IS NOT TRUE"))
     sections = aggregate(
         queued,
         _SECTION,
-        traversals="sum(trains)",
-        followers="sum(if(headway IS NULL, 0, trains))",
-        pressed_followers="sum(if(is_pressed, trains, 0))",
+        scheduled_trains="sum(scheduled)",
         mean_headway="avg(headway)",
-        free_gain="sum(gain) FILTER (WHERE NOT is_pressed) / sum(trains) FILTER (WHERE NOT is_pressed)",
-        pressed_gain="sum(gain) FILTER (WHERE is_pressed) / sum(trains) FILTER (WHERE is_pressed)",
+        followers="sum(if(gap IS NULL, 0, observed))",
+        pressed_followers=f"coalesce(sum(observed) {pressed}, 0)",
+        free_gain=f"try_divide(sum(gain) {free}, sum(observed) {free})",
+        pressed_gain=f"try_divide(sum(gain) {pressed}, sum(observed) {pressed})",
     )
     excess = "greatest(pressed_gain - free_gain, 0) * pressed_followers"
     return derive(sections, blocking_score=f"{excess} / greatest(followers + {prior_followers:d}, 1)")

@@ -22,13 +22,17 @@ LINE_SNAPSHOT = ("service_day", "snapshot_s", "line")
 # The stops of one run at one snapshot, as a window.
 RUN_AT_SNAPSHOT = "PARTITION BY trip_id, service_day, snapshot_s"
 
+# From when until when a run is rolling, and a passage is recent.
+WHILE_ROLLING = ("first_departure_s", "last_departure_s - 1")
+WHILE_RECENT = ("observed_s", f"observed_s + {RECENT_SECONDS - 1}")
+
 _IS_ROLLING = "(first_departure_s <= snapshot_s AND snapshot_s < last_departure_s)"
 _TRIP_STATUS = "avg(int(scheduled_s <= snapshot_s))"
 
 
 def while_rolling(rows: DataFrame, grid: Grid) -> DataFrame:
     """Repeat stops or runs for just the snapshots at which their run is rolling."""
-    return grid.spread(rows, "first_departure_s", "last_departure_s - 1")
+    return grid.spread(rows, *WHILE_ROLLING)
 
 
 def rolling_stops(frame: DataFrame, grid: Grid) -> DataFrame:

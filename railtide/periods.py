@@ -109,6 +109,10 @@ class Grid:
                  ELSE int({seconds} + pmod({self.first} - ({seconds}), {self.step}))
             END"""
 
+    def touches(self, since: Sql, until: Sql) -> Sql:
+        """Whether any snapshot lies from ``since`` to ``until`` seconds."""
+        return f"({since} <= {self.last} AND {self.next_snapshot(since)} <= {until})"
+
     def spread(self, rows: DataFrame, since: Sql, until: Sql) -> DataFrame:
         """Repeat each row for the snapshots of its day from ``since`` to ``until`` seconds, as ``snapshot_s``.
 
@@ -116,7 +120,7 @@ class Grid:
         and rows that matter to none are dropped by a plain filter, which Spark pushes towards the scan.
         """
         start, stop = self.next_snapshot(since), f"int(least({until}, {self.last}))"
-        covering = rows.where(f"{since} <= {self.last} AND {start} <= {until}")
+        covering = rows.where(self.touches(since, until))
         return derive(covering, snapshot_s=f"explode(sequence({start}, {stop}, {self.step}))")
 
     def spread_all(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from railtide.network import DAY_CLOSED_AT
 from railtide.operators.delays import coverage, line_report, station_state, summarize_days
 from railtide.operators.listings import StopFilter, TripFilter, first_rows
 from railtide.operators.matching import resolve_trains, with_passed_flags
-from railtide.operators.propagation import blocking_scores, with_previous_stop, with_train_ahead
+from railtide.operators.propagation import blocking_scores, trains_ahead, with_previous_stop
 from railtide.operators.records import clean_flat_records, count_records, flatten, nest_records
 from railtide.operators.schedule import keep_active
 from railtide.periods import Day, DayRange, Grid
@@ -149,7 +149,7 @@ def preceding_train_delay(
     """Each scheduled stop with the delay of the last train seen ahead of it there, to study knock-on delays."""
     needed = (*RUN_STOP, "line", "direction_id", "scheduled_s", "observed_s", "delay")
     frame = materialize(load_day_frame(spark, data_dir, start, end).select(*needed), "day-frame")
-    return with_train_ahead(frame).select(*RUN_STOP, "ahead_trip_id", "ahead_delay", "gap_seconds")
+    return trains_ahead(frame)
 
 
 def section_blocking_score(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import BOARD_KEY
 from railtide.models.selection import Selection
-from railtide.operators.features import FRAME_COLUMNS
+from railtide.operators.features import FRAME_COLUMNS, needed_for_live_features
 from railtide.operators.matching import day_frame, match_stops
 from railtide.operators.schedule import scheduled_stops
 from railtide.periods import Day, DayRange
@@ -38,6 +38,11 @@ def load_feature_frame(spark: SparkSession, data_dir: str, start: Day, end: Day)
     return materialize(load_day_frame(spark, data_dir, start, end).select(*FRAME_COLUMNS), "day-frame")
 
 
+def load_live_frame(spark: SparkSession, data_dir: str, start: Day, end: Day, at: str) -> DataFrame:
+    """Like ``load_feature_frame``, but only what live features at one service time need."""
+    return materialize(needed_for_live_features(load_day_frame(spark, data_dir, start, end), at), "live-frame")
+
+
 def load_selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The saved training rows that a selection keeps."""
     return selection.apply(Warehouse(spark, data_dir).read("training_rows"))

@@ -15,7 +15,7 @@ from railtide.network import LARGE_DELAY_SECONDS, PLAUSIBLE_DELAY, PREDICTED_STO
 from railtide.operators.features import predictable_rows
 from railtide.periods import Day, Grid
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
-from railtide.plans.inputs import SEASON, load_feature_frame, load_selected
+from railtide.plans.inputs import SEASON, load_feature_frame, load_live_frame, load_selected
 from railtide.relational import aggregate, select
 from railtide.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def trip_predictions(
     The features of chosen trips still describe the whole line, so choosing changes no prediction.
     """
     registry = Warehouse(spark, data_dir).read("predictors")
-    predictions = predict_remaining_stops(load_feature_frame(spark, data_dir, start, end), registry, at)
+    predictions = predict_remaining_stops(load_live_frame(spark, data_dir, start, end, at), registry, at)
     return predictions if trip_ids is None else predictions.where(one_of("trip_id", trip_ids))
 
 

@@ -8,7 +8,7 @@ from railtide.operators import features, snapshots
 from railtide.operators.matching import day_frame
 from railtide.periods import Day, DayRange, Grid, with_snapshot_ts
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
-from railtide.plans.inputs import load_day_frame, load_feature_frame, load_schedule
+from railtide.plans.inputs import load_day_frame, load_feature_frame, load_live_frame, load_schedule
 from railtide.sources.warehouse import Warehouse
 
 # What results show of a stop in a single snapshot's feature matrix.
@@ -144,5 +144,5 @@ def live_feature_vectors(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, at: str = NOON
 ) -> DataFrame:
     """The six model inputs for every stop that remains to be predicted at a time of day."""
-    vectors = features.live_features(load_feature_frame(spark, data_dir, start, end), at)
+    vectors = features.live_features(load_live_frame(spark, data_dir, start, end, at), at)
     return vectors.select(*RUN_STOP, "line", *MODEL_FEATURES, "is_predictable")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import ALL_FEATURES, SNAPSHOT_STOP
 from railtide.network import DAY_CLOSED_AT
-from railtide.operators.features import CONTEXT_COLUMNS, FRAME_COLUMNS, matrix_columns, predictable_rows, split_matrix
+from railtide.operators.features import (
+    CONTEXT_COLUMNS,
+    FRAME_COLUMNS,
+    matrix_columns,
+    needed_for_predictable_rows,
+    predictable_rows,
+    split_matrix,
+)
 from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, TEMPO
@@ -94,14 +101,14 @@ def predictable_datasets(
     Level 2 saves only those, level 1 adds context columns to the features and level 0 the whole day frame.
     Returns the four saved sets joined back together.
     """
-    columns = matrix_columns(level)
+    columns, grid = matrix_columns(level), Grid.at(at)
     warehouse = Warehouse(spark, data_dir, output_dir)
-    frame = day_frame_of(warehouse, DayRange.of(start, end))
+    frame = needed_for_predictable_rows(day_frame_of(warehouse, DayRange.of(start, end)), grid)
     if level > 0:
         frame = frame.select(*dict.fromkeys(FRAME_COLUMNS + (CONTEXT_COLUMNS if level == 1 else ())))
 
     with staged(frame, "day-frame") as written:
-        rows = predictable_rows(written, Grid.at(at), require_features=require_features, require_label=require_label)
+        rows = predictable_rows(written, grid, require_features=require_features, require_label=require_label)
         with staged(rows.select(*columns), "predictable-rows") as matrix:
             datasets = split_matrix(matrix)
             tables = {name: warehouse.result(f"datasets/{name}") for name in datasets}

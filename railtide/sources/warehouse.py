@@ -95,15 +95,18 @@ class Warehouse:
         return AppendLog(self.spark, self.output.child(name), key, partition_by)
 
     def _current(self, name: str) -> VersionedTable:
-        return self._stored(name) if self._output is None else self.table(name)
+        if self._output is not None and self._output.exists(name):
+            return self.table(name)
+        return self._stored(name, must_exist=True)
 
-    def _stored(self, name: str) -> VersionedTable:
+    def _stored(self, name: str, must_exist: bool = False) -> VersionedTable:
+        """The table in the data folder. One that is about to be written may start from nothing."""
         if self.data.exists(f"{name}.parquet"):
             imported = _with_bookkeeping(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.import_path(name)))
-        elif self.data.exists(name) or self._output is not None:
-            imported = self._no_rows(name)
-        else:
+        elif must_exist and not self.data.exists(name):
             raise FileNotFoundError(f"no table {name} in {self.data.path}")
+        else:
+            imported = self._no_rows(name)
         return VersionedTable(self.spark, self.data.child(name), _PARTITIONING.get(name, ()), base=imported)
 
     def _no_rows(self, name: str) -> DataFrame:

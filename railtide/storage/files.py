@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match a pattern such as ``tempo=*/service_day=*``."""
-        depth = pattern.count("/") + 1
-        found = self._file_system.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return [_relative_name(status, pattern) for status in self._matching(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest relative name that matches a pattern, without fetching the others."""
+        found = self._matching(pattern)
+        return _relative_name(found[len(found) - 1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -53,14 +58,18 @@ class Folder:
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"
         return OwnFolder(name, self.child(name), self._file_system, self._resolve(name))
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
 
+    def _matching(self, pattern: str) -> Sequence[JavaObject]:
+        """Hadoop returns matches sorted by name."""
+        return self._file_system.globStatus(self._resolve(pattern)) or []
+
 
 class OwnFolder:
     """A folder that this process made itself: the only kind of path the library ever removes."""
 
-    def __init__(self, name: str, path: str, file_system, location) -> None:
+    def __init__(self, name: str, path: str, file_system: JavaObject, location: JavaObject) -> None:
         self.name = name
         self.path = path
         self._file_system = file_system
@@ -74,3 +83,8 @@ class OwnFolder:
         """Create the folder now and remove it when the application ends."""
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+
+
+def _relative_name(status: JavaObject, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -139,8 +139,8 @@ class VersionedTable:
                 del self._last_used[version]
 
     def _manifest(self) -> dict:
-        complete = self.folder.glob(f"version=*/{_MANIFEST}")
-        return json.loads(self.folder.read_text(complete[-1])) if complete else {"number": 0, "partitions": {}}
+        newest = self.folder.last(f"version=*/{_MANIFEST}")
+        return json.loads(self.folder.read_text(newest)) if newest else {"number": 0, "partitions": {}}
 
     def _locations(self, manifest: dict) -> dict[str, str]:
         filled = ((name, version) for name, version in manifest["partitions"].items() if version)

@@ -13,7 +13,7 @@ from railtide.functions.clock import day_literal, wall_clock, window_start
 from railtide.models.live import predict_remaining_stops
 from railtide.network import DAY_START_HOUR, POLL_CYCLE_MINUTES, RECENT_SECONDS
 from railtide.operators.estimates import delays_per_window
-from railtide.operators.features import FRAME_COLUMNS
+from railtide.operators.features import needed_for_live_features
 from railtide.operators.matching import day_frame, match_entries, match_targets
 from railtide.operators.schedule import scheduled_stops
 from railtide.periods import DayRange, service_time_on
@@ -114,5 +114,5 @@ class LivePredictions:
         schedule = scheduled_stops(self._warehouse.timetable(), DayRange.of(self._day))
         frame = day_frame(schedule, self._departures.of_days([f"{self._day:%Y%m%d}"]))
         registry, service_time = self._warehouse.read("predictors"), service_time_on(self._day, self._at)
-        with staged(frame.select(*FRAME_COLUMNS), "day-frame") as written:
+        with staged(needed_for_live_features(frame, service_time), "live-frame") as written:
             self._predictions.replace(predict_remaining_stops(written, registry, service_time))

@@ -3,17 +3,19 @@ from datetime import date
 
 import pytest
 
-from railtide.operators.propagation import with_train_ahead
+from railtide.operators.propagation import trains_ahead
 from railtide.operators.stop_order import order_stops
-from railtide.plans import delays, exploration
+from railtide.plans import delays, exploration, predictions
 from railtide.relational import small_frame
 from tests.support import ONE_DAY, rows_of, stop_id
 
 
-def test_train_ahead_agrees_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize(("busy_platform_stops", "seconds_apart"), [(1000, 1), (0, 100), (20, 10)])
+def test_train_ahead_agrees_with_comparing_all_pairs(spark, busy_platform_stops, seconds_apart):
     chance, rows = random.Random(5), []
     for trip in range(400):
-        scheduled, observed = chance.randrange(12), chance.choice([None, 10**9, *range(-4, 14)])
+        scheduled = chance.randrange(12) * seconds_apart
+        observed = chance.choice([None, 10**9, *range(-4 * seconds_apart, 14 * seconds_apart, seconds_apart)])
         rows.append(
             {
                 "trip_id": f"T{trip:03d}",
@@ -43,7 +45,7 @@ def test_train_ahead_agrees_with_comparing_all_pairs(spark):
 
     schema = """trip_id string, service_day date, stop_id string, line string, direction_id int, scheduled_s int,
                 observed_s bigint, delay bigint"""
-    found = with_train_ahead(small_frame(spark, rows, schema))
+    found = trains_ahead(small_frame(spark, rows, schema), busy_platform_stops)
     expected = [(row["trip_id"], *ahead_of(row)) for row in rows]
     assert rows_of(found, "trip_id", "ahead_trip_id", "ahead_delay", "gap_seconds") == expected
 
@@ -64,9 +66,27 @@ def test_only_a_section_that_passes_delay_on_scores(spark, network):
         (stop_id(0), 6, 5, 1, 120.0, 420.0, (420 - 120) / (5 + 10)),
         (stop_id(2), 6, 5, 1, 120.0, 0.0, 0.0),
         (stop_id(4), 1, 0, 0, 60.0, None, 0.0),
+        (stop_id(5), 1, 0, 0, None, None, 0.0),
+        (stop_id(6), 1, 0, 0, None, None, 0.0),
     ]
 
 
+@pytest.mark.parametrize(("intercept", "slope"), [(10, 1), (10, 0), (5, -1), (0, 0.5), (-3, 2)])
+def test_delay_is_rolled_forward_with_the_model_of_earlier_days(spark, network, intercept, slope):
+    for train, delay in enumerate((0, 4)):
+        network.trip(train, ["08:00:30", "08:10:30"])
+        network.seen(train, [f"08:00:{30 + delay}", f"08:10:{30 + intercept + int(slope * delay)}"], day="20170214")
+    network.trip(9, ["11:50:00", "12:10:00", "12:20:00", "12:30:00"])
+    for day in ("20170214", "20170215"):
+        network.seen(9, ["11:51:40"], day)
+
+    expected = [100]
+    for _ in range(3):
+        expected.append(intercept + slope * expected[-1])
+    forecast = predictions.recursive_delay_forecast(spark, network.write(), start="20170214", end="20170215")
+    assert [row[-1] for row in rows_of(forecast)] == pytest.approx([None] * 3 + expected[1:])
+
+
 def longest_chains(links):
     """Relax every link again and again; what still grows after as many passes as there are stops has no end."""
     stops = {stop for _, stop in links}

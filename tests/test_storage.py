@@ -71,6 +71,8 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_missing_table_is_an_error(spark, tmp_path):
+def test_a_missing_table_can_be_written_but_not_read(spark, tmp_path, output_dir):
+    warehouse = Warehouse(spark, str(tmp_path / "mistyped"), output_dir)
+    assert warehouse.table("stops").read().isEmpty()
     with pytest.raises(FileNotFoundError):
-        Warehouse(spark, str(tmp_path)).read("stops")
+        warehouse.read("stops")
