@@ -1,9 +1,7 @@
-SELECT service_day, snapshot_ts, trip_id, stop_id, line, mission, direction_id, line_median_delay,
-       last_observed_delay, line_station_median_delay, sequence_diff, scheduled_trip_time,
-       rolling_trips_on_line, business_day, label
-FROM training_rows
-WHERE tempo = 30 AND service_day BETWEEN '2017-01-01' AND '2017-07-01'
-  AND line IN ('C', 'D', 'E', 'H', 'J', 'K', 'L', 'N', 'P', 'R', 'U')
+-- uses: day_range_scan
+SELECT *
+FROM day_range_scan
+WHERE line IN ('C', 'D', 'E', 'H', 'J', 'K', 'L', 'N', 'P', 'R', 'U')
   AND sequence_diff BETWEEN 1 AND 40 AND label BETWEEN -3000 AND 10000
   AND last_observed_delay IS NOT NULL AND isfinite(line_station_median_delay)
   AND scheduled_trip_time IS NOT NULL AND rolling_trips_on_line IS NOT NULL AND business_day IS NOT NULL

@@ -17,7 +17,7 @@ from railtide.operators.features import (
 )
 from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
-from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, TEMPO
+from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, SEASON_END, SEASON_START, TEMPO
 from railtide.plans.inputs import day_frame_of
 from railtide.plans.snapshots import MATRIX_COLUMNS
 from railtide.relational import select
@@ -26,6 +26,7 @@ from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import staged
 from railtide.storage.tables import gathered, partition_name
 
+_TRAINING_COLUMNS = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
 _SAVED_FRAME_COLUMNS = tuple(
     dict.fromkeys((*FRAME_COLUMNS, *CONTEXT_COLUMNS, "route_id", "is_matched", "passed_schedule", "passed_realtime"))
 )
@@ -48,9 +49,8 @@ def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of:
     rows = predictable_rows(frames.read(frame_partitions), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
-    columns = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
-    training_rows.replace_partitions(_by_day(select(rows, *columns, tempo=str(tempo)), days), partitions)
-    return select(training_rows.read(partitions), *columns, label_ev="label - last_observed_delay")
+    training_rows.replace_partitions(_by_day(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), days), partitions)
+    return select(training_rows.read(partitions), *_TRAINING_COLUMNS, label_ev="label - last_observed_delay")
 
 
 def daily_training_set(
@@ -84,6 +84,24 @@ def training_set_backfill(
     return save_training_days(Warehouse(spark, data_dir, output_dir), DayRange.of(start, end), tempo)
 
 
+def day_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = SEASON_START,
+    end: Day = SEASON_END,
+    tempo: int = TEMPO,
+    day_frames: bool = False,
+) -> DataFrame:
+    """The saved training sets, or else the saved day frames, of a range of days. Other days are not read."""
+    warehouse = Warehouse(spark, data_dir, output_dir=data_dir)
+    if day_frames:
+        saved = warehouse.result("day_frames").read()
+    else:
+        saved = select(warehouse.read("training_rows").where(f"tempo = {tempo:d}"), *_TRAINING_COLUMNS)
+    return saved.where(DayRange.of(start, end).holds("service_day"))
+
+
 def predictable_datasets(
     spark: SparkSession,
     data_dir: str,

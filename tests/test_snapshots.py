@@ -88,6 +88,10 @@ def test_a_rerun_replaces_its_day_only(spark, two_days, output_dir):
     training_sets.daily_training_set(spark, two_days.write(), tempo=60, output_dir=output_dir)
     assert saved() == ([(30, tuesday, 180), (30, wednesday, 180), (60, wednesday, 180)], [(tuesday, 4), (wednesday, 4)])
 
+    for day_frames in (False, True):
+        in_range = training_sets.day_range_scan(spark, output_dir, **ONE_DAY, day_frames=day_frames)
+        assert set(rows_of(in_range, "service_day")) == {wednesday}
+
     two_days.tables["departures"].clear()
     assert training_sets.daily_training_set(spark, two_days.write(), output_dir=output_dir).isEmpty()
     assert saved() == ([(30, tuesday, 180), (60, wednesday, 180)], [(tuesday, 4)])
