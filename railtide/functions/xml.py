@@ -17,6 +17,15 @@ _EMPTY_DOCUMENT = rf"{_ROOT_OPENS}{_ATTRIBUTES}/>{_AFTER_ROOT}"
 _FILLED_DOCUMENT = rf"{_ROOT_OPENS}({_ATTRIBUTES}>.*</)\2(\s*>{_AFTER_ROOT})"
 
 _CORRUPT = "_corrupt_document"
+_OPTIONS = f"map('columnNameOfCorruptRecord', '{_CORRUPT}', 'ignoreSurroundingSpaces', 'false')"
+
+# The schema field for an element's own text, which comments and child elements cut into pieces.
+TEXT_FIELD = "_VALUE: array<string>"
+
+
+def text_of(element: Sql) -> Sql:
+    """The trimmed text of a parsed element that has a ``TEXT_FIELD``; empty if either is absent."""
+    return rf"btrim(concat_ws('', {element}._VALUE), ' \t\r\n')"
 
 
 def root_name(text: Sql) -> Sql:
@@ -31,5 +40,5 @@ def parse_document(text: Sql, schema: str) -> Sql:
         CASE WHEN {text} RLIKE r'{_FILLED_DOCUMENT}' THEN regexp_replace({text}, r'{_FILLED_DOCUMENT}', '$1_r$3_r$4')
              WHEN {text} RLIKE r'{_EMPTY_DOCUMENT}' THEN {text}
         END"""
-    content = f"from_xml({framed}, '{schema}, {_CORRUPT} string', map('columnNameOfCorruptRecord', '{_CORRUPT}'))"
+    content = f"from_xml({framed}, '{schema}, {_CORRUPT} string', {_OPTIONS})"
     return f"filter(array({content}), parsed -> parsed IS NOT NULL AND parsed.{_CORRUPT} IS NULL)"

@@ -72,7 +72,7 @@ def register_models(
         days = trained_on.as_texts()
         rows = select(
             models.withColumn("newest", newest),
-            *("line", "features", "coefficients", "intercept", "score_description"),
+            "line", "features", "coefficients", "intercept", "score_description",
             model_id="coalesce(newest.id, 0) + row_number() OVER (ORDER BY line)",
             created_ts=f"greatest(newest.ts, {local_now()})",
             training_set_start=quoted(days[0]),

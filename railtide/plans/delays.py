@@ -30,8 +30,8 @@ def day_delays(
     """The day frame: every scheduled stop with its board estimate and delay, and whether it was passed."""
     return with_passed_flags(load_day_frame(spark, data_dir, start, end), as_of).select(
         *SCHEDULE_COLUMNS,
-        *("is_matched", "mission", "data_freshness", "observed_ts", "delay"),
-        *("business_day", "passed_schedule", "passed_realtime"),
+        "is_matched", "mission", "data_freshness", "observed_ts", "delay",
+        "business_day", "passed_schedule", "passed_realtime",
     )
 
 

@@ -30,16 +30,16 @@ from railtide.sources.warehouse import Warehouse
 _ROUTE_COLUMNS = ("route_id", "route_short_name", "route_long_name", "route_color", "agency_id", "agency_name")
 _STOP_COLUMNS = ("stop_id", "station_id", "stop_name", "stop_lat", "stop_lon", "parent_station")
 _TRIP_COLUMNS = (
-    *("trip_id", "trip_headsign", "direction_id"),
-    *("service_id", "start_date", "end_date"),
-    *("route_id", "route_short_name", "route_long_name"),
-    *("agency_id", "agency_name"),
+    "trip_id", "trip_headsign", "direction_id",
+    "service_id", "start_date", "end_date",
+    "route_id", "route_short_name", "route_long_name",
+    "agency_id", "agency_name",
 )
 _DEPARTURE_COLUMNS = ("trip_id", "stop_id", "departure_time", "departure_seconds", "stop_sequence", "trip_headsign")
 _STOP_TIME_COLUMNS = (
     *_DEPARTURE_COLUMNS,
-    *("direction_id", "stop_name", "route_id", "route_short_name", "agency_name"),
-    *("service_id", "start_date", "end_date"),
+    "direction_id", "stop_name", "route_id", "route_short_name", "agency_name",
+    "service_id", "start_date", "end_date",
 )
 
 

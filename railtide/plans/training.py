@@ -126,8 +126,8 @@ def nightly_rebuild_and_retrain(
         last_day="max(service_day)",
     )
     return models.join(extent, "line").select(
-        *("line", "n_rows", "n_new_rows", "first_day", "last_day"),
-        *("model_id", "coefficients", "intercept", "model_mae", "naive_mae"),
+        "line", "n_rows", "n_new_rows", "first_day", "last_day",
+        "model_id", "coefficients", "intercept", "model_mae", "naive_mae",
     )
 
 

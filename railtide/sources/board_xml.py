@@ -7,12 +7,12 @@ the cost. Anything else goes through the XML parser. The tests hold both ways ag
 
 from railtide.functions import Sql
 from railtide.functions.parsing import matches
-from railtide.functions.xml import parse_document, root_name
+from railtide.functions.xml import TEXT_FIELD, parse_document, root_name, text_of
 
 # The board's own element names. Beside its date a train has a number, a mission code, a terminus and a status.
 _ROOT = "passages"
 _TEXTS = ("num", "miss", "term", "etat")
-_ELEMENTS = ["date: struct<_VALUE: string, _mode: string>", *(f"{name}: struct<_VALUE: string>" for name in _TEXTS)]
+_ELEMENTS = [f"date: struct<{TEXT_FIELD}, _mode: string>", *(f"{name}: struct<{TEXT_FIELD}>" for name in _TEXTS)]
 _SCHEMA = f"train array<struct<{', '.join(_ELEMENTS)}>>"
 
 # The plain layout: the date comes first, no element holds another, and text is printable without entities.
@@ -41,7 +41,7 @@ def _cut_up(payload: Sql) -> Sql:
 
 
 def _parsed(payload: Sql) -> Sql:
-    texts = ", ".join(f"coalesce(train.{name}._VALUE, '') AS {name}" for name in _TEXTS)
-    train = f"struct(pos AS pos, coalesce(train.date._VALUE, '') AS date, train.date._mode AS mode, {texts})"
+    texts = ", ".join(f"{text_of('train.' + name)} AS {name}" for name in _TEXTS)
+    train = f"struct(pos AS pos, {text_of('train.date')} AS date, train.date._mode AS mode, {texts})"
     trains = f"transform(if({root_name(payload)} = '{_ROOT}', board.train, NULL), (train, pos) -> {train})"
     return f"get(transform({parse_document(payload, _SCHEMA)}, board -> coalesce({trains}, array())), 0)"

@@ -4,6 +4,7 @@ No payload can fail a job: one that is unusable comes back with the reason.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from railtide.functions.clock import day_text, seconds_between, service_day_of, service_time_of
 from railtide.functions.keys import BOARD_CODE_LENGTH, day_train_num, station_of_code
@@ -91,4 +92,4 @@ def estimates_of(boards: DataFrame) -> DataFrame:
         expected_passage_time=service_time_of("expected_ts"),
         data_freshness=seconds_between("request_ts", "expected_ts"),
     )
-    return select(observed, *(field.split()[0] for field in OBSERVATION_SCHEMA.split(",")))
+    return select(observed, *StructType.fromDDL(OBSERVATION_SCHEMA).names)

@@ -18,10 +18,10 @@ from tests.support import at, board, rows_of, station_id
 TRAIN = '<train><date mode="R">15/02/2017 08:04</date>\n<num>000042</num><miss>ZEUS</miss>\n</train>'
 PLAIN = f'<?xml version="1.0" encoding="UTF-8"?>\n<passages gare="10000001">\n{TRAIN}\n{TRAIN}\n</passages>\n'
 FRAGMENTS = [
-    *("<train>", "</train>", "<train/>", TRAIN, "</passages>", "<passages/>", "<x>", "</x>", "<x a='>'/>"),
-    *("<term/>", "<term> 1 </term>", "<etat>held &amp; détourné</etat>", "<platform>2</platform>", "<numx>1</numx>"),
-    *("<!-- note -->", "<?note x?>", "<![CDATA[<train>]]>", "&#233;", "&nope;"),
-    *("&", "<", "]]>", "text", "\x01", " \r\n"),
+    "<train>", "</train>", "<train/>", TRAIN, "</passages>", "<passages/>", "<x>", "</x>", "<x a='>'/>",
+    "<term/>", "<term> 1 </term>", "<etat>held &amp; détourné</etat>", "<platform>2</platform>", "<numx>1</numx>",
+    "<!-- note -->", "<?note x?>", "<![CDATA[<train>]]>", "&#233;", "&nope;",
+    "&", "<", "]]>", "text", "\x01", " \r\n",
 ]
 
 
@@ -49,6 +49,7 @@ def test_trains_agree_with_another_xml_parser(spark):
         *(PLAIN[:spot] + fragment + PLAIN[spot:] for spot in between_elements for fragment in FRAGMENTS),
         *("".join(chance.choices(FRAGMENTS, k=chance.randint(1, 4))) for _ in range(2000)),
         *(PLAIN.replace("000042", text) for text in (" 42\t", "", "4<!-- 3 -->2", "<![CDATA[<42>]]>", "é>", "4<x/>")),
+        PLAIN.replace("ZEUS", "\n held <!-- why? --> &amp; <![CDATA[turned]]> back\n"),
         PLAIN + PLAIN[PLAIN.index("<passages") :],
         PLAIN.replace("passages", "departures"),
         PLAIN.replace("<passages", "<!DOCTYPE passages>\n<passages"),
