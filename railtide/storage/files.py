@@ -44,14 +44,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small text file appear whole or not at all. Raises if the name is taken."""
-        draft = self._resolve(f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, self._resolve(name)):
-            raise FileExistsError(self.child(name))
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. Raises if that name is taken."""
+        if self.exists(new_name) or not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(self.child(new_name))
 
     def reserve(self, prefix: str) -> OwnFolder:
         """A subfolder under a new, random name, which therefore holds only what the caller writes to it."""
