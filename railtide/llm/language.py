@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.batches import Columns, byte_sizes, decoded, slices, text_function, utf8, with_fields
-from railtide.llm.ngrams import SparseRows, count_ngrams
+from railtide.llm.ngrams import count_ngrams
 from railtide.llm.ragged import Ragged
 from railtide.relational import aggregate
 

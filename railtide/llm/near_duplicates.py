@@ -14,7 +14,7 @@ from railtide.llm.workspace import Workspace
 from railtide.relational import select
 from railtide.storage.scratch import materialize
 
-# 52 bands of 5 minima: a pair right at the threshold is missed less than once in a million times.
+# 51 bands of 5 minima: a pair right at the threshold is missed less than once in a million times.
 DOCUMENT_MINHASH = MinHash.tuned(threshold=0.75, max_hashes=260, miss_rate=1e-6)
 
 

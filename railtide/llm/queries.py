@@ -1,7 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder, reporting on every row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.llm.batches import utf8
 from railtide.llm.decontamination import find_contamination
