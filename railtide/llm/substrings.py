@@ -27,8 +27,8 @@ from railtide.llm.batches import (
 from railtide.llm.distinct import DistinctTexts
 from railtide.llm.ragged import Ragged
 from railtide.llm.suffix_sort import KEY_BYTES, sort_suffixes
-from railtide.llm.workspace import Workspace
-from railtide.relational import aggregate, derive, join_back, select, union_all
+from railtide.llm.workspace import Workspace, join_summary
+from railtide.relational import aggregate, derive, select, union_all
 from railtide.storage.scratch import materialize
 
 _PIECES = "bucket long, piece binary, lead int, copies long, text_id long, start int, crowded boolean"
@@ -104,7 +104,7 @@ def _in_bounded_buckets(pieces: DataFrame, min_bytes: int, bucket_pieces: int, s
         width = max(1, width // _SPLIT_WAYS)
         finer = _split(levels[-1].where("crowded"), min_bytes, width)
         crowded = aggregate(finer, ["bucket"], crowded=f"count(*) > {bucket_pieces:d} AND {width} > 1").where("crowded")
-        levels.append(space.save(join_back(finer, crowded, ["bucket"], "left").fillna(False), "pieces"))
+        levels.append(space.save(join_summary(finer, crowded, ["bucket"], "left").fillna(False), "pieces"))
     return union_all(level.where("NOT crowded") for level in levels)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,21 @@ class Workspace(ExitStack):
     def save(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Write the rows and read them back."""
         return self.enter_context(staged(rows, purpose))
+
+
+def in_one_wave(summary: DataFrame) -> DataFrame:
+    """Finish an aggregation of ids or hashes with one task per core.
+
+    Shuffle partitions are counted for the texts, so with such narrow rows most of a task's time would go to starting
+    it. A task takes its partitions one after the other and needs no more memory. Do not use this after a join: it
+    would put the parts of a split hot partition together again.
+    """
+    return summary.coalesce(max(2, summary.sparkSession.sparkContext.defaultParallelism))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a narrow aggregate by the same key, such that adaptive execution can split a hot key's rows.
+
+    It may not while the aggregate is finished inside the join's stage, and ``in_one_wave`` takes it out of there.
+    """
+    return rows.join(in_one_wave(summary), list(key), how)
