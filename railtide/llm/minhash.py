@@ -63,17 +63,17 @@ class MinHash:
         return as_sets(shingles(folded_words(Ragged.of_bytes(texts)), self.shingle_words))
 
     def signatures(self, sets: Ragged) -> np.ndarray:
-        """A row of minima per set, under the universal family ``(a * x + b) mod 2**64 div 2**32`` on 32-bit keys."""
+        """A row of minima per set, under the universal multiply-shift family ``(a * x + b) mod 2**32``, ``a`` odd."""
         size = self.bands * self.rows
-        parameters = mix(mix(np.arange(1, 2 * size + 1, dtype=np.uint64))).reshape(size, 2)
+        parameters = mix(mix(np.arange(1, 2 * size + 1, dtype=np.uint64))).astype(np.uint32).reshape(size, 2) | 1
         filled = sets.lengths > 0
-        keys, starts = sets.values >> 32, sets.offsets[:-1][filled]
-        hashed, minima = np.empty_like(keys), np.empty((size, len(starts)), np.uint64)
+        keys, starts = sets.values.astype(np.uint32), sets.offsets[:-1][filled]
+        hashed, minima = np.empty_like(keys), np.empty((size, len(starts)), np.uint32)
         for (a, b), minimum in zip(parameters, minima):
             np.add(np.multiply(keys, a, out=hashed), b, out=hashed)
             np.minimum.reduceat(hashed, starts, out=minimum)
         signatures = np.zeros((len(sets), size), np.uint32)
-        signatures[filled] = minima.T >> 32
+        signatures[filled] = minima.T
         return signatures
 
     def buckets(self, sets: Ragged) -> Ragged:
