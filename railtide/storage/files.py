@@ -34,6 +34,13 @@ class Folder:
         found = self._matching(pattern)
         return _relative_name(found[len(found) - 1], pattern) if found else None
 
+    def stamp(self, name: str) -> str | None:
+        """Something that changes when the entry is written again, or ``None`` if it is not there."""
+        if not self.exists(name):
+            return None
+        status = self._file_system.getFileStatus(self._resolve(name))
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._file_system.open(self._resolve(name))

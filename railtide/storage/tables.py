@@ -1,18 +1,22 @@
-"""Two ways to keep a table in plain files such that any job can be stopped and run again.
+"""Ways to keep tables in plain files such that any job can be stopped and run again.
 
-``VersionedTable`` is for data that gets replaced, ``AppendLog`` for data that only grows. Neither overwrites
-a file in place, which would leave readers with half a table whenever a job fails. Each table expects one
-writer at a time, and partition columns without nulls.
+``VersionedTable`` is for data that gets replaced, ``TableSet`` for tables that must change together, and
+``AppendLog`` for data that only grows. None overwrites a file in place, which would leave readers with half a
+table whenever a job fails. Each expects one writer at a time, and partition columns without nulls.
+
+Where a method takes partitions, a name may leave out levels: ``day=20170215`` stands for all hours of that day.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtide.functions import Sql
-from railtide.functions.logic import all_of, one_of, quoted
+from railtide.functions.logic import all_of, one_of
+from railtide.session import concurrently
 from railtide.storage.files import Folder, OwnFolder
 
 _MANIFEST = "_manifest.json"
@@ -34,6 +38,11 @@ def partition_name(**values: object) -> str:
     return "/".join(f"{column}={value}" for column, value in values.items())
 
 
+def partition_values(name: str) -> dict[str, str]:
+    """The inverse of ``partition_name``, with the values as text."""
+    return dict(level.split("=") for level in name.split("/"))
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
     """The partitions that the rows fall in. Tables are partitioned by time, so there are few."""
     distinct = rows.select(*partition_by).distinct().collect()
@@ -41,30 +50,99 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
 
 
 def _in_partitions(names: Collection[str]) -> Sql:
-    """Whether a row belongs to one of the partitions, as plain comparisons that a scan can use."""
-    last_values: dict[tuple, list[str]] = {}
+    """Whether a row belongs to one of the partitions: lists per column, which a scan can use, and the exact list."""
+    by_columns: dict[tuple, list[tuple]] = {}
     for name in names:
-        *parents, (column, value) = (tuple(level.split("=")) for level in name.split("/"))
-        last_values.setdefault((column, *parents), []).append(value)
-    groups = (
-        all_of([*(f"{parent} = {quoted(value)}" for parent, value in parents), one_of(column, values)])
-        for (column, *parents), values in last_values.items()
-    )
+        columns, values = zip(*partition_values(name).items())
+        by_columns.setdefault(columns, []).append(values)
+    groups = []
+    for columns, partitions in by_columns.items():
+        conditions = [one_of(column, sorted(set(values))) for column, values in zip(columns, zip(*partitions))]
+        if len(columns) > 1:
+            conditions.append(one_of(f"concat_ws('/', {', '.join(columns)})", map("/".join, partitions)))
+        groups.append(all_of(conditions))
     return f"({' OR '.join(groups) or 'false'})"
 
 
-class VersionedTable:
-    """A table that is replaced whole or by partition, each time in one atomic step.
+def _among(names: Iterable[str], wanted: Collection[str]) -> list[str]:
+    """The partitions that are wanted, under their full name or under some of its levels."""
+    wanted = set(wanted)
+
+    def is_wanted(levels: list[str]) -> bool:
+        return any("/".join(some) in wanted for size in range(len(levels)) for some in combinations(levels, size + 1))
+
+    return [name for name in names if is_wanted(name.split("/"))]
+
+
+class _Versions:
+    """A folder that changes in atomic steps.
 
     Every write goes to a new ``version=...`` folder and ends with a manifest that says which version holds
-    each partition. Readers follow the newest manifest, so they see the earlier table until the new one is
-    complete. ``base`` is what the table held before its first write; it keeps supplying the partitions that
-    were never replaced, so a large import is not copied.
+    each part. Readers follow the newest manifest, so they see the earlier state until the new one is complete.
 
     A long-running writer removes its own versions ``keep`` writes after they were superseded. Versions left
     by earlier runs are never touched.
     """
 
+    def __init__(self, spark: SparkSession, path: str, keep: int = 30) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self._keep = keep
+        self._last_used: dict[OwnFolder, int] = {}
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self._manifest()["number"] > 0
+
+    def versions(self) -> dict[str, str | None]:
+        """The version that holds each part ever written, or ``None`` for one that was left empty."""
+        return self._manifest()["partitions"]
+
+    def locations(self) -> dict[str, str]:
+        """The folder that now holds each written part; an unpartitioned table has one, named ''."""
+        return self._locations(self._manifest())
+
+    def notes(self) -> dict:
+        """What writers recorded along with their rows, such as which inputs those rows account for."""
+        return self._manifest()["notes"]
+
+    def _reserve(self, before: dict) -> OwnFolder:
+        return self.folder.reserve(f"version={before['number'] + 1:09d}")
+
+    def _commit(self, version: OwnFolder, before: dict, parts: dict[str, str | None], notes: Mapping | None) -> None:
+        if self._manifest()["number"] > before["number"]:
+            raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
+        number = before["number"] + 1
+        manifest = before | {"number": number, "partitions": parts, "notes": {**before["notes"], **(notes or {})}}
+        Folder(self.spark, version.path).create_text(_MANIFEST, json.dumps(manifest))
+        self._last_used[version] = number
+        self._retire(number, in_use=set(parts.values()))
+
+    def _retire(self, number: int, in_use: set[str | None]) -> None:
+        for version, last_used in list(self._last_used.items()):
+            if version.name in in_use:
+                self._last_used[version] = number
+            elif number - last_used > self._keep:
+                version.remove()
+                del self._last_used[version]
+
+    def _manifest(self) -> dict:
+        newest = self.folder.last(f"version=*/{_MANIFEST}")
+        stored = json.loads(self.folder.read_text(newest)) if newest else {}
+        return {"number": 0, "partitions": {}, "notes": {}} | stored
+
+    def _locations(self, manifest: dict) -> dict[str, str]:
+        filled = ((name, version) for name, version in manifest["partitions"].items() if version)
+        return {name: self.folder.child(f"{version}/{name}".rstrip("/")) for name, version in filled}
+
+
+class VersionedTable(_Versions):
+    """A table that is replaced whole or by partition, each time in one atomic step.
+
+    ``base`` is what the table held before its first write; it keeps supplying the partitions that were never
+    replaced, so a large import is not copied.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -75,83 +153,70 @@ class VersionedTable:
         file_format: str = "parquet",
         keep: int = 30,
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        super().__init__(spark, path, keep)
         self.partition_by = tuple(partition_by)
         self._base = base
         self._format = file_format
-        self._keep = keep
-        self._last_used: dict[OwnFolder, int] = {}
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._manifest()["number"] > 0
-
-    def locations(self) -> dict[str, str]:
-        """The folder that now holds each written partition; an unpartitioned table has one, named ''."""
-        return self._locations(self._manifest())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions, in which case no other is even listed."""
         manifest = self._manifest()
-        inherited = self._inherited(manifest["partitions"], partitions)
+        replaced = list(manifest["partitions"]) if partitions is None else _among(manifest["partitions"], partitions)
+        inherited = self._inherited(replaced, partitions)
         if manifest["number"] == 0:
             if inherited is None:
                 raise FileNotFoundError(f"no table at {self.folder.path}")
             return inherited
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [path for name, path in self._locations(manifest).items() if partitions is None or name in partitions]
+        schema, locations = StructType.fromJson(manifest["schema"]), self._locations(manifest)
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.folder.path)
-        written = reader.load(paths).selectExpr(schema.names)
+        written = reader.load([locations[name] for name in replaced if name in locations]).selectExpr(schema.names)
         return written if inherited is None else inherited.unionByName(written)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Make ``rows`` the whole table, and add to the ``notes`` in the same step."""
         if self.partition_by and self._base is not None:
             raise ValueError("a partitioned table with a base is replaced partition by partition")
-        self._publish(rows, self._manifest()["number"] + 1, {})
+        self._publish(rows, self._manifest(), {}, notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], notes: Mapping | None = None) -> None:
         """Make ``rows`` the content of the named partitions. One that gets no row becomes empty."""
         manifest = self._manifest()
-        self._publish(rows, manifest["number"] + 1, manifest["partitions"] | dict.fromkeys(partitions))
+        emptied = dict.fromkeys([*partitions, *_among(manifest["partitions"], partitions)])
+        self._publish(rows, manifest, manifest["partitions"] | emptied, notes)
 
-    def _publish(self, rows: DataFrame, number: int, carried_over: dict[str, str | None]) -> None:
-        version = self.folder.reserve(f"version={number:09d}")
+    def _publish(self, rows: DataFrame, before: dict, carried_over: dict, notes: Mapping | None) -> None:
+        version = self._reserve(before)
         writer = rows.write.partitionBy(*self.partition_by).options(**_WRITE_OPTIONS.get(self._format, {}))
         writer.save(version.path, self._format)
-        content = Folder(self.spark, version.path)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        partitions = carried_over | dict.fromkeys(content.glob(pattern) if pattern else [""], version.name)
-        if self._manifest()["number"] >= number:
-            raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
-        manifest = {"number": number, "schema": rows.schema.jsonValue(), "partitions": partitions}
-        content.create_text(_MANIFEST, json.dumps(manifest))
-        self._last_used[version] = number
-        self._retire(number, in_use=set(partitions.values()))
-
-    def _retire(self, number: int, in_use: set[str | None]) -> None:
-        for version, last_used in list(self._last_used.items()):
-            if version.name in in_use:
-                self._last_used[version] = number
-            elif number - last_used > self._keep:
-                version.remove()
-                del self._last_used[version]
-
-    def _manifest(self) -> dict:
-        newest = self.folder.last(f"version=*/{_MANIFEST}")
-        return json.loads(self.folder.read_text(newest)) if newest else {"number": 0, "partitions": {}}
-
-    def _locations(self, manifest: dict) -> dict[str, str]:
-        filled = ((name, version) for name, version in manifest["partitions"].items() if version)
-        return {name: self.folder.child(f"{version}/{name}".rstrip("/")) for name, version in filled}
+        written = Folder(self.spark, version.path).glob(pattern) if pattern else [""]
+        partitions = carried_over | dict.fromkeys(written, version.name)
+        self._commit(version, before | {"schema": rows.schema.jsonValue()}, partitions, notes)
 
     def _inherited(self, replaced: Collection[str], wanted: Collection[str] | None) -> DataFrame | None:
         if self._base is None or "" in replaced:
             return None
-        if wanted is not None:
-            return self._base.where(_in_partitions([name for name in wanted if name not in replaced]))
-        return self._base.where(f"NOT {_in_partitions(replaced)}") if replaced else self._base
+        base = self._base if wanted is None else self._base.where(_in_partitions(sorted(set(wanted) - set(replaced))))
+        return base.where(f"NOT {_in_partitions(replaced)}") if replaced else base
+
+
+class TableSet(_Versions):
+    """Whole tables that refer to each other, so that a reader must get all of them from the same moment."""
+
+    def read(self) -> dict[str, DataFrame]:
+        """The tables written so far, by name."""
+        manifest = self._manifest()
+        schemas = {name: StructType.fromJson(schema) for name, schema in manifest.get("schemas", {}).items()}
+        return {name: self.spark.read.schema(schemas[name]).parquet(at) for name, at in self._locations(manifest).items()}
+
+    def replace(self, tables: Mapping[str, DataFrame], notes: Mapping | None = None) -> None:
+        """Write some of the tables side by side, and only then publish them all, with the ``notes``."""
+        before = self._manifest()
+        version = self._reserve(before)
+        concurrently(self.spark, lambda name: tables[name].write.parquet(f"{version.path}/{name}"), tables)
+        schemas = before.get("schemas", {}) | {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        parts = before["partitions"] | dict.fromkeys(tables, version.name)
+        self._commit(version, before | {"schemas": schemas}, parts, notes)
 
 
 class AppendLog:
