@@ -1,7 +1,8 @@
 """``from_xml`` for documents that may be anything at all.
 
 ``from_xml`` does not tell the root's name, and stops reading where the root closes. An error page would pass
-for an empty document, and two documents run together for the first of them.
+for an empty document, and two documents run together for the first of them. It also matches names in any case,
+unless the session says otherwise. It reads no document type, so an entity defined there makes a document malformed.
 """
 
 from railtide.functions import Sql
@@ -16,6 +17,14 @@ _ATTRIBUTES = r"(?:[^\x22\x27/>]++|\x22[^\x22]*+\x22|\x27[^\x27]*+\x27)*+"
 _EMPTY_DOCUMENT = rf"{_ROOT_OPENS}{_ATTRIBUTES}/>{_AFTER_ROOT}"
 _FILLED_DOCUMENT = rf"{_ROOT_OPENS}({_ATTRIBUTES}>.*</)\2(\s*>{_AFTER_ROOT})"
 
+# Where a name of letters starts that is not all lower-case ASCII: in a tag, or as a tag's attribute. Each match carries
+# on from the last and steps over comments, character data and instructions, in which there are no names.
+_ODD_NAME = r"(?![a-z]++[\s=/>])(?=[\p{L}_]++[\s=/>])"
+_ATTRIBUTE = r"[^\s=<>]++\s*+=\s*+(?:\x22[^\x22<]*+\x22|\x27[^\x27<]*+\x27)\s*+"
+_TO_ODD_NAME = rf"(?:</?{_ODD_NAME}|<[a-z]++\s++(?:{_ATTRIBUTE})*?{_ODD_NAME})"
+_NO_NAMES = r"[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_UP_TO_ODD_NAME = rf"(?s)\G(?>{_NO_NAMES}|(?!{_TO_ODD_NAME})<)*+{_TO_ODD_NAME}"
+
 _CORRUPT = "_corrupt_document"
 _OPTIONS = f"map('columnNameOfCorruptRecord', '{_CORRUPT}', 'ignoreSurroundingSpaces', 'false')"
 
@@ -34,11 +43,15 @@ def root_name(text: Sql) -> Sql:
 
 
 def parse_document(text: Sql, schema: str) -> Sql:
-    """An array that holds the root element's content if the whole text is well-formed XML, and else nothing."""
+    """An array that holds the root element's content if the whole text is well-formed XML, and else nothing.
+
+    The schema's names are lower case. Names spelt any other way get a prefix first, so they cannot match them.
+    """
     # Under a name of their own, the outermost tags only pair up if one element spans the whole text.
     framed = f"""
         CASE WHEN {text} RLIKE r'{_FILLED_DOCUMENT}' THEN regexp_replace({text}, r'{_FILLED_DOCUMENT}', '$1_r$3_r$4')
              WHEN {text} RLIKE r'{_EMPTY_DOCUMENT}' THEN {text}
         END"""
-    content = f"from_xml({framed}, '{schema}, {_CORRUPT} string', {_OPTIONS})"
+    exact = f"regexp_replace({framed}, r'{_UP_TO_ODD_NAME}', '$0other-')"
+    content = f"from_xml({exact}, '{schema}, {_CORRUPT} string', {_OPTIONS})"
     return f"filter(array({content}), parsed -> parsed IS NOT NULL AND parsed.{_CORRUPT} IS NULL)"

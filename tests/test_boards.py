@@ -20,6 +20,7 @@ PLAIN = f'<?xml version="1.0" encoding="UTF-8"?>\n<passages gare="10000001">\n{T
 FRAGMENTS = [
     "<train>", "</train>", "<train/>", TRAIN, "</passages>", "<passages/>", "<x>", "</x>", "<x a='>'/>",
     "<term/>", "<term> 1 </term>", "<etat>held &amp; détourné</etat>", "<platform>2</platform>", "<numx>1</numx>",
+    "<NUM>9</NUM>", "<Train><num>9</num></Train>", "<Date mode='T'/>", "<_VALUE>9</_VALUE>", "<mıss>9</mıss>", "</NUM>",
     "<!-- note -->", "<?note x?>", "<![CDATA[<train>]]>", "&#233;", "&nope;",
     "&", "<", "]]>", "text", "\x01", " \r\n",
 ]
@@ -54,6 +55,10 @@ def test_trains_agree_with_another_xml_parser(spark):
         PLAIN.replace("passages", "departures"),
         PLAIN.replace("<passages", "<!DOCTYPE passages>\n<passages"),
         "\ufeff" + PLAIN,
+        *(PLAIN.replace(name, name.upper()) for name in ("passages", "train", "num", "date", "mode")),
+        *(PLAIN.replace('mode="R"', modes) for modes in ('mode="R" MODE="T"', "Mode='T' x='>' mode='R'")),
+        PLAIN.replace("ZEUS", '<![CDATA[<NUM> <date MODE="T">]]><!-- <NUM> -->'),
+        PLAIN.replace("gare=", 'xmlns:A="urn:a" A:gare=').replace("miss>", "A:miss>"),
     ]
     frame = small_frame(spark, [{"n": n, "payload": text} for n, text in enumerate(payloads)], "n int, payload string")
     for n, trains in rows_of(select(frame, "n", trains=trains_of("payload"))):
