@@ -4,12 +4,14 @@ Consecutive stops of any trip form a link. A stop's position is the length of th
 ends at it, so every link leads to a higher position. Stops on or after a cycle have none.
 """
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from railtide.functions.parsing import parse_integer, parse_service_time
-from railtide.relational import aggregate, derive, evaluate_once, join_back, select, union_all
-from railtide.storage.scratch import materialize
+from railtide.relational import aggregate, derive, evaluate_once, join_back, select
+from railtide.storage.scratch import materialize, staged
 
 _GRAPH = ["route_id", "direction_id"]
 _STOP = [*_GRAPH, "stop_id"]
@@ -31,14 +33,14 @@ def order_stops(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK)
     """``stop_position`` per route, direction and stop of ``stop_links``.
 
     Graphs are measured first. One that fits in a task is solved there in a single pass; a larger one is
-    peeled layer by layer across the cluster. Both ways are exact.
+    contracted across the cluster. Both ways are exact.
     """
     links = materialize(links, "stop-links")
     oversized = aggregate(links, _GRAPH, links="count(*)").where(f"links > {max_links_per_task:d}")
     if oversized.isEmpty():
         return _order_in_tasks(links)
     small, large = (join_back(links, oversized, _GRAPH, how) for how in ("left_anti", "left_semi"))
-    return _order_in_tasks(small).unionByName(_order_by_peeling(large))
+    return _order_in_tasks(small).unionByName(_order_by_doubling(large))
 
 
 def _order_in_tasks(links: DataFrame) -> DataFrame:
@@ -68,20 +70,31 @@ def _order_in_tasks(links: DataFrame) -> DataFrame:
     return links.groupBy(*_GRAPH).applyInArrow(order_graph, _POSITIONS_SCHEMA)
 
 
-def _order_by_peeling(links: DataFrame) -> DataFrame:
-    """Repeatedly drop the links out of stops that no remaining link leads to.
+def _order_by_doubling(links: DataFrame) -> DataFrame:
+    """Bypass stops until each one's only link comes straight from the start; that link's length is its position.
 
-    A stop's position is the number of passes after which it is still a link's target. Each pass is written
-    to shared storage, which keeps plans short and limits a lost executor's cost to the pass under way.
+    Every pass halves all unbranched chains. One that leaves as many links open as before has only cycles left.
+    Each is written to shared storage, which keeps plans short and limits a lost executor's cost to that pass.
     """
-    passes = [select(links, *_STOP, depth="0")]
-    remaining = materialize(links.where("previous_stop_id IS NOT NULL"), "open-links")
-    size, size_before = remaining.count(), None
-    while size and size != size_before:
-        passes.append(select(remaining, *_STOP, depth=str(len(passes))))
-        targets = select(remaining, *_GRAPH, previous_stop_id="stop_id").distinct()
-        remaining = materialize(join_back(remaining, targets, targets.columns, "left_semi"), "open-links")
-        size, size_before = remaining.count(), size
-
-    passes.append(select(remaining, *_STOP, depth="int(NULL)"))
-    return aggregate(union_all(passes), _STOP, stop_position="if(bool_or(depth IS NULL), NULL, max(depth))")
+    links = derive(links, length="bigint(previous_stop_id IS NOT NULL)")
+    with ExitStack() as passes:
+        still_open, open_before = links.where("previous_stop_id IS NOT NULL").count(), None
+        while still_open and still_open != open_before:
+            with passes.pop_all():
+                links = passes.enter_context(staged(_bypass_stops(links), "open-links"))
+            still_open, open_before = links.where("previous_stop_id IS NOT NULL").count(), still_open
+        position = "if(count(previous_stop_id) = 0, int(max(length)), NULL)"
+        return materialize(aggregate(links, _STOP, stop_position=position), "stop-positions")
+
+
+def _bypass_stops(links: DataFrame) -> DataFrame:
+    """Where a stop has a single link in, let the links out of it start where that one does. Keep the longest."""
+    ways_in = aggregate(links, _STOP, ways="count(*)", origin="max(previous_stop_id)", detour="max(length)")
+    single = ways_in.where("ways = 1").withColumnRenamed("stop_id", "previous_stop_id")
+    longer = select(
+        join_back(links, single, [*_GRAPH, "previous_stop_id"], "left"),
+        *_STOP,
+        previous_stop_id="if(ways = 1, origin, previous_stop_id)",
+        length="length + coalesce(detour, 0)",
+    )
+    return aggregate(longer, [*_STOP, "previous_stop_id"], length="max(length)")
