@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame
 from railtide.columns import RUN, RUN_STOP
 from railtide.functions import Sql
 from railtide.functions.clock import instant
-from railtide.functions.logic import within
-from railtide.network import PLAUSIBLE_DELAY
-from railtide.relational import aggregate, derive, select, top_per_key, union_all
+from railtide.quantiles import delay_histogram, delay_statistics
+from railtide.relational import aggregate, derive, join_back, select, top_per_key, union_all
 from railtide.storage.scratch import materialize
 
 # Trains follow each other at a stop if they are of one line and direction.
 _PLATFORM = ("stop_id", "service_day", "line", "direction_id")
 
 # A section is the track from one stop to the next, whichever lines use it.
-_SECTION = ("from_stop_id", "to_stop_id")
+SECTION = ("from_stop_id", "to_stop_id")
+
+# A train is close behind another if it would leave a section less than this many seconds after it.
+SAFE_GAP_SECONDS = 180
 
 # No service time reaches 100 hours.
 _END_OF_SERVICE_TIMES = 100 * 3600
@@ -78,55 +80,56 @@ def _carried_into_later_slices(seen: DataFrame) -> DataFrame:
     return derive(lasting.where("until > slice"), slice="explode(sequence(slice + 1, until))").drop("until")
 
 
-def section_traversals(frame: DataFrame) -> DataFrame:
-    """One row per run and pair of consecutive stops, with the delay at each if it was observed and is plausible."""
+def section_traversals(frame: DataFrame, safe_gap_seconds: int = SAFE_GAP_SECONDS) -> DataFrame:
+    """One row per run and pair of consecutive stops, with the delay at each and how it follows the train ahead.
+
+    The train ahead is the one due into the section before it, ``headway`` seconds earlier. A traversal
+    ``is_close`` if, keeping the delay it came in with, it would leave less than ``safe_gap_seconds`` after that
+    train really did. It is null if either was not observed. Trains due in the same second are pooled first,
+    which bounds the sequence that is sorted per section.
+    """
     along = "OVER (PARTITION BY trip_id, service_day ORDER BY scheduled_s, stop_id)"
-    return select(
-        derive(frame, delay=f"if({within('delay', PLAUSIBLE_DELAY)}, delay, NULL)"),
+    traversals = select(
+        frame,
         *RUN,
+        "line",
         from_stop_id="stop_id",
         to_stop_id=f"lead(stop_id) {along}",
         due_in_s="scheduled_s",
         due_out_s=f"lead(scheduled_s) {along}",
         delay_in="delay",
         delay_out=f"lead(delay) {along}",
-    ).where("to_stop_id IS NOT NULL")
+    )
+    traversals = materialize(traversals.where("to_stop_id IS NOT NULL"), "traversals")
 
+    slot = [*SECTION, "service_day", "due_in_s"]
+    queue = "OVER (PARTITION BY from_stop_id, to_stop_id, service_day ORDER BY due_in_s)"
+    slots = aggregate(traversals, slot, cleared_s="max(due_out_s + delay_out)")
+    ahead = select(slots, *slot, headway=f"due_in_s - lag(due_in_s) {queue}", free_from_s=f"lag(cleared_s) {queue}")
+    is_close = f"due_out_s + delay_in - free_from_s < {safe_gap_seconds:d}"
+    return derive(join_back(traversals, ahead, slot), is_close=is_close).drop("free_from_s")
 
-def blocking_scores(frame: DataFrame, safe_gap_seconds: int = 180, prior_followers: int = 10) -> DataFrame:
-    """Per scheduled section: the delay, in seconds, that a following train can expect from the one ahead.
 
-    ``followers`` were observed at both ends, behind a train that was seen to leave. One is *pressed* if, keeping
-    the delay it came in with, it would leave less than ``safe_gap_seconds`` after that train really did.
-    ``blocking_score`` is the delay that pressed followers gained beyond what other trains gain there, spread
-    over all followers. ``prior_followers`` imagined harmless ones keep a single incident from scoring high, and
-    a section without evidence scores 0.
+def blocking_scores(traversals: DataFrame, prior_followers: int = 10) -> DataFrame:
+    """Per section of ``section_traversals``: the delay, in seconds, that a train can expect from the one ahead.
 
-    Trains due in the same second are pooled first, which bounds the sequence that is sorted per section.
+    ``followers`` were observed at both ends, behind a train that was seen to leave; the close ones are *pressed*
+    and the others *free*. ``blocking_score`` is the delay that pressed followers gained beyond the free ones, or
+    beyond the scheduled running time if none ran free, spread over all followers. Gains are medians, so no delay
+    has to be left out for being wild. ``prior_followers`` imagined harmless ones keep a single incident from
+    scoring high, and a section without evidence scores 0.
     """
-    slots = aggregate(
-        section_traversals(frame),
-        [*_SECTION, "service_day", "due_in_s"],
-        scheduled="count(*)",
-        observed="count(delay_out - delay_in)",
-        gain="sum(delay_out - delay_in)",
-        unhindered_out_s="avg(due_out_s + delay_in)",
-        cleared_s="max(due_out_s + delay_out)",
-    )
-    queue = "OVER (PARTITION BY from_stop_id, to_stop_id, service_day ORDER BY due_in_s)"
-    queued = derive(
-        slots, headway=f"due_in_s - lag(due_in_s) {queue}", gap=f"unhindered_out_s - lag(cleared_s) {queue}"
-    )
-    pressed, free = (f"FILTER (WHERE (gap < {safe_gap_seconds:d}) {test})" for test in ("IS TRUE", "IS NOT TRUE"))
+    gains = derive(traversals, delay="if(is_close IS NULL, NULL, delay_out - delay_in)")
+    keys, counts = [*SECTION, "is_close"], {"trains": "count(*)", "waits": "count(headway)", "waited": "sum(headway)"}
     sections = aggregate(
-        queued,
-        _SECTION,
-        scheduled_trains="sum(scheduled)",
-        mean_headway="avg(headway)",
-        followers="sum(if(gap IS NULL, 0, observed))",
-        pressed_followers=f"coalesce(sum(observed) {pressed}, 0)",
-        free_gain=f"try_divide(sum(gain) {free}, sum(observed) {free})",
-        pressed_gain=f"try_divide(sum(gain) {pressed}, sum(observed) {pressed})",
+        delay_statistics(delay_histogram(gains, keys, **counts), keys, list(counts)),
+        SECTION,
+        scheduled_trains="sum(trains)",
+        mean_headway="try_divide(sum(waited), sum(waits))",
+        followers="sum(observations)",
+        pressed_followers="sum(if(is_close, observations, 0))",
+        free_gain="max(if(NOT is_close, median_delay, NULL))",
+        pressed_gain="max(if(is_close, median_delay, NULL))",
     )
-    excess = "greatest(pressed_gain - free_gain, 0) * pressed_followers"
+    excess = "greatest(pressed_gain - coalesce(free_gain, 0), 0) * pressed_followers"
     return derive(sections, blocking_score=f"{excess} / greatest(followers + {prior_followers:d}, 1)")

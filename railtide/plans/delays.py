@@ -9,7 +9,13 @@ from railtide.network import DAY_CLOSED_AT
 from railtide.operators.delays import coverage, line_report, station_state, summarize_days
 from railtide.operators.listings import StopFilter, TripFilter, first_rows
 from railtide.operators.matching import resolve_trains, with_passed_flags
-from railtide.operators.propagation import blocking_scores, trains_ahead, with_previous_stop
+from railtide.operators.propagation import (
+    SAFE_GAP_SECONDS,
+    blocking_scores,
+    section_traversals,
+    trains_ahead,
+    with_previous_stop,
+)
 from railtide.operators.records import clean_flat_records, count_records, flatten, nest_records
 from railtide.operators.schedule import keep_active
 from railtide.periods import Day, DayRange, Grid
@@ -153,7 +159,12 @@ def preceding_train_delay(
 
 
 def section_blocking_score(
-    spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, safe_gap_seconds: int = 180
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = FIRST_DAY,
+    end: Day = LAST_DAY,
+    safe_gap_seconds: int = SAFE_GAP_SECONDS,
 ) -> DataFrame:
     """Each section's potential to hold up following trains, in seconds of extra delay per follower."""
-    return blocking_scores(load_day_frame(spark, data_dir, start, end), safe_gap_seconds)
+    return blocking_scores(section_traversals(load_day_frame(spark, data_dir, start, end), safe_gap_seconds))
