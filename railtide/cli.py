@@ -7,7 +7,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +66,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         option["nargs"] = "*"
     elif kind is tuple:
         option |= {"nargs": 2, "type": int, "metavar": ("LOW", "HIGH")}
+    elif kind is Mapping:
+        option |= {"type": _mapping, "metavar": "KEY=VALUE,..."}
     elif kind is Selection:
         option |= {"type": _selection, "metavar": "START:END", "help": "the saved days to use"}
     else:
@@ -78,6 +80,10 @@ def _selection(text: str) -> Selection:
     return Selection(DayRange.of(*text.split(":", 1)))
 
 
+def _mapping(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 def _or_none(read: Callable[[str], object]) -> Callable[[str], object]:
     """An empty value lifts a condition that is set by default."""
 

@@ -71,9 +71,9 @@ def local_time(utc: Sql, zone: str = LOCAL_ZONE) -> Sql:
     return f"convert_timezone('UTC', {quoted(zone)}, {utc})"
 
 
-def local_now(zone: str = LOCAL_ZONE) -> Sql:
-    """What the clocks of ``zone`` show at this moment, as a constant."""
-    return wall_clock(datetime.now(ZoneInfo(zone)).replace(tzinfo=None))
+def local_now(zone: str = LOCAL_ZONE) -> datetime:
+    """What the clocks of ``zone`` show at this moment."""
+    return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
 
 
 def epoch_seconds(local: Sql, zone: str = LOCAL_ZONE) -> Sql:

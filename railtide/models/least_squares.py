@@ -5,7 +5,6 @@ least squares needs to know. Both are plain aggregations that are combined befor
 line weighs no more than its share. Only the sums are collected: a few hundred numbers per model line.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,13 +35,30 @@ class LinearSpec:
         if self.label_threshold is not None and self.last_delay_threshold is not None:
             raise ValueError("a model takes a threshold on the label or on the last observed delay, not both")
 
+    @property
+    def threshold(self) -> tuple[str, int] | None:
+        """The column that decides whether a row's delay is large, and from which value."""
+        limits = {"label": self.label_threshold, "last_observed_delay": self.last_delay_threshold}
+        return next(((column, limit) for column, limit in limits.items() if limit is not None), None)
+
+    @property
+    def kind(self) -> str:
+        """What the registry calls such a model."""
+        if self.threshold:
+            return f"large_{self.threshold[0]}"
+        return "polynomial" if self.polynomial else "linear"
+
+    def steps(self) -> list[str]:
+        """What is done to a row, in order."""
+        return ["scaler", *(["polynomial"] if self.polynomial else []), "regressor"]
+
+    def settings(self) -> tuple:
+        """All that decides the fit besides its rows."""
+        return tuple(self.features), self.polynomial, self.threshold
+
     def in_scope(self) -> Sql:
         """Whether a row is of the kind that the model is meant for."""
-        if self.label_threshold is not None:
-            return f"(label >= {self.label_threshold:d})"
-        if self.last_delay_threshold is not None:
-            return f"(last_observed_delay >= {self.last_delay_threshold:d})"
-        return "true"
+        return "({} >= {:d})".format(*self.threshold) if self.threshold else "true"
 
     def terms(self) -> list[Sql]:
         """The constant and the other terms of the model, over standardised rows."""
@@ -59,11 +75,6 @@ class LineModels:
     scalers: dict[str, dict]
     weights: dict[str, np.ndarray]
 
-    def fingerprint(self) -> str:
-        """A name that is the same exactly when the same kind of model was fitted on the same rows."""
-        contents = sorted((line, scaler["n_rows"], scaler["checksum"]) for line, scaler in self.scalers.items())
-        return hashlib.sha256(repr((self.spec, contents)).encode()).hexdigest()[:16]
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_delay`` to the rows of lines that have a model."""
         weights = [{"line": line, "weights": weights.tolist()} for line, weights in self.weights.items()]
@@ -73,17 +84,25 @@ class LineModels:
         prediction = " + ".join(f"get(weights, {position}) * {term}" for position, term in enumerate(self.spec.terms()))
         return select(weighted, *rows.columns, predicted_delay=prediction)
 
+    def parameters(self, line: str) -> dict:
+        """A line's model as the registry holds it: for unscaled features or, if polynomial, with its scaler."""
+        scaler, weights = self.scalers[line], self.weights[line]
+        means, deviations = ([scaler[f"{what}_{name}"] for name in self.spec.features] for what in ("mean", "deviation"))
+        if self.spec.polynomial:
+            scaling = {"feature_means": means, "feature_deviations": deviations}
+            return {"coefficients": weights[1:].tolist(), "intercept": float(weights[0]), **scaling}
+        slopes = weights[1:] / [deviation or 1.0 for deviation in deviations]
+        return {"coefficients": slopes.tolist(), "intercept": float(weights[0] - slopes @ means)}
+
     def coefficients(self) -> DataFrame:
         """Per line: ``n_rows`` in scope, and ``coefficients`` and ``intercept`` for *unscaled* ``features``."""
         if self.spec.polynomial:
             raise ValueError("a polynomial model has no single coefficient per feature")
-        features, rows = list(self.spec.features), []
-        for line, weights in self.weights.items():
-            scaler = self.scalers[line]
-            means = np.array([scaler[f"mean_{name}"] for name in features])
-            slopes = weights[1:] / [scaler[f"deviation_{name}"] or 1.0 for name in features]
-            model = {"coefficients": slopes.tolist(), "intercept": float(weights[0] - slopes @ means)}
-            rows.append({"line": line, "features": features, "n_rows": scaler["n_rows"]} | model)
+        features = list(self.spec.features)
+        rows = [
+            {"line": line, "features": features, "n_rows": self.scalers[line]["n_rows"], **self.parameters(line)}
+            for line in self.weights
+        ]
         schema = "line string, features array<string>, n_rows bigint, coefficients array<double>, intercept double"
         return small_frame(self.spark, rows, schema)
 
@@ -91,13 +110,18 @@ class LineModels:
 def fit_line_models(rows: DataFrame, spec: LinearSpec = LinearSpec()) -> LineModels:
     """Fit each line with at least ``min_rows`` selected rows in scope, on those of them that are not ``is_test``."""
     in_scope = rows.where(spec.in_scope())
-    checksum = f"bit_xor(xxhash64({', '.join((*SNAPSHOT_STOP, *spec.features))}, label, is_test))"
+    checksum = rows_checksum(spec.features)
     per_line = fit_scalers(in_scope, spec.features, among="NOT is_test", n_rows="count(*)", checksum=checksum)
     scalers = {scaler.line: scaler.asDict() for scaler in per_line.collect() if scaler.n_rows >= spec.min_rows}
     products = _sum_products(_standardized(in_scope.where("NOT is_test"), scalers, spec), spec.terms())
     return LineModels(rows.sparkSession, spec, scalers, {line: _solve(sums) for line, sums in products.items()})
 
 
+def rows_checksum(features: Sequence[str]) -> Sql:
+    """An aggregate that changes if any row that a model learns from or is scored on does."""
+    return f"bit_xor(xxhash64({', '.join((*SNAPSHOT_STOP, *features))}, label, is_test))"
+
+
 def _standardized(rows: DataFrame, scalers: dict[str, dict], spec: LinearSpec) -> DataFrame:
     schema = ", ".join(["line string", *(f"mean_{name} double, deviation_{name} double" for name in spec.features)])
     return standardize(rows, small_frame(rows.sparkSession, list(scalers.values()), schema), spec.features)

@@ -1,20 +1,32 @@
-"""The model registry: a table with one row per trained linear model, holding plain numbers and names."""
+"""The model registry: a table with one row per trained model of any kind, holding plain numbers and names.
 
-from collections.abc import Sequence
+A linear model is its ``coefficients`` and ``intercept``. A polynomial one has them for the terms of features that are
+standardised by ``feature_means`` and ``feature_deviations``. Any other is a Spark ML pipeline at ``model_path``.
+"""
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide import __version__
 from railtide.columns import NUMERIC_FEATURES
 from railtide.functions import Sql
 from railtide.functions.clock import local_now
-from railtide.functions.logic import one_of, quoted
+from railtide.functions.logic import all_finite, lookup, one_of, quoted
+from railtide.models.pipelines import apply_pipeline
+from railtide.models.preprocessing import quadratic_terms
 from railtide.network import MODEL_LINES
-from railtide.periods import DayRange
-from railtide.relational import select, top_per_key
+from railtide.relational import derive, small_frame, top_per_key
+from railtide.sources.schemas import SCHEMAS
+from railtide.sources.warehouse import MODEL_DETAILS
 from railtide.storage.tables import VersionedTable, partition_name
 
+# A registry row, or as much of one as is known before it is registered.
+Model = dict[str, object]
+
+_SCHEMA = ", ".join([SCHEMAS["predictors"], *map(" ".join, MODEL_DETAILS.items()), "training_run string"])
+
 
 def latest_models(registry: DataFrame, library_version: str | None = None) -> DataFrame:
     """The newest row of each model line, optionally among one library version's. The greater id breaks a tie."""
@@ -24,69 +36,74 @@ def latest_models(registry: DataFrame, library_version: str | None = None) -> Da
     return top_per_key(candidates, ["line"], "created_ts DESC NULLS LAST, model_id DESC")
 
 
+def models_in_service(registry: DataFrame, library_version: str | None = None) -> dict[str, Model]:
+    """``latest_models`` by line. There is at most one for each of the eleven model lines."""
+    return {row.line: row.asDict() for row in latest_models(registry, library_version).collect()}
+
+
 def with_predictions(
     rows: DataFrame,
     registry: DataFrame,
     available: Sequence[str] = NUMERIC_FEATURES,
     library_version: str | None = None,
 ) -> DataFrame:
-    """Add ``model_id`` and ``predicted_delay`` from the latest model of each row's line.
+    """``apply_models`` with the latest model of each line."""
+    return apply_models(rows, models_in_service(registry, library_version), available)
+
+
+def apply_models(
+    rows: DataFrame, models: Mapping[str, Model], available: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
+    """Add ``model_id`` and ``predicted_delay`` from the model of each row's line, in one pass and without a join.
 
     The prediction is null, never an error, if the line has no model, the model is damaged or names a feature
     that is not ``available``, or the row lacks a feature that the model names.
-
-    Models list features in any order. Each is turned into one weight column per feature before it is
-    broadcast (one row per model line), which leaves plain arithmetic to do per row.
     """
-    is_sound = f"""
-        array_size(features) = array_size(coefficients)
-        AND forall(features, name -> {one_of("name", available)})
-        AND forall(coefficients, coefficient -> coefficient IS NOT NULL)"""
-    models = select(
-        latest_models(registry, library_version),
-        "line",
-        "model_id",
-        intercept=f"if({is_sound}, intercept, NULL)",
-        **{f"weight_{name}": _weight_of(name) for name in available},
-    )
-    terms = [f"if(weight_{name} IS NULL, 0, weight_{name} * nanvl(double({name}), NULL))" for name in available]
-    scored = rows.join(F.broadcast(models), "line", "left")
-    return select(scored, *rows.columns, "model_id", predicted_delay=" + ".join(["intercept", *terms]))
-
-
-def register_models(
-    registry: VersionedTable,
-    models: DataFrame,
-    training_run: str,
-    trained_on: DayRange,
-    delay_threshold: int | None = None,
-) -> DataFrame:
-    """Add one training run's models (one per line) in a single atomic step, and return their registry rows.
+    usable = {line: model for line, model in sorted(models.items()) if _is_sound(model, available)}
+    ids = {line: f"{model['model_id']}L" for line, model in sorted(models.items()) if "model_id" in model}
+    formulas = {line: _formula(model) for line, model in usable.items() if not model.get("model_path")}
+    scored = derive(rows, model_id=per_line(ids, "bigint"), predicted_delay=per_line(formulas, "double"))
+    for line in sorted(usable.keys() - formulas.keys()):
+        scored = apply_pipeline(scored, line, PipelineModel.load(usable[line]["model_path"]))
+    return scored
 
-    A run that is registered already is left as it is, so a restarted job adds nothing twice. New models get
-    ids above all others and are dated no earlier than any other, which makes them the latest.
+
+def per_line(values: Mapping[str, Sql], kind: str) -> Sql:
+    """The value for a row's line, or null."""
+    return f"CAST({lookup('line', values) if values else 'NULL'} AS {kind})"
+
+
+def register_models(registry: VersionedTable, models: Mapping[str, Model]) -> None:
+    """Add one model per line in a single atomic step.
+
+    They get ids above all others and are dated no earlier than any other, which makes them the latest.
     """
-    partition = partition_name(training_run=training_run)
-    if partition not in registry.locations():
-        newest = registry.read().selectExpr("struct(max(model_id) AS id, max(created_ts) AS ts)").scalar()
-        days = trained_on.as_texts()
-        rows = select(
-            models.withColumn("newest", newest),
-            "line", "features", "coefficients", "intercept", "score_description",
-            model_id="coalesce(newest.id, 0) + row_number() OVER (ORDER BY line)",
-            created_ts=f"greatest(newest.ts, {local_now()})",
-            training_set_start=quoted(days[0]),
-            training_set_end=quoted(days[-1]),
-            library_version=quoted(__version__),
-            model_steps="'scaler, regressor'",
-            delay_threshold="int(NULL)" if delay_threshold is None else f"int({delay_threshold:d})",
-            training_run=quoted(training_run),
-        )
-        registry.replace_partitions(rows, [partition])
-    return registry.read([partition])
-
-
-def _weight_of(feature: str) -> Sql:
-    """The sum of a model's coefficients for one feature; null if the model does not name it."""
-    own = f"filter(coefficients, (coefficient, position) -> get(features, position) = {quoted(feature)})"
-    return f"aggregate({own}, double(NULL), (total, coefficient) -> coalesce(total, 0) + coefficient)"
+    if not models:
+        return
+    last_id, newest = registry.read().selectExpr("coalesce(max(model_id), 0)", "max(created_ts)").first()
+    run = f"from-{last_id + 1}"
+    shared = {"created_ts": max(filter(None, [newest, local_now()])), "library_version": __version__, "training_run": run}
+    rows = [models[line] | shared | {"model_id": number} for number, line in enumerate(sorted(models), last_id + 1)]
+    registry.replace_partitions(small_frame(registry.spark, rows, _SCHEMA).coalesce(1), [partition_name(training_run=run)])
+
+
+def _is_sound(model: Model, available: Sequence[str]) -> bool:
+    features, coefficients = model["features"], model["coefficients"]
+    if None in (features, coefficients, model["intercept"]) or None in coefficients or set(features) - set(available):
+        return False
+    return model.get("model_kind") is not None or len(features) == len(coefficients)
+
+
+def _formula(model: Model) -> Sql:
+    terms = [f"nanvl(double({name}), NULL)" for name in model["features"]]
+    if model.get("feature_means"):
+        scalers = zip(model["features"], model["feature_means"], model["feature_deviations"])
+        scaled = [f"(double({name}) - {_number(mean)}) * {_number(spread and 1 / spread)}" for name, mean, spread in scalers]
+        terms = quadratic_terms(scaled)[1:]
+    products = (f"{_number(coefficient)} * {term}" for coefficient, term in zip(model["coefficients"], terms))
+    total = " + ".join([_number(model["intercept"]), *products])
+    return f"if({all_finite(model['features'])}, {total}, NULL)" if model.get("model_kind") else total
+
+
+def _number(value: float) -> Sql:
+    return f"double('{value!r}')"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from railtide.columns import MODEL_FEATURES, NUMERIC_FEATURES, RUN, SNAPSHOT_STOP
+from railtide.functions import Sql
 from railtide.functions.logic import all_finite, all_of, one_of, within
 from railtide.network import MODEL_LINES, PLAUSIBLE_DELAY, PREDICTED_STOPS_AHEAD
 from railtide.periods import DayRange
@@ -38,10 +39,14 @@ class Selection:
 
     def apply(self, training_rows: DataFrame) -> DataFrame:
         """The rows within all bounds whose features are all finite. Day and tempo prune saved partitions."""
+        return training_rows.where(self.condition())
+
+    def condition(self) -> Sql:
+        """Whether a row is selected."""
         bounds = {"sequence_diff": self.stops_ahead, "label": self.label, "scheduled_trip_time": self.seconds_ahead}
         saved = [f"tempo = {self.tempo:d}", self.days.holds("service_day"), one_of("line", self.lines)]
         bounded = [within(name, bound) for name, bound in bounds.items() if bound is not None]
-        return training_rows.where(all_of([*saved, *bounded, all_finite(self.features)]))
+        return all_of([*saved, *bounded, all_finite(self.features)])
 
 
 def with_split(rows: DataFrame, test_share: float = 0.3, seed: int = 1, by_run: bool = False) -> DataFrame:

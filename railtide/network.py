@@ -21,6 +21,9 @@ RECENT_SECONDS = 1200
 # The nightly job reads a service day at 04:00 the next morning; passages up to then are taken as facts.
 DAY_CLOSED_AT = "28:00:00"
 
+# Service times have two digits for the hour, so none is later than this.
+LAST_SERVICE_TIME = "99:59:59"
+
 # A delay of ten minutes or more counts as large.
 LARGE_DELAY_SECONDS = 600
 

@@ -11,6 +11,7 @@ from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN, RUN_STOP, SNAPSH
 from railtide.functions import Sql
 from railtide.functions.logic import all_present
 from railtide.network import DAY_CLOSED_AT
+from railtide.operators.delays import WHILE_AROUND, station_state
 from railtide.operators.schedule import OPENS_RUN
 from railtide.operators.snapshots import (
     LINE_SNAPSHOT,
@@ -23,6 +24,7 @@ from railtide.operators.snapshots import (
     with_passage_state,
 )
 from railtide.periods import Grid, as_seconds, with_snapshot_ts
+from railtide.quantiles import delay_histogram, delay_statistics
 from railtide.relational import aggregate, derive, join_back, select
 
 # The columns of the day frame that features are made from.
@@ -45,6 +47,12 @@ FRAME_COLUMNS = (
 # Columns of the day frame that help a person to read a feature row.
 CONTEXT_COLUMNS = ("scheduled_ts", "stop_sequence", "stop_name", "observed_ts", "data_freshness")
 
+# What says when an estimate was the newest, in a day frame that has several per stop.
+HISTORY_COLUMNS = ("known_from", "known_until", "is_earliest")
+
+# A station's state: the trains of all lines that are scheduled there around an instant.
+STATION_STATE = ("scheduled_stops", "matched_stops", "mean_delay", "median_delay")
+
 # The aligned sets that a feature matrix splits into.
 DATASETS = {
     "features": ALL_FEATURES,
@@ -133,21 +141,70 @@ def remaining_stops(frame: DataFrame, at: str) -> DataFrame:
 
 def live_features(frame: DataFrame, at: str) -> DataFrame:
     """The ``remaining_stops`` with the six model inputs, and whether they are complete (``is_predictable``)."""
-    vectors = derive(
-        _with_live_state(remaining_stops(frame, at), frame, Grid.at(at)),
-        rolling_trips_on_line="if(line IS NULL, NULL, coalesce(rolling_trips_on_line, 0))",
-    )
-    return derive(vectors, is_predictable=all_present(MODEL_FEATURES))
+    return _as_vectors(_with_live_state(remaining_stops(frame, at), frame, Grid.at(at)))
+
+
+def with_station_state(vectors: DataFrame, frame: DataFrame, at: str) -> DataFrame:
+    """Add the ``STATION_STATE`` of each live feature vector's stop. An empty window has counts of 0."""
+    key = ["service_day", "stop_id"]
+    states = station_state(frame, Grid.at(at)).select(*key, *STATION_STATE)
+    return join_back(vectors, states, key, "left").fillna(0, ["scheduled_stops", "matched_stops"])
 
 
-def needed_for_live_features(frame: DataFrame, at: str) -> DataFrame:
-    """The stops from each anchor on, the recent passages, and one stop of each rolling run to count it by."""
+def from_station_state(vectors: DataFrame) -> DataFrame:
+    """Put the median of ``with_station_state`` in the place of the one that models are trained on."""
+    return _as_vectors(derive(vectors, line_station_median_delay="median_delay"))
+
+
+def needed_for_live_features(frame: DataFrame, at: str, station_states: bool = False) -> DataFrame:
+    """The stops from each anchor on, the recent passages, and one stop of each rolling run to count it by.
+
+    ``station_states`` also keeps the stops that are scheduled around the instant.
+    """
     grid = Grid.at(at)
     describes_line = f"{grid.touches(*WHILE_RECENT)} OR {OPENS_RUN} AND {grid.touches(*WHILE_ROLLING)}"
-    needed = _with_reached(frame, at).where(f"stop_sequence >= reached OR {describes_line}")
+    describes_station = grid.touches(*WHILE_AROUND) if station_states else "false"
+    needed = _with_reached(frame, at).where(f"stop_sequence >= reached OR {describes_line} OR {describes_station}")
     return select(needed, *FRAME_COLUMNS).drop("mission", "direction_id")
 
 
+def needed_for_replay(history: DataFrame, grid: Grid) -> DataFrame:
+    """Add to a day frame with ``HISTORY_COLUMNS`` the span in which a row can be an anchor or lie beyond one.
+
+    It starts when the run is first known to have passed any stop. It ends when, by an estimate that is never
+    revised, the run has passed a later stop or its last. Most runs thus matter to few snapshots.
+    """
+    run = "PARTITION BY trip_id, service_day ORDER BY stop_sequence DESC"
+    whole = f"OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    passed = "if(observed_s IS NULL OR stop_sequence IS NULL, NULL, greatest(observed_s, known_from))"
+    for_good = f"min(if(known_until = {grid.last}, {passed}, NULL)) OVER ({run} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    left_behind = f"if(stop_sequence = max(stop_sequence) {whole}, {for_good} CURRENT ROW), {for_good} 1 PRECEDING))"
+    return select(
+        history,
+        *(name for name in (*FRAME_COLUMNS, *HISTORY_COLUMNS) if name not in ("mission", "direction_id")),
+        needed_from=f"greatest(coalesce(min({passed}) {whole}, {grid.last + 1}), if(is_earliest, NULL, known_from))",
+        needed_until=f"least({left_behind} - 1, known_until, {grid.last})",
+    )
+
+
+def replayed_live_features(history: DataFrame, grid: Grid) -> DataFrame:
+    """``live_features`` at every snapshot, each from the estimates known by then, for rows of ``needed_for_replay``."""
+    stops = grid.spread(history.where("stop_sequence IS NOT NULL").repartition(*RUN), "needed_from", "needed_until")
+    known = derive(stops, **{name: f"if(known_from <= snapshot_s, {name}, NULL)" for name in ("observed_s", "delay")})
+
+    at_stop = [*LINE_SNAPSHOT, "stop_id"]
+    since, until = f"greatest({WHILE_RECENT[0]}, known_from)", f"least({WHILE_RECENT[1]}, known_until)"
+    recent = grid.spread(history.where("line IS NOT NULL AND observed_s IS NOT NULL"), since, until)
+    medians = delay_statistics(delay_histogram(recent, at_stop), at_stop)
+    traffic = line_traffic(history.where("is_earliest IS NOT FALSE"), grid)
+    return _as_vectors(_with_line_state(with_anchor(known).where("sequence_diff > 0"), medians, traffic))
+
+
+def _as_vectors(stops: DataFrame) -> DataFrame:
+    vectors = derive(stops, rolling_trips_on_line="if(line IS NULL, NULL, coalesce(rolling_trips_on_line, 0))")
+    return derive(vectors, is_predictable=all_present(MODEL_FEATURES))
+
+
 def _with_reached(frame: DataFrame, at: str) -> DataFrame:
     return derive(frame, reached=f"{_last_passed_sequence(at)} OVER (PARTITION BY trip_id, service_day)")
 
@@ -171,10 +228,13 @@ def _with_outcomes(stops: DataFrame, as_of: str) -> DataFrame:
 
 def _with_live_state(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:
     """Add the two model inputs that describe the line rather than the train."""
+    return _with_line_state(stops, recent_median_delay(frame, grid, ["stop_id"]), line_traffic(frame, grid))
+
+
+def _with_line_state(stops: DataFrame, medians: DataFrame, traffic: DataFrame) -> DataFrame:
     at_stop = [*LINE_SNAPSHOT, "stop_id"]
-    medians = select(recent_median_delay(frame, grid, ["stop_id"]), *at_stop, line_station_median_delay="median_delay")
-    traffic = line_traffic(frame, grid).drop("rolling_stop_rows")
-    return join_back(join_back(stops, medians, at_stop, "left"), traffic, LINE_SNAPSHOT, "left")
+    stops = join_back(stops, select(medians, *at_stop, line_station_median_delay="median_delay"), at_stop, "left")
+    return join_back(stops, traffic.drop("rolling_stop_rows"), LINE_SNAPSHOT, "left")
 
 
 def _with_line_median(stops: DataFrame, frame: DataFrame, grid: Grid) -> DataFrame:

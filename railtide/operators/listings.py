@@ -132,12 +132,12 @@ def list_routes(timetable: Timetable, one_per_line: bool = True, level: int = 2)
 
 
 def list_services(timetable: Timetable, on_day: Day | None = None, level: int = 1) -> DataFrame:
-    """All services, or those that run on a day. Level 1 adds the calendar."""
-    services = timetable.calendars
-    if on_day is not None:
-        running = services_on_days(timetable.calendars, timetable.calendar_dates, DayRange.of(on_day))
-        services = services.join(running, "service_id", "left_semi")
-    return select(services, **_columns_at([[CALENDARS]], level))
+    """All services, with ``runs_on_day`` if a day is given. Level 1 adds the calendar."""
+    shown = _columns_at([[CALENDARS]], level)
+    if on_day is None:
+        return select(timetable.calendars, **shown)
+    running = services_on_days(timetable.calendars, timetable.calendar_dates, DayRange.of(on_day))
+    return select(timetable.calendars.join(running, "service_id", "left"), **shown, runs_on_day="day IS NOT NULL")
 
 
 def list_stop_points(

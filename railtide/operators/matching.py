@@ -1,5 +1,7 @@
 """Matching the timetable with what the boards showed. The difference is the delay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from railtide.columns import BOARD_KEY
@@ -27,11 +29,12 @@ def match_stops(stops: DataFrame, entries: DataFrame) -> DataFrame:
     return derive(joined, is_matched="is_matched IS NOT NULL")
 
 
-def day_frame(schedule: DataFrame, departures: DataFrame) -> DataFrame:
+def day_frame(schedule: DataFrame, departures: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every scheduled stop with its stored board estimate, if any: the *day frame*.
 
     The last estimate stored for a stop counts as the time the train really passed. It is ignored if its
-    day, time or freshness is unreadable. ``delay`` is in seconds and negative for an early train.
+    day, time or freshness is unreadable. ``delay`` is in seconds and negative for an early train. The ``carried``
+    columns of the departures come along as they are.
     """
     # A passage is nearly always on its key's own day, and then no date has to be parsed.
     key_day = day_text_of_key("day_train_num")
@@ -41,6 +44,7 @@ def day_frame(schedule: DataFrame, departures: DataFrame) -> DataFrame:
     estimates = select(
         evaluate_once(departures, observed_s=f"if({matches('data_freshness', INTEGER_PATTERN)}, {passage_s}, NULL)"),
         *BOARD_KEY,
+        *carried,
         "observed_s",
         mission=known("miss"),
         data_freshness=f"bigint({parse_integer('data_freshness')})",

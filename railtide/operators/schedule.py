@@ -5,11 +5,15 @@ carried on every stop. "Rolling at T" and "active at T" then become plain filter
 Spark applies before the joins instead of after a window over every day's rows.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from railtide.columns import BOARD_KEY
 from railtide.functions.clock import day_literal, instant, is_business_day, seconds_between
 from railtide.functions.keys import day_train_num, station_of_stop, train_of_trip
+from railtide.functions.logic import one_of
 from railtide.functions.parsing import known, parse_integer, parse_service_time
 from railtide.operators.calendar import services_on_days
 from railtide.periods import Day, DayRange, as_day, as_seconds
@@ -34,6 +38,16 @@ def routed_trips(timetable: Timetable) -> DataFrame:
     )
 
 
+def lines_of_trips(timetable: Timetable, trip_ids: Sequence[str]) -> Timetable:
+    """The timetable cut down to some trips and all others of their lines."""
+    trips = routed_trips(timetable)
+    chosen = trips.where(one_of("trip_id", trip_ids))
+    lines = [line for (line,) in chosen.select("line").dropna().distinct().collect()]
+    kept = trips.where(f"{one_of('trip_id', trip_ids)} OR {one_of('line', lines)}").select("trip_id")
+    narrowed = {name: getattr(timetable, name).join(kept, "trip_id", "left_semi") for name in ("trips", "stop_times")}
+    return replace(timetable, **narrowed)
+
+
 def dated_trips(timetable: Timetable, days: DayRange, respect_weekdays: bool = True) -> DataFrame:
     """``routed_trips`` repeated for each ``service_day`` (as text: ``day``) on which they run."""
     services = services_on_days(timetable.calendars, timetable.calendar_dates, days, respect_weekdays)

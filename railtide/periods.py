@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -128,6 +128,43 @@ class Grid:
         return derive(rows, snapshot_s=f"explode(sequence({self.first}, {self.last}, {self.step}))")
 
 
+@dataclass(frozen=True)
+class Instants(Grid):
+    """Some snapshots of a grid, which differ from day to day: ``chosen`` pairs a service day with seconds."""
+
+    chosen: frozenset[tuple[date, int]]
+
+    @classmethod
+    def of(cls, chosen: Collection[tuple[date, int]], minutes: int) -> Instants:
+        """One or more snapshots whose times are multiples of ``minutes``."""
+        times = [seconds for _, seconds in chosen]
+        return cls(min(times), max(times), minutes * 60, frozenset(chosen))
+
+    @property
+    def days(self) -> set[date]:
+        """The service days that have a snapshot."""
+        return {day for day, _ in self.chosen}
+
+    @property
+    def day_range(self) -> DayRange:
+        """From the first of those days to the last."""
+        return DayRange(min(self.days), max(self.days))
+
+    def spread(self, rows: DataFrame, since: Sql, until: Sql) -> DataFrame:
+        """``Grid.spread`` for the chosen snapshots only."""
+        return super().spread(rows, since, until).where(self._is_chosen())
+
+    def spread_all(self, rows: DataFrame) -> DataFrame:
+        """``Grid.spread_all`` for the chosen snapshots only."""
+        return super().spread_all(rows).where(self._is_chosen())
+
+    def _is_chosen(self) -> Sql:
+        origin, span = min(self.days), self.last + 1
+        codes = sorted((day - origin).days * span + seconds for day, seconds in self.chosen)
+        code = f"datediff(service_day, {day_literal(origin)}) * {span}L + snapshot_s"
+        return f"{code} IN ({', '.join(map(str, codes))})"
+
+
 def with_snapshot_ts(rows: DataFrame) -> DataFrame:
     """Put the timestamp ``snapshot_ts`` in the place of ``snapshot_s``, which counts seconds of the service day."""
     return derive(rows, snapshot_s=instant("service_day", "snapshot_s")).withColumnRenamed("snapshot_s", "snapshot_ts")

@@ -18,7 +18,7 @@ from railtide.sources.stations import polls_of_stations, stations_of_lines
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize, staged
 from railtide.streaming.ingest import Departures, Quarantine
-from railtide.streaming.polls import deliver
+from railtide.streaming.polls import landed_polls, run_stream
 
 
 def board_cycle_ingest(
@@ -26,14 +26,14 @@ def board_cycle_ingest(
 ) -> DataFrame:
     """Polling job: upsert the newest estimates from the landed boards of the chosen stations.
 
-    By default those are the stations of the polled lines. Unusable polls go to quarantine, and running the
-    job again changes nothing. Returns the whole departures table.
+    By default those are the stations of the polled lines. Unusable polls go to quarantine. A run reads only
+    the files that landed since the last one for the same stations. Returns the whole departures table.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     chosen = stations_of_lines(warehouse.read("feed_lines")) if stations is None else stations
-    polls = polls_of_stations(warehouse.read("board_polls"), chosen)
+    polls, choice = polls_of_stations(landed_polls(warehouse), chosen)
     departures = Departures(warehouse.table("departures"))
-    deliver(polls, [departures, Quarantine(warehouse)])
+    run_stream(warehouse, f"board_cycle/{choice}", polls, [departures, Quarantine(warehouse)])
     return departures.read()
 
 

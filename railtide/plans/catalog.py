@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from railtide.plans import (
     exploration,
     feeds,
     predictions,
+    presets,
     snapshots,
     streams,
     timetable,
@@ -18,14 +20,20 @@ from railtide.plans import (
     training_sets,
 )
 
-_MODULES = (feeds, boards, streams, timetable, delays, snapshots, training_sets, training, predictions, exploration)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = _jobs_of(feeds, boards, streams, timetable, delays, snapshots, training_sets, training, predictions, exploration)
+
+# The same, with the presets in the place of the jobs that they fill in.
+SAMPLE_JOBS = JOBS | _jobs_of(presets)

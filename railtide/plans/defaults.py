@@ -1,10 +1,14 @@
-"""The days and clocks that jobs use unless told otherwise. No result depends on the machine's clock."""
+"""The days and clocks that reports cover unless told otherwise. None depends on the machine's clock."""
 
 # The week under study, and the time of day at which single snapshots are taken.
 FIRST_DAY = "2017-02-13"
 LAST_DAY = "2017-02-19"
 NOON = "12:00:00"
 
+# Where a backtest cuts that week into days to learn from and days to test on.
+LAST_TRAINING_DAY = "2017-02-16"
+FIRST_TEST_DAY = "2017-02-17"
+
 # The half year that calendars are expanded for and that models learn from.
 SEASON_START = "2017-01-01"
 SEASON_END = "2017-07-01"
@@ -12,14 +16,8 @@ SEASON_END = "2017-07-01"
 # Minutes between the snapshots of a training set.
 TEMPO = 30
 
-# When the nightly training set is built, and the instant and day that the landed polls are replayed for.
-NIGHTLY_RUN = "2017-02-16 04:00:00"
-LIVE_INSTANT = "2017-02-20 12:00:00"
+# The day that the landed polls are replayed for.
 LIVE_DAY = "2017-02-20"
 
 # A service day whose night has a clock change.
 CLOCK_CHANGE_DAY = "2017-03-25"
-
-# The busiest line, and the board code of the network's hub.
-MAIN_LINE = "C"
-HUB_STATION = "10000171"

@@ -15,7 +15,7 @@ from railtide.plans.inputs import load_day_frame, load_matches, load_schedule
 from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
-from railtide.storage.tables import gathered
+from railtide.storage.tables import gathered, partition_name
 
 # A partition column is left out of the files, so the folders go by a copy of the line.
 _TRAJECTORY_FOLDERS = ("line_name", "service_day")
@@ -102,14 +102,17 @@ def trip_trajectories(
     zone: str = LOCAL_ZONE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export each run's timed list of stops as JSON records for line diagrams, by line and service day."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    runs = diagrams.trajectories(warehouse.timetable(), DayRange.of(start, end), zone)
+    """Export each run's timed list of stops as JSON records for line diagrams, by line and service day.
+
+    The export keeps the days outside the range as they are.
+    """
+    warehouse, days = Warehouse(spark, data_dir, output_dir), DayRange.of(start, end)
+    runs = diagrams.trajectories(warehouse.timetable(), days, zone)
     runs = materialize(runs.where("line IS NOT NULL").drop("route_id"), "trajectories")
     members = {"begin": "begin_time", "end": "end_time", "stops": "stops", "trip": "trip_id", "line": "line"}
     records = select(runs, "service_day", line_name="line", **members)
     export = warehouse.result("trajectories", _TRAJECTORY_FOLDERS, file_format="json")
-    export.replace(gathered(records, _TRAJECTORY_FOLDERS))
+    export.replace_partitions(gathered(records, _TRAJECTORY_FOLDERS), [partition_name(service_day=day) for day in days])
     return runs
 
 

@@ -1,12 +1,15 @@
 """The derived tables that most jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import BOARD_KEY
+from railtide.functions.logic import one_of
 from railtide.models.selection import Selection
-from railtide.operators.features import FRAME_COLUMNS, needed_for_live_features
+from railtide.operators.features import FRAME_COLUMNS, live_features, needed_for_live_features, with_station_state
 from railtide.operators.matching import day_frame, match_stops
-from railtide.operators.schedule import scheduled_stops
+from railtide.operators.schedule import lines_of_trips, scheduled_stops
 from railtide.periods import Day, DayRange
 from railtide.plans.defaults import SEASON_END, SEASON_START, TEMPO
 from railtide.sources.boards import parse_polls
@@ -38,9 +41,21 @@ def load_feature_frame(spark: SparkSession, data_dir: str, start: Day, end: Day)
     return materialize(load_day_frame(spark, data_dir, start, end).select(*FRAME_COLUMNS), "day-frame")
 
 
-def load_live_frame(spark: SparkSession, data_dir: str, start: Day, end: Day, at: str) -> DataFrame:
-    """Like ``load_feature_frame``, but only what live features at one service time need."""
-    return materialize(needed_for_live_features(load_day_frame(spark, data_dir, start, end), at), "live-frame")
+def load_live_vectors(
+    warehouse: Warehouse, days: DayRange, at: str, trip_ids: Sequence[str] | None = None, station_states: bool = False
+) -> DataFrame:
+    """The live feature vectors at a service time, of all trips or of some, optionally with their stations' states.
+
+    A vector describes its trip's whole line, so only the other lines are left out before matching. A station's
+    state takes in all lines.
+    """
+    timetable = warehouse.timetable()
+    if trip_ids is not None and not station_states:
+        timetable = lines_of_trips(timetable, trip_ids)
+    frame = day_frame(scheduled_stops(timetable, days), warehouse.departures(days))
+    frame = materialize(needed_for_live_features(frame, at, station_states), "live-frame")
+    vectors = live_features(frame, at).where("true" if trip_ids is None else one_of("trip_id", trip_ids))
+    return with_station_state(vectors, frame, at) if station_states else vectors
 
 
 def load_selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:

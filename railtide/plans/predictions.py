@@ -5,19 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import RUN_STOP, SNAPSHOT_STOP
-from railtide.functions.logic import one_of, within
+from railtide.functions.logic import within
 from railtide.models import scoring
-from railtide.models.live import predict_remaining_stops
+from railtide.models.blocking import backtest_blocking
+from railtide.models.live import PREDICTION_COLUMNS, board_history, predict_stops, replay_predictions, score_forecasts
 from railtide.models.recursive import roll_forward
-from railtide.models.registry import latest_models, with_predictions
+from railtide.models.registry import latest_models, models_in_service, with_predictions
 from railtide.models.selection import Selection
-from railtide.network import LARGE_DELAY_SECONDS, PLAUSIBLE_DELAY, PREDICTED_STOPS_AHEAD
-from railtide.operators.features import predictable_rows
-from railtide.periods import Day, Grid
-from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
-from railtide.plans.inputs import SEASON, load_feature_frame, load_live_frame, load_selected
-from railtide.relational import aggregate, select
+from railtide.network import LARGE_DELAY_SECONDS, PLAUSIBLE_DELAY, POLL_CYCLE_MINUTES, PREDICTED_STOPS_AHEAD
+from railtide.operators.estimates import as_departures, polling_cycles
+from railtide.operators.features import STATION_STATE, from_station_state, predictable_rows
+from railtide.operators.propagation import SAFE_GAP_SECONDS, section_traversals
+from railtide.operators.schedule import scheduled_stops
+from railtide.periods import Day, DayRange, Grid, Instants, as_day
+from railtide.plans.defaults import FIRST_DAY, FIRST_TEST_DAY, LAST_DAY, LAST_TRAINING_DAY, LIVE_DAY, NOON, TEMPO
+from railtide.plans.inputs import (
+    SEASON,
+    load_boards,
+    load_day_frame,
+    load_feature_frame,
+    load_live_vectors,
+    load_selected,
+)
+from railtide.relational import aggregate, derive, select
+from railtide.sources.boards import estimates_of
 from railtide.sources.warehouse import Warehouse
+from railtide.storage.scratch import materialize
 
 
 def trip_predictions(
@@ -28,14 +41,58 @@ def trip_predictions(
     end: Day = LAST_DAY,
     at: str = NOON,
     trip_ids: Sequence[str] | None = None,
+    use_station_state: bool = False,
 ) -> DataFrame:
     """Prediction job, end to end: the delay expected at the remaining stops of all trips, or of some.
 
-    The features of chosen trips still describe the whole line, so choosing changes no prediction.
+    The features of chosen trips still describe the whole line, so choosing changes no prediction. With
+    ``use_station_state`` the station median is that of all trains scheduled there around that time.
     """
-    registry = Warehouse(spark, data_dir).read("predictors")
-    predictions = predict_remaining_stops(load_live_frame(spark, data_dir, start, end, at), registry, at)
-    return predictions if trip_ids is None else predictions.where(one_of("trip_id", trip_ids))
+    warehouse = Warehouse(spark, data_dir)
+    vectors = load_live_vectors(warehouse, DayRange.of(start, end), at, trip_ids, use_station_state)
+    vectors = from_station_state(vectors) if use_station_state else vectors
+    return predict_stops(vectors, models_in_service(warehouse.read("predictors"))).select(*PREDICTION_COLUMNS)
+
+
+def station_state_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = FIRST_DAY,
+    end: Day = LAST_DAY,
+    at: str = NOON,
+    trip_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Predict from each station's state, beside the station median that models are trained on and its prediction."""
+    warehouse = Warehouse(spark, data_dir)
+    vectors = load_live_vectors(warehouse, DayRange.of(start, end), at, trip_ids, station_states=True)
+    models = models_in_service(warehouse.read("predictors"))
+    as_trained = derive(
+        predict_stops(vectors, models), default_prediction="predicted_delay", default_median="line_station_median_delay"
+    )
+    return select(
+        predict_stops(from_station_state(as_trained), models),
+        *RUN_STOP,
+        "line",
+        *STATION_STATE,
+        line_station_median_delay="default_median",
+        model_id="model_id",
+        predicted_delay="predicted_delay",
+        default_predicted_delay="default_prediction",
+    )
+
+
+def live_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether live predictions beat the boards: replay every polling cycle, and score by line and stops ahead."""
+    warehouse = Warehouse(spark, data_dir)
+    cycles = polling_cycles(warehouse.read("board_polls"))
+    grid = Instants.of(cycles or [(as_day(LIVE_DAY), 0)], POLL_CYCLE_MINUTES)
+    schedule = materialize(scheduled_stops(warehouse.timetable(), grid.day_range), "schedule")
+    polled = as_departures(estimates_of(load_boards(spark, data_dir)))
+    estimates = materialize(warehouse.departures(grid.day_range).unionByName(polled), "estimates")
+    history = materialize(board_history(schedule, estimates, grid), "board-history")
+    predictions = replay_predictions(history, models_in_service(warehouse.read("predictors")), grid)
+    return score_forecasts(predictions if cycles else predictions.limit(0), schedule, estimates)
 
 
 def latest_model(spark: SparkSession, data_dir: str, *, library_version: str = "1.4") -> DataFrame:
@@ -99,6 +156,24 @@ def recursive_delay_forecast(
     return forecast.select(*RUN_STOP, "step", "predicted_delay")
 
 
+def blocking_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_start: Day = FIRST_DAY,
+    train_end: Day = LAST_TRAINING_DAY,
+    test_start: Day = FIRST_TEST_DAY,
+    test_end: Day = LAST_DAY,
+    safe_gap_seconds: int = SAFE_GAP_SECONDS,
+) -> DataFrame:
+    """Forecast each train's delay at its next stop with and without the blocking score, and score both on later days."""
+    training, held_out = DayRange.of(train_start, train_end), DayRange.of(test_start, test_end)
+    if held_out.first <= training.last:
+        raise ValueError("the held-out days must come after the training days")
+    traversals = section_traversals(load_day_frame(spark, data_dir, train_start, test_end), safe_gap_seconds)
+    return backtest_blocking(materialize(traversals.drop("trip_id"), "queued-traversals"), training, held_out)
+
+
 def _predicted(rows: DataFrame, data_dir: str) -> DataFrame:
     """The rows for which a registered model gives a prediction."""
     registry = Warehouse(rows.sparkSession, data_dir).read("predictors")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import ALL_FEATURES, MODEL_FEATURES, RUN_STOP
-from railtide.network import DAY_CLOSED_AT, POLL_CYCLE_MINUTES
+from railtide.network import DAY_CLOSED_AT, LAST_SERVICE_TIME, POLL_CYCLE_MINUTES
 from railtide.operators import features, snapshots
 from railtide.operators.matching import day_frame
 from railtide.periods import Day, DayRange, Grid, with_snapshot_ts
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, TEMPO
-from railtide.plans.inputs import load_day_frame, load_feature_frame, load_live_frame, load_schedule
+from railtide.plans.inputs import load_day_frame, load_feature_frame, load_live_vectors, load_schedule
 from railtide.sources.warehouse import Warehouse
 
 # What results show of a stop in a single snapshot's feature matrix.
@@ -103,14 +103,15 @@ def snapshot_grid_features(
     end: Day = LAST_DAY,
     tempo: int = 60,
     first_snapshot: str = "00:00:00",
-    last_snapshot: str = "27:00:00",
+    last_snapshot: str = LAST_SERVICE_TIME,
     as_of: str = DAY_CLOSED_AT,
     require_features: bool = False,
     require_label: bool = False,
 ) -> DataFrame:
     """Every stop ahead of a rolling train on a free grid of snapshots, with features, labels and baselines.
 
-    Unlike a training set this keeps incomplete rows and covers the night, which shows what models never see.
+    Unlike a training set this keeps incomplete rows and goes on for as long as any train rolls, which
+    shows what models never see.
     """
     frame, grid = load_feature_frame(spark, data_dir, start, end), Grid.every(tempo, first_snapshot, last_snapshot)
     rows = features.predictable_rows(frame, grid, as_of, require_features=require_features, require_label=require_label)
@@ -141,8 +142,18 @@ def stops_to_predict(
 
 
 def live_feature_vectors(
-    spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, at: str = NOON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = FIRST_DAY,
+    end: Day = LAST_DAY,
+    at: str = NOON,
+    use_station_state: bool = False,
 ) -> DataFrame:
-    """The six model inputs for every stop that remains to be predicted at a time of day."""
-    vectors = features.live_features(load_live_frame(spark, data_dir, start, end, at), at)
+    """The six model inputs for every stop that remains to be predicted at a time of day.
+
+    With ``use_station_state`` the station median is that of all trains scheduled there around that time.
+    """
+    vectors = load_live_vectors(Warehouse(spark, data_dir), DayRange.of(start, end), at, None, use_station_state)
+    vectors = features.from_station_state(vectors) if use_station_state else vectors
     return vectors.select(*RUN_STOP, "line", *MODEL_FEATURES, "is_predictable")

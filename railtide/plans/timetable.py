@@ -12,16 +12,7 @@ from railtide.operators.calendar import services_on_days
 from railtide.operators.listings import StopFilter, TripFilter
 from railtide.operators.schedule import keep_active, resolve_stop_times, runs_of, with_key_rows
 from railtide.periods import Day, DayRange
-from railtide.plans.defaults import (
-    CLOCK_CHANGE_DAY,
-    FIRST_DAY,
-    HUB_STATION,
-    LAST_DAY,
-    MAIN_LINE,
-    NOON,
-    SEASON_END,
-    SEASON_START,
-)
+from railtide.plans.defaults import CLOCK_CHANGE_DAY, FIRST_DAY, LAST_DAY, NOON, SEASON_END, SEASON_START
 from railtide.plans.inputs import load_schedule
 from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
@@ -58,6 +49,19 @@ def services_on_day(
     return select(services, "service_day", "service_id", business_day=is_business_day("service_day"))
 
 
+def service_listing(
+    spark: SparkSession, data_dir: str, *, day: Day | None = None, running_only: bool = False, level: int = 1
+) -> DataFrame:
+    """Every service with its calendar, or only its id at level 0, and whether it runs on ``day`` if one is given.
+
+    ``running_only`` keeps just the services of that day.
+    """
+    if running_only and day is None:
+        raise ValueError("to keep only the services that run, give a day")
+    services = listings.list_services(Warehouse(spark, data_dir).timetable(), day, level)
+    return services.where("runs_on_day") if running_only else services
+
+
 def day_timetable(spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY) -> DataFrame:
     """Every stop scheduled on each service day of a range, with its line and departure."""
     return load_schedule(spark, data_dir, start, end).select(*SCHEDULE_COLUMNS)
@@ -143,17 +147,17 @@ def stop_times_filter(
     spark: SparkSession,
     data_dir: str,
     *,
-    line: str | None = MAIN_LINE,
+    line: str | None = None,
     trip_ids: Sequence[str] | None = None,
     on_day: Day | None = None,
     active_at: str | None = None,
     stop_id: str | None = None,
-    station_code: str | None = HUB_STATION,
-    departs_from: str | None = "07:00:00",
-    departs_until: str | None = "25:30:00",
+    station_code: str | None = None,
+    departs_from: str | None = None,
+    departs_until: str | None = None,
     limit: object = None,
 ) -> DataFrame:
-    """Find departures by line, trips, day, stop, station and time. ``None`` lifts a condition."""
+    """Find departures by line, trips, day, stop, station and time. Only the conditions given apply."""
     trips = TripFilter(line, trip_ids, on_day, begun_by=active_at, not_arrived_at=active_at)
     stops = StopFilter(stop_id, station_code, departs_from, departs_until)
     found = listings.list_stop_times(Warehouse(spark, data_dir).timetable(), trips, stops)

@@ -1,33 +1,32 @@
 """Fitting, scoring and registering delay models from the saved training days."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.columns import ALL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, SNAPSHOT_STOP
+from railtide.functions.logic import one_of
 from railtide.models.least_squares import LinearSpec, fit_line_models
-from railtide.models.pipelines import PipelineStore, apply_pipelines, fit_pipelines, regressor_named
+from railtide.models.pipelines import PipelineSpec
 from railtide.models.preprocessing import fit_scalers, quadratic_terms, standardize
-from railtide.models.registry import register_models
+from railtide.models.registry import latest_models, with_predictions
+from railtide.models.retraining import Spec, retrain, spec_named, with_scores
 from railtide.models.scoring import mean_absolute_errors
 from railtide.models.selection import Selection, with_split
 from railtide.network import LARGE_DELAY_SECONDS, MODEL_LINES, PLAUSIBLE_DELAY, PREDICTED_STOPS_AHEAD
 from railtide.periods import Day, DayRange
-from railtide.plans.defaults import FIRST_DAY, LAST_DAY, SEASON_END, SEASON_START, TEMPO
+from railtide.plans.defaults import SEASON_END, SEASON_START, TEMPO
 from railtide.plans.inputs import SEASON, load_selected
 from railtide.plans.training_sets import save_training_days
 from railtide.relational import aggregate, derive, select, union_all
 from railtide.session import concurrently
 from railtide.sources.warehouse import Warehouse
-from railtide.storage.scratch import materialize
 
 _PREDICTION_COLUMNS = (*SNAPSHOT_STOP, "line", "label", "is_test", "predicted_delay")
 
-# What the registry's score description holds, as JSON.
-_SCORES_SCHEMA = "n_rows bigint, n_test bigint, model_mae double, naive_mae double"
-
 
 def training_selection(
     spark: SparkSession,
@@ -92,7 +91,7 @@ def train_line_models(
 ) -> DataFrame:
     """Retraining job: fit one linear delay model per line, score it on held-out rows and register it.
 
-    Models fitted on the very same rows are registered once, so after a stop the job is simply started again.
+    Each becomes its line's latest. One that already is stays as it is, so a stopped job is simply started again.
     """
     selection = Selection(DayRange.of(start, end), tempo, tuple(lines), tuple(features))
     spec = LinearSpec(selection.features, label_threshold=label_threshold, last_delay_threshold=last_delay_threshold)
@@ -105,16 +104,19 @@ def nightly_rebuild_and_retrain(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: Day = FIRST_DAY,
-    end: Day = LAST_DAY,
+    start: Day,
+    end: Day,
     selection: Selection = SEASON,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The nightly chain: save the training days from ``start`` to ``end``, then retrain on all saved days.
+    """The nightly chain: save the training days from ``start`` to ``end``, then retrain every line.
 
+    The models learn from the saved days of ``selection``, whose range is widened to take in the new days.
     Both steps can be repeated, so after a stop the chain is simply started again.
     """
     warehouse, new_days = Warehouse(spark, data_dir, output_dir), DayRange.of(start, end)
+    all_days = DayRange(min(selection.days.first, new_days.first), max(selection.days.last, new_days.last))
+    selection = replace(selection, days=all_days)
     save_training_days(warehouse, new_days, selection.tempo)
     models = _retrain(warehouse, selection, LinearSpec(selection.features))
 
@@ -157,12 +159,16 @@ def train_on_large_delays(
 
 
 def train_polynomial_models(
-    spark: SparkSession, data_dir: str, *, selection: Selection = SEASON, min_rows: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: Selection = SEASON,
+    min_rows: int = 200,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit a degree-two delay model per line on standardised features, and predict every selected row."""
-    rows = with_split(load_selected(spark, data_dir, selection))
-    models = fit_line_models(rows, LinearSpec(selection.features, polynomial=True, min_rows=min_rows))
-    return models.predict(rows).select(*_PREDICTION_COLUMNS)
+    """Fit and register a degree-two delay model per line on standardised features, and predict every selected row."""
+    spec = LinearSpec(selection.features, polynomial=True, min_rows=min_rows)
+    return _retrain_and_predict(Warehouse(spark, data_dir, output_dir), selection, spec)
 
 
 def train_custom_regressor(
@@ -177,26 +183,45 @@ def train_custom_regressor(
     min_rows: int = 200,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit any Spark ML regressor per line, save the models, and predict every selected row with the saved ones.
+    """Fit any Spark ML regressor per line, register the models, and predict every selected row with the saved ones.
 
     ``regressor`` is an estimator, or ``tree``, ``forest`` or ``boosted`` for a ready-made one.
     """
-    estimator = regressor_named(regressor) if isinstance(regressor, str) else regressor
-    selected = with_split(load_selected(spark, data_dir, replace(selection, features=features)))
-    rows = materialize(selected.select(*SNAPSHOT_STOP, "line", "label", "is_test", *features), "examples", ["line"])
-    store = PipelineStore(spark, Warehouse(spark, data_dir, output_dir).output.child("line_pipelines"))
-    store.save(fit_pipelines(rows, estimator, features, scale=scale, polynomial=polynomial, min_rows=min_rows))
-    return apply_pipelines(rows, store.load()).select(*_PREDICTION_COLUMNS)
-
-
-def _retrain(warehouse: Warehouse, selection: Selection, spec: LinearSpec) -> DataFrame:
-    """The registry rows of one training run, with their scores as columns."""
-    rows = with_split(selection.apply(warehouse.read("training_rows")))
-    models = fit_line_models(rows, spec)
-    scores = aggregate(models.predict(rows.where("is_test")), ["line"], n_test="count(*)", **mean_absolute_errors())
-    description = "to_json(struct(n_rows, zeroifnull(n_test) AS n_test, model_mae, naive_mae))"
-    scored = derive(models.coefficients().join(scores, "line", "left"), score_description=description)
-
-    registry, training_run = warehouse.table("predictors"), f"fit-{models.fingerprint()}"
-    registered = register_models(registry, scored, training_run, selection.days, spec.label_threshold)
-    return registered.selectExpr("*", f"inline(array(from_json(score_description, '{_SCORES_SCHEMA}')))")
+    spec = PipelineSpec(regressor, features, scale, polynomial, min_rows)
+    return _retrain_and_predict(Warehouse(spark, data_dir, output_dir), replace(selection, features=features), spec)
+
+
+def register_and_serve_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    kinds: Mapping[str, str | Spec],
+    selection: Selection = SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Put a chosen kind of model into service on each of some lines, then score every saved row from the registry.
+
+    A kind is ``linear``, ``polynomial``, ``large_label``, ``large_last_observed_delay``, ``custom`` or a spec.
+    Each row also gets its model's kind and registered errors, and ``is_test`` if it is a selected row.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    retrain(warehouse, selection, {line: spec_named(kind) for line, kind in kinds.items()})
+    registry = warehouse.read("predictors")
+    rows = derive(with_split(warehouse.read("training_rows")), is_test=f"if({selection.condition()}, is_test, NULL)")
+    errors = ("model_mae", "model_mae_large", "model_mae_small")
+    # One row per model line.
+    described = F.broadcast(with_scores(latest_models(registry)).select("model_id", "model_kind", *errors))
+    served = with_predictions(rows, registry).join(described, "model_id", "left")
+    return served.select(*SNAPSHOT_STOP, "tempo", "line", "is_test", "model_id", "model_kind", "predicted_delay", *errors)
+
+
+def _retrain(warehouse: Warehouse, selection: Selection, spec: Spec) -> DataFrame:
+    """The registry rows that serve the retrained lines, with their scores as columns."""
+    lines = retrain(warehouse, selection, dict.fromkeys(selection.lines, spec))
+    return with_scores(latest_models(warehouse.read("predictors")).where(one_of("line", lines)))
+
+
+def _retrain_and_predict(warehouse: Warehouse, selection: Selection, spec: Spec) -> DataFrame:
+    lines = retrain(warehouse, selection, dict.fromkeys(selection.lines, spec))
+    rows = with_split(replace(selection, lines=lines).apply(warehouse.read("training_rows")))
+    return with_predictions(rows, warehouse.read("predictors")).select(*_PREDICTION_COLUMNS)

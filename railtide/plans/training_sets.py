@@ -1,11 +1,12 @@
 """Building and saving the rows that delay models learn from."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.columns import ALL_FEATURES, SNAPSHOT_STOP
+from railtide.functions.clock import local_now
 from railtide.network import DAY_CLOSED_AT
 from railtide.operators.features import (
     CONTEXT_COLUMNS,
@@ -17,22 +18,24 @@ from railtide.operators.features import (
 )
 from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
-from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUN, NOON, SEASON_END, SEASON_START, TEMPO
+from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, SEASON_END, SEASON_START, TEMPO
+from railtide.plans.feeds import refresh_timetable
 from railtide.plans.inputs import day_frame_of
 from railtide.plans.snapshots import MATRIX_COLUMNS
 from railtide.relational import select
 from railtide.session import concurrently
+from railtide.sources.schemas import TIMETABLE_TABLES
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import staged
 from railtide.storage.tables import gathered, partition_name
+from railtide.streaming.ingest import Departures, PolledBy, Quarantine
+from railtide.streaming.polls import landed_polls, run_stream
 
 _TRAINING_COLUMNS = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
 _SAVED_FRAME_COLUMNS = tuple(
     dict.fromkeys((*FRAME_COLUMNS, *CONTEXT_COLUMNS, "route_id", "is_matched", "passed_schedule", "passed_realtime"))
 )
-
-# Up to this many days, every task writing a file per day is cheaper than regrouping the rows by day.
-_FEW_DAYS = 14
+_BY_DAY = ("service_day",)
 
 
 def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of: str = DAY_CLOSED_AT) -> DataFrame:
@@ -41,15 +44,15 @@ def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of:
     All days are built in one plan. Other days stay as they are, and a day without observations ends up empty.
     """
     grid = Grid.every(tempo)
-    frames = warehouse.result("day_frames", ["service_day"])
+    frames = warehouse.result("day_frames", _BY_DAY)
     frame_partitions = [partition_name(service_day=day) for day in days]
     frame = select(with_passed_flags(day_frame_of(warehouse, days), as_of), *_SAVED_FRAME_COLUMNS)
-    frames.replace_partitions(_by_day(frame, days), frame_partitions)
+    frames.replace_partitions(gathered(frame, _BY_DAY), frame_partitions)
 
     rows = predictable_rows(frames.read(frame_partitions), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
-    training_rows.replace_partitions(_by_day(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), days), partitions)
+    training_rows.replace_partitions(gathered(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), _BY_DAY), partitions)
     return select(training_rows.read(partitions), *_TRAINING_COLUMNS, label_ev="label - last_observed_delay")
 
 
@@ -57,28 +60,42 @@ def daily_training_set(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_time: Moment = NIGHTLY_RUN,
+    run_time: Moment | None = None,
     tempo: int = TEMPO,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Nightly job: replay the day before ``run_time`` and save its day frame and labelled training set.
+    """Nightly job: replay the day before ``run_time``, by default now, and save its day frame and training set.
 
     Labels are the passages up to 04:00, or up to ``run_time`` if the job runs before that.
     """
-    now = as_moment(run_time)
-    yesterday = now.date() - timedelta(days=1)
-    as_of = min(service_time_on(yesterday, now), DAY_CLOSED_AT)
-    return save_training_days(Warehouse(spark, data_dir, output_dir), DayRange.of(yesterday), tempo, as_of)
+    return _save_day_before(Warehouse(spark, data_dir, output_dir), as_moment(run_time or local_now()), tempo)
 
 
-def training_set_backfill(
+def raw_to_training_set(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: Day = FIRST_DAY,
-    end: Day = LAST_DAY,
+    run_time: Moment | None = None,
     tempo: int = TEMPO,
     output_dir: str | None = None,
+) -> DataFrame:
+    """The data chain: load the feeds, ingest the boards, then do ``daily_training_set`` on the merged tables.
+
+    Downloads of later days than ``run_time``, by default now, and polls made after it wait for a later run.
+    Rejected lines and polls are kept with their reasons. Each step takes up only what is new and can be
+    repeated, so after a stop the chain is simply started again.
+    """
+    warehouse, now = Warehouse(spark, data_dir, output_dir), as_moment(run_time or local_now())
+    refresh_timetable(warehouse, list(TIMETABLE_TABLES.values()), until=now.date())
+    sinks = [Departures(warehouse.table("departures")), Quarantine(warehouse)]
+    in_time = PolledBy(now, sinks, waiting=warehouse.result("waiting_polls"))
+    in_time.release()
+    run_stream(warehouse, "data_chain", landed_polls(warehouse), [in_time])
+    return _save_day_before(warehouse, now, tempo)
+
+
+def training_set_backfill(
+    spark: SparkSession, data_dir: str, *, start: Day, end: Day, tempo: int = TEMPO, output_dir: str | None = None
 ) -> DataFrame:
     """Build and save the day frames and training sets of a whole range of days."""
     return save_training_days(Warehouse(spark, data_dir, output_dir), DayRange.of(start, end), tempo)
@@ -117,25 +134,28 @@ def predictable_datasets(
     """Save a snapshot's predictable stops as aligned features, labels, baselines and errors.
 
     Level 2 saves only those, level 1 adds context columns to the features and level 0 the whole day frame.
-    Returns the four saved sets joined back together.
+    Saved days outside the range stay as they are. Returns the four sets of the range joined back together.
     """
     columns, grid = matrix_columns(level), Grid.at(at)
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    frame = needed_for_predictable_rows(day_frame_of(warehouse, DayRange.of(start, end)), grid)
+    warehouse, days = Warehouse(spark, data_dir, output_dir), DayRange.of(start, end)
+    partitions = [partition_name(service_day=day) for day in days]
+    frame = needed_for_predictable_rows(day_frame_of(warehouse, days), grid)
     if level > 0:
         frame = frame.select(*dict.fromkeys(FRAME_COLUMNS + (CONTEXT_COLUMNS if level == 1 else ())))
 
     with staged(frame, "day-frame") as written:
         rows = predictable_rows(written, grid, require_features=require_features, require_label=require_label)
-        with staged(rows.select(*columns), "predictable-rows") as matrix:
+        with staged(gathered(rows.select(*columns), _BY_DAY), "predictable-rows") as matrix:
             datasets = split_matrix(matrix)
-            tables = {name: warehouse.result(f"datasets/{name}") for name in datasets}
-            concurrently(spark, lambda name: tables[name].replace(datasets[name]), datasets)
+            tables = {name: warehouse.result(f"datasets/{name}", _BY_DAY) for name in datasets}
+            concurrently(spark, lambda name: tables[name].replace_partitions(datasets[name], partitions), datasets)
 
-    saved = [table.read() for table in tables.values()]
+    saved = [table.read(partitions) for table in tables.values()]
     joined = reduce(lambda left, right: left.join(right, list(SNAPSHOT_STOP)), saved)
     return joined.select(*MATRIX_COLUMNS) if level == 2 else joined
 
 
-def _by_day(rows: DataFrame, days: DayRange) -> DataFrame:
-    return gathered(rows, ["service_day"]) if len(list(days)) > _FEW_DAYS else rows
+def _save_day_before(warehouse: Warehouse, now: datetime, tempo: int) -> DataFrame:
+    yesterday = now.date() - timedelta(days=1)
+    as_of = min(service_time_on(yesterday, now), DAY_CLOSED_AT)
+    return save_training_days(warehouse, DayRange.of(yesterday), tempo, as_of)

@@ -1,5 +1,6 @@
 """The hand-kept station files that come with a download, and choosing which stations to poll."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,14 +44,25 @@ def stations_of_lines(feed_lines: DataFrame, lines: Sequence[str] = POLLED_LINES
     )
 
 
-def polls_of_stations(polls: DataFrame, stations: Sequence[str] | DataFrame | None) -> DataFrame:
-    """The polls of a list of board codes, or of a table's ``station_8d``; all polls for ``None``."""
+def board_codes(stations: Sequence[str]) -> list[str]:
+    """The distinct codes in order. One of the wrong length raises ``ValueError``."""
+    codes = sorted({str(code) for code in stations})
+    if wrong := [code for code in codes if len(code) != BOARD_CODE_LENGTH]:
+        raise ValueError(f"a board's station code has {BOARD_CODE_LENGTH} characters, unlike {wrong}")
+    return codes
+
+
+def polls_of_stations(polls: DataFrame, stations: Sequence[str] | DataFrame | None) -> tuple[DataFrame, str]:
+    """The polls of a list of board codes, of a table's distinct ``station_8d``, or of all stations for ``None``.
+
+    Also returns a name for that choice. A stream goes by it, so that with other stations it looks at all polls again.
+    """
     if stations is None:
-        return polls
+        return polls, "all"
     if isinstance(stations, DataFrame):
         # Written out, the list has a known size before any payload is shuffled to meet it.
-        return polls.join(materialize(select(stations, "station_8d"), "stations"), "station_8d", "left_semi")
-    codes = [str(code) for code in stations]
-    if wrong := [code for code in codes if len(code) != BOARD_CODE_LENGTH]:
-        raise ValueError(f"a board's station code has {BOARD_CODE_LENGTH} characters, unlike {wrong}")
-    return polls.where(one_of("station_8d", codes))
+        chosen = materialize(select(stations, "station_8d"), "stations")
+        (name,) = chosen.selectExpr("hex(coalesce(bit_xor(xxhash64(station_8d)), 0))").first()
+        return polls.join(chosen, "station_8d", "left_semi"), name
+    codes = board_codes(stations)
+    return polls.where(one_of("station_8d", codes)), hashlib.sha256(repr(codes).encode()).hexdigest()[:16]

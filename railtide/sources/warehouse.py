@@ -1,28 +1,43 @@
 """The tables of one data folder, and where a job's results go."""
 
+import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.functions.keys import day_text_of_key
 from railtide.functions.parsing import parse_day, parse_service_time
 from railtide.periods import DayRange
-from railtide.relational import derive, small_frame
+from railtide.relational import aggregate, derive, select, small_frame
 from railtide.sources.schemas import SCHEMAS, TIMETABLE_TABLES
 from railtide.storage.files import Folder
 from railtide.storage.scratch import scratch_folder
-from railtide.storage.tables import AppendLog, VersionedTable, partition_name
+from railtide.storage.tables import AppendLog, TableSet, VersionedTable, partition_name
 
 # How the input tables that jobs add to are partitioned. The others are replaced whole.
 _PARTITIONING = {
-    "departures": ("day",),
+    "departures": ("day", "hour"),
     "training_rows": ("tempo", "service_day"),
     "feed_lines": ("feed_day", "feed_id"),
     "predictors": ("training_run",),
 }
 
+# The hour of the service day that a departure is filed under. A poll only ever concerns the next few.
+PASSAGE_HOUR: Sql = "pmod(coalesce(try_cast(substring_index(expected_passage_time, ':', 1) AS INT), 0), 100)"
+
+# What the registry holds, beyond the declared columns, about the models that this library trains.
+MODEL_DETAILS = {
+    "model_kind": "string",
+    "threshold_on": "string",
+    "feature_means": "array<double>",
+    "feature_deviations": "array<double>",
+    "model_path": "string",
+    "fingerprint": "string",
+}
+
 
 @dataclass(frozen=True)
 class Timetable:
@@ -60,11 +75,48 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current content of an input table."""
+        if name in TIMETABLE_TABLES:
+            return self._timetable_table(name, self._loaded_tables())
         return self._current(name).read()
 
     def timetable(self) -> Timetable:
-        """The current timetable."""
-        return Timetable(**{name: self.read(name) for name in TIMETABLE_TABLES})
+        """The current timetable, with all tables from the same load."""
+        loaded = self._loaded_tables()
+        return Timetable(**{name: self._timetable_table(name, loaded) for name in TIMETABLE_TABLES})
+
+    def timetable_with_origins(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Timetable tables whose rows also have the ``feed_day`` and ``feed_id`` they came from; null if imported."""
+        loaded, no_feed = self._loaded_tables(), {"feed_day": "date(NULL)", "feed_id": "bigint(NULL)"}
+        imported = {name: derive(self._stored(name).read(), **no_feed) for name in names if name not in loaded}
+        return {name: (imported | loaded)[name] for name in names}
+
+    def timetable_store(self) -> TableSet:
+        """Where loading feeds publishes the tables of ``timetable_with_origins``."""
+        return TableSet(self.spark, self.output.child("timetable"))
+
+    def feed_lines(self, downloads: Collection[str]) -> DataFrame:
+        """The lines of some of the ``downloads``."""
+        return self._current("feed_lines").read(downloads)
+
+    def downloads(self) -> dict[str, str]:
+        """The partition of every download, with a stamp that changes when it is imported again. No text is read."""
+        stamps = {}
+        if self.data.exists("feed_lines.parquet"):
+            lines = self.spark.read.schema(SCHEMAS["feed_lines"]).parquet(self.import_path("feed_lines"))
+            file = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)"
+            files = aggregate(lines, ["feed_day", "feed_id"], stamp=f"hex(xxhash64(sort_array(collect_set({file}))))")
+            stamps = {partition_name(feed_day=day, feed_id=feed): stamp for day, feed, stamp in files.collect()}
+        for folder in self._folders():
+            versions = VersionedTable(self.spark, folder.child("feed_lines")).versions()
+            stamps |= {download: version or "empty" for download, version in versions.items()}
+        return stamps
+
+    def stamp(self, *names: str) -> str:
+        """A text that changes whenever the timetable or one of the named input tables does."""
+        imports = [self.data.stamp(f"{name}.parquet") for name in (*TIMETABLE_TABLES, *names)]
+        paths = (folder.child(name) for folder in self._folders() for name in ("timetable", *names))
+        versions = [found for path in paths if (found := VersionedTable(self.spark, path).versions())]
+        return hashlib.sha256(repr((imports, versions)).encode()).hexdigest()[:16]
 
     def departures(self, days: DayRange) -> DataFrame:
         """The stored board estimates of some service days."""
@@ -94,6 +146,20 @@ class Warehouse:
         """An append-only table that only jobs fill."""
         return AppendLog(self.spark, self.output.child(name), key, partition_by)
 
+    def _folders(self) -> list[Folder]:
+        """Where jobs may have published, the one that counts last."""
+        return [self.data] if self._output is None or self._output.path == self.data.path else [self.data, self._output]
+
+    def _loaded_tables(self) -> dict[str, DataFrame]:
+        stores = (TableSet(self.spark, folder.child("timetable")) for folder in self._folders())
+        return {name: rows for store in stores for name, rows in store.read().items()}
+
+    def _timetable_table(self, name: str, loaded: dict[str, DataFrame]) -> DataFrame:
+        """In a timetable that was built from feeds alone, a table that none of them filled is empty."""
+        if name in loaded:
+            return select(loaded[name], *TIMETABLE_TABLES[name].columns)
+        return self._stored(name, must_exist=not loaded).read()
+
     def _current(self, name: str) -> VersionedTable:
         if self._output is not None and self._output.exists(name):
             return self.table(name)
@@ -127,7 +193,8 @@ def read_departures(table: VersionedTable, days: Collection[str]) -> DataFrame:
 def _with_bookkeeping(name: str, imported: DataFrame) -> DataFrame:
     """Give imported rows the columns that jobs keep beside the declared ones."""
     if name == "predictors":
-        return derive(imported, training_run="'imported'")
+        unknown = {column: f"CAST(NULL AS {kind})" for column, kind in MODEL_DETAILS.items()}
+        return derive(imported, **unknown, training_run="'imported'")
     if name == "departures":
         return derive(
             imported,
@@ -136,5 +203,6 @@ def _with_bookkeeping(name: str, imported: DataFrame) -> DataFrame:
             expected_ts="CAST(NULL AS TIMESTAMP_NTZ)",
             poll_id="CAST(NULL AS BIGINT)",
             day=day_text_of_key("day_train_num"),
+            hour=PASSAGE_HOUR,
         )
     return imported

@@ -4,25 +4,19 @@ None of them adds to a running total. Each recomputes the part of its table that
 a revised estimate leaves its old window and why a replayed batch counts nothing twice.
 """
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 
 from railtide.columns import BOARD_KEY
-from railtide.functions.clock import day_literal, wall_clock, window_start
-from railtide.models.live import predict_remaining_stops
-from railtide.network import DAY_START_HOUR, POLL_CYCLE_MINUTES, RECENT_SECONDS
+from railtide.functions.clock import window_start
+from railtide.network import POLL_CYCLE_MINUTES, RECENT_SECONDS
 from railtide.operators.estimates import delays_per_window
-from railtide.operators.features import needed_for_live_features
-from railtide.operators.matching import day_frame, match_entries, match_targets
-from railtide.operators.schedule import scheduled_stops
-from railtide.periods import DayRange, service_time_on
+from railtide.periods import as_day
 from railtide.relational import aggregate, derive, select
-from railtide.sources.boards import estimates_of, without_repeats
-from railtide.sources.warehouse import Warehouse, departure_partitions
-from railtide.storage.scratch import staged
-from railtide.storage.tables import partitions_of
+from railtide.sources.boards import without_repeats
+from railtide.sources.warehouse import Warehouse
+from railtide.storage.tables import gathered, partition_values, partitions_of
 from railtide.streaming.ingest import REQUEST_HOUR, Departures, with_request_hour
+from railtide.streaming.schedules import StoredSchedules
 
 
 class PollHealth:
@@ -65,54 +59,24 @@ class LineDelays:
 
     _SCHEMA = """
         line string, window_start timestamp_ntz, observations bigint, mean_delay double, max_delay bigint,
-        day string
+        day string, hour int
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self._estimates = Departures(warehouse.fork("departures", "line_delays/estimates", empty=True))
-        self._figures = warehouse.result("line_delays/figures", ["day"], schema=self._SCHEMA)
+        self._estimates = warehouse.fork("departures", "line_delays/estimates", empty=True)
+        self._schedules = StoredSchedules(warehouse, "line_delays")
+        self._figures = warehouse.result("line_delays/figures", self._estimates.partition_by, schema=self._SCHEMA)
 
     def add(self, boards: DataFrame) -> None:
-        """Upsert the batch's estimates, then recompute their service days against the current timetable."""
-        if days := self._estimates.upsert(estimates_of(boards)):
-            timetable = self._warehouse.timetable()
-            entries = self._estimates.of_days(days).select(*BOARD_KEY, "day", "expected_ts")
-            matches = match_entries(entries, match_targets(timetable), timetable).where("runs")
-            figures = delays_per_window(matches, minutes=RECENT_SECONDS // 60)
-            self._figures.replace_partitions(figures, departure_partitions(days))
+        """Upsert the batch's estimates, then recount the hours whose estimates are newer than their figures."""
+        Departures(self._estimates).add(boards)
+        counted = self._figures.notes()
+        if hours := {hour: at for hour, at in self._estimates.versions().items() if counted.get(hour) != at}:
+            schedule = self._schedules.of({as_day(partition_values(hour)["day"]) for hour in hours})
+            entries = self._estimates.read(hours).select(*BOARD_KEY, "day", "hour", "expected_ts")
+            figures = delays_per_window(entries.join(schedule, list(BOARD_KEY)), minutes=RECENT_SECONDS // 60)
+            self._figures.replace_partitions(gathered(figures, self._figures.partition_by), hours, notes=hours)
 
     def read(self) -> DataFrame:
         """The figures so far."""
-        return self._figures.read().drop("day")
-
-
-class LivePredictions:
-    """The predictions for one instant, from the stored departures and the polls made by that instant."""
-
-    def __init__(self, warehouse: Warehouse, at: datetime) -> None:
-        self._warehouse = warehouse
-        self._at = at
-        self._day = (at - timedelta(hours=DAY_START_HOUR)).date()
-        self.name = f"live_predictions/{at:%Y%m%dT%H%M%S}"
-        self._departures = Departures(warehouse.fork("departures", f"{self.name}/departures"))
-        self._predictions = warehouse.result(f"{self.name}/predictions")
-
-    def add(self, boards: DataFrame) -> None:
-        """Upsert the batch's estimates for the instant's service day, and predict again if there were any."""
-        in_time = boards.where(f"request_ts <= {wall_clock(self._at)}")
-        if self._departures.upsert(estimates_of(in_time).where(f"expected_passage_day = {day_literal(self._day)}")):
-            self._refresh()
-
-    def read(self) -> DataFrame:
-        """The predictions so far; before any poll, those that the stored departures give."""
-        if not self._predictions.exists():
-            self._refresh()
-        return self._predictions.read()
-
-    def _refresh(self) -> None:
-        schedule = scheduled_stops(self._warehouse.timetable(), DayRange.of(self._day))
-        frame = day_frame(schedule, self._departures.of_days([f"{self._day:%Y%m%d}"]))
-        registry, service_time = self._warehouse.read("predictors"), service_time_on(self._day, self._at)
-        with staged(needed_for_live_features(frame, service_time), "live-frame") as written:
-            self._predictions.replace(predict_remaining_stops(written, registry, service_time))
+        return self._figures.read().drop("day", "hour")

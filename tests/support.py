@@ -114,6 +114,10 @@ def rows_of(frame, *columns):
     return [value for (value,) in rows] if len(columns) == 1 else rows
 
 
+def files_in(folder):
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

@@ -24,6 +24,8 @@ def test_options_follow_the_signatures():
     assert "start" not in options
     assert options_of("stop_times_filter", "data", "--line", "")["line"] is None
     assert options_of("services_on_day", "data", "--no-respect-weekdays")["respect_weekdays"] is False
+    kinds = options_of("register_and_serve_models", "data", "--kinds", "C=custom,H=linear")["kinds"]
+    assert kinds == {"C": "custom", "H": "linear"}
     selection = options_of("regression_scores", "data", "--selection", "20170101:20170131")["selection"]
     assert selection.days == DayRange.of("20170101", "20170131")
 

@@ -1,15 +1,17 @@
+import json
 from datetime import date, datetime
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 
 from railtide.columns import MODEL_FEATURES, SNAPSHOT_STOP
 from railtide.models.least_squares import LinearSpec, fit_line_models
-from railtide.models.pipelines import PipelineStore
+from railtide.models.pipelines import PipelineSpec
 from railtide.models.preprocessing import standardize
-from railtide.models.registry import with_predictions
+from railtide.models.registry import models_in_service, with_predictions
 from railtide.models.selection import with_split
 from railtide.plans import predictions, training, training_sets
 from railtide.relational import derive, small_frame
@@ -149,8 +151,8 @@ def test_any_regressor_is_saved_with_its_features(spark, network, output_dir):
     predicted = training.train_custom_regressor(spark, network.write(), output_dir=output_dir, **options)
     assert set(rows_of(predicted, "line")) == {"C"}
     assert predicted.where("is_test").selectExpr("avg(abs(label - predicted_delay))").first()[0] < 30
-    saved = PipelineStore(spark, f"{output_dir}/line_pipelines").load()
-    assert saved["C"].stages[0].getInputCols() == ["sequence_diff"]
+    saved = models_in_service(Warehouse(spark, network.write(), output_dir).read("predictors"))["C"]
+    assert PipelineModel.load(saved["model_path"]).stages[0].getInputCols() == saved["features"] == ["sequence_diff"]
 
 
 def test_features_can_be_scaled_and_expanded_for_a_regressor(spark, network):
@@ -212,15 +214,79 @@ def test_new_models_are_the_latest_and_are_registered_once(spark, network):
     assert rows_of(predictions.latest_model(spark, data_dir), "model_id") == [43]
 
 
+def test_retraining_on_the_same_rows_undoes_an_experiment(spark, network):
+    add_examples(network, "C", 80, lambda row: row["last_observed_delay"])
+    data_dir = network.write()
+
+    def nightly():
+        return training.nightly_rebuild_and_retrain(spark, data_dir, **ONE_DAY, output_dir=data_dir).first().model_id
+
+    assert nightly() == 1
+    training.train_line_models(spark, data_dir, last_delay_threshold=10, output_dir=data_dir)
+    experiment = models_in_service(Warehouse(spark, data_dir).read("predictors"))["C"]
+    assert (experiment["threshold_on"], experiment["delay_threshold"]) == ("last_observed_delay", 10)
+    scores = json.loads(experiment["score_description"])
+    large = [row for row in network.tables["training_rows"] if row["last_observed_delay"] >= 10]
+    assert (scores["n_rows"], scores["n_large"], scores["naive_mae_small"]) == (80, len(large), 0)
+    assert nightly() == 3
+    assert rows_of(predictions.latest_model(spark, data_dir), "model_id") == [3]
+
+
+def test_the_nightly_chain_learns_from_a_new_day_outside_the_usual_range(spark, network):
+    add_examples(network, "C", 40, lambda row: row["last_observed_delay"])
+    network.trip(1, ["11:30:00", "11:50:00"])
+    network.trip(2, ["11:50:00", "12:10:00"])
+    network.seen(1, ["11:30:00", "11:51:00"], day="20170816")
+    network.seen(2, ["11:52:00", "12:13:00"], day="20170816")
+    models = training.nightly_rebuild_and_retrain(spark, network.write(), start="20170816", end="20170816")
+    assert rows_of(models, "n_rows", "n_new_rows", "last_day") == [(41, 1, date(2017, 8, 16))]
+
+
+def test_every_kind_of_model_is_registered_and_serves_saved_rows_and_live_trips(spark, network):
+    labels = {
+        "C": lambda row: 600 * (row["sequence_diff"] > 20),
+        "H": lambda row: row["sequence_diff"] * row["last_observed_delay"],
+        "D": lambda row: max(40 * row["sequence_diff"], 560),
+    }
+    for train, (line, label) in enumerate(labels.items()):
+        add_examples(network, line, 300, label)
+        network.trip(train, ["11:50:00", "12:50:00"], line=line, sequences=[0, 30])
+        network.seen(train, ["11:50:20"])
+        network.trip(10 + train, {1: "11:55:00"}, line=line)
+        network.seen(10 + train, {1: "11:55:05"})
+    add_examples(network, "J", 29, lambda row: 0, last_observed_delay=700)
+    network.tables["training_rows"][0]["sequence_diff"] = None
+    network.tables["training_rows"][300]["line_station_median_delay"] = float("inf")
+    network.add("predictors", model_id=7, line="J", features=[], coefficients=[], intercept=5.0)
+    data_dir = network.write()
+
+    tree = PipelineSpec(DecisionTreeRegressor(maxBins=64), features=["sequence_diff"])
+    kinds = {"C": tree, "H": "polynomial", "D": "large_label", "J": "large_last_observed_delay"}
+    served = training.register_and_serve_models(spark, data_dir, kinds=kinds, output_dir=data_dir).toArrow().to_pandas()
+    described = served.drop_duplicates("line").set_index("line").sort_index()
+    assert described.model_id.tolist() == [8, 9, 10, 7]
+    assert described.model_kind.tolist() == ["custom", "large_label", "polynomial", None]
+    assert described.model_mae[["C", "H"]].tolist() == pytest.approx([0, 0], abs=1e-6)
+    assert described.model_mae_large["D"] == pytest.approx(0, abs=1e-6)
+    assert described.model_mae_small["D"] > described.model_mae["D"] > 0
+    assert described.model_mae_large.drop("D").isna().all()
+    incomplete = served[served.predicted_delay.isna()]
+    assert sorted(incomplete.line) == ["C", "H"] and incomplete.is_test.isna().all()
+
+    live = rows_of(predictions.trip_predictions(spark, data_dir, **ONE_DAY), "line", "predicted_delay")
+    assert dict(live) == pytest.approx({"C": 600, "D": 40 * 30, "H": 30 * 20})
+
+
 def test_the_nightly_chain_can_be_repeated(spark, small_data, output_dir):
+    week = {"start": "20170213", "end": "20170219"}
     first, second = (
-        training.nightly_rebuild_and_retrain(spark, small_data, output_dir=output_dir).orderBy("line").collect()
+        training.nightly_rebuild_and_retrain(spark, small_data, **week, output_dir=output_dir).orderBy("line").collect()
         for _ in range(2)
     )
     assert first and first == second
 
     before, after = Warehouse(spark, small_data), Warehouse(spark, small_data, output_dir)
-    built = training_sets.training_set_backfill(spark, small_data)
+    built = training_sets.training_set_backfill(spark, small_data, **week)
     assert after.read("training_rows").count() == before.read("training_rows").count() + built.count()
     assert after.read("predictors").count() == before.read("predictors").count() + len(first)
 

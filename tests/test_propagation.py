@@ -1,13 +1,15 @@
 import random
 from datetime import date
 
+import numpy as np
 import pytest
 
+from railtide.operators import stop_order
 from railtide.operators.propagation import trains_ahead
 from railtide.operators.stop_order import order_stops
 from railtide.plans import delays, exploration, predictions
 from railtide.relational import small_frame
-from tests.support import ONE_DAY, rows_of, stop_id
+from tests.support import ONE_DAY, assert_same_rows, rows_of, stop_id
 
 
 @pytest.mark.parametrize(("busy_platform_stops", "seconds_apart"), [(1000, 1), (0, 100), (20, 10)])
@@ -63,14 +65,57 @@ def test_only_a_section_that_passes_delay_on_scores(spark, network):
 
     scores = delays.section_blocking_score(spark, network.write(), **ONE_DAY).drop("to_stop_id", "mean_headway")
     assert rows_of(scores) == [
-        (stop_id(0), 6, 5, 1, 120.0, 420.0, (420 - 120) / (5 + 10)),
-        (stop_id(2), 6, 5, 1, 120.0, 0.0, 0.0),
-        (stop_id(4), 1, 0, 0, 60.0, None, 0.0),
+        (stop_id(0), 6, 5, 1, 0.0, 420.0, 420 / (5 + 10)),
+        (stop_id(2), 6, 5, 1, 0.0, 0.0, 0.0),
+        (stop_id(4), 1, 0, 0, None, None, 0.0),
         (stop_id(5), 1, 0, 0, None, None, 0.0),
         (stop_id(6), 1, 0, 0, None, None, 0.0),
     ]
 
 
+def clock(seconds):
+    return f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+
+
+def test_a_section_where_every_follower_is_held_for_hours_scores(spark, network):
+    """Five trains queue behind one that is stuck. A later one gains time behind a train that was not seen."""
+    for train in range(8):
+        due = 8 * 3600 + 300 * train + 30_000 * (train > 5)
+        network.trip(train, [clock(due), clock(due + 600)])
+        if train != 6:
+            network.seen(train, [clock(due), clock(due + 600 + (12_000 if train < 6 else 900))])
+    scores = delays.section_blocking_score(spark, network.write(), **ONE_DAY)
+    columns = ("followers", "pressed_followers", "free_gain", "pressed_gain", "blocking_score")
+    assert rows_of(scores, *columns) == [(5, 5, None, 12_000.0, 12_000 * 5 / (5 + 10))]
+
+
+def test_the_blocking_forecast_equals_least_squares_on_hand_computed_exposures(spark, network):
+    """Each day the second train is close behind the first and gains 300 s; the section scores 300 / (3 + 10)."""
+    delays_by_day = {
+        "20170215": [(600, 630), (0, 300), (60, 60), (120, 120)],
+        "20170216": [(500, 520), (30, 340), (20_000, 20_100), None],
+    }
+    for train, due in enumerate((28_800, 29_100, 36_000, 43_200)):
+        for line, first in (("C", 0), ("D", 2)):
+            due += 3600 * train * (line == "D")
+            network.trip(train + 10 * first, {first: clock(due), first + 1: clock(due + 600)}, line=line)
+            for day, seen in delays_by_day.items():
+                if seen[train] and (line, day) != ("D", "20170216"):
+                    times = {first: clock(due + seen[train][0]), first + 1: clock(due + 600 + seen[train][1])}
+                    network.seen(train + 10 * first, times, day)
+
+    def error(columns):
+        train, test = (
+            np.array([(1, pair[0], 300 / 13 * (place == 1), pair[1]) for place, pair in enumerate(seen) if pair])
+            for seen in delays_by_day.values()
+        )
+        return np.abs(test[:, :columns] @ np.linalg.lstsq(train[:, :columns], train[:, 3])[0] - test[:, 3]).mean()
+
+    days = {"train_start": "20170215", "train_end": "20170215", "test_start": "20170216", "test_end": "20170216"}
+    expected = [("C", 4, 3, error(2), error(3), (20 + 310 + 100) / 3), ("D", 4, 0, None, None, None)]
+    assert_same_rows(rows_of(predictions.blocking_forecast_backtest(spark, network.write(), **days)), expected)
+
+
 @pytest.mark.parametrize(("intercept", "slope"), [(10, 1), (10, 0), (5, -1), (0, 0.5), (-3, 2)])
 def test_delay_is_rolled_forward_with_the_model_of_earlier_days(spark, network, intercept, slope):
     for train, delay in enumerate((0, 4)):
@@ -120,6 +165,16 @@ def test_stop_order_agrees_with_relaxing_all_links(spark, max_links_per_task):
     assert rows_of(order_stops(frame, max_links_per_task)) == expected
 
 
+def test_a_thousand_stops_with_expresses_take_few_passes_across_the_cluster(spark, monkeypatch):
+    bypass, passes = stop_order._bypass_stops, []
+    monkeypatch.setattr(stop_order, "_bypass_stops", lambda links: passes.append(links) or bypass(links))
+    links = [(None, "0"), *((str(stop - step), str(stop)) for step in (1, 100) for stop in range(step, 1000, step))]
+    frame = spark.createDataFrame(links, "previous_stop_id string, stop_id string")
+    ordered = order_stops(frame.selectExpr("'R' AS route_id", "0 AS direction_id", "*"), max_links_per_task=10)
+    assert dict(rows_of(ordered, "stop_id", "stop_position")) == {str(stop): stop for stop in range(1000)}
+    assert len(passes) <= 15
+
+
 def test_express_and_short_trips_merge_into_one_order(spark, network):
     network.trip(1, {0: "8:00:00", 3: "10:00:00"})
     network.trip(2, {0: "9:00:00", 1: "9:10:00", 9: "nan"})

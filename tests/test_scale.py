@@ -1,13 +1,16 @@
 """The properties that let the jobs grow: exact statistics without buffers, pushdown, and balanced joins."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from railtide.operators.schedule import timed_stops
 from railtide.plans import boards, delays, predictions, training
 from railtide.quantiles import delay_histogram, delay_statistics, exact_quantile
 from railtide.relational import aggregate, join_back, small_frame, top_per_key
+from railtide.sources.warehouse import Warehouse
 from tests.support import rows_of, session_settings
 
 
@@ -66,3 +69,21 @@ def test_core_jobs_use_neither_python_nor_all_pairs(spark, small_data, capsys, q
 
 def test_a_payload_is_parsed_once(spark, small_data, capsys):
     assert plan_of(boards.board_normalize(spark, small_data).where("miss = 'ZEUS'"), capsys).count("from_xml") == 1
+
+
+def test_the_hub_is_split_when_stop_times_meet_their_stops(spark, network, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    calls = ("string(id DIV 2) AS trip_id", "string(id % 2 * id) AS stop_id", "'8:00:00' AS departure_time")
+    timetable = replace(
+        Warehouse(spark, network.write()).timetable(),
+        stop_times=spark.range(60_000, numPartitions=8).selectExpr(*calls, "'0' AS stop_sequence"),
+        stops=spark.range(60_000).selectExpr("string(id) AS stop_id", "'Station' AS stop_name"),
+    )
+    with session_settings(spark, settings):
+        stops = timed_stops(timetable)
+        assert len(stops.collect()) == 60_000
+        assert "skew=true" in plan_of(stops, capsys)

@@ -84,8 +84,9 @@ def test_a_rerun_replaces_its_day_only(spark, two_days, output_dir):
 
     tuesday, wednesday = date(2017, 2, 14), date(2017, 2, 15)
     february = {"start": "20170201", "end": "20170228"}
+    thursday_morning = {"run_time": "2017-02-16 04:00", "output_dir": output_dir}
     training_sets.training_set_backfill(spark, two_days.write(), **february, output_dir=output_dir)
-    training_sets.daily_training_set(spark, two_days.write(), tempo=60, output_dir=output_dir)
+    training_sets.daily_training_set(spark, two_days.write(), tempo=60, **thursday_morning)
     assert saved() == ([(30, tuesday, 180), (30, wednesday, 180), (60, wednesday, 180)], [(tuesday, 4), (wednesday, 4)])
 
     for day_frames in (False, True):
@@ -93,7 +94,7 @@ def test_a_rerun_replaces_its_day_only(spark, two_days, output_dir):
         assert set(rows_of(in_range, "service_day")) == {wednesday}
 
     two_days.tables["departures"].clear()
-    assert training_sets.daily_training_set(spark, two_days.write(), output_dir=output_dir).isEmpty()
+    assert training_sets.daily_training_set(spark, two_days.write(), **thursday_morning).isEmpty()
     assert saved() == ([(30, tuesday, 180), (60, wednesday, 180)], [(tuesday, 4)])
 
 
@@ -112,8 +113,22 @@ def test_dataset_options(spark, two_days, output_dir):
         assert rows_of(dataset, "stop_id") == [stop_id(1), stop_id(2), stop_id(3)]
 
 
+def test_datasets_of_other_days_stay(spark, two_days, output_dir):
+    for day in ("20170214", "20170215", "20170215"):
+        saved = training_sets.predictable_datasets(spark, two_days.write(), start=day, end=day, output_dir=output_dir)
+    assert rows_of(saved, "service_day") == [date(2017, 2, 15)]
+    labels = Warehouse(spark, two_days.write(), output_dir).result("datasets/labels").read()
+    assert rows_of(labels, "service_day") == [date(2017, 2, 14), date(2017, 2, 15)]
+
+
+def test_the_free_grid_follows_a_night_train_to_its_end(spark, network):
+    network.trip(1, ["26:30:00", "29:30:00"])
+    times = rows_of(snapshots.snapshot_grid_features(spark, network.write(), **ONE_DAY), "snapshot_ts")
+    assert times == [at(time, "2017-02-16") for time in ("03:00", "04:00", "05:00")]
+
+
 def test_bad_arguments_fail_before_any_work(spark, small_data):
     with pytest.raises(ValueError):
         training_sets.predictable_datasets(spark, small_data, level=3)
     with pytest.raises(ValueError):
-        training_sets.training_set_backfill(spark, small_data, start="20170231")
+        training_sets.training_set_backfill(spark, small_data, start="20170231", end="20170301")

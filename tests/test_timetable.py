@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from railtide.operators.listings import first_page, list_services
+from railtide.operators.listings import first_page
 from railtide.operators.matching import look_up_departures
 from railtide.operators.records import flatten
 from railtide.plans import delays, exploration, timetable
@@ -10,8 +10,6 @@ from railtide.relational import small_frame
 from railtide.sources.warehouse import Warehouse
 from tests.support import DAY, ONE_DAY, at, rows_of, session_settings, station_id, stop_id, trip_id
 
-NO_FILTER = dict.fromkeys(("line", "station_code", "departs_from", "departs_until"))
-
 
 def test_calendar_rules(spark, network):
     network.service("one day", start=DAY, end=DAY)
@@ -29,9 +27,20 @@ def test_calendar_rules(spark, network):
     assert rows_of(timetable.services_on_day(spark, data_dir, **ONE_DAY), "service_id") == running
     any_weekday = timetable.services_on_day(spark, data_dir, **ONE_DAY, respect_weekdays=False)
     assert rows_of(any_weekday, "service_id") == [*running, "weekend"]
-    stored = Warehouse(spark, data_dir).timetable()
-    assert rows_of(list_services(stored, DAY), "service_id") == running
-    assert list_services(stored).count() == 7
+    only_ids = timetable.service_listing(spark, data_dir, day=DAY, running_only=True, level=0)
+    assert rows_of(only_ids) == [(service, True) for service in running]
+
+
+def test_services_are_listed_with_and_without_a_day(spark, network):
+    network.service("unreadable", flags=["1", None, "1", "x", "0", "0", "0"], start="20170231")
+    network.add("calendar_dates", service_id="no calendar", exception_date=DAY, exception_type="1")
+    data_dir, year = network.write(), (date(2017, 1, 1), date(2017, 12, 31))
+    daily, unreadable = ("daily", *"1111111", *year), ("unreadable", "1", None, *"1x000", None, year[1])
+    assert rows_of(timetable.service_listing(spark, data_dir)) == [daily, unreadable]
+    assert rows_of(timetable.service_listing(spark, data_dir, day=DAY)) == [(*daily, True), (*unreadable, False)]
+    for options in ({"day": "20170231"}, {"running_only": True}):
+        with pytest.raises(ValueError):
+            timetable.service_listing(spark, data_dir, **options)
 
 
 @pytest.fixture
@@ -66,7 +75,7 @@ def test_active_trips(spark, three_trips, begun_by, not_arrived_at, trains):
     ],
 )
 def test_stop_time_filters_combine(spark, three_trips, conditions, times):
-    found = timetable.stop_times_filter(spark, three_trips, **NO_FILTER | conditions)
+    found = timetable.stop_times_filter(spark, three_trips, **conditions)
     assert set(rows_of(found, "departure_time")) == times
 
 
@@ -184,9 +193,10 @@ def test_section_runs_can_be_chosen_by_station(spark, network):
 
 
 def test_trajectories_are_exported_by_line_and_day(spark, three_trips, output_dir):
-    exploration.trip_trajectories(spark, three_trips, **ONE_DAY, output_dir=output_dir)
+    for day in ("20170208", DAY, DAY):
+        exploration.trip_trajectories(spark, three_trips, start=day, end=day, output_dir=output_dir)
     folders = Warehouse(spark, three_trips, output_dir).result("trajectories").locations()
-    assert sorted(folders) == [f"line_name={line}/service_day=2017-02-15" for line in "CD"]
+    assert sorted(folders) == [f"line_name={line}/service_day=2017-02-{day}" for line in "CD" for day in ("08", 15)]
     begin, end = 1487138700, 1487156400
     stops = [{"stop_id": stop_id(0), "time": begin}, {"stop_id": stop_id(1), "time": end}]
     record = spark.read.json(folders["line_name=C/service_day=2017-02-15"]).first().asDict(recursive=True)
