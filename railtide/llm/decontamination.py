@@ -47,7 +47,8 @@ def find_contamination(
     openings = aggregate(windows, ["opening"], sizes="collect_set(size)")
 
     words = select(docs, document=_DOCUMENT, words=_WORDS).selectExpr("*", "posexplode_outer(words) AS (start, word)")
-    words = select(words, "document", "start", opening="xxhash64(word)", ahead=f"slice(words, start + 1, {window_words:d})")
+    ahead = f"slice(words, start + 1, {window_words:d})"
+    words = select(words, "document", "start", opening="xxhash64(word)", ahead=ahead)
     tried = select(words.join(as_set(openings), "opening"), "document", "start", "ahead", size="explode(sizes)")
     tried = select(tried, "document", "start", phrase="slice(ahead, 1, size)")
     hashes = select(windows, content="xxhash64(phrase)").distinct()
@@ -63,8 +64,9 @@ def find_contamination(
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
     hits = select(verified, **{key: "document", found: f"struct({places} AS places, item_ids)"})
     no_items = f"cast(array() AS {verified.schema['item_ids'].dataType.simpleString()})"
+    counted = derive(docs, **{key: _DOCUMENT}, n_words=f"bigint(coalesce(regexp_count(text, {_WORD}), 0))")
     return derive(
-        derive(docs, **{key: _DOCUMENT}, n_words=f"bigint(coalesce(regexp_count(text, {_WORD}), 0))").join(hits, key, "left"),
+        counted.join(hits, key, "left"),
         hit_words=f"coalesce({found}.places, cast(array() AS array<int>))",
         n_hit=f"bigint(coalesce(array_size({found}.places), 0))",
         item_ids=f"coalesce({found}.item_ids, {no_items})",
@@ -85,8 +87,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = evaluate_once(benchmark.select("item_id", "text"), words=_WORDS).where("array_size(words) > 0")
     items = derive(items, size=f"least(array_size(words), {window_words:d})")
     starts = select(items, "item_id", "words", "size", start="explode(sequence(0, array_size(words) - size))")
-    windows = select(starts, "item_id", "size", phrase="slice(words, start + 1, size)", opening="xxhash64(words[start])")
-    return windows.distinct()
+    windows = select(starts, "item_id", "size", phrase="slice(words, start + 1, size)").distinct()
+    return derive(windows, opening="xxhash64(phrase[0])")
 
 
 def _without_words(text: Sql, places: Sql) -> Sql:

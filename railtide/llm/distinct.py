@@ -40,9 +40,8 @@ class DistinctTexts:
     def __init__(self, docs: DataFrame, summary: Column, space: Workspace) -> None:
         self._docs = docs
         rows = docs.select("doc_id", _digest().alias("digest"), salt_of("doc_id").alias("salt"), summary.alias("found"))
-        texts = aggregate(
-            rows, ["digest"], doc_id="min(doc_id)", n_copies="count(*)", salts="collect_set(salt)", summary="first(found)"
-        )
+        copies = {"doc_id": "min(doc_id)", "n_copies": "count(*)", "salts": "collect_set(salt)"}
+        texts = aggregate(rows, ["digest"], **copies, summary="first(found)")
         self.table = space.save(derive(texts, text_id="monotonically_increasing_id()"), "texts")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -69,7 +68,8 @@ class DistinctTexts:
         docs = self._docs.withColumns({digest: _digest(), salt: salt_of("doc_id")}).withColumn(first, place == 1)
         is_first = F.col(first) & F.col("doc_id").eqNullSafe(F.col(result)["doc_id"])
         joined = docs.join(never_broadcast(spread), [digest, salt], "left")
-        return joined.withColumn(result, F.col(result).withField("is_first", is_first)).drop(digest, salt, first), result
+        marked = joined.withColumn(result, F.col(result).withField("is_first", is_first))
+        return marked.drop(digest, salt, first), result
 
 
 def _digest() -> Column:

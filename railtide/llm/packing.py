@@ -17,7 +17,7 @@ from railtide.llm.workspace import Workspace
 from railtide.relational import aggregate, derive, number_rows, select
 
 # What a sequence costs to train on, in tokens: a fixed overhead, its length, and attention's share, which is quadratic.
-SEQUENCE_COSTS = MappingProxyType({length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)})
+SEQUENCE_COSTS = MappingProxyType({size: 128 + size + size**2 / 32768 for size in (512, 1024, 2048, 4096, 8192)})
 
 _PLACEMENT = "sequence_id long, sequence_length long, sequence_offset long"
 

@@ -22,7 +22,7 @@ from railtide.storage.scratch import materialize
 PARAGRAPH_MINHASH = MinHash.tuned(threshold=0.75, max_hashes=130, miss_rate=1e-3)
 
 # Start and stop count words.
-_PARAGRAPHS = "array<struct<start: int, stop: int, buckets: array<bigint>>>"
+_SUMMARY = f"paragraphs array<struct<start: int, stop: int, buckets: array<bigint>>>, stretches {STRETCHES}"
 _CUT = "kept_text string, removed_spans array<struct<start: int, stop: int>>, n_removed_words long"
 
 
@@ -44,7 +44,7 @@ def remove_repeated_paragraphs(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    summarize = text_function(partial(_summarize, minhash, min_words), f"paragraphs {_PARAGRAPHS}, stretches {STRETCHES}")
+    summarize = text_function(partial(_summarize, minhash, min_words), _SUMMARY)
     with Workspace(docs.sparkSession) as space:
         texts = DistinctTexts(docs, summarize(utf8()), space)
         paragraphs = texts.table.selectExpr("text_id", "inline(summary.paragraphs)")

@@ -101,8 +101,7 @@ def _with_vectors(sample: DataFrame) -> DataFrame:
                     "indices": Ragged(indices[by_row], offsets).to_lists(),
                     "values": Ragged(np.concatenate((words.values, characters.values))[by_row], offsets).to_lists(),
                 }
-                features = pa.record_batch(vectors).to_struct_array()
-                yield to_batch({"label": rows["label"], "calibrates": rows["calibrates"], "features": features}, declared)
+                yield to_batch(rows.append_column("features", pa.record_batch(vectors).to_struct_array()), declared)
 
     return sample.mapInArrow(vectorize, schema)
 

@@ -32,6 +32,7 @@ from railtide.relational import aggregate, derive, select, union_all
 from railtide.storage.scratch import materialize
 
 _PIECES = "bucket long, piece binary, lead int, copies long, text_id long, start int, crowded boolean"
+_RUNS = "text_id long, start int, stop int"
 _CUT = "kept_bytes binary, removed_spans array<struct<start: int, stop: int>>, n_removed long"
 _SPLIT_WAYS = 5
 
@@ -59,7 +60,7 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 200, bucket_
         shared = space.save(shared_stretches(texts.table), "shared-stretches")
         pieces = space.save(_pieces(texts.fetch(shared), min_bytes, bucket_pieces), "pieces")
         pieces = _in_bounded_buckets(pieces, min_bytes, bucket_pieces, space).drop("lead", "crowded")
-        runs = map_groups(pieces, "bucket", "piece", partial(_unique_runs, min_bytes), "text_id long, start int, stop int")
+        runs = map_groups(pieces, "bucket", "piece", partial(_unique_runs, min_bytes), _RUNS)
         unique = aggregate(runs, ["text_id"], unique="collect_list(struct(start, stop))")
         findings = select(shared, "text_id", candidates="transform(stretches, each -> struct(each.start, each.stop))")
         results = texts.addressed(findings.join(unique, "text_id", "left")).drop("summary", "text_id")
@@ -125,7 +126,8 @@ def _split(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
         piece=f"substring(piece, lead - far + 1, far - near + {min_bytes})",
         start="start + lead - far",
     ).withColumnRenamed("far", "lead")
-    return aggregate(finer, ["bucket", "piece", "lead"], copies="sum(copies)", text_id="min(text_id)", start="min(start)")
+    owner = {"text_id": "min(text_id)", "start": "min(start)"}
+    return aggregate(finer, ["bucket", "piece", "lead"], copies="sum(copies)", **owner)
 
 
 def _summarize(min_bytes: int, texts: pa.Array) -> Columns:
@@ -155,8 +157,8 @@ def _unique_runs(min_bytes: int, batch: pa.RecordBatch, buckets: np.ndarray) ->
 
 def _cut(min_bytes: int, column: pa.Array, copied: pa.Array, candidates: pa.Array, unique: pa.Array) -> Columns:
     texts = Ragged.of_bytes(column)
-    sorted_ones, alone = texts.read_spans(candidates), texts.read_spans(unique)
-    repeats = texts.runs(texts.covered(sorted_ones.starts, sorted_ones.stops) & ~texts.covered(alone.starts, alone.stops))
+    shared, alone = texts.read_spans(candidates), texts.read_spans(unique)
+    repeats = texts.runs(texts.covered(shared.starts, shared.stops) & ~texts.covered(alone.starts, alone.stops))
     removed = texts.covered(repeats.starts, repeats.stops + min_bytes - 1)
     removed |= np.repeat(copied.to_numpy(zero_copy_only=False) & (texts.lengths >= min_bytes), texts.lengths)
     kept = texts.where(~removed)
