@@ -2,6 +2,7 @@
 
 Operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise, it returns every input row with
 columns of its own added; an input column that has one of those names is replaced, and all others pass through.
+Those that compare documents read their input more than once, so give them a saved table and not a long plan.
 """
 
 import sys

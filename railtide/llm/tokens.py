@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from railtide.llm.batches import Columns, decoded, text_function, utf8, with_fields
-from railtide.llm.byte_pairs import BytePairs
+from railtide.llm.byte_pairs import BytePairs, load_byte_pairs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -36,7 +36,7 @@ def _apply(
     docs: DataFrame, tokenizer: str | None, schema: str, work: Callable[[BytePairs, list[str]], Columns]
 ) -> DataFrame:
     path = tokenizer or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    arrays = docs.sparkSession.sparkContext.broadcast(vars(BytePairs.load(path)))
+    arrays = docs.sparkSession.sparkContext.broadcast(vars(load_byte_pairs(path)))
 
     def tokenize(texts: pa.Array) -> Columns:
         return work(BytePairs(**arrays.value), decoded(texts))

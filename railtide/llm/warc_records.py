@@ -59,7 +59,7 @@ def info_record(first_record: bytes, captured: str) -> bytes:
 
 
 def read_pages(archive: bytes) -> Iterator[dict]:
-    """The responses and revisits of an archive, compressed or not. A damaged one raises ``ValueError``."""
+    """The responses and revisits of an archive, compressed or not. A damaged one is an error."""
     stream = io.BytesIO(archive)
     stream = gzip.GzipFile(fileobj=stream) if archive.startswith(b"\x1f\x8b") else stream
     for headers, block in _records(stream):

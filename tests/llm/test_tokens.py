@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from railtide.llm.byte_pairs import BytePairs
+from railtide.llm.byte_pairs import load_byte_pairs
 from railtide.llm.tokens import DEFAULT_TOKENIZER, count_tokens, encode_tokens
 from tests.llm.samples import awkward_rows, checked_rows, documents
 
@@ -26,7 +26,7 @@ def library(folder):
 
 @pytest.fixture(scope="module")
 def pairs(folder):
-    return BytePairs.load(str(folder / DEFAULT_TOKENIZER))
+    return load_byte_pairs(str(folder / DEFAULT_TOKENIZER))
 
 
 def assert_same_tokens(pairs, library, texts):
@@ -57,4 +57,4 @@ def test_documents_get_the_tokens_of_the_library(spark, library):
 
 def test_another_kind_of_tokenizer_is_refused(folder):
     with pytest.raises(ValueError):
-        BytePairs.load(str(folder / "word_bpe_49k.json"))
+        load_byte_pairs(str(folder / "word_bpe_49k.json"))
