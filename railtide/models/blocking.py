@@ -46,8 +46,8 @@ def _fit_both(examples: DataFrame) -> DataFrame:
         **{f"mean_{name}": f"avg({name})" for name in "xey"},
         **{f"{name}_varies": f"min({name}) < max({name})" for name in "xe"},
         **{pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("xx", "xe", "xy", "ee", "ey")},
-    )
-    plain = derive(moments.where("x_varies"), plain_slope="try_divide(xy, xx)", left_over="ee - try_divide(xe * xe, xx)")
+    ).where("x_varies")
+    plain = derive(moments, plain_slope="try_divide(xy, xx)", left_over="ee - try_divide(xe * xe, xx)")
     is_unique = f"e_varies AND left_over > {_COLLINEAR_BELOW} * ee"
     both = derive(plain, exposure_slope=f"if({is_unique}, (ey - plain_slope * xe) / left_over, 0)")
     return derive(both, slope="plain_slope - exposure_slope * try_divide(xe, xx)")

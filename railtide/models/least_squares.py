@@ -86,8 +86,8 @@ class LineModels:
 
     def parameters(self, line: str) -> dict:
         """A line's model as the registry holds it: for unscaled features or, if polynomial, with its scaler."""
-        scaler, weights = self.scalers[line], self.weights[line]
-        means, deviations = ([scaler[f"{what}_{name}"] for name in self.spec.features] for what in ("mean", "deviation"))
+        scaler, weights, features = self.scalers[line], self.weights[line], self.spec.features
+        means, deviations = ([scaler[f"{what}_{name}"] for name in features] for what in ("mean", "deviation"))
         if self.spec.polynomial:
             scaling = {"feature_means": means, "feature_deviations": deviations}
             return {"coefficients": weights[1:].tolist(), "intercept": float(weights[0]), **scaling}

@@ -81,10 +81,11 @@ def register_models(registry: VersionedTable, models: Mapping[str, Model]) -> No
     if not models:
         return
     last_id, newest = registry.read().selectExpr("coalesce(max(model_id), 0)", "max(created_ts)").first()
-    run = f"from-{last_id + 1}"
-    shared = {"created_ts": max(filter(None, [newest, local_now()])), "library_version": __version__, "training_run": run}
+    run, created_ts = f"from-{last_id + 1}", max(filter(None, [newest, local_now()]))
+    shared = {"created_ts": created_ts, "library_version": __version__, "training_run": run}
     rows = [models[line] | shared | {"model_id": number} for number, line in enumerate(sorted(models), last_id + 1)]
-    registry.replace_partitions(small_frame(registry.spark, rows, _SCHEMA).coalesce(1), [partition_name(training_run=run)])
+    added = small_frame(registry.spark, rows, _SCHEMA).coalesce(1)
+    registry.replace_partitions(added, [partition_name(training_run=run)])
 
 
 def _is_sound(model: Model, available: Sequence[str]) -> bool:
@@ -97,8 +98,9 @@ def _is_sound(model: Model, available: Sequence[str]) -> bool:
 def _formula(model: Model) -> Sql:
     terms = [f"nanvl(double({name}), NULL)" for name in model["features"]]
     if model.get("feature_means"):
-        scalers = zip(model["features"], model["feature_means"], model["feature_deviations"])
-        scaled = [f"(double({name}) - {_number(mean)}) * {_number(spread and 1 / spread)}" for name, mean, spread in scalers]
+        factors = (1 / deviation if deviation else 0.0 for deviation in model["feature_deviations"])
+        scalers = zip(model["features"], model["feature_means"], factors)
+        scaled = [f"(double({name}) - {_number(mean)}) * {_number(factor)}" for name, mean, factor in scalers]
         terms = quadratic_terms(scaled)[1:]
     products = (f"{_number(coefficient)} * {term}" for coefficient, term in zip(model["coefficients"], terms))
     total = " + ".join([_number(model["intercept"]), *products])

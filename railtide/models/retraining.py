@@ -94,10 +94,13 @@ def _fit_least_squares(rows: DataFrame, spec: LinearSpec) -> dict[str, Model]:
     }
 
 
-def _fit_pipelines(rows: DataFrame, spec: PipelineSpec, serving: Mapping[str, Model], store: Folder) -> dict[str, Model]:
+def _fit_pipelines(
+    rows: DataFrame, spec: PipelineSpec, serving: Mapping[str, Model], store: Folder
+) -> dict[str, Model]:
     """Each pipeline is saved whole before any registry row names it. The lines are fitted side by side."""
-    with staged(rows.select(*SNAPSHOT_STOP, "line", "label", "is_test", *spec.features), "examples", ["line"]) as examples:
-        sizes = aggregate(examples, ["line"], n="count(*)", checksum=rows_checksum(spec.features), fit="any(NOT is_test)")
+    needed, checksum = (*SNAPSHOT_STOP, "line", "label", "is_test", *spec.features), rows_checksum(spec.features)
+    with staged(rows.select(*needed), "examples", ["line"]) as examples:
+        sizes = aggregate(examples, ["line"], n="count(*)", checksum=checksum, fit="any(NOT is_test)")
         enough = sizes.where(f"fit AND n >= {spec.min_rows:d}").drop("fit").collect()
 
         def fit(model: Model) -> Model:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtide.columns import RUN_STOP
+from railtide.columns import RUN, RUN_STOP
 from railtide.network import LOCAL_ZONE
 from railtide.operators import delays, diagrams, profiles, stations
 from railtide.operators.matching import day_frame
@@ -121,7 +121,7 @@ def timetable_pivot(
 ) -> DataFrame:
     """The trip-by-stop matrix of scheduled times for every route and day."""
     runs = diagrams.trajectories(Warehouse(spark, data_dir).timetable(), DayRange.of(start, end), zone)
-    return diagrams.stop_matrix(runs)
+    return diagrams.stop_matrix(materialize(runs.select(*RUN, "route_id", "stops"), "trajectories"))
 
 
 def route_section_trips(
@@ -138,7 +138,9 @@ def route_section_trips(
 
     They can be narrowed to those calling at all, or at any, of some stations of that itinerary.
     """
-    placed = diagrams.along_longest_itinerary(load_schedule(spark, data_dir, start, end), min_shared_stops)
+    needed = (*RUN_STOP, "line", "station_id", "stop_rank", "trip_stop_count", "scheduled_ts")
+    schedule = materialize(load_schedule(spark, data_dir, start, end).select(*needed), "schedule")
+    placed = diagrams.along_longest_itinerary(schedule, min_shared_stops)
     chosen = diagrams.runs_calling_at(placed, calling_at_all, calling_at_any)
     return chosen.select(*RUN_STOP, "line", "section_trip_id", "section_position", "scheduled_ts")
 

@@ -166,7 +166,7 @@ def blocking_forecast_backtest(
     test_end: Day = LAST_DAY,
     safe_gap_seconds: int = SAFE_GAP_SECONDS,
 ) -> DataFrame:
-    """Forecast each train's delay at its next stop with and without the blocking score, and score both on later days."""
+    """Forecast each train's delay at its next stop with and without the blocking score, on later days."""
     training, held_out = DayRange.of(train_start, train_end), DayRange.of(test_start, test_end)
     if held_out.first <= training.last:
         raise ValueError("the held-out days must come after the training days")

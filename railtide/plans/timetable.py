@@ -16,6 +16,7 @@ from railtide.plans.defaults import CLOCK_CHANGE_DAY, FIRST_DAY, LAST_DAY, NOON,
 from railtide.plans.inputs import load_schedule
 from railtide.relational import select
 from railtide.sources.warehouse import Warehouse
+from railtide.storage.scratch import materialize
 
 # What each listing shows at its highest level of detail.
 _ROUTE_COLUMNS = ("route_id", "route_short_name", "route_long_name", "route_color", "agency_id", "agency_name")
@@ -85,8 +86,8 @@ def timetable_match_keys(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY
 ) -> DataFrame:
     """Each scheduled stop's key on the boards, and how many stops share it."""
-    keyed = with_key_rows(load_schedule(spark, data_dir, start, end))
-    return keyed.select(*RUN_STOP, "station_id", "train_num", "day_train_num", "key_rows")
+    keys = load_schedule(spark, data_dir, start, end).select(*RUN_STOP, "station_id", "train_num", "day_train_num")
+    return with_key_rows(materialize(keys, "match-keys")).select(*keys.columns, "key_rows")
 
 
 def resolve_service_times(spark: SparkSession, data_dir: str, *, day: Day = CLOCK_CHANGE_DAY) -> DataFrame:

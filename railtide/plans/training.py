@@ -212,7 +212,8 @@ def register_and_serve_models(
     # One row per model line.
     described = F.broadcast(with_scores(latest_models(registry)).select("model_id", "model_kind", *errors))
     served = with_predictions(rows, registry).join(described, "model_id", "left")
-    return served.select(*SNAPSHOT_STOP, "tempo", "line", "is_test", "model_id", "model_kind", "predicted_delay", *errors)
+    shown = ("tempo", "line", "is_test", "model_id", "model_kind", "predicted_delay")
+    return served.select(*SNAPSHOT_STOP, *shown, *errors)
 
 
 def _retrain(warehouse: Warehouse, selection: Selection, spec: Spec) -> DataFrame:

@@ -207,7 +207,8 @@ class TableSet(_Versions):
         """The tables written so far, by name."""
         manifest = self._manifest()
         schemas = {name: StructType.fromJson(schema) for name, schema in manifest.get("schemas", {}).items()}
-        return {name: self.spark.read.schema(schemas[name]).parquet(at) for name, at in self._locations(manifest).items()}
+        locations = self._locations(manifest)
+        return {name: self.spark.read.schema(schema).parquet(locations[name]) for name, schema in schemas.items()}
 
     def replace(self, tables: Mapping[str, DataFrame], notes: Mapping | None = None) -> None:
         """Write some of the tables side by side, and only then publish them all, with the ``notes``."""
