@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from railtide.llm.hashing import hash_spans
 from railtide.llm.ragged import Ragged, group_offsets
-from railtide.llm.workspace import in_one_wave, join_summary
+from railtide.llm.workspace import join_summary
 from railtide.relational import aggregate
 
 # ``lead`` is the distance from the stretch's first window to the anchor.
@@ -44,7 +44,7 @@ def shared_stretches(texts: DataFrame) -> DataFrame:
     stretches = texts.selectExpr("text_id", "inline(summary.stretches)")
     shared = aggregate(stretches, ["anchor"], frequency="count(*)").where("frequency > 1")
     listed = "collect_list(struct(start, stop, anchor, lead, frequency))"
-    return in_one_wave(aggregate(join_summary(stretches, shared, ["anchor"]), ["text_id"], stretches=listed))
+    return aggregate(join_summary(stretches, shared, ["anchor"]), ["text_id"], stretches=listed)
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:

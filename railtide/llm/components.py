@@ -6,7 +6,7 @@ minimum is aggregated and joined back, and adaptive execution splits that join w
 
 from pyspark.sql import DataFrame
 
-from railtide.llm.workspace import Workspace, in_one_wave, join_summary
+from railtide.llm.workspace import Workspace, in_few_tasks, join_summary
 from railtide.relational import aggregate, select
 
 
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
     """
     ends = ", ".join(links.columns)
     links = select(links, high=f"greatest({ends})", low=f"least({ends})").where("high != low")
-    links = space.save(in_one_wave(links.distinct()), "links")
+    links = space.save(in_few_tasks(links.distinct()), "links")
     while not _only_stars(links):
         links = space.save(_small_star(_large_star(links)), "links")
     return select(links, node="high", component="low")
@@ -25,18 +25,22 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest node around it."""
-    smallest = aggregate(links, ["high"], smallest="min(low)").withColumnRenamed("high", "low")
+    smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
     return select(join_summary(links, smallest, ["low"], "left"), "high", low="coalesce(smallest, low)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
-    joined = join_summary(links, aggregate(links, ["high"], smallest="min(low)"), ["high"])
-    return in_one_wave(select(joined, high="if(low = smallest, high, low)", low="smallest").distinct())
+    joined = join_summary(links, _smallest_neighbours(links), ["high"])
+    return in_few_tasks(select(joined, high="if(low = smallest, high, low)", low="smallest").distinct())
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return in_few_tasks(aggregate(links, ["high"], smallest="min(low)"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that is linked to a smaller one has no other link."""
     ends = links.selectExpr("inline(array(struct(high AS node, true AS leaf), struct(low AS node, false AS leaf)))")
-    nodes = in_one_wave(aggregate(ends, ["node"], unsettled="any(leaf) AND count(*) > 1"))
+    nodes = in_few_tasks(aggregate(ends, ["node"], unsettled="any(leaf) AND count(*) > 1"))
     return nodes.where("unsettled").count() == 0

@@ -14,7 +14,7 @@ from railtide.llm.hashing import folded_words, hash_bytes, hash_spans, lower_asc
 from railtide.llm.minhash import MinHash
 from railtide.llm.ragged import Ragged, Spans, offsets_of, ranges, struct_lists
 from railtide.llm.similarity import TILE_BYTES, candidate_pools, similar_groups
-from railtide.llm.workspace import Workspace, in_one_wave
+from railtide.llm.workspace import Workspace
 from railtide.relational import aggregate, derive, select
 from railtide.storage.scratch import materialize
 
@@ -91,7 +91,7 @@ def _earliest_windows(suspects: DataFrame, min_words: int) -> DataFrame:
     schema = "found array<struct<start: int, anchor: int, content: long>>"
     found = F.inline_outer(text_function(partial(_hash_windows, min_words), schema)("text", "stretches")["found"])
     windows = suspects.where("stretches IS NOT NULL").select("doc_id", "text_id", found)
-    firsts = in_one_wave(aggregate(windows, ["content", "anchor"], first=f"min(struct({TEXT_ORDER}, start))"))
+    firsts = aggregate(windows, ["content", "anchor"], first=f"min(struct({TEXT_ORDER}, start))")
     return aggregate(firsts.select("first.*"), ["text_id"], earliest="collect_list(start)")
 
 

@@ -21,7 +21,7 @@ from railtide.llm.batches import Columns, map_groups, text_function
 from railtide.llm.components import connected_components
 from railtide.llm.minhash import MinHash
 from railtide.llm.ragged import Ragged
-from railtide.llm.workspace import Workspace, in_one_wave, join_summary
+from railtide.llm.workspace import Workspace, in_few_tasks, join_summary
 from railtide.relational import aggregate, derive, select
 
 TILE_BYTES = 1 << 22
@@ -35,10 +35,10 @@ def candidate_pools(items: DataFrame, space: Workspace) -> DataFrame:
     entries = select(items, "node", bucket="explode(buckets)")
     shared = aggregate(entries, ["bucket"], leader="min(node)", size="count(*)").where("size > 1").drop("size")
     collisions = join_summary(entries, shared, ["bucket"]).select("leader", "node").distinct()
-    collisions = space.save(in_one_wave(collisions), "collisions")
-    pools = aggregate(collisions, ["node"], pool="min(leader)").withColumnRenamed("node", "leader")
+    collisions = space.save(in_few_tasks(collisions), "collisions")
+    pools = in_few_tasks(aggregate(collisions, ["node"], pool="min(leader)")).withColumnRenamed("node", "leader")
     members = join_summary(collisions, pools, ["leader"]).select("pool", "node").distinct()
-    return space.save(in_one_wave(members), "pools")
+    return space.save(in_few_tasks(members), "pools")
 
 
 def similar_groups(
@@ -50,7 +50,7 @@ def similar_groups(
     """
     members = pools.join(select(contents, "node", weight=f"length(text) + {_MEMBER_BYTES}L"), "node")
     sizes = aggregate(members, ["pool"], tiles=f"ceil(sum(weight) / {tile_bytes:d})")
-    crowded = space.save(in_one_wave(sizes.where("tiles > 1")), "crowded-pools")
+    crowded = space.save(in_few_tasks(sizes.where("tiles > 1")), "crowded-pools")
 
     dealt = select(pools.join(crowded, "pool", "left"), "*", deal="explode(if(tiles IS NULL, array(0), array(0, 1)))")
     tile = "xxhash64(pool, deal, pmod(xxhash64(deal, node), tiles))"
@@ -59,13 +59,14 @@ def similar_groups(
 
     if not crowded.isEmpty():
         crowd = _with_components(pools.join(crowded, "pool", "left_semi"), components)
-        unsettled = space.save(in_one_wave(_still_linkable(crowd, contents, minhash)), "unsettled")
+        unsettled = space.save(in_few_tasks(_still_linkable(crowd, contents, minhash)), "unsettled")
         if not unsettled.isEmpty():
             links = _confirmed_links(_stray_tiles(unsettled, tile_bytes), contents, minhash)
             components = connected_components(components.union(links), space)
 
     ranked = _with_components(contents.select("node", "rank"), components)
-    return join_summary(ranked, aggregate(ranked, ["component"], first="min(rank)"), ["component"]).drop("component")
+    firsts = in_few_tasks(aggregate(ranked, ["component"], first="min(rank)"))
+    return join_summary(ranked, firsts, ["component"]).drop("component")
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _still_linkable(crowd: DataFrame, contents: DataFrame, minhash: MinHash) ->
 
 def _stray_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """A grid of tiles per pool: each row of it has some of the strays, and each column some of all members."""
-    weights = in_one_wave(aggregate(members, ["pool", "component"], weight="sum(weight)"))
+    weights = in_few_tasks(aggregate(members, ["pool", "component"], weight="sum(weight)"))
     grids = aggregate(
         weights,
         ["pool"],
@@ -98,7 +99,7 @@ def _stray_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         height=f"ceil(2 * (sum(weight) - max(weight)) / {tile_bytes:d})",
         width=f"ceil(2 * sum(weight) / {tile_bytes:d})",
     )
-    placed = join_summary(members, grids.where("height > 0"), ["pool"])
+    placed = join_summary(members, in_few_tasks(grids.where("height > 0")), ["pool"])
     placed = derive(placed, y="pmod(xxhash64(node), height)", x="pmod(xxhash64(node), width)")
     across = "explode(transform(sequence(0L, width - 1), each -> xxhash64(pool, y, each)))"
     down = "explode(transform(sequence(0L, height - 1), each -> xxhash64(pool, each, x)))"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtide.storage.scratch import staged
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_TASK = 32
 
 
 class Workspace(ExitStack):
@@ -33,19 +34,25 @@ class Workspace(ExitStack):
         return self.enter_context(staged(rows, purpose))
 
 
-def in_one_wave(summary: DataFrame) -> DataFrame:
-    """Finish an aggregation of ids or hashes with one task per core.
+def in_few_tasks(summary: DataFrame) -> DataFrame:
+    """Finish an aggregation with a row or so per duplicate in fewer tasks, though at least one per core.
 
-    Shuffle partitions are counted for the texts, so with such narrow rows most of a task's time would go to starting
-    it. A task takes its partitions one after the other and needs no more memory. Do not use this after a join: it
-    would put the parts of a split hot partition together again.
+    Shuffle partitions are counted for the texts, so with such a table most of a task's time would go to starting it.
+    A task takes its partitions one after the other and needs no more memory. Do not use this after a join: it would
+    put the parts of a split hot partition together again.
     """
-    return summary.coalesce(max(2, summary.sparkSession.sparkContext.defaultParallelism))
+    cores = summary.sparkSession.sparkContext.defaultParallelism
+    return summary.coalesce(max(2, cores, _shuffle_partitions(summary) // _PARTITIONS_PER_TASK))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a narrow aggregate by the same key, such that adaptive execution can split a hot key's rows.
+    """Join rows to an aggregate by the same key, such that adaptive execution can split a hot key's rows.
 
-    It may not while the aggregate is finished inside the join's stage, and ``in_one_wave`` takes it out of there.
+    It may not while the aggregate is finished inside the join's stage. ``coalesce`` takes it out of there, and here
+    merges nothing.
     """
-    return rows.join(in_one_wave(summary), list(key), how)
+    return rows.join(summary.coalesce(max(2, _shuffle_partitions(summary))), list(key), how)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
