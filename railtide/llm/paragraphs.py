@@ -53,7 +53,8 @@ def remove_repeated_paragraphs(
 
         pooled = paragraphs.join(pools, "node", "left_semi")
         pooled = aggregate(pooled, ["text_id"], paragraphs="collect_list(struct(start, stop, node))")
-        suspects = space.save(texts.fetch(pooled.join(shared_stretches(texts.table), "text_id", "full")), "suspects")
+        wanted = space.save(pooled.join(shared_stretches(texts.table), "text_id", "full"), "wanted")
+        suspects = space.save(texts.fetch(wanted), "suspects")
 
         findings = (
             suspects.selectExpr("text_id", "transform(stretches, each -> struct(each.start, each.stop)) AS colliding")
