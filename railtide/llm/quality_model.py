@@ -40,7 +40,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_rows: int = 8000, penalty: float = 0.1
+    docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_rows: int = 8000, penalty: float = 1e-4
 ) -> QualityModel:
     """Fit on the whole texts of at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
@@ -65,7 +65,9 @@ def fit_quality_model(
             return QualityModel(np.zeros((2, 1 << _BITS)), 0.0)
         examples = space.save(_with_vectors(sample.repartition(1 + n_rows // _ROWS_PER_TASK)), "examples")
         examples = examples.coalesce(1 + n_rows // _ROWS_PER_TASK)
-        fitted = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4).fit(examples.where("NOT calibrates"))
+        # Standardising would let an n-gram of one document weigh as much as one that all bad documents share.
+        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+        fitted = regression.fit(examples.where("NOT calibrates"))
         scored = fitted.transform(examples.where("calibrates"))
         held_out = scored.select(vector_to_array(F.col("rawPrediction"))[1].alias("margin"), "label").toArrow()
     slope, shift = _platt_scaling(held_out["margin"].to_numpy(), held_out["label"].to_numpy() == 1)
