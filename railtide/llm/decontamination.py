@@ -14,12 +14,14 @@ from railtide.llm.distinct import spare_name
 from railtide.relational import aggregate, derive, evaluate_once, never_broadcast, select
 from railtide.storage.scratch import materialize
 
-# Every ASCII character but the letters and digits parts words.
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"r'[^{_BETWEEN_WORDS}]+'"
+# Every ASCII character but the letters and digits parts words. Java matches a list much faster than ranges.
+_BETWEEN_WORDS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD_AND_GAP = f"r'[^{_BETWEEN_WORDS}]+[{_BETWEEN_WORDS}]*'"
 _LEADING_GAP = f"r'^[{_BETWEEN_WORDS}]*'"
-_WORDS = f"regexp_extract_all(translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), {_WORD}, 0)"
+_LOWER_CASE = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+# Most places are ruled out by their first few words, before a whole window is put together.
+_OPENING_WORDS = 3
 
 # Tells apart different texts under one id; unlike the id alone, it equals itself when the id is null.
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
@@ -43,12 +45,15 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("window_words must be positive")
     windows = materialize(_item_windows(benchmark, window_words), "benchmark-windows")
-    as_set = F.broadcast if windows.count() <= broadcast_windows else never_broadcast
-    openings = aggregate(windows, ["opening"], sizes="collect_set(size)")
+    n_windows, shortest = windows.selectExpr("count(*)", f"least(min(size), {_OPENING_WORDS})").first()
+    as_set = F.broadcast if n_windows <= broadcast_windows else never_broadcast
+    openings = derive(windows, opening=_hash_words("phrase", "0", shortest))
+    openings = aggregate(openings, ["opening"], sizes="collect_set(size)")
 
-    words = select(docs, document=_DOCUMENT, words=_WORDS).selectExpr("*", "posexplode_outer(words) AS (start, word)")
+    words = select(docs, document=_DOCUMENT, words=_words(_LOWER_CASE))
+    words = words.selectExpr("*", "posexplode_outer(words) AS (start, word)")
     ahead = f"slice(words, start + 1, {window_words:d})"
-    words = select(words, "document", "start", opening="xxhash64(word)", ahead=ahead)
+    words = select(words, "document", "start", opening=_hash_words("words", "start", shortest), ahead=ahead)
     tried = select(words.join(as_set(openings), "opening"), "document", "start", "ahead", size="explode(sizes)")
     tried = select(tried, "document", "start", phrase="slice(ahead, 1, size)")
     hashes = select(windows, content="xxhash64(phrase)").distinct()
@@ -64,7 +69,7 @@ def find_contamination(
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
     hits = select(verified, **{key: "document", found: f"struct({places} AS places, item_ids)"})
     no_items = f"cast(array() AS {verified.schema['item_ids'].dataType.simpleString()})"
-    counted = derive(docs, **{key: _DOCUMENT}, n_words=f"bigint(coalesce(regexp_count(text, {_WORD}), 0))")
+    counted = derive(docs, **{key: _DOCUMENT}, n_words=f"bigint(coalesce(array_size({_words('text')}), 0))")
     return derive(
         counted.join(hits, key, "left"),
         hit_words=f"coalesce({found}.places, cast(array() AS array<int>))",
@@ -83,12 +88,19 @@ def remove_hit_words(found: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``item_id``, ``phrase``, its ``size`` and ``opening``, the hash of its first word."""
-    items = evaluate_once(benchmark.select("item_id", "text"), words=_WORDS).where("array_size(words) > 0")
+    """``item_id``, the words of a window as ``phrase``, and its ``size``."""
+    items = evaluate_once(benchmark.select("item_id", "text"), words=_words(_LOWER_CASE)).where("array_size(words) > 0")
     items = derive(items, size=f"least(array_size(words), {window_words:d})")
     starts = select(items, "item_id", "words", "size", start="explode(sequence(0, array_size(words) - size))")
-    windows = select(starts, "item_id", "size", phrase="slice(words, start + 1, size)").distinct()
-    return derive(windows, opening="xxhash64(phrase[0])")
+    return select(starts, "item_id", "size", phrase="slice(words, start + 1, size)").distinct()
+
+
+def _words(text: Sql) -> Sql:
+    return f"array_remove(split({text}, r'[{_BETWEEN_WORDS}]+'), '')"
+
+
+def _hash_words(words: Sql, start: Sql, count: int) -> Sql:
+    return f"xxhash64({', '.join(f'get({words}, {start} + {place})' for place in range(count))})"
 
 
 def _without_words(text: Sql, places: Sql) -> Sql:
