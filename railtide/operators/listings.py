@@ -94,7 +94,8 @@ def joined_trips(timetable: Timetable, wanted: TripFilter = TripFilter()) -> Dat
     if wanted.trip_ids is not None:
         trips = trips.where(one_of("trip_id", wanted.trip_ids))
     if wanted.on_day is not None:
-        trips = trips.join(list_services(timetable, wanted.on_day, level=0), "service_id", "left_semi")
+        running = services_on_days(timetable.calendars, timetable.calendar_dates, DayRange.of(wanted.on_day))
+        trips = trips.join(running, "service_id", "left_semi")
     if wanted.begun_by is not None or wanted.not_arrived_at is not None:
         active = keep_active(timed_stops(timetable).where(OPENS_RUN), wanted.begun_by, wanted.not_arrived_at)
         trips = trips.join(active, "trip_id", "left_semi")
