@@ -14,10 +14,11 @@ from railtide.columns import NUMERIC_FEATURES
 from railtide.functions import Sql
 from railtide.functions.clock import local_now
 from railtide.functions.logic import all_finite, lookup, one_of, quoted
-from railtide.models.pipelines import apply_pipeline
+from railtide.models.pipelines import apply_pipelines
 from railtide.models.preprocessing import quadratic_terms
 from railtide.network import MODEL_LINES
 from railtide.relational import derive, small_frame, top_per_key
+from railtide.session import concurrently
 from railtide.sources.schemas import SCHEMAS
 from railtide.sources.warehouse import MODEL_DETAILS
 from railtide.storage.tables import VersionedTable, partition_name
@@ -63,9 +64,9 @@ def apply_models(
     ids = {line: f"{model['model_id']}L" for line, model in sorted(models.items()) if "model_id" in model}
     formulas = {line: _formula(model) for line, model in usable.items() if not model.get("model_path")}
     scored = derive(rows, model_id=per_line(ids, "bigint"), predicted_delay=per_line(formulas, "double"))
-    for line in sorted(usable.keys() - formulas.keys()):
-        scored = apply_pipeline(scored, line, PipelineModel.load(usable[line]["model_path"]))
-    return scored
+    paths = {line: model["model_path"] for line, model in usable.items() if line not in formulas}
+    pipelines = concurrently(rows.sparkSession, PipelineModel.load, paths.values())
+    return apply_pipelines(scored, dict(zip(paths, pipelines)))
 
 
 def per_line(values: Mapping[str, Sql], kind: str) -> Sql:

@@ -5,8 +5,9 @@ carried on every stop. "Rolling at T" and "active at T" then become plain filter
 Spark applies before the joins instead of after a window over every day's rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,15 @@ from railtide.functions.logic import one_of
 from railtide.functions.parsing import known, parse_integer, parse_service_time
 from railtide.operators.calendar import services_on_days
 from railtide.periods import Day, DayRange, as_day, as_seconds
-from railtide.relational import aggregate, derive, evaluate_once, join_back, never_broadcast, select
+from railtide.relational import aggregate, derive, evaluate_once, join_back, never_broadcast, select, union_all
 from railtide.sources.warehouse import Timetable
 
 # True on exactly one stop of each run, so that runs can be counted without a distinct count.
 OPENS_RUN = "(stop_rank = 0)"
 
+# Days further apart than this are expanded separately, so that one wild date does not expand the years between.
+_NEARBY_DAYS = 31
+
 
 def routed_trips(timetable: Timetable) -> DataFrame:
     """Trips whose route and agency exist, with their line, direction and train number."""
@@ -88,6 +92,16 @@ def scheduled_stops(timetable: Timetable, days: DayRange, respect_weekdays: bool
     ).drop("day")
 
 
+def scheduled_days(timetable: Timetable, days: Collection[date]) -> DataFrame:
+    """``scheduled_stops`` for one or more days that need not be consecutive."""
+    ranges: list[DayRange] = []
+    for day in sorted(days):
+        is_near = ranges and (day - ranges[-1].last).days <= _NEARBY_DAYS
+        ranges.append(DayRange(ranges.pop().first if is_near else day, day))
+    stops = union_all(scheduled_stops(timetable, nearby) for nearby in ranges)
+    return stops.where(f"service_day IN ({', '.join(map(day_literal, sorted(days)))})")
+
+
 def runs_of(schedule: DataFrame) -> DataFrame:
     """One row per run, with its number of stops and its first and last departure."""
     return select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -45,6 +45,11 @@ def as_seconds(service_time: str) -> int:
     return hours * 3600 + minutes * 60 + seconds
 
 
+def day_texts(days: Iterable[date]) -> list[str]:
+    """The days as ``yyyyMMdd``."""
+    return [day.isoformat().replace("-", "") for day in days]
+
+
 def service_time_on(day: date, moment: datetime) -> str:
     """A wall-clock time as ``HH:mm:ss`` on the clock of a service day that began before it."""
     return f"{(moment.date() - day).days * 24 + moment.hour:02d}:{moment:%M:%S}"
@@ -71,7 +76,7 @@ class DayRange:
 
     def as_texts(self) -> list[str]:
         """The days as ``yyyyMMdd``."""
-        return [day.isoformat().replace("-", "") for day in self]
+        return day_texts(self)
 
     def holds(self, day: Sql) -> Sql:
         """Whether a date lies in the range."""
@@ -145,11 +150,6 @@ class Instants(Grid):
         """The service days that have a snapshot."""
         return {day for day, _ in self.chosen}
 
-    @property
-    def day_range(self) -> DayRange:
-        """From the first of those days to the last."""
-        return DayRange(min(self.days), max(self.days))
-
     def spread(self, rows: DataFrame, since: Sql, until: Sql) -> DataFrame:
         """``Grid.spread`` for the chosen snapshots only."""
         return super().spread(rows, since, until).where(self._is_chosen())

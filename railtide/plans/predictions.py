@@ -16,7 +16,7 @@ from railtide.network import LARGE_DELAY_SECONDS, PLAUSIBLE_DELAY, POLL_CYCLE_MI
 from railtide.operators.estimates import as_departures, polling_cycles
 from railtide.operators.features import STATION_STATE, from_station_state, predictable_rows
 from railtide.operators.propagation import SAFE_GAP_SECONDS, section_traversals
-from railtide.operators.schedule import scheduled_stops
+from railtide.operators.schedule import scheduled_days
 from railtide.periods import Day, DayRange, Grid, Instants, as_day
 from railtide.plans.defaults import FIRST_DAY, FIRST_TEST_DAY, LAST_DAY, LAST_TRAINING_DAY, LIVE_DAY, NOON, TEMPO
 from railtide.plans.inputs import (
@@ -87,9 +87,9 @@ def live_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     cycles = polling_cycles(warehouse.read("board_polls"))
     grid = Instants.of(cycles or [(as_day(LIVE_DAY), 0)], POLL_CYCLE_MINUTES)
-    schedule = materialize(scheduled_stops(warehouse.timetable(), grid.day_range), "schedule")
+    schedule = materialize(scheduled_days(warehouse.timetable(), grid.days), "schedule")
     polled = as_departures(estimates_of(load_boards(spark, data_dir)))
-    estimates = materialize(warehouse.departures(grid.day_range).unionByName(polled), "estimates")
+    estimates = materialize(warehouse.departures(grid.days).unionByName(polled), "estimates")
     history = materialize(board_history(schedule, estimates, grid), "board-history")
     predictions = replay_predictions(history, models_in_service(warehouse.read("predictors")), grid)
     return score_forecasts(predictions if cycles else predictions.limit(0), schedule, estimates)

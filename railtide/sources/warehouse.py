@@ -1,8 +1,10 @@
 """The tables of one data folder, and where a job's results go."""
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.functions.keys import day_text_of_key
 from railtide.functions.parsing import parse_day, parse_service_time
-from railtide.periods import DayRange
+from railtide.periods import day_texts
 from railtide.relational import aggregate, derive, select, small_frame
 from railtide.sources.schemas import SCHEMAS, TIMETABLE_TABLES
 from railtide.storage.files import Folder
@@ -65,12 +67,14 @@ class Warehouse:
         self.spark = spark
         self.data = Folder(spark, data_dir)
         self._output = Folder(spark, output_dir) if output_dir else None
+        self._choosing_output = Lock()
 
     @property
     def output(self) -> Folder:
         """The folder that results go to."""
-        if self._output is None:
-            self._output = Folder(self.spark, scratch_folder(self.spark, "output").path)
+        with self._choosing_output:
+            if self._output is None:
+                self._output = Folder(self.spark, scratch_folder(self.spark, "output").path)
         return self._output
 
     def read(self, name: str) -> DataFrame:
@@ -118,9 +122,9 @@ class Warehouse:
         versions = [found for path in paths if (found := VersionedTable(self.spark, path).versions())]
         return hashlib.sha256(repr((imports, versions)).encode()).hexdigest()[:16]
 
-    def departures(self, days: DayRange) -> DataFrame:
+    def departures(self, days: Iterable[date]) -> DataFrame:
         """The stored board estimates of some service days."""
-        return read_departures(self._current("departures"), days.as_texts())
+        return read_departures(self._current("departures"), day_texts(days))
 
     def import_path(self, name: str) -> str:
         """Where the imported or landed files of an input table lie."""
