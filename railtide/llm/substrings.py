@@ -101,33 +101,38 @@ def _pieces(suspects: DataFrame, min_bytes: int, bucket_pieces: int) -> DataFram
 def _in_bounded_buckets(pieces: DataFrame, min_bytes: int, bucket_pieces: int, space: Workspace) -> DataFrame:
     """Split crowded buckets ever finer. At the finest, a bucket is one string with the number of its copies."""
     levels, width = [pieces], anchor_places(min_bytes)
+    waiting = _merged(pieces.where("crowded"))
     while not levels[-1].where("crowded").isEmpty():
         width = max(1, width // _SPLIT_WAYS)
-        finer = _split(levels[-1].where("crowded"), min_bytes, width)
+        finer = _merged(_split(waiting, min_bytes, width))
         crowded = aggregate(finer, ["bucket"], crowded=f"count(*) > {bucket_pieces:d} AND {width} > 1").where("crowded")
         levels.append(space.save(join_summary(finer, crowded, ["bucket"], "left").fillna(False), "pieces"))
+        waiting = levels[-1].where("crowded")
     return union_all(level.where("NOT crowded") for level in levels)
 
 
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Equal pieces as one, with the number of their copies. The owner of a piece matters only while it has one."""
+    owner = {"text_id": "min(text_id)", "start": "min(start)"}
+    return aggregate(pieces, ["bucket", "piece", "lead"], copies="sum(copies)", **owner)
+
+
 def _split(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """Regroup suffixes by their distance to the anchor, in bands of ``width``, and merge equal pieces.
+    """Regroup suffixes by their distance to the anchor, in bands of ``width``.
 
     All suffixes of a band cover a core of ``min_bytes - width + 1`` bytes, at a fixed place relative to the anchor.
-    Equal suffixes have the same band and core, so that pair is a finer bucket which still keeps them together. The
-    owner of a piece matters only while it has one copy.
+    Equal suffixes have the same band and core, so that pair is a finer bucket which still keeps them together.
     """
     bands = derive(pieces, nearest=f"lead - length(piece) + {min_bytes}")
     bands = select(bands, "*", band=f"explode(sequence(nearest - nearest % {width}, lead, {width}))")
     bands = derive(bands, far=f"least(lead, band + {width - 1})", near="greatest(nearest, band)")
-    finer = select(
+    return select(
         bands,
         *("copies", "text_id", "far"),
         bucket=f"xxhash64(band, substring(piece, lead - band + 1, {min_bytes - width + 1}))",
         piece=f"substring(piece, lead - far + 1, far - near + {min_bytes})",
         start="start + lead - far",
     ).withColumnRenamed("far", "lead")
-    owner = {"text_id": "min(text_id)", "start": "min(start)"}
-    return aggregate(finer, ["bucket", "piece", "lead"], copies="sum(copies)", **owner)
 
 
 def _summarize(min_bytes: int, texts: pa.Array) -> Columns:
