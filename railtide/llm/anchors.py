@@ -17,26 +17,24 @@ from railtide.relational import aggregate
 # ``lead`` is the distance from the stretch's first window to the anchor.
 STRETCHES = "array<struct<start: int, stop: int, anchor: bigint, lead: int>>"
 
+# A very long text is gone through this many windows at a time.
+_STEP = 1 << 18
+
 
 def anchor_places(window: int) -> int:
     """At how many places of a window its anchor may lie. More give fewer stretches, but shorter, commoner anchors."""
     return max(1, window * 5 // 8)
 
 
-def find_stretches(sequences: Ragged, window: int) -> pa.Array:
+def find_stretches(sequences: Ragged, window: int, step: int = _STEP) -> pa.Array:
     """Per row, stretches that hold the start of each of its windows exactly once."""
-    places = anchor_places(window)
-    pieces = sequences.windows(window - places + 1)
-    hashes = hash_spans(sequences, pieces)
-    firsts = hashes.windows(places).starts
-    chosen = _leftmost_minima(hashes.values, places)[firsts]
-    bounds = group_offsets(chosen)
-    starts, anchors = pieces.starts[firsts[bounds[:-1]]], chosen[bounds[:-1]]
-    return sequences.write_spans(
-        sequences.spans(starts, starts + np.diff(bounds)),
-        anchor=hashes.values[anchors].view(np.int64),
-        lead=pieces.starts[anchors] - starts,
-    )
+    origins = range(0, len(sequences.values) + 1, step)
+    parts = (_stretches_from(sequences, window, origin, step) for origin in origins)
+    starts, stops, places, anchors = (np.concatenate(column) for column in zip(*parts))
+    bounds = group_offsets(places)
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
+    spans = sequences.spans(starts[firsts], stops[lasts])
+    return sequences.write_spans(spans, anchor=anchors[firsts].view(np.int64), lead=(places - starts)[firsts])
 
 
 def shared_stretches(texts: DataFrame) -> DataFrame:
@@ -47,6 +45,20 @@ def shared_stretches(texts: DataFrame) -> DataFrame:
     return aggregate(join_summary(stretches, shared, ["anchor"]), ["text_id"], stretches=listed)
 
 
+def _stretches_from(sequences: Ragged, window: int, origin: int, step: int) -> tuple[np.ndarray, ...]:
+    """For the windows that start in one step: each stretch's start, stop, the place of its anchor, and that anchor."""
+    end = origin + step + window - 1
+    part = Ragged(sequences.values[origin:end], sequences.offsets.clip(origin, end) - origin)
+    places = anchor_places(window)
+    pieces = part.windows(window - places + 1)
+    hashes = hash_spans(part, pieces)
+    firsts = hashes.windows(places).starts
+    chosen = _leftmost_minima(hashes.values, places)[firsts]
+    bounds = group_offsets(chosen)
+    starts, anchors = origin + pieces.starts[firsts[bounds[:-1]]], chosen[bounds[:-1]]
+    return starts, starts + np.diff(bounds), origin + pieces.starts[anchors], hashes.values[anchors]
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, the index of the first smallest of the next ``width`` hashes, by their low 32 bits."""
     keys, reach = (hashes << 32) | np.arange(len(hashes), dtype=np.uint64), 1

@@ -10,6 +10,9 @@ from railtide.llm.ragged import Ragged, group_offsets
 # The golden ratio in 32 bits, for multiplicative hashing.
 _MULTIPLIER = 0x9E3779B1
 
+# A very long text is counted this many symbols at a time.
+_STEP = 1 << 20
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -23,24 +26,29 @@ class SparseRows:
         return self.columns.sums(weights[self.columns.values] * self.values)
 
 
-def count_ngrams(symbols: Ragged, orders: Sequence[int], bits: int) -> SparseRows:
+def count_ngrams(symbols: Ragged, orders: Sequence[int], bits: int, step: int = _STEP) -> SparseRows:
     """Count each row's n-grams of the given lengths in ``2 ** bits`` buckets. Symbols are characters or word hashes."""
-    size, values = len(symbols.values), symbols.values.astype(np.uint32)
-    key_type = np.uint32 if len(symbols) < 1 << (32 - bits) else np.uint64
-    row_keys = np.arange(len(symbols) + 1, dtype=key_type) << bits
-    rows = np.repeat(row_keys[:-1], symbols.lengths)
-
-    hashes, keys = np.ones(size, np.uint32), [rows[:0]]
-    for order in range(1, min(max(orders), size) + 1):
-        count = size - order + 1
-        hashes = (hashes[:count] + values[order - 1 :]) * _MULTIPLIER
+    row_keys = np.arange(len(symbols) + 1, dtype=np.uint32 if len(symbols) < 1 << (32 - bits) else np.uint64) << bits
+    cells, counts = row_keys[:0], np.zeros(0, np.int64)
+    for start in range(0, len(symbols.values), step):
+        stop = start + step + max(orders) - 1
+        rows = np.repeat(row_keys[:-1], np.diff(symbols.offsets.clip(start, stop)))
+        keys = _sorted_keys(symbols.values[start:stop].astype(np.uint32), rows, orders, bits, step)
+        bounds = group_offsets(keys)
+        cells, counts = np.concatenate((cells, keys[bounds[:-1]])), np.concatenate((counts, np.diff(bounds)))
+        if start:
+            cells, merged = np.unique(cells, return_inverse=True)
+            counts = np.bincount(merged, counts).astype(np.int64)
+    return SparseRows(Ragged((cells & ((1 << bits) - 1)).astype(np.int64), np.searchsorted(cells, row_keys)), counts)
+
+
+def _sorted_keys(values: np.ndarray, rows: np.ndarray, orders: Sequence[int], bits: int, limit: int) -> np.ndarray:
+    """Row and bucket, as one number, of each n-gram that starts among the first ``limit`` values."""
+    hashes, keys = np.ones(len(values), np.uint32), [rows[:0]]
+    for last in range(min(max(orders), len(values))):
+        count = min(len(values) - last, limit)
+        hashes = (hashes[:count] + values[last : last + count]) * _MULTIPLIER
         hashes = (hashes ^ (hashes >> 15)) * _MULTIPLIER
-        if order in orders:
-            keys.append((rows[:count] | (hashes >> (32 - bits)))[rows[:count] == rows[order - 1 :]])
-
-    keys = np.concatenate(keys)
-    keys.sort()
-    bounds = group_offsets(keys)
-    keys = keys[bounds[:-1]]
-    columns = Ragged((keys & ((1 << bits) - 1)).astype(np.int64), np.searchsorted(keys, row_keys))
-    return SparseRows(columns, np.diff(bounds))
+        if last + 1 in orders:
+            keys.append((rows[:count] | (hashes >> (32 - bits)))[rows[:count] == rows[last : last + count]])
+    return np.sort(np.concatenate(keys))

@@ -76,6 +76,15 @@ def test_ngrams_stay_within_their_text_and_ignore_its_neighbours(texts):
         assert together.columns[row].tolist() == alone.columns[0].tolist()
 
 
+@generated
+@given(some_texts, st.integers(1, 12), st.integers(3, 40))
+def test_going_through_texts_in_small_steps_changes_nothing(texts, width, step):
+    rows = Ragged.of_bytes(binary(texts))
+    assert find_stretches(rows, width, step) == find_stretches(rows, width)
+    whole, stepwise = count_ngrams(rows, (1, width), 12), count_ngrams(rows, (1, width), 12, step)
+    assert (stepwise.columns.to_lists(), stepwise.values.tolist()) == (whole.columns.to_lists(), whole.values.tolist())
+
+
 def test_slices_hold_every_item_once_and_only_their_last_item_overshoots():
     sizes = np.array([10, 5000, 0, 0, 700, 700, 700, 3])
     parts = list(slices(sizes, 1000))
