@@ -5,8 +5,9 @@ Buckets that overlap are merged into *pools*, so that a text travels about once
 spanning forest. Nearly every pool is a single tile. A crowded one loses no link either:
 
 1. It is dealt into tiles twice, independently, which connects any large family of near copies in linear work.
-2. A member that shares too few shingles with all other components together cannot be linked to them, and leaves.
-3. The members still outside the pool's largest component meet all remaining ones, tile by tile.
+2. Two similar sets share one of their rarest shingles (prefix filtering, Bayardo et al., 2007). Those that cross
+   components make finer pools, so texts with only a template in common part ways, however many they are.
+3. In each finer pool, enough members to hold an end of every missing link meet all the others, tile by tile.
 """
 
 from functools import partial
@@ -29,6 +30,10 @@ TILE_BYTES = 1 << 22
 # Counted for each member besides its text, which bounds the members of a tile and so its comparisons.
 _MEMBER_BYTES = 1 << 13
 
+_MEMBER = ("node", "component", "weight")
+_SHINGLE = ("pool", "shingle")
+_CROSSES = "min(component) != max(component)"
+
 
 def candidate_pools(items: DataFrame, space: Workspace) -> DataFrame:
     """``pool`` and ``node`` from ``node`` and ``buckets``: any two nodes that share a bucket share a pool."""
@@ -36,9 +41,7 @@ def candidate_pools(items: DataFrame, space: Workspace) -> DataFrame:
     shared = aggregate(entries, ["bucket"], leader="min(node)", size="count(*)").where("size > 1").drop("size")
     collisions = join_summary(entries, shared, ["bucket"]).select("leader", "node").distinct()
     collisions = space.save(in_few_tasks(collisions), "collisions")
-    pools = in_few_tasks(aggregate(collisions, ["node"], pool="min(leader)")).withColumnRenamed("node", "leader")
-    members = join_summary(collisions, pools, ["leader"]).select("pool", "node").distinct()
-    return space.save(in_few_tasks(members), "pools")
+    return space.save(in_few_tasks(_with_pools(collisions).select("pool", "node").distinct()), "pools")
 
 
 def similar_groups(
@@ -59,9 +62,9 @@ def similar_groups(
 
     if not crowded.isEmpty():
         crowd = _with_components(pools.join(crowded, "pool", "left_semi"), components)
-        unsettled = space.save(in_few_tasks(_still_linkable(crowd, contents, minhash)), "unsettled")
-        if not unsettled.isEmpty():
-            links = _confirmed_links(_stray_tiles(unsettled, tile_bytes), contents, minhash)
+        rare = space.save(_rare_shingles(crowd, contents, minhash), "rare-shingles")
+        if not rare.where("leads").isEmpty():
+            links = _confirmed_links(_grid_tiles(_finer_pools(rare, space), tile_bytes), contents, minhash)
             components = connected_components(components.union(links), space)
 
     ranked = _with_components(contents.select("node", "rank"), components)
@@ -69,42 +72,69 @@ def similar_groups(
     return join_summary(ranked, firsts, ["component"]).drop("component")
 
 
+def _with_pools(collisions: DataFrame) -> DataFrame:
+    """Add ``pool`` to rows of ``leader`` and ``node``: the smallest leader that the row's own leader follows."""
+    pools = in_few_tasks(aggregate(collisions, ["node"], pool="min(leader)")).withColumnRenamed("node", "leader")
+    return join_summary(collisions, pools, ["leader"])
+
+
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return derive(nodes.join(components, "node", "left"), component="coalesce(component, node)")
 
 
-def _still_linkable(crowd: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that have at least the threshold's share of their shingles in other components of their pool."""
+def _rare_shingles(crowd: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each member's shingles that could be the rarest one it shares with a similar member of another component.
+
+    The two then share at most that shingle and the commoner ones. At a threshold ``t`` this must make up ``t`` of
+    either set, and ``2t / (1 + t)`` of the smaller one; ``leads`` marks the shingles that allow the latter.
+    """
 
     def shingle_lists(texts: pa.Array) -> Columns:
         sets = minhash.shingle_sets(texts)
         return {"size": sets.lengths, "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
 
-    member = ["pool", "node", "component", "weight", "size"]
     found = text_function(shingle_lists, "size long, shingles array<long>")("text")
     texts = derive(crowd.join(contents.select("node", "text"), "node"), weight=f"length(text) + {_MEMBER_BYTES}L")
-    held = select(texts.select("*", F.inline(F.array(found))), *member, shingle="explode(shingles)")
-    crossing = aggregate(held, ["pool", "shingle"], crosses="min(component) != max(component)").where("crosses")
-    counted = aggregate(join_summary(held, crossing, ["pool", "shingle"], "left_semi"), member, shared="count(*)")
-    return counted.where(f"shared * {minhash.ratio.denominator} >= size * {minhash.ratio.numerator}")
+    held = select(texts.select("*", F.inline(F.array(found))), "pool", *_MEMBER, "size", shingle="explode(shingles)")
+    crossing = aggregate(held, _SHINGLE, holders="count(*)", crosses=_CROSSES).where("crosses").drop("crosses")
+    commonest_first = "row_number() OVER (PARTITION BY pool, node ORDER BY holders DESC, shingle)"
+    ranked = derive(join_summary(held, crossing, _SHINGLE), most_shared=f"bigint({commonest_first})")
+    numerator, denominator = minhash.ratio.as_integer_ratio()
+    rare = ranked.where(f"most_shared * {denominator} >= size * {numerator}")
+    return select(rare, *_SHINGLE, *_MEMBER, leads=f"most_shared * {numerator + denominator} >= size * {2 * numerator}")
+
+
+def _finer_pools(rare: DataFrame, space: Workspace) -> DataFrame:
+    """Members pooled by the rare shingles that one of them leads. A missing link lies in a pool where one end leads."""
+    shingles = aggregate(rare, _SHINGLE, leader="min(node) FILTER (WHERE leads)", crosses=_CROSSES)
+    led = join_summary(rare, shingles.where("crosses AND leader IS NOT NULL"), _SHINGLE)
+    collisions = space.save(in_few_tasks(aggregate(led, ["leader", *_MEMBER], leads="any(leads)")), "rare-collisions")
+    members = aggregate(_with_pools(collisions), ["pool", *_MEMBER], leads="any(leads)")
+    return space.save(in_few_tasks(members), "finer-pools")
 
 
-def _stray_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """A grid of tiles per pool: each row of it has some of the strays, and each column some of all members."""
-    weights = in_few_tasks(aggregate(members, ["pool", "component"], weight="sum(weight)"))
+def _grid_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """A grid of tiles per pool: each row of it has some of the seekers, and each column some of all members.
+
+    A missing link has an end that leads, and an end outside the largest component. The lighter of these sets seeks.
+    """
+    weights = aggregate(members, ["pool", "component"], weight="sum(weight)", led="sum(if(leads, weight, 0))")
+    strays = "sum(weight) - max(weight)"
     grids = aggregate(
-        weights,
+        in_few_tasks(weights),
         ["pool"],
         largest="max(struct(weight, component)).component",
-        height=f"ceil(2 * (sum(weight) - max(weight)) / {tile_bytes:d})",
+        leaders_seek=f"sum(led) < {strays}",
+        height=f"ceil(2 * least(sum(led), {strays}) / {tile_bytes:d})",
         width=f"ceil(2 * sum(weight) / {tile_bytes:d})",
     )
     placed = join_summary(members, in_few_tasks(grids.where("height > 0")), ["pool"])
     placed = derive(placed, y="pmod(xxhash64(node), height)", x="pmod(xxhash64(node), width)")
     across = "explode(transform(sequence(0L, width - 1), each -> xxhash64(pool, y, each)))"
     down = "explode(transform(sequence(0L, height - 1), each -> xxhash64(pool, each, x)))"
-    strays = select(placed.where("component != largest"), "node", "component", tile=across, seeks="true")
-    return strays.unionByName(select(placed, "node", "component", tile=down, seeks="false"))
+    seekers = placed.where("if(leaders_seek, leads, component != largest)")
+    seekers = select(seekers, "node", "component", tile=across, seeks="true")
+    return seekers.unionByName(select(placed, "node", "component", tile=down, seeks="false"))
 
 
 def _confirmed_links(tiles: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from railtide.llm import similarity
 from railtide.llm.components import connected_components
 from railtide.llm.near_duplicates import group_near_duplicates
 from railtide.llm.similarity import TILE_BYTES
@@ -45,6 +46,35 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tile_bytes):
     assert Counter(tuple(row[name] for name in ("doc_id", "text", *added)) for row in found) == Counter(expected)
 
 
+def test_texts_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    template = prose(160, "template")
+    pages = [f"{template} {prose(40, seed)}" for seed in range(400)]
+    # Any two pages have a similarity of two thirds, and every fourth has a near copy.
+    texts = [*pages, *(f"{page} again" for page in pages[::4])]
+    placements, confirm = [], similarity._confirmed_links
+
+    def counting(tiles, *others):
+        placements.append(tiles.count())
+        return confirm(tiles, *others)
+
+    monkeypatch.setattr(similarity, "_confirmed_links", counting)
+    found = group_near_duplicates(documents(spark, list(enumerate(texts))), tile_bytes=100_000)
+    assert dict(found.select("doc_id", "component_id").collect()) == dict(enumerate([*range(400), *range(0, 400, 4)]))
+    assert len(placements) == 2 and placements[1] < len(texts)
+
+
+def test_links_right_at_the_threshold_survive_in_a_crowded_pool(spark):
+    template = [f"t{number}" for number in range(64)]
+
+    def page(name, own_words):
+        return " ".join(template + [f"{name}x{number}" for number in range(own_words)])
+
+    # All share 60 shingles, so two pages are linked if they have at most 20 words of their own between them.
+    texts = [page(name, own_words) for name, own_words in enumerate([10, 10, *[11] * 60])]
+    found = group_near_duplicates(documents(spark, list(enumerate(texts))), tile_bytes=10_000)
+    assert [tuple(row) for row in found.where("NOT kept").select("doc_id", "component_id").collect()] == [(1, 0)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links_take_few_passes(spark):
     chance = random.Random(2)
     chain = chance.sample(range(200), 200)
