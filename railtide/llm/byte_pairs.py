@@ -1,7 +1,8 @@
 """Byte-level BPE on a whole batch of texts at once.
 
 The batch's distinct pre-tokens lie in one ragged array. In each step every one of them merges its own lowest-ranked
-pair, so the number of steps follows the longest pre-token and not the amount of text.
+pair, so the number of steps follows the longest pre-token and not the amount of text. Pre-tokens are first cut between
+bytes that no merge joins, which changes no token and keeps the steps few on long runs without a space.
 """
 
 import json
@@ -25,11 +26,15 @@ _NO_MERGE = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A vocabulary as arrays. The pair ``pairs[rank]``, which is ``left << 32 | right``, becomes ``merged[rank]``."""
+    """A vocabulary as arrays. The pair ``pairs[rank]``, which is ``left << 32 | right``, becomes ``merged[rank]``.
+
+    ``joinable[a, b]`` says whether any merge joins a symbol that ends in byte ``a`` to one that starts with ``b``.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joinable: np.ndarray
     special_ids: dict[str, int]
     character_classes: np.ndarray
 
@@ -59,7 +64,16 @@ class BytePairs:
                 symbols[distinct.offsets[row]] = special_id
                 kept[distinct.offsets[row] + 1 : distinct.offsets[row + 1]] = False
         occurrences = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, characters.offsets))
-        return occurrences, self._merge(Ragged(symbols, distinct.offsets).where(kept))
+        seams = self._seams(distinct)
+        parts = self._merge(Ragged(symbols, seams).where(kept))
+        return occurrences, Ragged(parts.values, parts.offsets[np.searchsorted(seams, distinct.offsets)])
+
+    def _seams(self, pre_tokens: Ragged) -> np.ndarray:
+        """The offsets that no token reaches across."""
+        seams = np.zeros(len(pre_tokens.values) + 1, bool)
+        seams[1:-1] = ~self.joinable[pre_tokens.values[:-1], pre_tokens.values[1:]]
+        seams[pre_tokens.offsets] = True
+        return np.flatnonzero(seams)
 
     def _pre_token_starts(self, texts: list[str], characters: Ragged) -> np.ndarray:
         """Which characters begin a pre-token: a special token, a contraction, or a run of one class.
@@ -136,6 +150,7 @@ def load_byte_pairs(path: str) -> BytePairs:
         byte_ids=np.array([ids[character] for character in _byte_characters()]),
         pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64),
         merged=np.array([ids[left + right] for left, right in merges], np.int64),
+        joinable=_joinable_bytes(merges),
         special_ids={token["content"]: token["id"] for token in stored["added_tokens"]},
         character_classes=_character_classes(),
     )
@@ -153,6 +168,14 @@ def _byte_characters() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
+def _joinable_bytes(merges: list[list[str]]) -> np.ndarray:
+    byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
+    return joinable
+
+
 def _character_classes() -> np.ndarray:
     """The class of each code point, by the Unicode version of the library that defines the file format."""
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")

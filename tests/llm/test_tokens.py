@@ -1,4 +1,6 @@
 import os
+import random
+import string
 import sys
 from pathlib import Path
 
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from railtide.llm.byte_pairs import load_byte_pairs
+from railtide.llm.byte_pairs import BytePairs, load_byte_pairs
 from railtide.llm.tokens import DEFAULT_TOKENIZER, count_tokens, encode_tokens
 from tests.llm.samples import awkward_rows, checked_rows, documents
 
@@ -47,6 +49,21 @@ def test_characters_of_every_script_and_long_runs_merge_as_in_the_library(pairs,
     assert_same_tokens(pairs, library, ["a1".join(characters), " ".join(characters), *runs])
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, [chr(code) for code in range(0x4E00, 0x9000)]])
+def test_a_long_run_without_spaces_takes_few_steps(pairs, library, monkeypatch, alphabet):
+    steps, rank = [], BytePairs._ranks
+
+    def counting(*arguments):
+        steps.append(1)
+        return rank(*arguments)
+
+    text = "".join(random.Random(1).choices(alphabet, k=100_000))
+    assert_same_tokens(pairs, library, [text])
+    monkeypatch.setattr(BytePairs, "_ranks", counting)
+    pairs.count([text])
+    assert len(steps) < 60
+
+
 def test_documents_get_the_tokens_of_the_library(spark, library):
     rows = [*awkward_rows(), (1, "It's over.<|endoftext|> We'll see")]
     result = encode_tokens(count_tokens(documents(spark, rows, clashing=True)))
