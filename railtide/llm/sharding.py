@@ -12,14 +12,18 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.llm.distinct import spare_name
-from railtide.relational import small_frame
+from railtide.relational import number_rows, small_frame
+from railtide.storage.scratch import materialize
 
 MAX_RING_NODES = 1 << 21
 
+# An arc has this many times the mean number of rows only where a key repeats.
+_CROWDING = 32
+
 
 def assign_shards(
     docs: DataFrame, n_shards: int, *, key: str = "doc_id", virtual_nodes: int = 256, slack: float = 0.0
@@ -30,7 +34,8 @@ def assign_shards(
     mean, and fewer rows move when shards or rows are added. Only the keys decide, not their order or partitioning.
 
     Texts play no part: equal ones are spread like any others, since a group of copies may exceed any shard. A null
-    key is a key like any other. Rows with equal keys each get a slot, in no given order. An empty table stays empty.
+    key is a key like any other. Rows with equal keys each get a slot, in no given order, and are spread over tasks if
+    they are many. An empty table stays empty.
     """
     if min(n_shards, virtual_nodes) < 1 or n_shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"a ring needs 1 to {MAX_RING_NODES} nodes, and slack must not be negative")
@@ -43,11 +48,13 @@ def assign_shards(
     name = F.col(key).cast("string")
     arc, place, leg = (spare_name(docs, stem) for stem in ("arc", "place", "leg"))
     on_ring = docs.withColumn(arc, next_node(F.xxhash64(name)))
-    legs = _walk(dict(on_ring.groupBy(arc).count().collect()), owners, n_shards, slack)
+    counts = dict(on_ring.groupBy(arc).count().collect())
+    legs = _walk(counts, owners, n_shards, slack)
     legs = small_frame(docs.sparkSession, legs, "arc int, start long, stop long, shard int, first_slot long")
     legs = legs.groupBy(F.col("arc").alias(arc)).agg(F.collect_list(F.struct("*")).alias(leg))
 
-    placed = on_ring.withColumn(place, F.row_number().over(Window.partitionBy(arc).orderBy(F.xxhash64(name), name)) - 1)
+    most_rows = _CROWDING * math.ceil(sum(counts.values()) / len(owners))
+    placed = _with_places(on_ring, name, arc, place, [each for each, count in counts.items() if count > most_rows])
     taken = F.filter(leg, lambda each: (each["start"] <= F.col(place)) & (F.col(place) < each["stop"]))[0]
     routed = placed.join(F.broadcast(legs), arc, "left").withColumn(leg, taken)
     slot = F.col(leg)["first_slot"] + F.col(place) - F.col(leg)["start"]
@@ -60,6 +67,21 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_places(on_ring: DataFrame, name: Column, arc: str, place: str, crowded: list[int]) -> DataFrame:
+    """Number the rows of each arc from 0, clockwise. The ``crowded`` arcs are cut into ranges, even within one key."""
+    in_one_task = F.row_number().over(Window.partitionBy(arc).orderBy(F.xxhash64(name), name)) - 1
+    if not crowded:
+        return on_ring.withColumn(place, in_one_task)
+    is_crowded = F.col(arc).isin(crowded)
+    order = {"position": F.xxhash64(name), "name": name, "copy": F.monotonically_increasing_id()}
+    columns = {"arc": F.col(arc), "fields": F.struct("*"), **order}
+    crowd = on_ring.where(is_crowded).select(*(column.alias(alias) for alias, column in columns.items()))
+    # Written first, so that a task that runs again sends each copy to the same range.
+    numbered = number_rows(materialize(crowd, "crowded-arcs"), list(order), within=["arc"])
+    numbered = numbered.select("fields.*", (F.col("row_no") - 1).alias(place))
+    return on_ring.where(~is_crowded).withColumn(place, in_one_task).union(numbered)
+
+
 def _ring(n_shards: int, virtual_nodes: int) -> tuple[np.ndarray, list[int]]:
     """The ascending positions of all nodes, and their shards. A node's position does not depend on the others."""
     names = (f"{shard}/{node}".encode() for shard in range(n_shards) for node in range(virtual_nodes))

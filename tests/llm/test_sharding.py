@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from railtide.llm import sharding
 from railtide.llm.sharding import assign_shards, write_shards
 from tests.llm.samples import awkward_rows, checked_rows, documents
 
@@ -35,6 +36,14 @@ def test_only_rows_whose_own_shard_is_full_go_elsewhere(spark):
     assert all(loads[own] == 125 for key, own in unbounded.items() if bounded[key] != own)
 
 
+def test_a_key_with_a_third_of_the_rows_is_placed_as_if_one_task_had_numbered_it(spark, monkeypatch):
+    keys = spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    in_ranges = assign_shards(keys, 7, virtual_nodes=32)
+    assert len(in_ranges.inputFiles()) > 0
+    monkeypatch.setattr(sharding, "_CROWDING", 9000)
+    assert Counter(in_ranges.collect()) == Counter(assign_shards(keys, 7, virtual_nodes=32).collect())
+
+
 def test_written_shards_follow_the_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(90).toDF("doc_id"), 3), str(tmp_path / "shards"))
     for shard in range(3):
