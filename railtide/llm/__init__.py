@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so executors need only NumPy, pandas and PyArrow installed.
+# Tasks carry the code they run, so executors need only the packages that it imports, and not this one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

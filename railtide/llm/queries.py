@@ -10,6 +10,7 @@ from railtide.llm.packing import pack_sequences
 from railtide.llm.paragraphs import remove_repeated_paragraphs
 from railtide.llm.quality import MEASURES, judge_quality
 from railtide.llm.quality_model import fit_quality_model
+from railtide.llm.search import search_documents
 from railtide.llm.sharding import assign_shards
 from railtide.llm.substrings import remove_repeated_substrings
 from railtide.llm.tokens import count_tokens
@@ -102,5 +103,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer: str | Non
     return pack_sequences(count_tokens(_texts(spark, data_dir), tokenizer))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, *, top_k: int = 10) -> DataFrame:
+    """The documents that match each item of ``benchmark`` best, by BM25."""
+    return search_documents(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), top_k=top_k)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,8 +1,10 @@
 """What the operators should return, computed in the slowest and plainest way."""
 
+import math
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -108,3 +110,60 @@ def contamination(text, items, width=10):
             places.update(at + k for at in starts for k in range(size))
             item_ids.update([item_id] if starts and item_id is not None else [])
     return len(words), sorted(places), sorted(item_ids)
+
+
+def ranking(rows, items, top_k=10):
+    """``(item_id, rank, doc_id, score)`` of each item's best documents."""
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+
+    counted = [(doc_id, Counter(split(text))) for doc_id, text in rows if split(text)]
+    size, length = len(counted), sum(terms.total() for _, terms in counted)
+    holders = Counter(term for _, terms in counted for term in terms)
+
+    def score(asked, terms):
+        norm = 10 + 90 * terms.total() * size // length
+        weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1))) for term in asked}
+        return sum(weights[term] * (10**9 * terms[term] // (1000 * terms[term] + 8 * norm)) for term in asked)
+
+    ranked = []
+    for item_id in {item_id for item_id, _ in items}:
+        asked = {term for other, text in items if other == item_id for term in split(text)}
+        scores = [(score(asked, terms), doc_id) for doc_id, terms in counted]
+        best = sorted(scores, key=lambda hit: (-hit[0], hit[1] is None, hit[1]))[:top_k]
+        ranked += [(item_id, rank, doc_id, points) for rank, (points, doc_id) in enumerate(best, 1) if points > 0]
+    return ranked
+
+
+def digest(*parts):
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(row):
+    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes, arity):
+    """The root, and per node the other digests of its ancestors' runs."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for proof, place in zip(proofs, places):
+            start = place - place % arity
+            proof.append("".join(nodes[start:place] + nodes[place + 1 : start + arity]))
+        nodes = [digest(*nodes[start : start + arity]) for start in range(0, len(nodes), arity)]
+        places = [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def manifest(rows, arity=16):
+    """``(doc_id, leaf, subroot, root, siblings)`` for rows that start with their id and source."""
+    sources = sorted({row[1] for row in rows}, key=lambda source: (source is not None, (source or "").encode()))
+    members = [sorted((row[0] is not None, row[0], leaf(row)) for row in rows if row[1] == name) for name in sources]
+    trees = [merkle_tree([node for *_, node in leaves], arity) for leaves in members]
+    root, above = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, node, subroot, root, tuple(proof + outer))
+        for leaves, (subroot, proofs), outer in zip(members, trees, above)
+        for (_, doc_id, node), proof in zip(leaves, proofs)
+    ]

@@ -23,6 +23,7 @@ QUERIES = [
     queries.repeated_substrings,
     queries.benchmark_contamination,
     queries.packed_sequences,
+    queries.benchmark_search,
 ]
 
 
@@ -39,15 +40,16 @@ def test_empty_tables_give_an_empty_result(spark, small_data, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.benchmark_contamination])
-def test_query_agrees_with_its_sql(spark, small_data, query):
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination", "benchmark_search"])
+def test_query_agrees_with_its_sql(spark, small_data, name):
+    query = getattr(queries, name)
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{small_data}/{name}.parquet").create_view(name)
-        stated = connection.sql(sql.statement(query.__name__))
+        for table in TABLES:
+            connection.read_parquet(f"{small_data}/{table}.parquet").create_view(table)
+        stated = connection.sql(sql.statement(name))
         columns, expected = stated.columns, sorted(stated.fetchall())
     result = query(spark, small_data)
-    assert {row[-1] for row in expected} == {True, False}
+    assert len({row[-1] for row in expected} - {None}) > 1
     assert (result.columns, rows_of(result)) == (columns, expected)
 
 
