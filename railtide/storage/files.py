@@ -21,6 +21,10 @@ class Folder:
         """The full path of an entry, or of the folder itself for an empty name."""
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self) -> str:
+        """The folder's absolute address with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._resolve("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry is there."""
         return self._file_system.exists(self._resolve(name))

@@ -1,10 +1,12 @@
 """Building small tables by hand, and comparing results."""
 
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +132,24 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def measured(spark):
+    """Counts, once the block has ended, its Spark jobs' ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def duckdb_over(data_dir):
     """A connection in which the tables of a data folder are views."""
     connection = duckdb.connect()
