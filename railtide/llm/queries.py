@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.llm.batches import utf8
 from railtide.llm.decontamination import find_contamination
+from railtide.llm.extraction import extract_main_text, fit_block_model
 from railtide.llm.language import fit_language_model, identify_languages
 from railtide.llm.near_duplicates import group_near_duplicates
 from railtide.llm.packing import pack_sequences
@@ -15,7 +16,6 @@ from railtide.llm.sharding import assign_shards
 from railtide.llm.substrings import remove_repeated_substrings
 from railtide.llm.tokens import count_tokens
 from railtide.llm.warc import read_archives, resolve_revisits, write_archives
-from railtide.llm.workspace import Workspace
 from railtide.relational import derive, select
 from railtide.storage.scratch import materialize, scratch_folder
 
@@ -38,7 +38,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages of 50 words or more that an earlier place already has."""
+    """Each document without the paragraphs and pasted passages that an earlier place already has."""
     cut = remove_repeated_paragraphs(_texts(spark, data_dir))
     cut = derive(cut, has_repeats="n_removed_words > 0", n_spans="bigint(size(removed_spans))")
     return cut.select("doc_id", "has_repeats", "n_removed_words", "n_spans", "removed_spans", "kept_text")
@@ -70,10 +70,9 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, n_shards: int = 40) ->
 
 
 def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write ``pages`` to deduplicated archives in the new folder ``output_dir``, and list what reads back."""
+    """Write ``pages`` to deduplicated archives in the folder ``output_dir``, and list what reads back."""
     path = output_dir or f"{scratch_folder(spark, 'archives').path}/archives"
-    with Workspace(spark):
-        write_archives(read_table(spark, data_dir, "pages"), path)
+    write_archives(read_table(spark, data_dir, "pages"), path)
     headers = materialize(read_archives(spark, path).drop("payload", "url", "original_record_id"), "record-headers")
     return resolve_revisits(headers).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -103,6 +102,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer: str | Non
     return pack_sequences(count_tokens(_texts(spark, data_dir), tokenizer))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each of the ``pages``, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_block_model(pages))
+    return select(extracted, "page_id", "url", "text", n_chars="bigint(length(text))")
+
+
 def benchmark_search(spark: SparkSession, data_dir: str, *, top_k: int = 10) -> DataFrame:
     """The documents that match each item of ``benchmark`` best, by BM25."""
     return search_documents(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), top_k=top_k)

@@ -8,7 +8,7 @@ from tests.llm import brute_force
 from tests.llm.samples import awkward_rows
 from tests.support import rows_of
 
-SOURCES = {"hot": 83, "full": 27, "one over": 10, "Zed": 9, "": 2, None: 3, "￿": 1, "😀": 4, "é": 1, "a": 1}
+SOURCES = {"hot": 83, "full": 27, "one over": 10, "Zed": 9, "": 2, None: 3, "\uffff": 1, "😀": 4, "é": 1, "a": 1}
 ROWS = [
     *((3 * n - 40, source, "en", n, f"Text {n}") for source, size in SOURCES.items() for n in range(size)),
     *((doc_id, "awkward", None, None, text) for doc_id, text in awkward_rows()),

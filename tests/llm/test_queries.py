@@ -23,6 +23,7 @@ QUERIES = [
     queries.repeated_substrings,
     queries.benchmark_contamination,
     queries.packed_sequences,
+    queries.page_texts,
     queries.benchmark_search,
 ]
 
