@@ -1,16 +1,16 @@
 """Finding benchmark text in training documents. Everything here is built-in Spark SQL.
 
-The benchmark's windows become a set of hashes. Every window of every document is looked up in it while the document is
-scanned, and only the hits go on to be compared word for word.
+The hashes of the benchmark's windows become a bit set of bounded size, which is broadcast. Every window of every
+document is looked up in it while the document is scanned, and only the hits go on to be compared word for word.
 """
 
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtide.functions import Sql
 from railtide.llm.distinct import spare_name
+from railtide.pruning import FILTER_WORDS, KeyFilter
 from railtide.relational import aggregate, derive, evaluate_once, never_broadcast, select
 from railtide.storage.scratch import materialize
 
@@ -28,14 +28,14 @@ _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, broadcast_windows: int = 2_000_000
+    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, filter_words: int = FILTER_WORDS
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words`` (their places, from 0), ``n_hit``, ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or all the
     words of a shorter one. A document's word is hit if it lies in any occurrence of a window. A to Z are lower-cased,
-    and ASCII punctuation and white space only part words. The hashes are broadcast if the benchmark has at most
-    ``broadcast_windows`` windows and joined by shuffle if not, with the same result.
+    and ASCII punctuation and white space only part words. The broadcast set has at most ``filter_words`` times 64
+    bits, whatever the benchmark's size. Allow ten or so per window: fewer cost more comparisons, for the same result.
 
     - A null text has no words, in a document or an item. Long texts are read whole.
     - An item with a null id hits words but is not listed. Repeated items are listed once.
@@ -45,33 +45,25 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("window_words must be positive")
     windows = materialize(_item_windows(benchmark, window_words), "benchmark-windows")
-    n_windows, shortest = windows.selectExpr("count(*)", f"least(min(size), {_OPENING_WORDS})").first()
-    as_set = F.broadcast if n_windows <= broadcast_windows else never_broadcast
-    openings = derive(windows, opening=_hash_words("phrase", "0", shortest))
-    openings = aggregate(openings, ["opening"], sizes="collect_set(size)")
-
-    words = select(docs, document=_DOCUMENT, words=_words(_LOWER_CASE))
-    words = words.selectExpr("*", "posexplode_outer(words) AS (start, word)")
-    ahead = f"slice(words, start + 1, {window_words:d})"
-    words = select(words, "document", "start", opening=_hash_words("words", "start", shortest), ahead=ahead)
-    tried = select(words.join(as_set(openings), "opening"), "document", "start", "ahead", size="explode(sizes)")
-    tried = select(tried, "document", "start", phrase="slice(ahead, 1, size)")
-    hashes = select(windows, content="xxhash64(phrase)").distinct()
-    candidates = derive(tried, content="xxhash64(phrase)").join(as_set(hashes), "content", "left_semi")
+    hits = aggregate(_candidates(docs, windows, filter_words), ["document", "phrase"], starts="collect_set(start)")
 
+    # A phrase meets a document once, however often it occurs there. Only one of its rows passes the places on.
+    phrases = select(windows, "phrase", has_places="true").distinct()
+    owners = select(windows, "phrase", "item_id", has_places="false")
     verified = aggregate(
-        candidates.join(never_broadcast(windows), "phrase"),
+        hits.join(never_broadcast(owners.unionByName(phrases, allowMissingColumns=True)), "phrase"),
         ["document"],
-        spans="collect_set(struct(start, size))",
+        found="collect_list(struct(starts, size(phrase) AS size)) FILTER (WHERE has_places)",
         item_ids="sort_array(collect_set(item_id))",
     )
-    places = "sort_array(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.start + s.size - 1)))))"
+    spans = "transform(found, each -> flatten(transform(each.starts, start -> sequence(start, start + each.size - 1))))"
+    places = f"sort_array(array_distinct(flatten({spans})))"
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
-    hits = select(verified, **{key: "document", found: f"struct({places} AS places, item_ids)"})
+    results = select(verified, **{key: "document", found: f"struct({places} AS places, item_ids)"})
     no_items = f"cast(array() AS {verified.schema['item_ids'].dataType.simpleString()})"
     counted = derive(docs, **{key: _DOCUMENT}, n_words=f"bigint(coalesce(array_size({_words('text')}), 0))")
     return derive(
-        counted.join(hits, key, "left"),
+        counted.join(results, key, "left"),
         hit_words=f"coalesce({found}.places, cast(array() AS array<int>))",
         n_hit=f"bigint(coalesce(array_size({found}.places), 0))",
         item_ids=f"coalesce({found}.item_ids, {no_items})",
@@ -95,12 +87,27 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return select(starts, "item_id", "size", phrase="slice(words, start + 1, size)").distinct()
 
 
+def _candidates(docs: DataFrame, windows: DataFrame, filter_words: int) -> DataFrame:
+    """``document``, ``start`` and ``phrase`` wherever the hash of some words is in the broadcast set."""
+    sizes = sorted(size for (size,) in windows.select("size").distinct().collect()) or [1]
+    opening_words = range(min(sizes[0], _OPENING_WORDS))
+    openings = KeyFilter(windows, [_hash_words("phrase", "0", opening_words)], filter_words)
+
+    words = select(docs, document=_DOCUMENT, words=_words(_LOWER_CASE))
+    words = words.selectExpr("*", "posexplode_outer(words) AS (start, word)")
+    ahead = f"slice(words, start + 1, {sizes[-1]})"
+    words = select(words, "document", "start", opening=_hash_words("words", "start", opening_words), ahead=ahead)
+    tried = derive(openings.admit(words, ["opening"]), size=f"explode(array({', '.join(map(str, sizes))}))")
+    tried = select(tried, "document", "start", phrase="slice(ahead, 1, size)")
+    return KeyFilter(windows, ["phrase"], filter_words).admit(tried)
+
+
 def _words(text: Sql) -> Sql:
     return f"array_remove(split({text}, r'[{_BETWEEN_WORDS}]+'), '')"
 
 
-def _hash_words(words: Sql, start: Sql, count: int) -> Sql:
-    return f"xxhash64({', '.join(f'get({words}, {start} + {place})' for place in range(count))})"
+def _hash_words(words: Sql, start: Sql, places: range) -> Sql:
+    return f"xxhash64({', '.join(f'get({words}, {start} + {place})' for place in places)})"
 
 
 def _without_words(text: Sql, places: Sql) -> Sql:

@@ -3,6 +3,7 @@ import pytest
 from railtide.llm.decontamination import find_contamination, remove_hit_words
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, checked_rows, documents, prose
+from tests.support import measured
 
 # Questions made up for the test.
 QUESTION = "Which of the twelve rivers in the valley flows north, and why is it so?"
@@ -26,11 +27,11 @@ TEXTS = {
 }
 
 
-@pytest.mark.parametrize("broadcast_windows", [1000, 0])
-def test_hits_equal_those_of_brute_force(spark, capsys, broadcast_windows):
+@pytest.mark.parametrize("filter_words", [1 << 21, 1])
+def test_hits_equal_those_of_brute_force(spark, capsys, filter_words):
     rows, benchmark = [*TEXTS.items(), *awkward_rows()], spark.createDataFrame(ITEMS, "item_id long, text string")
     rows += [(1, "clean, though its id is not"), (None, QUESTION), (5, TEXTS[5])]
-    result = find_contamination(documents(spark, rows, clashing=True), benchmark, broadcast_windows=broadcast_windows)
+    result = find_contamination(documents(spark, rows, clashing=True), benchmark, filter_words=filter_words)
     for row in checked_rows(result, rows, ["n_words", "hit_words", "n_hit", "item_ids", "contaminated"]):
         assert (row["n_words"], row["hit_words"], row["item_ids"]) == brute_force.contamination(row["text"], ITEMS)
         assert (row["n_hit"], row["contaminated"]) == (len(row["hit_words"]), bool(row["hit_words"]))
@@ -39,6 +40,21 @@ def test_hits_equal_those_of_brute_force(spark, capsys, broadcast_windows):
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_only_hits_are_shuffled_and_once_per_phrase(spark, tmp_path):
+    """Two thousand items share an instruction. A hundred times its occurrences, in longer texts, move no more rows."""
+    instruction = "answer the following question with one of the given letters"
+    benchmark = spark.range(2000).selectExpr("id AS item_id", f"concat('{instruction} ', id) AS text")
+    shuffled = []
+    for repeats in (1, 100):
+        rows = [(number, f"{instruction} {prose(30, number)} " * repeats) for number in range(10)]
+        documents(spark, rows, partitions=1).write.parquet(str(tmp_path / str(repeats)))
+        with measured(spark) as work:
+            found = find_contamination(spark.read.parquet(str(tmp_path / str(repeats))), benchmark).collect()
+        assert {(row.n_hit, len(row.item_ids)) for row in found} == {(10 * repeats, 2000)}
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[0] == shuffled[1]
+
+
 def test_hit_words_can_be_cut_out(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     cut = remove_hit_words(find_contamination(documents(spark, [*TEXTS.items(), (6, None)]), benchmark))
