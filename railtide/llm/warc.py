@@ -1,23 +1,38 @@
-"""Web archives that store each payload once: the other pages that have it become revisit records."""
+"""Web archives that store each payload once: the other pages that have it become revisit records.
 
+Tasks read and write the files record by record through PyArrow, so a folder may be on a shared mount, HDFS, S3, Google
+Cloud Storage or Azure.
+"""
+
+import io
+import re
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.llm.batches import SLICE_BYTES, arrow_schema, byte_sizes, slices, utf8
 from railtide.llm.distinct import salt_of, spare_name
 from railtide.llm.warc_records import info_record, page_record, read_pages
-from railtide.relational import aggregate, derive, select
+from railtide.llm.workspace import Workspace
+from railtide.pruning import FILTER_WORDS, KeyFilter
+from railtide.relational import aggregate, derive, select, union_all
 from railtide.storage.files import Folder
+from railtide.storage.tables import VersionedTable
 
 RECORDS = (
     "page_id long, url string, record_type string, record_id string, original_record_id string, "
     "payload_digest string, payload_bytes long, payload binary"
 )
 
+_INDEX = "index"
+_CAPTURE = "struct(page_id, url, digest)"
+_TASK_BYTES = 1 << 27
+
 
 def write_archives(
     pages: DataFrame,
@@ -27,13 +42,17 @@ def write_archives(
     min_revisit_bytes: int = 0,
     archive_bytes: int = 1 << 25,
     captured: datetime | None = None,
+    filter_words: int = FILTER_WORDS,
 ) -> None:
-    """Write a record per row of ``page_id``, ``url`` and the ``payload`` column to a new folder of ``.warc.gz`` files.
+    """Write a record per row of ``page_id``, ``url`` and the ``payload`` column to a folder of ``.warc.gz`` files.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the response and
     the others revisit it. All headers are made afresh, dated ``captured`` or now. A file is closed once it has
     ``archive_bytes``. To deduplicate existing archives, pass their resolved records with ``payload="payload"``.
 
+    The files appear in one step, when their index is published, and take the place of those of any earlier write.
+    After a stop, write again. ``filter_words`` bounds the broadcast set of revisits and does not change the result.
+
     - A null payload is empty, and a long one is written whole.
     - A null id counts as the smallest, and a tie goes to the greater address. Rows that repeat in all three columns
       are one capture: they give the same record, once for each.
@@ -41,52 +60,64 @@ def write_archives(
     - Other columns are ignored, and an empty table gives a folder without records.
     """
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-
-    def as_row(records: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"archive": [b"".join([info_record(records[0], date), *records])[:-1]]})
-
-    def build_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for batch in batches:
-            for page in (page for part in slices(byte_sizes(batch["payload"])) for page in batch[part].to_pylist()):
-                records.append(page_record(page, date))
-                size += len(records[-1])
-                if size >= archive_bytes:
-                    yield as_row(records)
-                    records, size = [], 0
-        if records:
-            yield as_row(records)
-
-    # Spark's text writer reaches every file system of the cluster and commits only one attempt of each task. It
-    # writes a row's bytes as they are and then a separator, which here is the zero byte that ``as_row`` left off.
-    archives = _with_originals(pages, payload, min_revisit_bytes).mapInArrow(build_archives, "archive binary")
-    writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
-    writer.text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.glob("part-*.txt"):
-        folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    address, run = folder.uri(), f"run-{uuid.uuid4().hex[:12]}"
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open_folder(address)
+        parts = (batch[part] for batch in batches for part in slices(byte_sizes(batch["payload"])))
+        records = (page_record(page, date) for part in parts for page in part.to_pylist())
+        for first in records:
+            # Each attempt of a task has names of its own, and Spark commits the listing of only one.
+            name = f"{uuid.uuid4().hex}.warc.gz"
+            file_system.create_dir(f"{base}/{run}")
+            with file_system.open_output_stream(f"{base}/{run}/{name}", compression=None) as file:
+                size = file.write(info_record(name, date)) + file.write(first)
+                while size < archive_bytes and (record := next(records, None)):
+                    size += file.write(record)
+            yield pa.record_batch({"file": [f"{run}/{name}"], "size": [size]})
+
+    with Workspace(pages.sparkSession) as space:
+        records = _with_originals(pages, payload, min_revisit_bytes, filter_words, space)
+        _index(folder, pages.sparkSession).replace(records.mapInArrow(write_files, "file string, size long"))
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and ``size`` of each archive of a folder, relative to it.
+
+    For a folder of ``write_archives`` that is its index, and ``FileNotFoundError`` if no write has completed. For any
+    other it is all its ``.warc`` and ``.warc.gz`` files.
+    """
+    folder = Folder(spark, path)
+    if folder.glob(f"{{{_INDEX},run-*}}"):
+        return _index(folder, spark).read()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    return select(files, file="substring_index(path, '/', -1)", size="length")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits of all ``.warc`` and ``.warc.gz`` files in a folder, with the columns of ``RECORDS``.
+    """The responses and revisits of all ``archive_files`` of a folder, with the columns of ``RECORDS``.
 
-    A response's digest is computed from the bytes read. A task holds one file at a time, as it is stored.
+    A response's digest is computed from the bytes read. A task holds a few records at a time, however large the file.
     """
-    schema = arrow_schema(RECORDS)
-
-    def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for batch in batches:
-            for record in (record for archive in batch["content"] for record in read_pages(archive.as_py())):
-                records.append(record)
-                size += 256 + (record["payload_bytes"] or 0)
-                if size >= 8 * SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, size = [], 0
+    schema, address = arrow_schema(RECORDS), Folder(spark, path).uri()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, base), records, size = _open_folder(address), [], 0
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with io.BufferedReader(file_system.open_input_stream(f"{base}/{name}", None), SLICE_BYTES) as file:
+                for record in read_pages(file):
+                    records.append(record)
+                    size += 256 + (record["payload_bytes"] or 0)
+                    if size >= 8 * SLICE_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema)
+                        records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("content").mapInArrow(parse_archives, RECORDS)
+    files = archive_files(spark, path)
+    n_files, n_bytes = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    tasks = min(n_files, max(2 * spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES))
+    return files.select("file").repartition(max(tasks, 1)).mapInArrow(read_files, RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -110,22 +141,43 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ).drop(digest, salt, original)
 
 
-def _with_originals(pages: DataFrame, payload: str, min_revisit_bytes: int) -> DataFrame:
+def _with_originals(
+    pages: DataFrame, payload: str, min_revisit_bytes: int, filter_words: int, space: Workspace
+) -> DataFrame:
     """Give each revisit its ``original`` and drop its payload.
 
     Only headers are shuffled by digest, and they shrink to one per digest first. The original is then repeated for
-    each salt that its pages have, so a payload that most pages share stays spread out.
+    each salt that its pages have, so a payload that most pages share stays spread out. Revisits are made from their
+    headers alone, and responses go from the scan straight to their files, past a broadcast filter of the revisits.
+    The few that it mistakes for one are picked out of another scan.
     """
-    rows = pages.select("page_id", "url", utf8(payload).alias("payload"), salt_of("page_id").alias("salt"))
+    rows = pages.select("page_id", "url", utf8(payload).alias("payload"))
     rows = derive(rows, digest="unhex(sha1(payload))", size="length(payload)")
+    headers = space.save(rows.drop("payload").withColumn("salt", salt_of("page_id")), "page-headers")
     groups = aggregate(
-        rows.where(f"size >= {min_revisit_bytes:d}"),
+        headers.where(f"size >= {min_revisit_bytes:d}"),
         ["digest"],
         original="max(struct(page_id, url))",
         n_pages="count(*)",
         salts="collect_set(salt)",
     )
     originals = select(groups.where("n_pages > 1"), "digest", "original", salt="explode(salts)")
-    joined = rows.join(originals, ["digest", "salt"], "left")
-    joined = derive(joined, original="if(original != struct(page_id, url), original, NULL)")
-    return derive(joined, payload="if(original IS NULL, payload, X'')").drop("salt")
+    roles = headers.join(originals, ["digest", "salt"], "left").drop("salt")
+    roles = space.save(derive(roles, original="if(original != struct(page_id, url), original, NULL)"), "page-roles")
+
+    revisits = roles.where("original IS NOT NULL")
+    suspects = KeyFilter(revisits, [_CAPTURE], filter_words)
+    mistaken = select(suspects.admit(roles.where("original IS NULL")), capture=_CAPTURE)
+    mistaken = space.save(mistaken, "mistaken-pages")
+    rescued = KeyFilter(mistaken, ["capture", "1"], filter_words).admit(derive(suspects.admit(rows), capture=_CAPTURE))
+    responses = union_all([suspects.reject(rows), rescued.join(mistaken, "capture", "left_semi").drop("capture")])
+    return responses.unionByName(derive(revisits, payload="X''"), allowMissingColumns=True)
+
+
+def _index(folder: Folder, spark: SparkSession) -> VersionedTable:
+    return VersionedTable(spark, folder.child(_INDEX))
+
+
+def _open_folder(address: str) -> tuple[FileSystem, str]:
+    """Hadoop has schemes of its own for S3."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))

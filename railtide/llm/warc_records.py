@@ -16,9 +16,6 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 # A record must name a target, so this one stands for a page without an address.
 NO_URL = "about:blank"
 
-# Below 2**24 bytes, the size that closes a gzip member ends in a zero byte.
-_MEMBER_BYTES = 1 << 23
-
 
 def base32_digest(sha1: bytes) -> str:
     """A SHA-1 digest as archives spell it."""
@@ -47,21 +44,21 @@ def page_record(page: Mapping, captured: str) -> bytes:
     return _compressed_record(headers, http.encode() + page["payload"])
 
 
-def info_record(first_record: bytes, captured: str) -> bytes:
+def info_record(file_name: str, captured: str) -> bytes:
     """The record that opens an archive."""
     headers = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": _record_id(hashlib.sha1(first_record).hexdigest()),
+        "WARC-Record-ID": _record_id(file_name),
         "WARC-Date": captured,
+        "WARC-Filename": file_name,
         "Content-Type": "application/warc-fields",
     }
     return _compressed_record(headers, b"software: railtide\r\nformat: WARC File Format 1.1\r\n")
 
 
-def read_pages(archive: bytes) -> Iterator[dict]:
+def read_pages(archive: io.BufferedReader) -> Iterator[dict]:
     """The responses and revisits of an archive, compressed or not. A damaged one is an error."""
-    stream = io.BytesIO(archive)
-    stream = gzip.GzipFile(fileobj=stream) if archive.startswith(b"\x1f\x8b") else stream
+    stream = gzip.GzipFile(fileobj=archive, mode="rb") if archive.peek(2).startswith(b"\x1f\x8b") else archive
     for headers, block in _records(stream):
         kind = headers.get("warc-type")
         if kind not in ("response", "revisit"):
@@ -100,9 +97,7 @@ def _compressed_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record that starts a gzip member of its own, so that a reader can seek to it."""
     closing = {"WARC-Block-Digest": f"sha1:{base32_digest(hashlib.sha1(block).digest())}", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in {**headers, **closing}.items() if value is not None)
-    record = f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
-    parts = (record[start : start + _MEMBER_BYTES] for start in range(0, len(record), _MEMBER_BYTES))
-    return b"".join(gzip.compress(part, compresslevel=4, mtime=0) for part in parts)
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", compresslevel=4, mtime=0)
 
 
 def _record_id(*identity: object) -> str:

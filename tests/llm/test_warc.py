@@ -1,15 +1,19 @@
 import base64
 import gzip
 import hashlib
+import io
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
+from railtide.llm import warc
 from railtide.llm.warc import read_archives, resolve_revisits, write_archives
 from railtide.llm.warc_records import read_pages
+from railtide.storage.files import Folder
 from tests.llm.samples import prose
+from tests.support import measured, rows_of
 
 # Pages made up for the test. One payload imitates a record, and one address tries to add a header.
 PAGES = [
@@ -41,8 +45,9 @@ def members(data):
         data = inflater.unused_data
 
 
-def test_every_payload_reads_back_and_is_stored_by_its_largest_page(spark, tmp_path):
-    write_archives(pages(spark, PAGES), str(tmp_path / "warc"), archive_bytes=10_000)
+@pytest.mark.parametrize("filter_words", [1 << 21, 1])
+def test_every_payload_reads_back_and_is_stored_by_its_largest_page(spark, tmp_path, filter_words):
+    write_archives(pages(spark, PAGES), str(tmp_path / "warc"), archive_bytes=10_000, filter_words=filter_words)
     found = resolve_revisits(read_archives(spark, str(tmp_path / "warc"))).collect()
 
     expected = []
@@ -57,7 +62,7 @@ def test_every_payload_reads_back_and_is_stored_by_its_largest_page(spark, tmp_p
     urls, record_ids = ({row.page_id: row[name] for row in found} for name in ("url", "record_id"))
     assert (urls[201], urls[202]) == (None, "http://example.org/a%20b%0D%0AWARC-Type:%20revisit")
     assert all(row.original_record_id == record_ids[row.refers_to] for row in found if row.record_type == "revisit")
-    assert len(list((tmp_path / "warc").glob("*.warc.gz"))) > 3
+    assert len(list((tmp_path / "warc").rglob("*.warc.gz"))) > 3
 
 
 def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
@@ -65,7 +70,7 @@ def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
     captured = datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC)
     write_archives(pages(spark, rows), str(tmp_path / "warc"), min_revisit_bytes=3, captured=captured)
     kinds = {}
-    for file in (tmp_path / "warc").glob("*.warc.gz"):
+    for file in (tmp_path / "warc").rglob("*.warc.gz"):
         for place, record in enumerate(members(file.read_bytes())):
             head, _, rest = record.partition(b"\r\n\r\n")
             version, *lines = head.decode().split("\r\n")
@@ -99,5 +104,44 @@ def test_foreign_archives_are_deduplicated_and_a_revisit_may_lack_its_response(s
 
 def test_a_cut_record_is_an_error():
     # Damaged on purpose, for the test.
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nshort"
     with pytest.raises(ValueError):
-        list(read_pages(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nshort")))
+        list(read_pages(io.BufferedReader(io.BytesIO(gzip.compress(record)))))
+
+
+@pytest.mark.parametrize("stopped_step", ["page_record", "publishing"])
+def test_after_a_stop_a_reader_gets_an_error_or_all_pages(spark, tmp_path, monkeypatch, stopped_step):
+    path, rows, page_record = str(tmp_path / "a folder"), PAGES[:60], warc.page_record
+
+    def fail_late(page, captured):
+        if page["page_id"] == 119:
+            raise OSError("the cluster went away")
+        return page_record(page, captured)
+
+    def fail(*_):
+        raise OSError("the cluster went away")
+
+    def stopped_write():
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="the cluster went away"):
+            if stopped_step == "page_record":
+                patched.setattr(warc, "page_record", fail_late)
+            else:
+                patched.setattr(Folder, "create_text", fail)
+            write_archives(pages(spark, rows), path, archive_bytes=1)
+
+    stopped_write()
+    assert list(tmp_path.rglob("*.warc.gz"))
+    with pytest.raises(FileNotFoundError):
+        read_archives(spark, path)
+    write_archives(pages(spark, rows), path)
+    stopped_write()
+    assert rows_of(read_archives(spark, path), "page_id") == [page_id for page_id, _, _ in rows]
+
+
+def test_no_payload_is_shuffled(spark, tmp_path):
+    """A third of the pages are equal."""
+    rows = [(number, None, prose(20_000, number if number % 3 else 0)) for number in range(30)]
+    with measured(spark) as work:
+        write_archives(pages(spark, rows), str(tmp_path))
+    assert work.bytes_shuffled < len(rows[0][2]) / 10
+    assert Counter(rows_of(read_archives(spark, str(tmp_path)), "record_type")) == {"response": 21, "revisit": 9}
