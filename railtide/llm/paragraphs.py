@@ -1,4 +1,12 @@
-"""Removing paragraphs and passages that an earlier place of the corpus already has."""
+"""Removing paragraphs that an earlier place of the corpus already has, exactly or nearly.
+
+Texts are cut into *units* in two ways. Every non-blank line is one, whatever its length. A passage that was pasted into
+a longer line or wrapped anew leaves no two lines similar, so the words are also cut into overlapping *segments*. These
+start where a hash is the minimum of its window, and thus at the same words in every copy of a passage.
+
+Both kinds take one path: equal units collapse, bands collide, exact Jaccard similarity confirms the links, and all but
+the earliest unit of a component go.
+"""
 
 from functools import partial
 
@@ -7,34 +15,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.anchors import STRETCHES, find_stretches, shared_stretches
+from railtide.llm.anchors import anchor_places, find_stretches
 from railtide.llm.batches import Columns, text_function, utf8, with_fields
 from railtide.llm.distinct import TEXT_ORDER, DistinctTexts
-from railtide.llm.hashing import folded_words, hash_bytes, hash_spans, lower_ascii, shingles, split_words
+from railtide.llm.hashing import hash_bytes, hash_spans, lower_ascii, shingles, split_words
 from railtide.llm.minhash import MinHash
-from railtide.llm.ragged import Ragged, Spans, offsets_of, ranges, struct_lists
-from railtide.llm.similarity import TILE_BYTES, candidate_pools, similar_groups
-from railtide.llm.workspace import Workspace
+from railtide.llm.ragged import Ragged, Spans, offsets_of, struct_lists
+from railtide.llm.similarity import candidate_pools, similar_groups
+from railtide.llm.workspace import Workspace, join_summary
 from railtide.relational import aggregate, derive, select
 from railtide.storage.scratch import materialize
 
-# 26 bands of 5 minima: a pair right at the threshold is missed once in a thousand times, one at 0.85 all but never.
-PARAGRAPH_MINHASH = MinHash.tuned(threshold=0.75, max_hashes=130, miss_rate=1e-3)
+# 13 bands of 3 minima: a pair right at the threshold is missed once in a thousand times, one at 0.85 all but never.
+PARAGRAPH_MINHASH = MinHash.tuned(threshold=0.75, max_hashes=40, miss_rate=1e-3)
+
+# One of the first 25 words of every window of 40 starts a segment of 26, so any 50 words hold a whole segment.
+PASSAGE_WORDS = 50
+_WINDOW_WORDS = 40
+_MARGIN_WORDS = anchor_places(_WINDOW_WORDS) - 1
+_SEGMENT_WORDS = PASSAGE_WORDS - _MARGIN_WORDS
 
 # Start and stop count words.
-_SUMMARY = f"paragraphs array<struct<start: int, stop: int, buckets: array<bigint>>>, stretches {STRETCHES}"
+_SUMMARY = """
+    lines array<struct<start: int, stop: int, content: bigint, buckets: array<bigint>>>,
+    segments array<struct<start: int, content: bigint, band: bigint>>
+"""
+_EXTRACTED = "found array<struct<start: int, stop: int, node: long, text: binary, setting: binary>>"
 _CUT = "kept_text string, removed_spans array<struct<start: int, stop: int>>, n_removed_words long"
 
+# Equal units are told by two 64-bit hashes: that of their words, and their first band.
+_IDENTITY = ("content", "band")
+_PLACE = f"struct({TEXT_ORDER}, start, stop)"
+
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 50, tile_bytes: int = TILE_BYTES
+    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 5, tile_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add ``kept_text``, ``removed_spans`` (in UTF-8 bytes of the input) and ``n_removed_words``.
 
-    A paragraph is a line of at least ``min_words`` words. Those whose MinHash bands collide are verified by exact
-    Jaccard similarity and clustered, and all but the earliest of a component go. A passage that was pasted into
-    different paragraphs, or spans several short lines, leaves no two paragraphs similar. So the minimum hash is also
-    taken per window of ``min_words`` words, and a colliding window goes if it equals an earlier one.
+    A line goes whole if it is linked to an earlier one. Such a segment goes as far as the words in and around it are
+    those of its earliest place. So a repeated passage of ``PASSAGE_WORDS`` or more is found wherever it lies, and cut
+    at its edges. Where fewer than ``min_words`` words in a row would go, they stay: a lone "Yes." repeats by chance.
 
     - Earlier means a smaller id, then an earlier place in the text. A null id counts as the greatest. Of repeated
       rows, or rows with the same id, one counts as the earliest.
@@ -44,118 +65,125 @@ def remove_repeated_paragraphs(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    summarize = text_function(partial(_summarize, minhash, min_words), _SUMMARY)
     with Workspace(docs.sparkSession) as space:
-        texts = DistinctTexts(docs, summarize(utf8()), space)
-        paragraphs = texts.table.selectExpr("text_id", "inline(summary.paragraphs)")
-        paragraphs = space.save(derive(paragraphs, node="monotonically_increasing_id()"), "paragraphs")
-        pools = candidate_pools(paragraphs, space)
-
-        pooled = paragraphs.join(pools, "node", "left_semi")
-        pooled = aggregate(pooled, ["text_id"], paragraphs="collect_list(struct(start, stop, node))")
-        wanted = space.save(pooled.join(shared_stretches(texts.table), "text_id", "full"), "wanted")
-        suspects = space.save(texts.fetch(wanted), "suspects")
-
-        findings = (
-            suspects.selectExpr("text_id", "transform(stretches, each -> struct(each.start, each.stop)) AS colliding")
-            .join(_later_paragraphs(suspects, pools, minhash, space, tile_bytes), "text_id", "left")
-            .join(_earliest_windows(suspects, min_words), "text_id", "left")
-        )
-        results = texts.addressed(findings).drop("summary", "text_id", "n_copies")
+        texts = DistinctTexts(docs, text_function(partial(_summarize, minhash), _SUMMARY)(utf8()), space)
+        units = _units(texts.table, space)
+        earliest = space.save(_earliest_of_components(units, texts, minhash, space, tile_bytes), "earliest-units")
+        later = select(units.join(earliest, list(_IDENTITY)).where("place != first"), "place.*", "setting")
+        later = aggregate(later, ["text_id"], later="collect_list(struct(start, stop, setting))")
+        results = texts.addressed(later).drop("summary", "text_id", "n_copies")
         rows, name = texts.attach(materialize(results, "repeated-paragraphs"))
 
     result = F.col(name)
-    touched = ~result["is_first"] | result["later"].isNotNull() | result["colliding"].isNotNull()
-    evidence = (result[field] for field in ("is_first", "later", "colliding", "earliest"))
-    cut = text_function(partial(_cut, min_words), _CUT)(utf8(F.when(touched, F.col("text"))), *evidence)
+    touched = utf8(F.when(~result["is_first"] | result["later"].isNotNull(), F.col("text")))
+    cut = text_function(partial(_cut, min_words), _CUT)(touched, result["is_first"], result["later"])
     return derive(with_fields(rows, cut).drop(name), kept_text="if(n_removed_words > 0, kept_text, text)")
 
 
-def _later_paragraphs(
-    suspects: DataFrame, pools: DataFrame, minhash: MinHash, space: Workspace, tile_bytes: int
-) -> DataFrame:
-    """Per text, the paragraphs that are not the earliest of their component."""
-    extract = text_function(_extract_paragraphs, "found array<struct<start: int, stop: int, node: long, text: binary>>")
-    found = F.inline_outer(extract("text", "paragraphs")["found"])
-    contents = suspects.where("paragraphs IS NOT NULL").select("doc_id", "text_id", found)
-    contents = space.save(select(contents, "node", "text", rank=f"struct({TEXT_ORDER}, start, stop)"), "pooled")
-    later = similar_groups(pools, contents, minhash, space, tile_bytes).where("rank != first").select("rank.*")
-    return aggregate(later, ["text_id"], later="collect_list(struct(start, stop))")
-
+def _units(texts: DataFrame, space: Workspace) -> DataFrame:
+    """Each unit's identity, ``place``, ``buckets`` and ``is_segment``.
 
-def _earliest_windows(suspects: DataFrame, min_words: int) -> DataFrame:
-    """Per text, where a colliding window occurs for the first time. All its other colliding windows are repeats.
-
-    Naming the one occurrence that stays, and not the many that go, lets a passage that is in every third document
-    shrink to a row per window before the shuffle.
+    A segment has one band, the minimum that starts it. One that is alone in it can have no link, and is left out.
     """
-    schema = "found array<struct<start: int, anchor: int, content: long>>"
-    found = F.inline_outer(text_function(partial(_hash_windows, min_words), schema)("text", "stretches")["found"])
-    windows = suspects.where("stretches IS NOT NULL").select("doc_id", "text_id", found)
-    firsts = aggregate(windows, ["content", "anchor"], first=f"min(struct({TEXT_ORDER}, start))")
-    return aggregate(firsts.select("first.*"), ["text_id"], earliest="collect_list(start)")
+    lines = texts.selectExpr("text_id", "doc_id", "inline(summary.lines)")
+    lines = derive(lines, band="buckets[0]", is_segment="false")
+    segments = texts.selectExpr("text_id", "doc_id", "inline(summary.segments)")
+    shared = aggregate(segments, ["band"], size="count(*)").where("size > 1")
+    segments = space.save(join_summary(segments, shared, ["band"], "left_semi"), "segments")
+    segments = derive(segments, stop=f"start + {_SEGMENT_WORDS}", buckets="array(band)", is_segment="true")
+    return select(lines.unionByName(segments), *_IDENTITY, "buckets", "is_segment", place=_PLACE)
 
 
-def _summarize(minhash: MinHash, min_words: int, column: pa.Array) -> Columns:
+def _earliest_of_components(
+    units: DataFrame, texts: DistinctTexts, minhash: MinHash, space: Workspace, tile_bytes: int
+) -> DataFrame:
+    """Per identity that is repeated or linked: the ``first`` place of its component, and the ``setting`` there."""
+    copies = {"place": "min(place)", "is_repeated": "count(*) > 1", "buckets": "first(buckets)"}
+    nodes = aggregate(units, [*_IDENTITY, "is_segment"], **copies)
+    nodes = space.save(derive(nodes, node="monotonically_increasing_id()"), "units")
+    pools = candidate_pools(nodes, space)
+
+    nodes = nodes.drop("buckets").join(select(pools, "node", is_pooled="true").distinct(), "node", "left")
+    nodes = space.save(derive(nodes.where("is_repeated OR is_pooled"), is_pooled="is_pooled IS TRUE"), "suspects")
+    listed = "collect_list(struct(start, stop, node, is_pooled, is_segment))"
+    wanted = aggregate(nodes.where("is_pooled OR is_segment").select("*", "place.*"), ["text_id"], units=listed)
+    found = F.inline_outer(text_function(_extract, _EXTRACTED)("text", "units")["found"])
+    contents = texts.fetch(wanted).select("doc_id", "text_id", found)
+    contents = space.save(select(contents, "node", "text", rank=f"struct({_PLACE} AS place, setting)"), "unit-texts")
+
+    firsts = nodes.join(similar_groups(pools, contents, minhash, space, tile_bytes), "node", "left")
+    return select(firsts, *_IDENTITY, first="coalesce(first.place, place)", setting="coalesce(first.setting, X'')")
+
+
+def _split(column: pa.Array) -> tuple[Ragged, Spans, Ragged]:
+    """The bytes of the texts, where their words lie, and the hashes of those words."""
     texts = Ragged.of_bytes(column)
     places = split_words(texts)
-    words = hash_bytes(lower_ascii(texts), places)
-    lines = texts.runs(texts.values != ord("\n"))
-    starts, stops = np.searchsorted(places.starts, (lines.starts, lines.stops))
-    long = stops - starts >= min_words
-    paragraphs = words.spans(starts[long], stops[long])
-    buckets = minhash.buckets(shingles(words.cut(paragraphs.starts, paragraphs.stops), minhash.shingle_words))
+    return texts, places, hash_bytes(lower_ascii(texts), places)
+
+
+def _summarize(minhash: MinHash, column: pa.Array) -> Columns:
+    texts, places, words = _split(column)
+    breaks = texts.runs(texts.values != ord("\n"))
+    starts, stops = np.searchsorted(places.starts, (breaks.starts, breaks.stops))
+    lines = words.spans(starts[starts < stops], stops[starts < stops])
+    buckets = minhash.buckets(shingles(words.cut(lines.starts, lines.stops), minhash.shingle_words))
+
+    stretches = find_stretches(words, _WINDOW_WORDS)
+    windows, minima = words.read_spans(stretches), stretches.flatten()
+    starts = windows.starts + minima.field("lead").to_numpy()
+    whole = starts + _SEGMENT_WORDS <= words.offsets[windows.rows + 1]
+    segments = words.spans(starts[whole], starts[whole] + _SEGMENT_WORDS)
+
+    line_hashes, segment_hashes = (hash_spans(words, units).values.view(np.int64) for units in (lines, segments))
+    firsts, bands = segments.starts - words.offsets[segments.rows], minima.field("anchor").filter(whole)
     return {
-        "paragraphs": words.write_spans(paragraphs, buckets=buckets.to_lists()),
-        "stretches": find_stretches(words, min_words),
+        "lines": words.write_spans(lines, content=line_hashes, buckets=buckets.to_lists()),
+        "segments": struct_lists(segments.offsets, start=firsts, content=segment_hashes, band=bands),
     }
 
 
-def _extract_paragraphs(column: pa.Array, paragraphs: pa.Array) -> Columns:
-    texts = Ragged.of_bytes(column)
-    places = split_words(texts)
-    words = Ragged(places.starts, places.offsets)
-    spans = words.read_spans(paragraphs)
-    content = texts.cut(places.starts[spans.starts], places.stops[spans.stops - 1])
-    return {"found": words.write_spans(spans, node=paragraphs.flatten().field("node"), text=content.to_binary())}
-
-
-def _hash_windows(min_words: int, column: pa.Array, stretches: pa.Array) -> Columns:
-    """Each colliding window under 96 bits: a hash of its content and a part of its anchor."""
-    words = folded_words(Ragged.of_bytes(column))
-    spans = words.read_spans(stretches)
-    counts = spans.stops - spans.starts
-    starts = ranges(spans.starts, counts)
-    windows = Spans(starts, starts + min_words, offsets_of(counts)[spans.offsets])
-    found = struct_lists(
-        windows.offsets,
-        start=starts - words.offsets[windows.rows],
-        anchor=np.repeat(stretches.flatten().field("anchor").to_numpy() >> 32, counts),
-        content=hash_spans(words, windows).values.view(np.int64),
-    )
-    return {"found": found}
-
-
-def _cut(
-    min_words: int, column: pa.Array, is_first: pa.Array, later: pa.Array, colliding: pa.Array, earliest: pa.Array
-) -> Columns:
-    texts = Ragged.of_bytes(column)
-    places = split_words(texts)
-    words = Ragged(places.starts, places.offsets)
-    paragraphs, stretches = words.read_spans(later), words.read_spans(colliding)
+def _extract(column: pa.Array, wanted: pa.Array) -> Columns:
+    """The ``text`` of the units that are to be compared, and the ``setting`` of the segments."""
+    texts, places, words = _split(column)
+    units, fields = words.read_spans(wanted), wanted.flatten()
+    is_pooled, is_segment = (fields.field(name).to_numpy(zero_copy_only=False) for name in ("is_pooled", "is_segment"))
+    starts = places.starts[units.starts]
+    content = texts.cut(starts, np.where(is_pooled, places.stops[units.stops - 1], starts)).to_binary()
+    around = _settings(words, units.starts[is_segment], units.rows[is_segment])
+    settings = Ragged(around.ravel().view(np.uint8), offsets_of(is_segment * around.shape[1] * around.itemsize))
+    return {"found": words.write_spans(units, node=fields.field("node"), text=content, setting=settings.to_binary())}
+
+
+def _settings(words: Ragged, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per segment, an odd 32-bit hash of each word from a margin before it to a margin after it; 0 outside its text."""
+    places = starts[:, None] + np.arange(-_MARGIN_WORDS, PASSAGE_WORDS)
+    inside = (places >= words.offsets[rows, None]) & (places < words.offsets[rows + 1, None])
+    return (words.values.take(places, mode="clip").astype(np.uint32) | 1) * inside
+
+
+def _cut(min_words: int, column: pa.Array, is_first: pa.Array, later: pa.Array) -> Columns:
+    texts, places, words = _split(column)
+    units, earliest = words.read_spans(later), Ragged.of_bytes(later.flatten().field("setting"))
+
+    is_segment = earliest.lengths > 0
+    starts = units.starts[is_segment]
+    own = _settings(words, starts, units.rows[is_segment])
+    same = (own != 0) & (own == earliest.values.view(np.uint32).reshape(own.shape))
+    sides = (same[:, _MARGIN_WORDS - 1 :: -1], same[:, _MARGIN_WORDS:])
+    before, after = (side.cumprod(axis=1).sum(axis=1) for side in sides)
 
-    repeats = words.covered(stretches.starts, stretches.stops)
-    repeats[words.offsets[earliest.value_parent_indices().to_numpy()] + earliest.flatten().to_numpy()] = False
-    windows = np.flatnonzero(repeats)
-    later_copies = ~is_first.to_numpy(zero_copy_only=False) & (words.lengths >= min_words)
-    removed = words.covered(paragraphs.starts, paragraphs.stops) | words.covered(windows, windows + min_words)
-    removed |= np.repeat(later_copies, words.lengths)
+    repeats = np.repeat(~is_first.to_numpy(zero_copy_only=False), words.lengths)
+    repeats |= words.covered(units.starts[~is_segment], units.stops[~is_segment])
+    runs = words.runs(repeats | words.covered(starts - before, starts + after))
+    long = runs.stops - runs.starts >= min_words
+    removed = words.spans(runs.starts[long], runs.stops[long])
 
-    spans = _with_one_gap(texts, places, words.runs(removed))
+    spans = _with_one_gap(texts, places, removed)
     return {
         "kept_text": texts.where(~texts.covered(spans.starts, spans.stops)).to_binary().view(pa.large_string()),
         "removed_spans": texts.write_spans(spans),
-        "n_removed_words": words.sums(removed),
+        "n_removed_words": words.sums(words.covered(removed.starts, removed.stops)),
     }
 
 

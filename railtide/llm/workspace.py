@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ from railtide.storage.scratch import staged
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARTITIONS_PER_TASK = 32
 
+# Blocks may overlap, so a session counts the open ones, and keeps the user's own setting for the last to put back.
+_OPEN_BLOCKS = "railtide.workspace.openBlocks"
+_OWN_SETTING = "railtide.workspace.ownFileCleanup"
+_counting = Lock()
+
 
 class Workspace(ExitStack):
     """A ``with`` block whose saved tables cut lineage, survive lost executors and are removed at its end.
@@ -25,14 +31,22 @@ class Workspace(ExitStack):
         self._settings = spark.conf
 
     def __enter__(self) -> Workspace:
-        self.callback(self._settings.set, _DROP_SHUFFLE_FILES, self._settings.get(_DROP_SHUFFLE_FILES))
-        self._settings.set(_DROP_SHUFFLE_FILES, "true")
+        self._count(1)
+        self.callback(self._count, -1)
         return self
 
     def save(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Write the rows and read them back."""
         return self.enter_context(staged(rows, purpose))
 
+    def _count(self, change: int) -> None:
+        with _counting:
+            before = int(self._settings.get(_OPEN_BLOCKS, "0"))
+            if not before:
+                self._settings.set(_OWN_SETTING, self._settings.get(_DROP_SHUFFLE_FILES))
+            self._settings.set(_OPEN_BLOCKS, str(before + change))
+            self._settings.set(_DROP_SHUFFLE_FILES, "true" if before + change else self._settings.get(_OWN_SETTING))
+
 
 def in_few_tasks(summary: DataFrame) -> DataFrame:
     """Finish an aggregation with a row or so per duplicate in fewer tasks, though at least one per core.

@@ -65,23 +65,23 @@ def first_similar(texts):
     return components(range(len(texts)), links)
 
 
-def words_without_repeats(texts, min_words):
-    """The words that each text keeps when later similar lines and later equal windows go."""
+def repeated_words(texts, window_words, min_words=5):
+    """Per text, the places of the words in later similar lines and later equal windows, but for short runs of them."""
     lines, removed, seen = [], [set() for _ in texts], set()
     for number, text in enumerate(texts):
         start = 0
-        for line in (text or "").split("\n"):
-            if len(words_of(line)) >= min_words:
-                lines.append((line, number, range(start, start + len(words_of(line)))))
+        for line in filter(words_of, (text or "").split("\n")):
+            lines.append((line, number, range(start, start + len(words_of(line)))))
             start += len(words_of(line))
-        for start, window in enumerate(windows(tuple(words_of(lower(text))), min_words)):
+        for start, window in enumerate(windows(tuple(words_of(lower(text))), window_words)):
             if window in seen:
-                removed[number].update(range(start, start + min_words))
+                removed[number].update(range(start, start + window_words))
             seen.add(window)
     for position, first in first_similar([line for line, _, _ in lines]).items():
         if position != first:
             removed[lines[position][1]].update(lines[position][2])
-    return [[word for at, word in enumerate(words_of(text)) if at not in gone] for text, gone in zip(texts, removed)]
+    long_runs = ([range(*run) for run in runs(places) if run[1] - run[0] >= min_words] for places in removed)
+    return [set().union(*spans) for spans in long_runs]
 
 
 def repeated_bytes(texts, min_bytes):

@@ -2,11 +2,13 @@ from collections import Counter
 
 import pytest
 
+from railtide.llm import similarity
 from railtide.llm.paragraphs import remove_repeated_paragraphs
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, checked_rows, documents, edited, prose
+from tests.support import rows_of
 
-PARAGRAPH, PASSAGE, SHORT = prose(120, "paragraph"), prose(50, "passage"), prose(49, "short")
+PARAGRAPH, PASSAGE, SHORT = prose(120, "paragraph"), prose(50, "passage"), prose(15, "short")
 
 
 def every_fortieth_word(text, mark, first):
@@ -27,11 +29,15 @@ TEXTS = {
     10: f"{prose(55, 'twice')}\nbetween\n{prose(55, 'twice')}",
     11: SHORT,
     12: SHORT,
+    13: f"Intro\n{SHORT}\nYes.\nOutro",
+    14: f"Yes.\nOpening\n{SHORT} indeed\nClosing",
+    15: "Home\nNews\nSport\nWeather\nContact\nfirst page",
+    16: "Home\nNews\nSport\nWeather\nContact\nsecond page",
 }
 ROWS = [
     *TEXTS.items(),
     *((100 + seed, f"{prose(30, seed)}\n{edited(prose(200, 'family'), 2, seed)}") for seed in range(40)),
-    *((200 + seed, f"{prose(40, -seed)} {prose(64, 'hot')} {prose(9, 500 + seed)}") for seed in range(1, 60)),
+    *((seed, f"{prose(40, seed)} a{seed} {prose(64, 'hot')} b{seed} {prose(9, 0)}") for seed in range(201, 260)),
     *awkward_rows(),
 ]
 
@@ -44,8 +50,10 @@ def found(spark):
 
 def test_the_words_that_stay_equal_those_of_brute_force(found):
     rows = sorted(ROWS, key=lambda row: (row[0] is None, row[0]))
-    kept = brute_force.words_without_repeats([text for _, text in rows], 50)
-    expected = Counter((doc_id, *words) for (doc_id, _), words in zip(rows, kept))
+    expected = Counter(
+        (doc_id, *(word for place, word in enumerate(brute_force.words_of(text)) if place not in gone))
+        for (doc_id, text), gone in zip(rows, brute_force.repeated_words([text for _, text in rows], 50))
+    )
     assert Counter((row["doc_id"], *brute_force.words_of(row["kept_text"])) for row in found) == expected
 
 
@@ -57,9 +65,29 @@ def test_the_first_occurrence_stays_and_the_layout_around_a_cut_survives(found):
         6: "after4",
         7: "first line",
         10: f"{prose(55, 'twice')}\nbetween",
+        12: "",
+        13: "Intro\nYes.\nOutro",
+        14: "Yes.\nOpening\nClosing",
+        16: "second page",
     }
 
 
+def test_pasted_passages_of_any_length_go_whole_or_not_at_all(spark):
+    """From 50 words on they always go, and under 23 never. In between it depends on where the segments start."""
+    sizes = range(10, 130)
+    rows = [(size, f"{prose(size, 2000 + size)} a {prose(size, size)} b") for size in sizes]
+    rows += [(1000 + size, f"{prose(99, 1000 + size)} c {prose(size, size)} d {prose(9, 0)}") for size in sizes]
+    removed = dict(remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "n_removed_words").collect())
+    assert all(removed[size] == 0 and removed[1000 + size] in (0, size) for size in sizes)
+    assert set(range(50, 130)) < {size for size in sizes if removed[1000 + size]} <= set(range(23, 130))
+
+
+def test_without_confirmed_links_only_equal_units_go(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_link_tiles", lambda *_: {"node": [], "component": []})
+    result = remove_repeated_paragraphs(documents(spark, [*TEXTS.items()]))
+    assert rows_of(result.where("n_removed_words > 0 AND doc_id IN (2, 12, 13, 14)"), "doc_id") == [12, 13]
+
+
 def test_spans_and_counts_account_for_all_that_is_gone(found):
     for row in found:
         data = bytearray((row["text"] or "").encode())
