@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from railtide.llm.batches import arrow_schema, byte_sizes, slices, text_function, to_batch, utf8
 from railtide.llm.ragged import group_offsets, offsets_of, ranges
-from railtide.llm.workspace import Workspace
+from railtide.llm.workspace import Workspace, in_few_tasks
 from railtide.relational import aggregate, derive, select, small_frame, top_per_key, union_all
 from railtide.storage.scratch import materialize
 
@@ -85,13 +85,12 @@ def search_documents(
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     with Workspace(docs.sparkSession) as space:
         asked = space.save(_item_terms(items), "search-items")
-        found = [small_frame(docs.sparkSession, [], _HITS)]
+        found = [small_frame(docs.sparkSession, [], f"{_HITS}, rank int")]
         for first, last in _blocks(asked, block_bytes):
             block = asked.where(f"item BETWEEN {first} AND {last}").select("item", "terms").toArrow()
             matcher = _Matcher.of(block["item"].to_pylist(), block["terms"].to_pylist())
             found.append(_search_block(texts, matcher, bm25, top_k, space))
-        ranked = derive(union_all(found), rank=f"row_number() OVER (PARTITION BY item ORDER BY {_BEST_FIRST})")
-        named = ranked.join(asked.select("item", "item_id"), "item")
+        named = union_all(found).join(asked.select("item", "item_id"), "item")
         return materialize(named.select("item_id", "rank", "doc_id", "score"), "search-results")
 
 
@@ -178,9 +177,10 @@ def _item_terms(items: DataFrame) -> DataFrame:
         return {"terms": [list(set(text.translate(_FOLD).split())) for text in texts.to_pylist()]}
 
     split_up = text_function(split, "terms array<binary>")(utf8())
-    terms = items.select("item_id", F.explode_outer(split_up["terms"]).alias("term")).dropna(subset="term").distinct()
-    listed = aggregate(terms, ["item_id"], terms="collect_list(term)", size="sum(length(term) + 1)")
-    return derive(listed, item="monotonically_increasing_id()")
+    terms = items.select("item_id", F.explode_outer(split_up["terms"]).alias("term")).dropna(subset="term")
+    listed = in_few_tasks(aggregate(terms, ["item_id"], terms="collect_set(term)"))
+    size = "aggregate(terms, 0L, (size, term) -> size + length(term) + 1)"
+    return derive(listed, item="monotonically_increasing_id()", size=size)
 
 
 def _blocks(asked: DataFrame, block_bytes: int) -> list[tuple[int, int]]:
@@ -189,7 +189,7 @@ def _blocks(asked: DataFrame, block_bytes: int) -> list[tuple[int, int]]:
     placed = derive(select(asked, "item", "size", task="shiftright(item, 33)"), piece=f"({start}) div {block_bytes:d}")
     pieces = aggregate(placed, ["task", "piece"], first="min(item)", last="max(item)", size="sum(size)")
     blocks, filled = [], block_bytes
-    for first, last, size in sorted(pieces.select("first", "last", "size").collect()):
+    for first, last, size in sorted(in_few_tasks(pieces).select("first", "last", "size").collect()):
         fits = filled + size <= block_bytes
         blocks.append((blocks.pop()[0] if fits else first, last))
         filled = filled + size if fits else size
@@ -209,7 +209,8 @@ def _search_block(texts: DataFrame, matcher: _Matcher, bm25: Bm25, top_k: int, s
             totals[[_ALL_DOCUMENTS, _ALL_TERMS]] += np.count_nonzero(lengths), sum(lengths)
         yield to_batch({"term": np.flatnonzero(totals), "total": totals[totals > 0]}, counts_schema)
 
-    counted = aggregate(texts.select("text").mapInArrow(count, _COUNTS), ["term"], total="sum(total)").toArrow()
+    counted = aggregate(texts.select("text").mapInArrow(count, _COUNTS), ["term"], total="sum(total)")
+    counted = in_few_tasks(counted).toArrow()
     totals = np.zeros(len(matcher.automaton) + 2, np.int64)
     totals[counted["term"].to_numpy()] = counted["total"].to_numpy()
     *holders, n_documents, n_terms = totals.tolist()
@@ -228,8 +229,9 @@ def _search_block(texts: DataFrame, matcher: _Matcher, bm25: Bm25, top_k: int, s
         yield leaders.to_batch(shared.value.items, hits_schema)
 
     hits = derive(texts.mapInArrow(score, _HITS), tasks=f"spark_partition_id() div {_MERGED_TASKS}")
-    hits = top_per_key(hits, ["item", "tasks"], _BEST_FIRST, top_k).drop("tasks")
-    best = space.save(top_per_key(hits, ["item"], _BEST_FIRST, top_k), "search-hits")
+    hits = in_few_tasks(top_per_key(hits, ["item", "tasks"], _BEST_FIRST, top_k).drop("tasks"))
+    ranked = derive(hits, rank=f"row_number() OVER (PARTITION BY item ORDER BY {_BEST_FIRST})")
+    best = space.save(in_few_tasks(ranked.where(f"rank <= {top_k:d}")), "search-hits")
     shared.destroy()
     weights.destroy()
     return best
