@@ -9,6 +9,7 @@ from railtide.functions.parsing import parse_day
 
 STATION_ID_LENGTH = 7
 BOARD_CODE_LENGTH = 8
+DAY_TEXT_LENGTH = 8
 
 
 def station_of_stop(stop_id: Sql) -> Sql:
@@ -33,7 +34,7 @@ def day_train_num(day_text: Sql, train_num: Sql) -> Sql:
 
 def day_text_of_key(key: Sql) -> Sql:
     """The ``yyyyMMdd`` that starts a ``day_train_num``, unchecked."""
-    return f"substr({key}, 1, 8)"
+    return f"substr({key}, 1, {DAY_TEXT_LENGTH})"
 
 
 def day_of_key(key: Sql) -> Sql:

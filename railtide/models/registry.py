@@ -77,16 +77,20 @@ def per_line(values: Mapping[str, Sql], kind: str) -> Sql:
 def register_models(registry: VersionedTable, models: Mapping[str, Model]) -> None:
     """Add one model per line in a single atomic step.
 
-    They get ids above all others and are dated no earlier than any other, which makes them the latest.
+    They get ids above all others and are dated no earlier than any other, which makes them the latest. That also
+    holds if another job registers models at the same moment.
     """
-    if not models:
-        return
-    last_id, newest = registry.read().selectExpr("coalesce(max(model_id), 0)", "max(created_ts)").first()
-    run, created_ts = f"from-{last_id + 1}", max(filter(None, [newest, local_now()]))
-    shared = {"created_ts": created_ts, "library_version": __version__, "training_run": run}
-    rows = [models[line] | shared | {"model_id": number} for number, line in enumerate(sorted(models), last_id + 1)]
-    added = small_frame(registry.spark, rows, _SCHEMA).coalesce(1)
-    registry.replace_partitions(added, [partition_name(training_run=run)])
+
+    def add(table: VersionedTable) -> None:
+        last_id, newest = table.read().selectExpr("coalesce(max(model_id), 0)", "max(created_ts)").first()
+        run, created_ts = f"from-{last_id + 1}", max(filter(None, [newest, local_now()]))
+        shared = {"created_ts": created_ts, "library_version": __version__, "training_run": run}
+        numbered = enumerate(sorted(models), last_id + 1)
+        added = small_frame(table.spark, [models[line] | shared | {"model_id": n} for n, line in numbered], _SCHEMA)
+        table.replace_partitions(added.coalesce(1), [partition_name(training_run=run)])
+
+    if models:
+        registry.transact(add)
 
 
 def _is_sound(model: Model, available: Sequence[str]) -> bool:

@@ -43,7 +43,7 @@ FRAME_COLUMNS = (
     "observed_s",
     "delay",
 )
-_LIVE_COLUMNS = tuple(name for name in FRAME_COLUMNS if name not in ("mission", "direction_id"))
+LIVE_COLUMNS = tuple(name for name in FRAME_COLUMNS if name not in ("mission", "direction_id"))
 
 # Columns of the day frame that help a person to read a feature row.
 CONTEXT_COLUMNS = ("scheduled_ts", "stop_sequence", "stop_name", "observed_ts", "data_freshness")
@@ -166,7 +166,7 @@ def needed_for_live_features(frame: DataFrame, at: str, station_states: bool = F
     describes_line = f"{grid.touches(*WHILE_RECENT)} OR {OPENS_RUN} AND {grid.touches(*WHILE_ROLLING)}"
     describes_station = grid.touches(*WHILE_AROUND) if station_states else "false"
     needed = _with_reached(frame, at).where(f"stop_sequence >= reached OR {describes_line} OR {describes_station}")
-    return select(needed, *_LIVE_COLUMNS, "is_matched")
+    return select(needed, *LIVE_COLUMNS, "is_matched")
 
 
 def needed_for_replay(history: DataFrame, grid: Grid) -> DataFrame:
@@ -182,7 +182,7 @@ def needed_for_replay(history: DataFrame, grid: Grid) -> DataFrame:
     left_behind = f"if(stop_sequence = max(stop_sequence) {whole}, {for_good} CURRENT ROW), {for_good} 1 PRECEDING))"
     return select(
         history,
-        *_LIVE_COLUMNS,
+        *LIVE_COLUMNS,
         *HISTORY_COLUMNS,
         needed_from=f"greatest(coalesce(min({passed}) {whole}, {grid.last + 1}), if(is_earliest, NULL, known_from))",
         needed_until=f"least({left_behind} - 1, known_until, {grid.last})",

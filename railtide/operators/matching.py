@@ -5,15 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from railtide.columns import BOARD_KEY
-from railtide.functions.clock import SECONDS_PER_DAY, day_text, instant
-from railtide.functions.keys import (
-    day_of_key,
-    day_text_of_key,
-    day_train_num,
-    station_of_stop,
-    train_of_key,
-    train_of_trip,
-)
+from railtide.functions.clock import SECONDS_PER_DAY, instant
+from railtide.functions.keys import day_of_key, day_text_of_key, train_of_key
 from railtide.functions.parsing import INTEGER_PATTERN, known, matches, parse_day, parse_integer, parse_service_time
 from railtide.network import DAY_CLOSED_AT
 from railtide.operators.calendar import with_runs_flag
@@ -29,6 +22,16 @@ def match_stops(stops: DataFrame, entries: DataFrame) -> DataFrame:
     return derive(joined, is_matched="is_matched IS NOT NULL")
 
 
+def with_passage(departures: DataFrame) -> DataFrame:
+    """Add ``observed_s``, the passage in seconds of the key's service day; null if a part of it is unreadable."""
+    # A passage is nearly always on its key's own day, and then no date has to be parsed.
+    key_day = day_text_of_key("day_train_num")
+    other_day = f"datediff({parse_day('expected_passage_day')}, {parse_day(key_day)})"
+    midnight_s = f"if(expected_passage_day = {key_day}, 0, bigint({other_day}) * {SECONDS_PER_DAY})"
+    passage_s = f"{midnight_s} + {parse_service_time('expected_passage_time')}"
+    return evaluate_once(departures, observed_s=f"if({matches('data_freshness', INTEGER_PATTERN)}, {passage_s}, NULL)")
+
+
 def day_frame(schedule: DataFrame, departures: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every scheduled stop with its stored board estimate, if any: the *day frame*.
 
@@ -36,13 +39,8 @@ def day_frame(schedule: DataFrame, departures: DataFrame, carried: Sequence[str]
     day, time or freshness is unreadable. ``delay`` is in seconds and negative for an early train. The ``carried``
     columns of the departures come along as they are.
     """
-    # A passage is nearly always on its key's own day, and then no date has to be parsed.
-    key_day = day_text_of_key("day_train_num")
-    other_day = f"datediff({parse_day('expected_passage_day')}, {parse_day(key_day)})"
-    midnight_s = f"if(expected_passage_day = {key_day}, 0, bigint({other_day}) * {SECONDS_PER_DAY})"
-    passage_s = f"{midnight_s} + {parse_service_time('expected_passage_time')}"
     estimates = select(
-        evaluate_once(departures, observed_s=f"if({matches('data_freshness', INTEGER_PATTERN)}, {passage_s}, NULL)"),
+        with_passage(departures),
         *BOARD_KEY,
         *carried,
         "observed_s",
@@ -100,20 +98,3 @@ def resolve_trains(departures: DataFrame, timetable: Timetable) -> DataFrame:
         match_status=f"CASE {candidates} WHEN 0 THEN 'unscheduled' WHEN 1 THEN 'matched' ELSE 'ambiguous' END",
         **{name: f"if({candidates} = 1, min({name}) FILTER (WHERE runs), NULL)" for name in details},
     ).drop("train_num")
-
-
-def look_up_departures(requests: DataFrame, departures: DataFrame, fail_on_miss: bool = False) -> DataFrame:
-    """Add the stored departure and ``is_found`` to requested ``(service_day, trip_id, stop_id)`` rows.
-
-    The key follows from the ids alone, so the timetable is not consulted. With ``fail_on_miss`` a request
-    that finds nothing raises ``LookupError`` at once.
-    """
-    keyed = derive(
-        requests,
-        station_id=station_of_stop("stop_id"),
-        day_train_num=day_train_num(day_text("service_day"), train_of_trip("trip_id")),
-    )
-    answers = match_stops(keyed, departures).withColumnRenamed("is_matched", "is_found")
-    if fail_on_miss and (miss := select(answers.where("NOT is_found"), *BOARD_KEY).first()):
-        raise LookupError(f"no departure of train {miss.day_train_num} at station {miss.station_id}")
-    return answers

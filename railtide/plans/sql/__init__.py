@@ -17,16 +17,21 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's SQL with all that it builds on, to run where the input tables are views under their names."""
-    *steps, _ = dict.fromkeys(_in_build_order(name))
-    if not steps:
-        return _text(name)
+    return composed(_text(name))
+
+
+def composed(text: str) -> str:
+    """Any SQL with the statements that it names on its first line put before it."""
+    if not (steps := dict.fromkeys(_used_by(text))):
+        return text
     definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in steps)
-    return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)})"
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
 
 
-def _in_build_order(name: str) -> list[str]:
-    uses = re.match(r"-- uses: (.+)", _text(name))
-    return [step for used in (uses[1].split(", ") if uses else ()) for step in _in_build_order(used)] + [name]
+def _used_by(text: str) -> list[str]:
+    """In the order in which they build on each other."""
+    uses = re.match(r"-- uses: (.+)", text)
+    return [step for used in (uses[1].split(", ") if uses else ()) for step in (*_used_by(_text(used)), used)]
 
 
 def _text(name: str) -> str:

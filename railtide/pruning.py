@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions import Sql
+from railtide.functions.logic import all_of, one_of
 from railtide.relational import aggregate, evaluate_once, select
 
 # 128 million bits. With ten million keys, about one other row in a hundred passes.
 FILTER_WORDS = 1 << 21
 
+# Up to this many keys are named to a scan, which can then skip what does not hold them.
+LISTED_KEYS = 1000
+
 _HASH = "_filter_hash"
 
 # Four bits of a word, chosen by the upper part of the hash. The lower part chooses the word.
@@ -44,5 +48,32 @@ class KeyFilter:
         return evaluate_once(rows, **_hashed(key or self._key)).join(F.broadcast(self._bits), is_set, how).drop(_HASH)
 
 
+class KeySet:
+    """The keys that some rows ask for, in text or integer columns. A key with a null part asks for nothing.
+
+    They are measured first. A few become conditions that Parquet answers from the statistics, dictionaries and Bloom
+    filters of its row groups. More would touch most row groups anyway, and become a ``KeyFilter``.
+    """
+
+    def __init__(self, wanted: DataFrame, key: Sequence[str]) -> None:
+        self._key, self._keys = tuple(key), wanted.select(*key).dropna()
+        listed = self._keys.distinct().limit(LISTED_KEYS + 1).collect()
+        self._listed = [tuple(map(str, row)) for row in listed] if len(listed) <= LISTED_KEYS else None
+
+    def prefixes(self, column: str, length: int) -> list[str]:
+        """How the values of a key column start, for prefixes of which there can be only few, such as days."""
+        if self._listed is None:
+            return sorted(text for (text,) in self._keys.selectExpr(f"left({column}, {length:d})").distinct().collect())
+        return sorted({row[self._key.index(column)][:length] for row in self._listed})
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and hardly any others. None of them is shuffled."""
+        if self._listed is None:
+            return KeyFilter(self._keys, self._key).admit(rows)
+        lists = [one_of(name, sorted({row[place] for row in self._listed})) for place, name in enumerate(self._key)]
+        whole = one_of(f"concat_ws('/', {', '.join(self._key)})", map("/".join, self._listed))
+        return rows.where(all_of(lists + [whole] * (len(self._key) > 1)))
+
+
 def _hashed(key: Sequence[Sql]) -> dict[str, Sql]:
     return {_HASH: f"xxhash64({', '.join(key)})"}

@@ -1,6 +1,7 @@
 """The tables of one data folder, and where a job's results go."""
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,28 +9,24 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtide.functions import Sql
-from railtide.functions.clock import instant
-from railtide.functions.keys import day_text_of_key
-from railtide.functions.parsing import parse_day, parse_service_time
 from railtide.periods import day_texts
 from railtide.relational import aggregate, derive, select, small_frame
+from railtide.sources.departures import DepartureTable, as_imported
 from railtide.sources.schemas import SCHEMAS, TIMETABLE_TABLES
 from railtide.storage.files import Folder
+from railtide.storage.layers import AppendLog
 from railtide.storage.scratch import scratch_folder
-from railtide.storage.tables import AppendLog, TableSet, VersionedTable, partition_name
+from railtide.storage.tables import TableSet, VersionedTable, partition_name, partition_values
 
-# How the input tables that jobs add to are partitioned. The others are replaced whole.
+InputTable = VersionedTable | DepartureTable
+
+# How the input tables that jobs replace parts of are partitioned.
 _PARTITIONING = {
-    "departures": ("day", "hour"),
     "training_rows": ("tempo", "service_day"),
     "feed_lines": ("feed_day", "feed_id"),
     "predictors": ("training_run",),
 }
 
-# The hour of the service day that a departure is filed under. A poll only ever concerns the next few.
-PASSAGE_HOUR: Sql = "pmod(coalesce(try_cast(substring_index(expected_passage_time, ':', 1) AS INT), 0), 100)"
-
 # What the registry holds, beyond the declared columns, about the models that this library trains.
 MODEL_DETAILS = {
     "model_kind": "string",
@@ -90,10 +87,20 @@ class Warehouse:
 
     def timetable_with_origins(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Timetable tables whose rows also have the ``feed_day`` and ``feed_id`` they came from; null if imported."""
-        loaded, no_feed = self._loaded_tables(), {"feed_day": "date(NULL)", "feed_id": "bigint(NULL)"}
-        imported = {name: derive(self._stored(name).read(), **no_feed) for name in names if name not in loaded}
+        loaded = self._loaded_tables()
+        imported = self.original_timetable([name for name in names if name not in loaded])
         return {name: (imported | loaded)[name] for name in names}
 
+    def original_timetable(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """``timetable_with_origins`` as it was before any feed was loaded."""
+        no_feed = {"feed_day": "date(NULL)", "feed_id": "bigint(NULL)"}
+        return {name: derive(self._stored(name).read(), **no_feed) for name in names}
+
+    def loaded_downloads(self) -> dict[str, dict[str, str]]:
+        """Per timetable table, the ``downloads`` that it has had, each with its stamp at that time."""
+        notes = (TableSet(self.spark, folder.child("timetable")).notes() for folder in self._folders())
+        return dict.fromkeys(TIMETABLE_TABLES, {}) | {name: had for noted in notes for name, had in noted.items()}
+
     def timetable_store(self) -> TableSet:
         """Where loading feeds publishes the tables of ``timetable_with_origins``."""
         return TableSet(self.spark, self.output.child("timetable"))
@@ -120,24 +127,41 @@ class Warehouse:
         imports = [self.data.stamp(f"{name}.parquet") for name in (*TIMETABLE_TABLES, *names)]
         paths = (folder.child(name) for folder in self._folders() for name in ("timetable", *names))
         versions = [found for path in paths if (found := VersionedTable(self.spark, path).versions())]
-        return hashlib.sha256(repr((imports, versions)).encode()).hexdigest()[:16]
+        return _digest(imports, versions)
+
+    def departure_stamps(self, days: Collection[date]) -> dict[date, str]:
+        """Per service day, a text that changes whenever one of its departures does."""
+        imported, changes = self.data.stamp("departures.parquet"), defaultdict(list)
+        for folder in self._folders():
+            for hour, mark in DepartureTable(self.spark, folder.child("departures")).changed_hours().items():
+                changes[partition_values(hour)["day"]].append((hour, mark))
+        return {day: _digest(imported, sorted(changes[text])) for day, text in zip(days, day_texts(days))}
+
+    def has(self, name: str) -> bool:
+        """Whether an input table was ever imported or written."""
+        written = "timetable" if name in TIMETABLE_TABLES else name
+        return self.data.exists(f"{name}.parquet") or any(folder.exists(written) for folder in self._folders())
 
     def departures(self, days: Iterable[date]) -> DataFrame:
         """The stored board estimates of some service days."""
-        return read_departures(self._current("departures"), day_texts(days))
+        return self._current("departures").of_days(day_texts(days))
+
+    def departures_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored board estimates for the board keys of some rows, and hardly any others."""
+        return self._current("departures").look_up(wanted)
 
     def import_path(self, name: str) -> str:
         """Where the imported or landed files of an input table lie."""
         return self.data.child(f"{name}.parquet")
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str) -> InputTable:
         """An input table, opened for writing."""
         return self._stored(name) if self.output.path == self.data.path else self.fork(name, name)
 
-    def fork(self, name: str, new_name: str, empty: bool = False) -> VersionedTable:
+    def fork(self, name: str, new_name: str, empty: bool = False) -> InputTable:
         """An output table shaped like an input table, which starts with its content (uncopied) or empty."""
         base = self._no_rows(name) if empty else self._stored(name).read()
-        return VersionedTable(self.spark, self.output.child(new_name), _PARTITIONING.get(name, ()), base=base)
+        return self._open(name, self.output.child(new_name), base)
 
     def result(
         self, name: str, partition_by: Sequence[str] = (), schema: str | None = None, file_format: str = "parquet"
@@ -146,6 +170,11 @@ class Warehouse:
         base = None if schema is None else small_frame(self.spark, [], schema)
         return VersionedTable(self.spark, self.output.child(name), partition_by, base=base, file_format=file_format)
 
+    def published(self, name: str) -> VersionedTable | None:
+        """A ``result`` as it is now, for reading, if any job has written it."""
+        tables = (VersionedTable(self.spark, folder.child(name)).pinned() for folder in reversed(self._folders()))
+        return next((table for table in tables if table.exists()), None)
+
     def log(self, name: str, key: Sequence[str], partition_by: Sequence[str]) -> AppendLog:
         """An append-only table that only jobs fill."""
         return AppendLog(self.spark, self.output.child(name), key, partition_by)
@@ -164,12 +193,12 @@ class Warehouse:
             return select(loaded[name], *TIMETABLE_TABLES[name].columns)
         return self._stored(name, must_exist=not loaded).read()
 
-    def _current(self, name: str) -> VersionedTable:
+    def _current(self, name: str) -> InputTable:
         if self._output is not None and self._output.exists(name):
             return self.table(name)
         return self._stored(name, must_exist=True)
 
-    def _stored(self, name: str, must_exist: bool = False) -> VersionedTable:
+    def _stored(self, name: str, must_exist: bool = False) -> InputTable:
         """The table in the data folder. One that is about to be written may start from nothing."""
         if self.data.exists(f"{name}.parquet"):
             imported = _with_bookkeeping(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.import_path(name)))
@@ -177,21 +206,19 @@ class Warehouse:
             raise FileNotFoundError(f"no table {name} in {self.data.path}")
         else:
             imported = self._no_rows(name)
-        return VersionedTable(self.spark, self.data.child(name), _PARTITIONING.get(name, ()), base=imported)
+        return self._open(name, self.data.child(name), imported)
+
+    def _open(self, name: str, path: str, base: DataFrame) -> InputTable:
+        if name == "departures":
+            return DepartureTable(self.spark, path, base)
+        return VersionedTable(self.spark, path, _PARTITIONING.get(name, ()), base=base)
 
     def _no_rows(self, name: str) -> DataFrame:
         return _with_bookkeeping(name, small_frame(self.spark, [], SCHEMAS[name]))
 
 
-def departure_partitions(days: Collection[str]) -> list[str]:
-    """The partitions of the departures table that hold some ``yyyyMMdd`` service days."""
-    return [partition_name(day=day) for day in days]
-
-
-def read_departures(table: VersionedTable, days: Collection[str]) -> DataFrame:
-    """The departures of some ``yyyyMMdd`` days. The key range lets an unpartitioned import skip row groups."""
-    key_range = f"day_train_num >= '{min(days)}' AND day_train_num < '{int(max(days)) + 1:08d}'"
-    return table.read(departure_partitions(days)).where(key_range)
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 def _with_bookkeeping(name: str, imported: DataFrame) -> DataFrame:
@@ -199,14 +226,4 @@ def _with_bookkeeping(name: str, imported: DataFrame) -> DataFrame:
     if name == "predictors":
         unknown = {column: f"CAST(NULL AS {kind})" for column, kind in MODEL_DETAILS.items()}
         return derive(imported, **unknown, training_run="'imported'")
-    if name == "departures":
-        return derive(
-            imported,
-            request_ts=instant(parse_day("request_day"), parse_service_time("request_time")),
-            train_pos="CAST(NULL AS INT)",
-            expected_ts="CAST(NULL AS TIMESTAMP_NTZ)",
-            poll_id="CAST(NULL AS BIGINT)",
-            day=day_text_of_key("day_train_num"),
-            hour=PASSAGE_HOUR,
-        )
-    return imported
+    return as_imported(imported) if name == "departures" else imported

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,12 +32,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match a pattern such as ``tempo=*/service_day=*``."""
-        return [_relative_name(status, pattern) for status in self._matching(pattern)]
+        matching = self._file_system.globStatus(self._resolve(pattern)) or ()
+        return [_relative_name(status, pattern) for status in matching]
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest relative name that matches a pattern, without fetching the others."""
-        found = self._matching(pattern)
-        return _relative_name(found[len(found) - 1], pattern) if found else None
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
 
     def stamp(self, name: str) -> str | None:
         """Something that changes when the entry is written again, or ``None`` if it is not there."""
@@ -54,19 +55,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small text file appear whole or not at all. Raises if the name is taken."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(self._resolve(draft), False)
+        """Make a small text file appear whole or not at all. Of all who try one name, one succeeds.
+
+        The others get ``FileExistsError``. That takes a file system whose rename refuses a taken name in one step, as
+        that of HDFS does. A local rename would replace the file, so there the name is taken by a hard link.
+        """
+        draft, target = self._resolve(f".draft-{uuid.uuid4().hex}"), self._resolve(name)
+        stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            with closing(stream):
+                stream.write(text.encode())
+            self._file_system.mkdirs(target.getParent())
+            if self._file_system.getUri().getScheme() == "file":
+                os.link(*(self._file_system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            elif self.exists(name) or not self._file_system.rename(draft, target):
+                raise FileExistsError(self.child(name))
         finally:
-            stream.close()
-        self.rename(draft, name)
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry another name. Raises if that name is taken."""
-        if self.exists(new_name) or not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
-            raise FileExistsError(self.child(new_name))
+            self._file_system.delete(draft, False)
 
     def reserve(self, prefix: str) -> OwnFolder:
         """A subfolder under a new, random name, which therefore holds only what the caller writes to it."""
@@ -76,10 +81,6 @@ class Folder:
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
 
-    def _matching(self, pattern: str) -> Sequence[JavaObject]:
-        """Hadoop returns matches sorted by name."""
-        return self._file_system.globStatus(self._resolve(pattern)) or []
-
 
 class OwnFolder:
     """A folder that this process made itself: the only kind of path the library ever removes."""

@@ -1,13 +1,9 @@
-"""Ways to keep tables in plain files such that any job can be stopped and run again.
-
-``VersionedTable`` is for data that gets replaced, ``TableSet`` for tables that must change together, and
-``AppendLog`` for data that only grows. None overwrites a file in place, which would leave readers with half a
-table whenever a job fails. Each expects one writer at a time, and partition columns without nulls.
+"""Tables whose content gets replaced, in plain files and such that any job can be stopped and run again.
 
+``VersionedTable`` is one table, and ``TableSet`` several that must change together. Partition columns have no nulls.
 Where a method takes partitions, a name may leave out levels: ``day=20170215`` stands for all hours of that day.
 """
 
-import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import combinations
 
@@ -17,9 +13,8 @@ from pyspark.sql.types import StructType
 from railtide.functions import Sql
 from railtide.functions.logic import all_of, one_of
 from railtide.session import concurrently
-from railtide.storage.files import Folder, OwnFolder
-
-_MANIFEST = "_manifest.json"
+from railtide.storage.files import Folder
+from railtide.storage.versions import Versions
 
 # Exported JSON records spell out their nulls, so that all of them have the same members.
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": False}}
@@ -49,7 +44,7 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
     return sorted(partition_name(**partition.asDict()) for partition in distinct)
 
 
-def _in_partitions(names: Collection[str]) -> Sql:
+def in_partitions(names: Collection[str]) -> Sql:
     """Whether a row belongs to one of the partitions: lists per column, which a scan can use, and the exact list."""
     by_columns: dict[tuple, list[tuple]] = {}
     for name in names:
@@ -64,7 +59,7 @@ def _in_partitions(names: Collection[str]) -> Sql:
     return f"({' OR '.join(groups) or 'false'})"
 
 
-def _among(names: Iterable[str], wanted: Collection[str]) -> list[str]:
+def among(names: Iterable[str], wanted: Collection[str]) -> list[str]:
     """The partitions that are wanted, under their full name or under some of its levels."""
     wanted = set(wanted)
 
@@ -74,69 +69,34 @@ def _among(names: Iterable[str], wanted: Collection[str]) -> list[str]:
     return [name for name in names if is_wanted(name.split("/"))]
 
 
-class _Versions:
-    """A folder that changes in atomic steps.
-
-    Every write goes to a new ``version=...`` folder and ends with a manifest that says which version holds
-    each part. Readers follow the newest manifest, so they see the earlier state until the new one is complete.
-
-    A long-running writer removes its own versions ``keep`` writes after they were superseded. Versions left
-    by earlier runs are never touched.
-    """
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, **options) -> list[str]:
+    """Write rows to a new folder and return the partitions that got any; an unpartitioned table has one, named ''."""
+    writer = rows.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS.get(file_format, {}), **options)
+    writer.save(path, file_format)
+    pattern = "/".join(f"{name}=*" for name in partition_by)
+    return Folder(rows.sparkSession, path).glob(pattern) if pattern else [""]
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 30) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._keep = keep
-        self._last_used: dict[OwnFolder, int] = {}
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._manifest()["number"] > 0
+class _Replaceable(Versions):
+    """A table each of whose parts lies in one version."""
 
     def versions(self) -> dict[str, str | None]:
-        """The version that holds each part ever written, or ``None`` for one that was left empty."""
+        """The version that holds each written part, or ``None`` for one of the base that was emptied."""
         return self._manifest()["partitions"]
 
     def locations(self) -> dict[str, str]:
-        """The folder that now holds each written part; an unpartitioned table has one, named ''."""
+        """The folder that now holds each written part."""
         return self._locations(self._manifest())
 
-    def notes(self) -> dict:
-        """What writers recorded along with their rows, such as which inputs those rows account for."""
-        return self._manifest()["notes"]
-
-    def _reserve(self, before: dict) -> OwnFolder:
-        return self.folder.reserve(f"version={before['number'] + 1:09d}")
-
-    def _commit(self, version: OwnFolder, before: dict, parts: dict[str, str | None], notes: Mapping | None) -> None:
-        if self._manifest()["number"] > before["number"]:
-            raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
-        number = before["number"] + 1
-        manifest = before | {"number": number, "partitions": parts, "notes": {**before["notes"], **(notes or {})}}
-        Folder(self.spark, version.path).create_text(_MANIFEST, json.dumps(manifest))
-        self._last_used[version] = number
-        self._retire(number, in_use=set(parts.values()))
-
-    def _retire(self, number: int, in_use: set[str | None]) -> None:
-        for version, last_used in list(self._last_used.items()):
-            if version.name in in_use:
-                self._last_used[version] = number
-            elif number - last_used > self._keep:
-                version.remove()
-                del self._last_used[version]
-
-    def _manifest(self) -> dict:
-        newest = self.folder.last(f"version=*/{_MANIFEST}")
-        stored = json.loads(self.folder.read_text(newest)) if newest else {}
-        return {"number": 0, "partitions": {}, "notes": {}} | stored
+    def _in_use(self, manifest: dict) -> set[str]:
+        return set(manifest["partitions"].values())
 
     def _locations(self, manifest: dict) -> dict[str, str]:
         filled = ((name, version) for name, version in manifest["partitions"].items() if version)
         return {name: self.folder.child(f"{version}/{name}".rstrip("/")) for name, version in filled}
 
 
-class VersionedTable(_Versions):
+class VersionedTable(_Replaceable):
     """A table that is replaced whole or by partition, each time in one atomic step.
 
     ``base`` is what the table held before its first write; it keeps supplying the partitions that were never
@@ -161,9 +121,9 @@ class VersionedTable(_Versions):
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions, in which case no other is even listed."""
         manifest = self._manifest()
-        replaced = list(manifest["partitions"]) if partitions is None else _among(manifest["partitions"], partitions)
+        replaced = list(manifest["partitions"]) if partitions is None else among(manifest["partitions"], partitions)
         inherited = self._inherited(replaced, partitions)
-        if manifest["number"] == 0:
+        if "schema" not in manifest:
             if inherited is None:
                 raise FileNotFoundError(f"no table at {self.folder.path}")
             return inherited
@@ -176,31 +136,38 @@ class VersionedTable(_Versions):
         """Make ``rows`` the whole table, and add to the ``notes`` in the same step."""
         if self.partition_by and self._base is not None:
             raise ValueError("a partitioned table with a base is replaced partition by partition")
-        self._publish(rows, self._manifest(), {}, notes)
+        self._publish(rows, None, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], notes: Mapping | None = None) -> None:
         """Make ``rows`` the content of the named partitions. One that gets no row becomes empty."""
-        manifest = self._manifest()
-        emptied = dict.fromkeys([*partitions, *_among(manifest["partitions"], partitions)])
-        self._publish(rows, manifest, manifest["partitions"] | emptied, notes)
-
-    def _publish(self, rows: DataFrame, before: dict, carried_over: dict, notes: Mapping | None) -> None:
-        version = self._reserve(before)
-        writer = rows.write.partitionBy(*self.partition_by).options(**_WRITE_OPTIONS.get(self._format, {}))
-        writer.save(version.path, self._format)
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        written = Folder(self.spark, version.path).glob(pattern) if pattern else [""]
-        partitions = carried_over | dict.fromkeys(written, version.name)
-        self._commit(version, before | {"schema": rows.schema.jsonValue()}, partitions, notes)
+        self._publish(rows, partitions, notes)
+
+    def amend(self, *, emptied: Collection[str] = (), notes: Mapping | None = None) -> None:
+        """Empty some partitions or add to the notes, without writing any row."""
+        self._commit(self._reserve(), lambda before: {"partitions": self._without(before, emptied)}, notes)
+
+    def _publish(self, rows: DataFrame, replaced: Collection[str] | None, notes: Mapping | None) -> None:
+        version = self._reserve()
+        written = dict.fromkeys(write_partitions(rows, version.path, self.partition_by, self._format), version.name)
+
+        def change(before: dict) -> dict:
+            kept = {} if replaced is None else self._without(before, replaced)
+            return {"partitions": kept | written, "schema": rows.schema.jsonValue()}
+
+        self._commit(version, change, notes)
+
+    def _without(self, manifest: dict, partitions: Collection[str]) -> dict[str, str | None]:
+        parts = manifest["partitions"] | dict.fromkeys([*partitions, *among(manifest["partitions"], partitions)])
+        return {name: version for name, version in parts.items() if version or self._base is not None}
 
     def _inherited(self, replaced: Collection[str], wanted: Collection[str] | None) -> DataFrame | None:
         if self._base is None or "" in replaced:
             return None
-        base = self._base if wanted is None else self._base.where(_in_partitions(sorted(set(wanted) - set(replaced))))
-        return base.where(f"NOT {_in_partitions(replaced)}") if replaced else base
+        base = self._base if wanted is None else self._base.where(in_partitions(sorted(set(wanted) - set(replaced))))
+        return base.where(f"NOT {in_partitions(replaced)}") if replaced else base
 
 
-class TableSet(_Versions):
+class TableSet(_Replaceable):
     """Whole tables that refer to each other, so that a reader must get all of them from the same moment."""
 
     def read(self) -> dict[str, DataFrame]:
@@ -212,41 +179,11 @@ class TableSet(_Versions):
 
     def replace(self, tables: Mapping[str, DataFrame], notes: Mapping | None = None) -> None:
         """Write some of the tables side by side, and only then publish them all, with the ``notes``."""
-        before = self._manifest()
-        version = self._reserve(before)
+        version = self._reserve()
         concurrently(self.spark, lambda name: tables[name].write.parquet(f"{version.path}/{name}"), tables)
-        schemas = before.get("schemas", {}) | {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        parts = before["partitions"] | dict.fromkeys(tables, version.name)
-        self._commit(version, before | {"schemas": schemas}, parts, notes)
-
 
-class AppendLog:
-    """A partitioned Parquet folder that takes each key once, however often it is offered.
-
-    Rows with one key must fall in one partition. Finding the rows that are already there then reads only
-    the partitions being written, and needs no state that grows with the age of the log.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.key = list(key)
-        self.partition_by = tuple(partition_by)
+        def change(before: dict) -> dict:
+            schemas = before.get("schemas", {}) | {name: rows.schema.jsonValue() for name, rows in tables.items()}
+            return {"partitions": before["partitions"] | dict.fromkeys(tables, version.name), "schemas": schemas}
 
-    def read(self, schema: StructType | str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The columns in ``schema`` of the logged rows, or of those in the named partitions."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        wanted = [""] if partitions is None else partitions
-        paths = [self.folder.child(name) for name in wanted if self.folder.exists(name)]
-        options = {"basePath": self.folder.path} if paths else {}
-        return self.spark.read.load(paths, "parquet", schema, **options).selectExpr(schema.names)
-
-    def append_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Append the rows whose key is not logged yet. This also completes a write that was cut short.
-
-        A caller who already knows the rows' ``partitions`` saves a pass over them.
-        """
-        if self.folder.exists():
-            touched = partitions_of(rows, self.partition_by) if partitions is None else partitions
-            rows = rows.join(self.read(rows.schema, touched), self.key, "left_anti").select(rows.columns)
-        gathered(rows, self.partition_by).write.partitionBy(*self.partition_by).mode("append").parquet(self.folder.path)
+        self._commit(version, change, notes)

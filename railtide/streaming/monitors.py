@@ -11,9 +11,12 @@ from railtide.functions.clock import window_start
 from railtide.network import POLL_CYCLE_MINUTES, RECENT_SECONDS
 from railtide.operators.estimates import delays_per_window
 from railtide.periods import as_day
+from railtide.pruning import KeyFilter
 from railtide.relational import aggregate, derive, select
 from railtide.sources.boards import without_repeats
+from railtide.sources.departures import BY_HOUR
 from railtide.sources.warehouse import Warehouse
+from railtide.storage.scratch import staged
 from railtide.storage.tables import gathered, partition_values, partitions_of
 from railtide.streaming.ingest import REQUEST_HOUR, Departures, with_request_hour
 from railtide.streaming.schedules import StoredSchedules
@@ -65,17 +68,19 @@ class LineDelays:
     def __init__(self, warehouse: Warehouse) -> None:
         self._estimates = warehouse.fork("departures", "line_delays/estimates", empty=True)
         self._schedules = StoredSchedules(warehouse, "line_delays")
-        self._figures = warehouse.result("line_delays/figures", self._estimates.partition_by, schema=self._SCHEMA)
+        self._figures = warehouse.result("line_delays/figures", BY_HOUR, schema=self._SCHEMA)
 
     def add(self, boards: DataFrame) -> None:
         """Upsert the batch's estimates, then recount the hours whose estimates are newer than their figures."""
         Departures(self._estimates).add(boards)
         counted = self._figures.notes()
-        if hours := {hour: at for hour, at in self._estimates.versions().items() if counted.get(hour) != at}:
+        if hours := {hour: at for hour, at in self._estimates.changed_hours().items() if counted.get(hour) != at}:
             schedule = self._schedules.of({as_day(partition_values(hour)["day"]) for hour in hours})
-            entries = self._estimates.read(hours).select(*BOARD_KEY, "day", "hour", "expected_ts")
-            figures = delays_per_window(entries.join(schedule, list(BOARD_KEY)), minutes=RECENT_SECONDS // 60)
-            self._figures.replace_partitions(gathered(figures, self._figures.partition_by), hours, notes=hours)
+            entries = self._estimates.of_hours(hours).select(*BOARD_KEY, *BY_HOUR, "expected_ts")
+            with staged(entries, "changed-hours") as written:
+                matched = written.join(KeyFilter(written, BOARD_KEY).admit(schedule), list(BOARD_KEY))
+                figures = delays_per_window(matched, minutes=RECENT_SECONDS // 60)
+                self._figures.replace_partitions(gathered(figures, BY_HOUR), hours, notes=hours)
 
     def read(self) -> DataFrame:
         """The figures so far."""

@@ -167,7 +167,8 @@ def assert_same_rows(actual, expected):
 
 
 def _order(row):
-    return [(value is not None, value) for value in row if not isinstance(value, (float, list, dict))]
+    plain = [(value is not None, value) for value in row if not isinstance(value, (float, list, dict))]
+    return plain, [[item for item in value if isinstance(item, str)] for value in row if isinstance(value, list)]
 
 
 def _close(left, right):

@@ -1,12 +1,18 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from railtide.models.registry import register_models
+from railtide.session import concurrently
 from railtide.sources.warehouse import Warehouse
+from railtide.storage.files import Folder
+from railtide.storage.layers import AppendLog
 from railtide.storage.scratch import materialize, shared_folder, staged
-from railtide.storage.tables import AppendLog, VersionedTable
+from railtide.storage.tables import VersionedTable
+from railtide.storage.versions import WriteConflict
 from tests.support import rows_of
 
 
@@ -48,6 +54,69 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, output_dir):
     assert rows_of(table.read(), "id") == [1, 13]
 
 
+def test_of_two_writers_that_read_the_same_state_the_second_fails(spark, output_dir):
+    one, other = (VersionedTable(spark, output_dir, ["part"]).pinned() for _ in range(2))
+    one.replace_partitions(numbers(spark, 1), ["part=0"])
+    with pytest.raises(WriteConflict):
+        other.replace_partitions(numbers(spark, 11), ["part=1"])
+    assert rows_of(VersionedTable(spark, output_dir).read(), "id") == [1]
+    assert len(list(Path(output_dir).glob("version=*"))) == 1
+
+
+def test_racing_writers_lose_nothing_and_the_newest_version_is_found_in_a_few_probes(spark, output_dir, monkeypatch):
+    def write(writer):
+        table = VersionedTable(spark, output_dir)
+        for turn in range(10):
+            table.transact(lambda view: view.amend(notes={"count": view.notes().get("count", 0) + 1}))
+            table.amend(notes={f"{writer}-{turn}": True})
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    notes = VersionedTable(spark, output_dir).notes()
+    assert (notes["count"], len(notes)) == (40, 41)
+    assert len(probes) < 15
+
+
+def test_models_that_are_registered_at_the_same_moment_all_get_an_id(spark, output_dir):
+    def register(line):
+        register_models(Warehouse(spark, output_dir, output_dir).table("predictors"), {line: {"line": line}})
+
+    concurrently(spark, register, "CDE")
+    ids, lines = zip(*rows_of(Warehouse(spark, output_dir).read("predictors"), "model_id", "line"))
+    assert (ids, sorted(lines)) == ((1, 2, 3), ["C", "D", "E"])
+
+
+def test_a_log_compacts_what_newer_partitions_have_left_behind(spark, output_dir, monkeypatch):
+    def files_of_the_first_partition():
+        return len(log.read("id bigint", ["part=0"]).inputFiles())
+
+    log = AppendLog(spark, output_dir, ["id"], ["part"], keep=0)
+    for ids in ([1], [2], [3], [4, 11]):
+        log.append_new(numbers(spark, *ids))
+    with monkeypatch.context() as patched, pytest.raises(PySparkException):
+        patched.setattr(log, "_combine", lambda rows: rows.where("assert_true(id < 4) IS NULL"))
+        log.append_new(numbers(spark, 21))
+    assert files_of_the_first_partition() == 4
+
+    log.append_new(numbers(spark, 21))
+    assert files_of_the_first_partition() == 1
+    log.append_new(numbers(spark, 2, 5))
+    assert rows_of(log.read("id bigint"), "id") == [1, 2, 3, 4, 5, 11, 21]
+    assert not list(Path(output_dir).glob("version=00000000[123]-*"))
+
+
+def test_compaction_keeps_what_is_appended_meanwhile_and_yields_to_another(spark, output_dir, monkeypatch):
+    log, other = (AppendLog(spark, output_dir, ["id"], ["part"]) for _ in range(2))
+    for number in (1, 2):
+        log.append(numbers(spark, number))
+    for meanwhile, layers in ((lambda: other.append(numbers(spark, 3)), 2), (lambda: other.compact(["part=0"]), 1)):
+        monkeypatch.setattr(log, "_combine", lambda rows, step=meanwhile: step() or rows)
+        log.compact(["part=0"])
+        assert (rows_of(log.read("id bigint"), "id"), len(log.locations())) == ([1, 2, 3], layers)
+
+
 def test_a_log_takes_each_key_once(spark, output_dir):
     log = AppendLog(spark, output_dir, ["id"], ["part"])
     assert log.read("id bigint").isEmpty()

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from railtide.operators.listings import first_page
-from railtide.operators.matching import look_up_departures
+from railtide.operators.lookups import look_up_departures
 from railtide.operators.records import flatten
 from railtide.plans import delays, exploration, timetable
 from railtide.relational import small_frame
