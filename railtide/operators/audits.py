@@ -7,7 +7,7 @@ from railtide.functions.keys import BOARD_CODE_LENGTH, station_of_code
 from railtide.functions.logic import lookup, one_of, quoted
 from railtide.functions.parsing import INTEGER_PATTERN, SERVICE_TIME_PATTERN, matches
 from railtide.relational import aggregate, join_back, select, small_frame, union_all
-from railtide.sources.feeds import DOWNLOAD
+from railtide.sources.feeds import DOWNLOAD, record_key
 from railtide.sources.schemas import TIMETABLE_TABLES, TimetableTable
 from railtide.sources.warehouse import Timetable
 
@@ -109,8 +109,9 @@ def _count_orphans(accepted: DataFrame) -> DataFrame:
 
 
 def _foreign_keys(table: TimetableTable) -> Sql:
+    values = {target: f"field_values[{table.columns.index(column)}]" for column, target in table.foreign_keys}
     pointers = (
-        f"struct({quoted(target)} AS target, field_values[{table.columns.index(column)}] AS id)"
-        for column, target in table.foreign_keys
+        f"struct({quoted(target)} AS target, if({value} IS NULL, NULL, {record_key([value])}) AS id)"
+        for target, value in values.items()
     )
     return f"array({', '.join(pointers)})"
