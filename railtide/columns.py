@@ -7,6 +7,13 @@ RUN_STOP = (*RUN, "stop_id")
 # What results show of a scheduled stop.
 SCHEDULE_COLUMNS = (*RUN_STOP, "route_id", "line", "direction_id", "stop_sequence", "scheduled_ts", "trip_stop_count")
 
+# What results show of a stop in the day frame.
+DELAY_COLUMNS = (
+    *SCHEDULE_COLUMNS,
+    "is_matched", "mission", "data_freshness", "observed_ts", "delay",
+    "business_day", "passed_schedule", "passed_realtime",
+)
+
 # What identifies a train at a station on the departure boards.
 BOARD_KEY = ("station_id", "day_train_num")
 

@@ -11,6 +11,8 @@ from railtide.plans import (
     delays,
     exploration,
     feeds,
+    frames,
+    lookups,
     predictions,
     presets,
     snapshots,
@@ -33,7 +35,10 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = _jobs_of(feeds, boards, streams, timetable, delays, snapshots, training_sets, training, predictions, exploration)
+JOBS = _jobs_of(
+    feeds, boards, streams, lookups, timetable, delays, frames, snapshots, training_sets, training, predictions,
+    exploration,
+)
 
 # The same, with the presets in the place of the jobs that they fill in.
 SAMPLE_JOBS = JOBS | _jobs_of(presets)

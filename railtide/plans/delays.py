@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtide.columns import RUN_STOP, SCHEDULE_COLUMNS
+from railtide.columns import DELAY_COLUMNS, RUN_STOP
 from railtide.network import DAY_CLOSED_AT
 from railtide.operators.delays import coverage, line_report, station_state, summarize_days
 from railtide.operators.listings import StopFilter, TripFilter, first_rows
@@ -34,11 +34,7 @@ def day_delays(
     spark: SparkSession, data_dir: str, *, start: Day = FIRST_DAY, end: Day = LAST_DAY, as_of: str = DAY_CLOSED_AT
 ) -> DataFrame:
     """The day frame: every scheduled stop with its board estimate and delay, and whether it was passed."""
-    return with_passed_flags(load_day_frame(spark, data_dir, start, end), as_of).select(
-        *SCHEDULE_COLUMNS,
-        "is_matched", "mission", "data_freshness", "observed_ts", "delay",
-        "business_day", "passed_schedule", "passed_realtime",
-    )
+    return with_passed_flags(load_day_frame(spark, data_dir, start, end), as_of).select(*DELAY_COLUMNS)
 
 
 def active_stop_times(

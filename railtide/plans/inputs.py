@@ -12,6 +12,7 @@ from railtide.operators.matching import day_frame, match_stops
 from railtide.operators.schedule import lines_of_trips, scheduled_stops
 from railtide.periods import Day, DayRange
 from railtide.plans.defaults import SEASON_END, SEASON_START, TEMPO
+from railtide.plans.saved_frames import current_frames
 from railtide.sources.boards import parse_polls
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -27,8 +28,10 @@ def load_schedule(spark: SparkSession, data_dir: str, start: Day, end: Day) -> D
 
 def load_matches(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
     """The scheduled stops with ``is_matched``, for questions that need no estimate to be read."""
-    keys = Warehouse(spark, data_dir).departures(DayRange.of(start, end)).select(*BOARD_KEY)
-    return match_stops(load_schedule(spark, data_dir, start, end), keys)
+    warehouse, days = Warehouse(spark, data_dir), DayRange.of(start, end)
+    if (saved := current_frames(warehouse, days)) is not None:
+        return saved
+    return match_stops(load_schedule(spark, data_dir, start, end), warehouse.departures(days).select(*BOARD_KEY))
 
 
 def load_day_frame(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
@@ -69,5 +72,7 @@ def load_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_frame_of(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """The day frame from a warehouse's current timetable and departures."""
+    """The day frame from a warehouse's current timetable and departures. Current saved days are not built again."""
+    if (saved := current_frames(warehouse, days)) is not None:
+        return saved
     return day_frame(scheduled_stops(warehouse.timetable(), days), warehouse.departures(days))

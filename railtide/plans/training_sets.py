@@ -16,11 +16,11 @@ from railtide.operators.features import (
     predictable_rows,
     split_matrix,
 )
-from railtide.operators.matching import with_passed_flags
 from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_time_on
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, SEASON_END, SEASON_START, TEMPO
 from railtide.plans.feeds import refresh_timetable
 from railtide.plans.inputs import day_frame_of
+from railtide.plans.saved_frames import frame_partitions, frame_table, refresh_frames
 from railtide.plans.snapshots import MATRIX_COLUMNS
 from railtide.relational import select
 from railtide.session import concurrently
@@ -32,24 +32,17 @@ from railtide.streaming.ingest import Departures, PolledBy, Quarantine
 from railtide.streaming.polls import landed_polls, run_stream
 
 _TRAINING_COLUMNS = (*SNAPSHOT_STOP, *ALL_FEATURES, "label")
-_SAVED_FRAME_COLUMNS = tuple(
-    dict.fromkeys((*FRAME_COLUMNS, *CONTEXT_COLUMNS, "route_id", "is_matched", "passed_schedule", "passed_realtime"))
-)
 _BY_DAY = ("service_day",)
 
 
 def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of: str = DAY_CLOSED_AT) -> DataFrame:
-    """Replace the saved day frames and training rows of some days, and return those training rows.
+    """Bring the saved frames of some days up to date, replace their training rows, and return those.
 
     All days are built in one plan. Other days stay as they are, and a day without observations ends up empty.
     """
     grid = Grid.every(tempo)
-    frames = warehouse.result("day_frames", _BY_DAY)
-    frame_partitions = [partition_name(service_day=day) for day in days]
-    frame = select(with_passed_flags(day_frame_of(warehouse, days), as_of), *_SAVED_FRAME_COLUMNS)
-    frames.replace_partitions(gathered(frame, _BY_DAY), frame_partitions)
-
-    rows = predictable_rows(frames.read(frame_partitions), grid, as_of)
+    refresh_frames(warehouse, days, as_of)
+    rows = predictable_rows(frame_table(warehouse).read(frame_partitions(list(days))), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
     training_rows.replace_partitions(gathered(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), _BY_DAY), partitions)
@@ -113,7 +106,7 @@ def day_range_scan(
     """The saved training sets, or else the saved day frames, of a range of days. Other days are not read."""
     warehouse = Warehouse(spark, data_dir, output_dir=data_dir)
     if day_frames:
-        saved = warehouse.result("day_frames").read()
+        saved = frame_table(warehouse).read(frame_partitions(list(DayRange.of(start, end))))
     else:
         saved = select(warehouse.read("training_rows").where(f"tempo = {tempo:d}"), *_TRAINING_COLUMNS)
     return saved.where(DayRange.of(start, end).holds("service_day"))
