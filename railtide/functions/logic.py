@@ -46,3 +46,10 @@ def all_present(values: Iterable[Sql]) -> Sql:
 def all_finite(values: Iterable[Sql]) -> Sql:
     """Whether every value is a usable number. Spark orders NaN above infinity, so NaN fails too."""
     return all_of(f"abs(double({value})) < double('inf')" for value in values)
+
+
+def let(result: Sql, **values: Sql) -> Sql:
+    """An expression in which some values have names, so that each is computed once. A later one may use the earlier."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

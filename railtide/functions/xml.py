@@ -2,14 +2,17 @@
 
 ``from_xml`` does not tell the root's name, and stops reading where the root closes. An error page would pass
 for an empty document, and two documents run together for the first of them. It also matches names in any case,
-unless the session says otherwise. It reads no document type, so an entity defined there makes a document malformed.
+unless the session says otherwise. It reads no document type, so the entities defined there are expanded here.
 """
 
 from railtide.functions import Sql
+from railtide.functions.logic import let
 
 # What XML allows around the root: white space, comments, processing instructions and a document type.
 _MISC = r"\s++|<!--.*?-->|<\?.*?\?>"
-_BEFORE_ROOT = rf"\x{{FEFF}}?(?>{_MISC}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
+_LITERAL = r"\x22[^\x22]*+\x22|\x27[^\x27]*+\x27"
+_DOCUMENT_TYPE = rf"<!DOCTYPE(?>{_LITERAL}|[^\[>])*+(?:\[(?>{_MISC}|{_LITERAL}|[^\]])*+\]\s*)?>"
+_BEFORE_ROOT = rf"\x{{FEFF}}?(?>{_MISC}|{_DOCUMENT_TYPE})*+"
 _AFTER_ROOT = rf"(?>{_MISC})*+\z"
 
 _ROOT_OPENS = rf"(?s)\A({_BEFORE_ROOT}<)([\p{{L}}_:][\p{{L}}\w:.-]*+)"
@@ -25,6 +28,16 @@ _TO_ODD_NAME = rf"(?:</?{_ODD_NAME}|<[a-z]++\s++(?:{_ATTRIBUTE})*?{_ODD_NAME})"
 _NO_NAMES = r"[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 _UP_TO_ODD_NAME = rf"(?s)\G(?>{_NO_NAMES}|(?!{_TO_ODD_NAME})<)*+{_TO_ODD_NAME}"
 
+# A document's own entities: each match steps over all else in the document type, up to the next declaration.
+_DECLARES = r"<!ENTITY\s++(?!(?:amp|apos|gt|lt|quot)\s)[^\s%\x22\x27]++\s++[\x22\x27]"
+_NEXT_ENTITY = rf"(?s)\G(?>{_MISC}|{_LITERAL}|(?!{_DECLARES}).)*+<!ENTITY\s++(\S++)\s++({_LITERAL})\s*+>"
+_PIECE = r"(?s)[^&<]++|&[^\s&<;]++;|<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)|."
+
+# Beyond these bounds a document is taken for an entity bomb, and is malformed.
+MAX_ENTITIES = 1000
+MAX_ENTITY_DEPTH = 16
+MAX_ENTITY_GROWTH = 1 << 20
+
 _CORRUPT = "_corrupt_document"
 _OPTIONS = f"map('columnNameOfCorruptRecord', '{_CORRUPT}', 'ignoreSurroundingSpaces', 'false')"
 
@@ -42,6 +55,34 @@ def root_name(text: Sql) -> Sql:
     return f"regexp_extract({text}, r'{_ROOT_OPENS}', 2)"
 
 
+def expand_entities(text: Sql) -> Sql:
+    """The document with the entities that it defines itself written out; null if that passes a bound.
+
+    The size is measured before each level is expanded. An entity that lies in another file is never fetched: like one
+    that is undefined or refers to itself it stays as it is, which makes the document malformed.
+    """
+    declared = (f"regexp_extract_all(prolog, r'{_NEXT_ENTITY}', {group})" for group in (1, 2))
+    entity = f"struct(concat('&', name, ';') AS reference, {_replacement_text('literal')} AS value)"
+    entities = f"zip_with({', '.join(declared)}, (name, literal) -> {entity})"
+    written_out = """
+        if(startswith(piece, '&'), coalesce(get(entities, int(array_position(refs, piece)) - 1).value, piece), piece)"""
+    size = f"aggregate(pieces, 0L, (size, piece) -> size + octet_length({written_out}))"
+    joined = f"array_join(transform(pieces, piece -> {written_out}), '')"
+    one_level = let(
+        f"if({size} <= octet_length({text}) + {MAX_ENTITY_GROWTH}, {joined}, NULL)",
+        pieces=f"regexp_extract_all(body, r'{_PIECE}', 0)",
+    )
+    step = f"(body, level) -> if(exists(refs, reference -> contains(body, reference)), {one_level}, body)"
+    body = f"aggregate(sequence(1, {MAX_ENTITY_DEPTH}), substr({text}, length(prolog) + 1), {step})"
+    expanded = let(
+        f"if(size(refs) <= {MAX_ENTITIES}, concat(prolog, {body}), NULL)",
+        prolog=rf"regexp_extract({text}, r'(?s)\A{_BEFORE_ROOT}', 0)",
+        entities=entities,
+        refs="entities.reference",
+    )
+    return f"if(contains({text}, '<!ENTITY'), {expanded}, {text})"
+
+
 def parse_document(text: Sql, schema: str) -> Sql:
     """An array that holds the root element's content if the whole text is well-formed XML, and else nothing.
 
@@ -55,3 +96,11 @@ def parse_document(text: Sql, schema: str) -> Sql:
     exact = f"regexp_replace({framed}, r'{_UP_TO_ODD_NAME}', '$0other-')"
     content = f"from_xml({exact}, '{schema}, {_CORRUPT} string', {_OPTIONS})"
     return f"filter(array({content}), parsed -> parsed IS NOT NULL AND parsed.{_CORRUPT} IS NULL)"
+
+
+def _replacement_text(literal: Sql) -> Sql:
+    """What an entity stands for. References to ``<`` and ``&`` count as markup, and a plain text's quotes do not."""
+    content = f"regexp_replace(substr({literal}, 2, length({literal}) - 2), '&#(0*60|x0*3[cC]);', '<')"
+    escaped = r"""replace(replace(content, '"', '&quot;'), "'", '&apos;')"""
+    unescaped = f"regexp_replace({content}, '&#(0*38|x0*26);', '&')"
+    return let(f"if(contains(content, '<'), content, {escaped})", content=unescaped)

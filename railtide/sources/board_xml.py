@@ -6,8 +6,9 @@ the cost. Anything else goes through the XML parser. The tests hold both ways ag
 """
 
 from railtide.functions import Sql
+from railtide.functions.logic import let
 from railtide.functions.parsing import matches
-from railtide.functions.xml import TEXT_FIELD, parse_document, root_name, text_of
+from railtide.functions.xml import TEXT_FIELD, expand_entities, parse_document, root_name, text_of
 
 # The board's own element names. Beside its date a train has a number, a mission code, a terminus and a status.
 _ROOT = "passages"
@@ -30,7 +31,8 @@ def trains_of(payload: Sql) -> Sql:
 
     Each is a struct of its position ``pos``, ``date``, ``mode`` and the texts, trimmed and empty if absent.
     """
-    return f"if({matches(payload, _PLAIN_BOARD)}, {_cut_up(payload)}, {_parsed(payload)})"
+    parsed = let(_parsed("document"), document=expand_entities(payload))
+    return f"if({matches(payload, _PLAIN_BOARD)}, {_cut_up(payload)}, {parsed})"
 
 
 def _cut_up(payload: Sql) -> Sql:

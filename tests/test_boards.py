@@ -65,6 +65,35 @@ def test_trains_agree_with_another_xml_parser(spark):
         assert trains == read_with_element_tree(payloads[n]), payloads[n]
 
 
+def with_entities(declarations, mission="&m;", board=PLAIN):
+    return board.replace("ZEUS", mission).replace("<passages", f"<!DOCTYPE passages [{declarations}]>\n<passages")
+
+
+def test_a_boards_own_entities_agree_with_another_xml_parser(spark):
+    payloads = [
+        with_entities('<!ENTITY m "ZEUS">'),
+        with_entities("<!ENTITY m 'a &n; &amp; &#233;$1\\'> <!ENTITY n '\"b\" ]>'><!ENTITY m 'second'>"),
+        with_entities('<!-- <!ENTITY m "no"> it\'s --><!ELEMENT x ANY><!ENTITY % m "no"><!ENTITY m "yes">'),
+        with_entities('<!ENTITY m "&#38;#60;"><!ENTITY lt "&#38;#60;">', "&m;&lt;<![CDATA[&m;]]><!-- &m; -->&amp;m;"),
+        with_entities("<!ENTITY m '<term>7&#60;/term>'>", "</miss>&m;<miss>").replace("<miss></miss>", ""),
+        with_entities("<!ENTITY m 'R\"'>", board=PLAIN.replace('"R"', '"&m;"')),
+        with_entities('<!ENTITY m "">'),
+        with_entities('<!ENTITY other "unused">'),
+        with_entities('<!ENTITY m "&n;"><!ENTITY n "&m;">'),
+        with_entities('<!ENTITY m "<open>">'),
+        with_entities(f'<!ENTITY m SYSTEM "file://{__file__}">'),
+        with_entities('<!ENTITY far SYSTEM "unused.xml"><!ENTITY m "near">'),
+        PLAIN.replace("ZEUS", '<![CDATA[<!ENTITY m "no">]]>&m;'),
+    ]
+    laughs = "".join(f'<!ENTITY m{n or ""} "{f"&m{n + 1};" * 10}">' for n in range(12))
+    wide = with_entities(f'<!ENTITY m "{"ha" * 25_000}">', "&m;" * 50_000)
+    bombs = [with_entities(f'{laughs}<!ENTITY m12 "ha">'), wide]
+    rows = [{"n": n, "payload": text} for n, text in enumerate(payloads + bombs)]
+    found = rows_of(select(small_frame(spark, rows, "n int, payload string"), "n", trains=trains_of("payload")))
+    assert [trains for _, trains in found] == [*map(read_with_element_tree, payloads), None, None]
+    assert found[0][1][0]["miss"] == "ZEUS"
+
+
 def test_a_very_long_board_is_read_whole(spark, network):
     trains = [(train % 15_000, "15/02/2017 08:00") for train in range(20_000)]
     network.poll(1, 0, at("07:00"), board(*trains))
