@@ -49,13 +49,16 @@ _PLACE = f"struct({TEXT_ORDER}, start, stop)"
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 5, tile_bytes: int = 1 << 20
+    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 15, tile_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add ``kept_text``, ``removed_spans`` (in UTF-8 bytes of the input) and ``n_removed_words``.
 
     A line goes whole if it is linked to an earlier one. Such a segment goes as far as the words in and around it are
     those of its earliest place. So a repeated passage of ``PASSAGE_WORDS`` or more is found wherever it lies, and cut
-    at its edges. Where fewer than ``min_words`` words in a row would go, they stay: a lone "Yes." repeats by chance.
+    at its edges.
+
+    Lines of any length are compared, but a cut is made only where at least ``min_words`` words in a row are repeats.
+    So a menu of one-word lines goes, while a heading or a licence notice in a text of its own stays. With 1, all go.
 
     - Earlier means a smaller id, then an earlier place in the text. A null id counts as the greatest. Of repeated
       rows, or rows with the same id, one counts as the earliest.

@@ -65,7 +65,7 @@ def first_similar(texts):
     return components(range(len(texts)), links)
 
 
-def repeated_words(texts, window_words, min_words=5):
+def repeated_words(texts, window_words, min_words=15):
     """Per text, the places of the words in later similar lines and later equal windows, but for short runs of them."""
     lines, removed, seen = [], [set() for _ in texts], set()
     for number, text in enumerate(texts):

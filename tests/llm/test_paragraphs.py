@@ -9,6 +9,7 @@ from tests.llm.samples import awkward_rows, checked_rows, documents, edited, pro
 from tests.support import rows_of
 
 PARAGRAPH, PASSAGE, SHORT = prose(120, "paragraph"), prose(50, "passage"), prose(15, "short")
+MENU = "\n".join(f"Entry{number}" for number in range(15))
 
 
 def every_fortieth_word(text, mark, first):
@@ -31,8 +32,8 @@ TEXTS = {
     12: SHORT,
     13: f"Intro\n{SHORT}\nYes.\nOutro",
     14: f"Yes.\nOpening\n{SHORT} indeed\nClosing",
-    15: "Home\nNews\nSport\nWeather\nContact\nfirst page",
-    16: "Home\nNews\nSport\nWeather\nContact\nsecond page",
+    15: f"{MENU}\nfirst page",
+    16: f"{MENU}\nsecond page",
 }
 ROWS = [
     *TEXTS.items(),
@@ -84,8 +85,9 @@ def test_pasted_passages_of_any_length_go_whole_or_not_at_all(spark):
 
 def test_without_confirmed_links_only_equal_units_go(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_link_tiles", lambda *_: {"node": [], "component": []})
-    result = remove_repeated_paragraphs(documents(spark, [*TEXTS.items()]))
-    assert rows_of(result.where("n_removed_words > 0 AND doc_id IN (2, 12, 13, 14)"), "doc_id") == [12, 13]
+    result = remove_repeated_paragraphs(documents(spark, [*TEXTS.items()]), min_words=1)
+    removed = rows_of(result.where("doc_id IN (12, 13, 14)"), "doc_id", "n_removed_words")
+    assert removed == [(12, 15), (13, 15), (14, 1)]
 
 
 def test_spans_and_counts_account_for_all_that_is_gone(found):
