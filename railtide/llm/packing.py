@@ -65,14 +65,20 @@ def pack_sequences(
 
 
 def fill_sequences(plan: DataFrame, docs: DataFrame, pad_id: int) -> DataFrame:
-    """Carry out a plan with the ``token_ids`` of documents whose ids are distinct and not null.
+    """Carry out a plan with the ``token_ids`` of its documents.
 
     Returns ``sequence_id``, ``token_ids`` padded to the sequence's length, and the ``doc_ids`` and ``piece_lengths``
     of its pieces in order, from which an attention mask follows.
+
+    A plan names documents by id alone, so a null or repeated id among those with tokens raises ``ValueError``. Rows
+    with null or no tokens are left out, and an empty plan gives no sequence.
     """
+    docs = docs.select("doc_id", "token_ids").where("array_size(token_ids) > 0")
+    if ambiguous := aggregate(docs, ["doc_id"], copies="count(*)").where("copies > 1 OR doc_id IS NULL").first():
+        raise ValueError(f"documents need ids of their own to be packed, but {ambiguous.doc_id} is null or repeated")
     placed = plan.where("sequence_id IS NOT NULL")
     orders = aggregate(placed, ["doc_id"], pieces=f"collect_list(struct({', '.join(plan.drop('doc_id').columns)}))")
-    pieces = docs.select("doc_id", "token_ids").join(orders, "doc_id").selectExpr("*", "inline(pieces)")
+    pieces = docs.join(orders, "doc_id").selectExpr("*", "inline(pieces)")
     pieces = derive(pieces, tokens="slice(token_ids, int(doc_offset) + 1, int(n_tokens))")
     parts = "sort_array(collect_list(struct(sequence_offset, doc_id, n_tokens, tokens)))"
     sequences = aggregate(pieces, ["sequence_id", "sequence_length"], parts=parts, used="sum(n_tokens)")

@@ -133,7 +133,8 @@ class _Layout:
             return ""
         tag = self._random.choice(("div", "li", "article" if self._semantic else "div"))
         name = ' class="comment"' * (self._named and self._chance(0.8))
-        author = self._random.choice(("<div><b>{}</b></div>", '<a href="/">{}</a>', "<h4>{}</h4>", "" if name else "{}"))
+        bylines = ("<div><b>{}</b></div>", '<a href="/">{}</a>', "<h4>{}</h4>", "" if name else "{}")
+        author = self._random.choice(bylines)
 
         def comment() -> str:
             text = self._wrapped(self._repeat(1, 2, lambda: self._paragraph(90)), "content")

@@ -134,7 +134,7 @@ def test_markup_is_cut_into_blocks(markup, blocks):
     assert [text for text in Blocks.parse([markup]).texts if text] == blocks
 
 
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <nav> </a> <br> < x".split() + ["<a href>"]))))
+@given(st.lists(st.lists(st.sampled_from("<p>,</p>,<div>,</div>,<li>,<td>,<nav>,<a href>,</a>,<br>,<,x".split(",")))))
 def test_any_tag_soup_gives_trees_and_features_that_ignore_other_pages(soups):
     pages = ["", *map("".join, soups)]
     blocks = Blocks.parse(pages)

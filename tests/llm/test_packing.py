@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from railtide.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack_sequences
 
 SIZES = "doc_id long, n_tokens long"
@@ -61,3 +63,24 @@ def test_filled_sequences_hold_the_tokens_where_the_plan_says(spark):
         ([1, 2, 3, 4], [1], [4]),
         ([5, 6, 7, 0], [1, 2], [2, 1]),
     ]
+
+
+@pytest.mark.parametrize("ids", [(1, 1), (1, None)])
+def test_filling_refuses_ids_that_do_not_name_one_document(spark, ids):
+    docs = spark.createDataFrame([(doc_id, [7]) for doc_id in ids], "doc_id long, token_ids array<int>")
+    with pytest.raises(ValueError, match="null or repeated"):
+        fill_sequences(pack_sequences(docs.selectExpr("doc_id", "1 AS n_tokens")), docs, pad_id=0)
+
+
+def test_one_block_is_plain_best_fit_and_many_waste_hardly_more(spark):
+    chance = random.Random(5)
+    sizes = [min(1 + int(chance.lognormvariate(6, 1.1)), 8192) for _ in range(65_536)]
+
+    def lengths(count):
+        plan = pack_sequences(spark.createDataFrame(list(enumerate(sizes[:count])), SIZES))
+        return sorted(length for _, length in plan.select("sequence_id", "sequence_length").distinct().collect())
+
+    scanned = dict(zip(*scanning_best_fit(sorted(sizes[:900], reverse=True), SEQUENCE_COSTS)))
+    assert lengths(900) == sorted(scanned.values())
+    unblocked = dict(zip(*best_fit(sorted(sizes, reverse=True), SEQUENCE_COSTS)[:2]))
+    assert sum(lengths(len(sizes))) < 1.0005 * sum(unblocked.values())

@@ -76,9 +76,13 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
 
 
-def test_the_later_cleaning_stages_leave_null_and_blank_texts_alone(spark, tmp_path):
+def test_the_later_stages_leave_null_and_blank_texts_alone(spark, tmp_path):
     rows = [(1, None), (2, None), (3, ""), (3, ""), (None, " \n")]
     data_dir = write_tables(tmp_path, rows)
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         kept = stage(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
         assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(rows)
+    plan = corpus_pipeline.plan_sequences(spark, kept, data_dir).collect()
+    assert Counter((piece.doc_id, piece.sequence_id is None) for piece in plan) == Counter(
+        (doc_id, not text) for doc_id, text in rows
+    )

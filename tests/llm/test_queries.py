@@ -1,9 +1,11 @@
 """The queries on a sample data folder, and on one whose tables are empty."""
 
+import base64
 import hashlib
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,6 +66,38 @@ def test_substring_digests_equal_those_of_brute_force(spark, small_data, texts):
 def test_the_shard_manifest_has_each_size_and_checksum(spark, small_data, texts):
     expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in sorted(texts.items())]
     assert rows_of(queries.shard_manifest(spark, small_data), "doc_id", "size", "text_crc32") == expected
+    laws = queries.shard_manifest(spark, small_data).groupBy("law", "grown_shard", "shard").count()
+    assert rows_of(laws) == [("rows", None, shard, len(texts) // 40) for shard in range(40)]
+
+
+def test_removed_words_lie_between_the_repeats_that_must_go_and_those_that_may(spark, small_data, texts):
+    ordered = [text for _, text in sorted(texts.items())]
+    found = sorted(queries.repeated_paragraphs(spark, small_data).collect())
+    for row, text, must, may in zip(found, ordered, *(brute_force.repeated_words(ordered, size) for size in (50, 16))):
+        gone = {at for span in row.removed_spans for at in range(*(len(text.encode()[:end].split()) for end in span))}
+        assert must <= gone <= may
+        assert (row.n_removed_words, row.has_repeats) == (len(gone), row.kept_text != text)
+    assert {row.has_repeats for row in found} == {True, False}
+
+
+def test_a_text_is_over_the_limit_from_its_next_token_on(spark, tmp_path):
+    columns = {"doc_id": [1, 2, 3], "text": [" the" * 1024, " the" * 1025, None]}
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    expected = [(1, 4096, 1024, False), (2, 4100, 1025, True), (3, 0, 0, False)]
+    assert rows_of(queries.token_counts(spark, str(tmp_path))) == expected
+    plan = rows_of(queries.packed_sequences(spark, str(tmp_path)), "doc_id", "sequence_length", "sequence_offset")
+    assert plan == [(1, 4096, 1025), (2, 4096, 0), (3, None, None)]
+
+
+def test_archived_pages_revisit_the_largest_id_of_their_payload(spark, tmp_path):
+    columns = {"page_id": [1, 2, 3, 4, 5], "url": ["u"] * 5, "html": ["é", None, "other", "é", ""]}
+    pq.write_table(pa.table(columns), tmp_path / "pages.parquet")
+    payloads = [(html or "").encode() for html in columns["html"]]
+    roles = [("revisit", 4), ("revisit", 5), *[("response", None)] * 3]
+    assert rows_of(queries.archived_pages(spark, str(tmp_path))) == [
+        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role)
+        for page_id, payload, role in zip(columns["page_id"], payloads, roles)
+    ]
 
 
 def test_languages_are_right_on_held_out_documents(spark, medium_data):

@@ -1,4 +1,6 @@
-from collections import Counter
+import hashlib
+from bisect import bisect_left
+from collections import Counter, deque
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +23,24 @@ def test_counts_are_at_most_one_apart_and_slots_have_no_gaps(spark):
     assert sorted((row["shard"], row["slot"]) for row in found) == [(s, n) for s in range(40) for n in range(loads[s])]
 
 
+def test_shards_equal_a_walk_of_one_key_at_a_time(spark):
+    keys, n_shards, names = spark.range(1003).toDF("doc_id"), 7, [(s, n) for s in range(7) for n in range(4)]
+    digests = ((hashlib.blake2b(b"%d/%d" % name, digest_size=8).digest(), name[0]) for name in names)
+    ring = sorted((int.from_bytes(digest, "little", signed=True), shard) for digest, shard in digests)
+    hashed = keys.selectExpr("xxhash64(string(doc_id))", "doc_id").collect()
+    waiting = deque(sorted((bisect_left(ring, (place,)) % len(ring), place, key) for place, key in hashed))
+    shards = [[] for _ in range(n_shards)]
+    while waiting:
+        node, place, key = waiting.popleft()
+        shard = ring[node][1]
+        if len(shards[shard]) < 1003 // n_shards + (shard < 1003 % n_shards):
+            shards[shard].append(key)
+        else:
+            waiting.append(((node + 1) % len(ring), place, key))
+    expected = [(key, shard, slot) for shard, held in enumerate(shards) for slot, key in enumerate(held)]
+    assert sorted(map(tuple, assign_shards(keys, n_shards, virtual_nodes=4).collect())) == sorted(expected)
+
+
 def test_few_rows_move_when_a_shard_or_rows_are_added(spark):
     before = shards_of(spark, 40_000, 20)
     assert shards_of(spark, 40_000, 20, partitions=7) == before
