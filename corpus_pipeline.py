@@ -36,7 +36,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_paragraphs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines and passages out of all but their earliest place, and correct ``n_chars``.
 
-    A document that loses all its words goes, as a repeated row does. Null, empty and very short texts stay as they are.
+    A document that loses all its words goes, as a repeated row does. Null, empty and short texts stay as they are.
     """
     cut = remove_repeated_paragraphs(docs).where("n_removed_words = 0 OR kept_text != ''")
     cut = derive(cut, text="kept_text", n_chars="if(n_removed_words > 0, length(kept_text), n_chars)")
