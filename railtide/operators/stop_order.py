@@ -15,11 +15,15 @@ from railtide.storage.scratch import materialize, staged
 
 _GRAPH = ["route_id", "direction_id"]
 _STOP = [*_GRAPH, "stop_id"]
+_ORIGIN = [*_GRAPH, "previous_stop_id"]
 _POSITIONS_SCHEMA = "route_id string, direction_id int, stop_id string, stop_position int"
 
 # About 100 MB of Python objects. Real routes have a few hundred distinct links, however many trips they run.
 MAX_LINKS_PER_TASK = 250_000
 
+# No position is this large. Only a link around a cycle, which doubles with every pass, gets that long.
+_ENDLESS = 1 << 32
+
 
 def stop_links(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct ``(previous_stop_id, stop_id)`` of each route and direction; first stops follow null."""
@@ -73,28 +77,53 @@ def _order_in_tasks(links: DataFrame) -> DataFrame:
 def _order_by_doubling(links: DataFrame) -> DataFrame:
     """Bypass stops until each one's only link comes straight from the start; that link's length is its position.
 
-    Every pass halves all unbranched chains. One that leaves as many links open as before has only cycles left.
-    Each is written to shared storage, which keeps plans short and limits a lost executor's cost to that pass.
+    Every pass halves the unbranched chains and takes a share of the junctions out, so their number grows with the
+    logarithm of a route's length. Each is written to shared storage, which keeps plans short and limits a lost
+    executor's cost to that pass.
     """
     links = derive(links, length="bigint(previous_stop_id IS NOT NULL)")
     with ExitStack() as passes:
-        still_open, open_before = links.where("previous_stop_id IS NOT NULL").count(), None
-        while still_open and still_open != open_before:
+        while not _leads_on(links).isEmpty():
             with passes.pop_all():
                 links = passes.enter_context(staged(_bypass_stops(links), "open-links"))
-            still_open, open_before = links.where("previous_stop_id IS NOT NULL").count(), still_open
-        position = "if(count(previous_stop_id) = 0, int(max(length)), NULL)"
+        position = "if(count(previous_stop_id) = 0, try_cast(max(length) AS INT), NULL)"
         return materialize(aggregate(links, _STOP, stop_position=position), "stop-positions")
 
 
+def _leads_on(links: DataFrame) -> DataFrame:
+    """The stops whose position is known and that a link still starts from. Without any, only cycles are left."""
+    return _degrees(links).where("ways_in = 1 AND from_start AND ways_out > 0")
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = "inline(array(struct(stop_id AS id, true AS enters), struct(previous_stop_id AS id, false AS enters)))"
+    stops = links.selectExpr(*_GRAPH, "previous_stop_id IS NULL AS from_start", f"{ends} AS (stop_id, enters)")
+    counts = {"ways_in": "count_if(enters)", "ways_out": "count_if(NOT enters)", "from_start": "any(from_start)"}
+    return aggregate(stops.where("stop_id IS NOT NULL"), _STOP, **counts)
+
+
 def _bypass_stops(links: DataFrame) -> DataFrame:
-    """Where a stop has a single link in, let the links out of it start where that one does. Keep the longest."""
-    ways_in = aggregate(links, _STOP, ways="count(*)", origin="max(previous_stop_id)", detour="max(length)")
-    single = ways_in.where("ways = 1").withColumnRenamed("stop_id", "previous_stop_id")
+    """Let the links out of some stops start where the links into them do, and keep the longest of parallel ones.
+
+    That is right for any stops, and only multiplies links. So it is done for those with a single link in, and for the
+    junctions that make fewer new links than all their neighbours. Stops that lead nowhere are out of the contest.
+    """
+    inner = _degrees(links).where("ways_out > 0")
+    between = links.where("previous_stop_id IS NOT NULL").join(inner, _STOP, "left_semi")
+    onward = aggregate(between, _ORIGIN, onward="count(*)", draw="bit_xor(xxhash64(previous_stop_id, stop_id, length))")
+    priced = inner.join(onward.withColumnRenamed("previous_stop_id", "stop_id"), _STOP, "left")
+    prices = select(priced, *_STOP, price="struct(ways_in * coalesce(onward, 0) AS links, draw, stop_id, ways_in)")
+    origins = select(prices, *_GRAPH, previous_stop_id="stop_id", rival="price")
+    dearer = select(between.join(prices, _STOP).join(origins, _ORIGIN), *_GRAPH, loser="greatest(price, rival)")
+    staying = select(dearer.where("loser.ways_in > 1"), *_GRAPH, stop_id="loser.stop_id")
+
+    detours = links.join(staying, _STOP, "left_anti")
+    detours = select(detours, *_GRAPH, origin="previous_stop_id", detour="length", previous_stop_id="stop_id")
     longer = select(
-        join_back(links, single, [*_GRAPH, "previous_stop_id"], "left"),
+        links.where("previous_stop_id IS NOT NULL").join(detours, _ORIGIN, "left"),
         *_STOP,
-        previous_stop_id="if(ways = 1, origin, previous_stop_id)",
-        length="length + coalesce(detour, 0)",
+        previous_stop_id="if(detour IS NULL, previous_stop_id, origin)",
+        length=f"least(length + coalesce(detour, 0), {_ENDLESS})",
     )
-    return aggregate(longer, [*_STOP, "previous_stop_id"], length="max(length)")
+    both = longer.unionByName(links.where("previous_stop_id IS NULL"))
+    return aggregate(both, [*_STOP, "previous_stop_id"], length="max(length)")

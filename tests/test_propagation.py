@@ -165,14 +165,16 @@ def test_stop_order_agrees_with_relaxing_all_links(spark, max_links_per_task):
     assert rows_of(order_stops(frame, max_links_per_task)) == expected
 
 
-def test_a_thousand_stops_with_expresses_take_few_passes_across_the_cluster(spark, monkeypatch):
+@pytest.mark.parametrize(("skip", "every", "most"), [(100, 100, 15), (2, 1, 35)])
+def test_a_thousand_stops_with_expresses_take_few_passes_across_the_cluster(spark, monkeypatch, skip, every, most):
     bypass, passes = stop_order._bypass_stops, []
     monkeypatch.setattr(stop_order, "_bypass_stops", lambda links: passes.append(links) or bypass(links))
-    links = [(None, "0"), *((str(stop - step), str(stop)) for step in (1, 100) for stop in range(step, 1000, step))]
+    links = [(None, "0"), *((str(stop - 1), str(stop)) for stop in range(1, 1000))]
+    links += [(str(stop - skip), str(stop)) for stop in range(skip, 1000, every)]
     frame = spark.createDataFrame(links, "previous_stop_id string, stop_id string")
     ordered = order_stops(frame.selectExpr("'R' AS route_id", "0 AS direction_id", "*"), max_links_per_task=10)
     assert dict(rows_of(ordered, "stop_id", "stop_position")) == {str(stop): stop for stop in range(1000)}
-    assert len(passes) <= 15
+    assert len(passes) <= most
 
 
 def test_express_and_short_trips_merge_into_one_order(spark, network):
