@@ -64,8 +64,10 @@ class DepartureTable(LayeredTable):
         self._write_options = {
             "parquet.block.row.count.limit": ROW_GROUP_ROWS,
             "parquet.page.row.count.limit": ROW_GROUP_ROWS // 50,
-            **{f"parquet.bloom.filter.enabled#{column}": True for column in BOARD_KEY},
-            **{f"parquet.bloom.filter.expected.ndv#{column}": ROW_GROUP_ROWS // 4 for column in BOARD_KEY},
+            # Parquet leaves the filter out where it has a dictionary, which for trains is several times as large.
+            "parquet.enable.dictionary#day_train_num": False,
+            "parquet.bloom.filter.enabled#day_train_num": True,
+            "parquet.bloom.filter.expected.ndv#day_train_num": ROW_GROUP_ROWS // 4,
         }
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
