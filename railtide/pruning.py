@@ -51,14 +51,16 @@ class KeyFilter:
 class KeySet:
     """The keys that some rows ask for, in text or integer columns. A key with a null part asks for nothing.
 
-    They are measured first. A few become conditions that Parquet answers from the statistics, dictionaries and Bloom
-    filters of its row groups. More would touch most row groups anyway, and become a ``KeyFilter``.
+    A few become conditions that Parquet answers from the statistics, dictionaries and Bloom filters of its row groups.
+    More would touch most row groups anyway, and become a ``KeyFilter``. A caller who knows that there are ``at_least``
+    so many keys may save the pass that measures them.
     """
 
-    def __init__(self, wanted: DataFrame, key: Sequence[str]) -> None:
-        self._key, self._keys = tuple(key), wanted.select(*key).dropna()
-        listed = self._keys.distinct().limit(LISTED_KEYS + 1).collect()
-        self._listed = [tuple(map(str, row)) for row in listed] if len(listed) <= LISTED_KEYS else None
+    def __init__(self, wanted: DataFrame, key: Sequence[str], at_least: int = 0) -> None:
+        self._key, self._keys, self._listed = tuple(key), wanted.select(*key).dropna(), None
+        if at_least <= LISTED_KEYS:
+            listed = self._keys.distinct().limit(LISTED_KEYS + 1).collect()
+            self._listed = [tuple(map(str, row)) for row in listed] if len(listed) <= LISTED_KEYS else None
 
     def prefixes(self, column: str, length: int) -> list[str]:
         """How the values of a key column start, for prefixes of which there can be only few, such as days."""

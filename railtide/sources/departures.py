@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.columns import BOARD_KEY
 from railtide.functions import Sql
@@ -21,7 +23,7 @@ from railtide.pruning import KeySet
 from railtide.relational import derive, never_broadcast, select, top_per_key
 from railtide.storage.layers import LayeredTable
 from railtide.storage.scratch import staged
-from railtide.storage.tables import in_partitions, partition_name, partition_values, partitions_of
+from railtide.storage.tables import in_partitions, partition_name, partition_values
 
 # The precedence of estimates for one train and station, which never depends on the order of arrival.
 # An imported row has no position on a board, so it yields to a poll of the same time.
@@ -37,6 +39,9 @@ ROW_GROUP_ROWS = 100_000
 # By train first: a run's stops lie together, and the hub is spread over all files.
 _FILE_ORDER = ("day", "day_train_num", "station_id")
 
+# A revised estimate changes the hour that it leaves, too.
+_BOTH_HOURS = ("hour", "stored_hour")
+
 
 def newest_estimates(estimates: DataFrame) -> DataFrame:
     """The estimate that counts for each train and station."""
@@ -93,30 +98,36 @@ class DepartureTable(LayeredTable):
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The departures for the board keys of some rows, and hardly any others."""
         keys = KeySet(wanted, BOARD_KEY)
-        days = day_partitions(keys.prefixes("day_train_num", DAY_TEXT_LENGTH))
-        return newest_estimates(keys.narrow(self.rows(days)))
+        return self._matching(keys, keys.prefixes("day_train_num", DAY_TEXT_LENGTH))
 
     def changed_hours(self) -> dict[str, str]:
         """A mark for each ``day=.../hour=...`` that is renewed whenever a row enters, leaves or changes in it."""
         return self.notes()
 
     def upsert(self, estimates: DataFrame) -> None:
-        """Store the estimates that are new or beat their stored row. If none is, nothing is written."""
+        """Read the estimates once, and store those that are new or beat their stored row."""
+        batch = Observation()
+        measures = F.expr("count(*) AS size"), F.expr("collect_set(day) AS days")
+        with staged(newest_estimates(estimates).observe(batch, *measures), "new-estimates") as newest:
+            if batch.get.get("size"):
+                keys = KeySet(newest, BOARD_KEY, at_least=batch.get["size"])
+                self.transact(lambda table: table._add_newer(newest, keys, batch.get["days"]))
+        self.merge_small_layers()
 
-        def add_changes(table: DepartureTable) -> None:
-            with staged(_newer_than_stored(estimates, table.look_up(estimates)), "new-estimates") as changes:
-                both_hours = derive(changes, hour="explode(array(hour, coalesce(stored_hour, hour)))")
-                if hours := partitions_of(both_hours, BY_HOUR):
-                    table.append(changes.drop("stored_hour"), dict.fromkeys(hours, uuid.uuid4().hex[:12]))
+    def _add_newer(self, newest: DataFrame, keys: KeySet, days: Collection[str]) -> None:
+        changed, mark = Observation(), uuid.uuid4().hex[:12]
+        hours = (F.expr(f"collect_set(concat('day=', day, '/hour=', {name})) AS {name}") for name in _BOTH_HOURS)
+        changes = _newer_than_stored(newest, self._matching(keys, days)).observe(changed, *hours)
+        self.append(changes.drop("stored_hour"), lambda: dict.fromkeys(chain(*changed.get.values()), mark))
 
-        self.transact(add_changes)
-        self.merge_small_layers()
+    def _matching(self, keys: KeySet, days: Collection[str]) -> DataFrame:
+        return newest_estimates(keys.narrow(self.rows(day_partitions(days))))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return newest_estimates(rows)
+        return self._arrange(newest_estimates(rows).repartitionByRange(*_FILE_ORDER))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
+        return rows.sortWithinPartitions(*_FILE_ORDER)
 
     def _holds(self, partitions: Collection[str]) -> Sql:
         """The range of keys lets an unpartitioned import skip row groups."""
@@ -132,11 +143,11 @@ def day_partitions(days: Collection[str]) -> list[str]:
     return [partition_name(day=day) for day in days]
 
 
-def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``newest_estimates`` that are new or beat their stored row, with the ``stored_hour`` of that row."""
+def _newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The estimates that are new or beat their stored row, with that row's ``stored_hour``."""
     old = select(stored, *BOARD_KEY, stored_hour="hour", old=f"struct({', '.join(PRECEDENCE_COLUMNS)})")
     wins_tie = """
         old.train_pos IS NULL OR train_pos < old.train_pos OR train_pos = old.train_pos
         AND (expected_ts > old.expected_ts OR expected_ts = old.expected_ts AND poll_id < old.poll_id)"""
     wins = f"old.request_ts IS NULL OR request_ts > old.request_ts OR request_ts = old.request_ts AND ({wins_tie})"
-    return newest_estimates(incoming).join(never_broadcast(old), list(BOARD_KEY), "left").where(wins).drop("old")
+    return newest.join(never_broadcast(old), list(BOARD_KEY), "left").where(wins).drop("old")

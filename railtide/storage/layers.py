@@ -1,6 +1,6 @@
 """Tables that grow by many small writes. A write costs what its own rows cost, and small files are merged later."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +52,12 @@ class LayeredTable(Versions):
         chosen = {name: layers[name] for name in among(layers, partitions)}
         return self._load(chosen, self._holds(sorted(set(partitions) - set(absorbed))))
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows and ``notes`` in one step. Call ``merge_small_layers`` now and then."""
-        self._rewrite(rows, {}, [], notes)
+    def append(self, rows: DataFrame, describe: Callable[[], Mapping] = dict) -> None:
+        """Add rows, if there are any, in one step with the notes that ``describe`` gives once they are written.
+
+        Call ``merge_small_layers`` now and then.
+        """
+        self._rewrite(self._arrange(rows), {}, [], describe)
 
     def merge_small_layers(self) -> None:
         """Bring every partition back to at most ``MAX_LAYERS``."""
@@ -69,11 +72,11 @@ class LayeredTable(Versions):
         self._merge({name: sizes for name, sizes in layers.items() if len(sizes) > 1 or name in imported}, imported)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        """What is worth keeping of the rows of several layers."""
-        return rows
+        """What is worth keeping of the rows of several layers, as it should be dealt to files."""
+        return self._arrange(rows)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they should be dealt to files."""
+        """New rows as they should be dealt to files."""
         return gathered(rows, self.partition_by)
 
     def _holds(self, partitions: Collection[str]) -> Sql:
@@ -83,13 +86,16 @@ class LayeredTable(Versions):
         """A conflict means that another job has just merged the same layers."""
         if layers:
             with suppress(WriteConflict):
-                self._rewrite(self._combine(self._load(layers, self._holds(absorbed))), layers, absorbed, None)
+                self._rewrite(self._combine(self._load(layers, self._holds(absorbed))), layers, absorbed, dict)
 
     def _rewrite(
-        self, rows: DataFrame, merged: Mapping[str, Collection[str]], absorbed: list[str], notes: Mapping | None
+        self, rows: DataFrame, merged: Mapping[str, Collection[str]], absorbed: list[str], describe: Callable
     ) -> None:
         version = self._reserve()
-        names = write_partitions(self._arrange(rows), version.path, self.partition_by, "parquet", **self._write_options)
+        names = write_partitions(rows, version.path, self.partition_by, "parquet", **self._write_options)
+        if not names and not absorbed:
+            version.remove()
+            return
         added = {name: {version.name: self.folder.size(f"{version.name}/{name}")} for name in names}
 
         def change(before: dict) -> dict:
@@ -101,7 +107,7 @@ class LayeredTable(Versions):
                 layers[name] = {old: size for old, size in layers.get(name, {}).items() if old not in gone} | layer
             return {"partitions": layers, "absorbed": taken + absorbed, "schema": rows.schema.jsonValue()}
 
-        self._commit(version, change, notes)
+        self._commit(version, change, describe())
 
     def _load(self, layers: Mapping[str, Collection[str]], of_base: Sql) -> DataFrame:
         parts = [] if self._base is None else [self._base.where(of_base)]
