@@ -43,8 +43,7 @@ class Folder:
         """Something that changes when the entry is written again, or ``None`` if it is not there."""
         if not self.exists(name):
             return None
-        status = self._file_system.getFileStatus(self._resolve(name))
-        return f"{status.getModificationTime()}-{status.getLen()}"
+        return f"{self._file_system.getFileStatus(self._resolve(name)).getModificationTime()}-{self.size(name)}"
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

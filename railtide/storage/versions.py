@@ -33,14 +33,14 @@ class Versions(ABC):
     """A table's folder. Readers follow the newest claim, so they see the earlier state until a new one is complete.
 
     A long-running writer removes its own versions ``keep`` writes after they were superseded. Versions left
-    by earlier runs are never touched.
+    by earlier runs are never touched, only listed as ``expired``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 30) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._keep = keep
-        self._last_used: dict[OwnFolder, int] = {}
+        self._unused_since: dict[OwnFolder, int | None] = {}
         self._retiring = Lock()
         self._known = {"number": 0, "partitions": {}, "notes": {}}
         self._is_pinned = False
@@ -53,6 +53,14 @@ class Versions(ABC):
         """What writers recorded along with their rows, such as which inputs those rows account for."""
         return self._manifest()["notes"]
 
+    def expired(self) -> list[str]:
+        """The folders that hold no part of the table and were begun over ``keep`` writes ago."""
+        manifest = self._manifest()
+        names = set(self.folder.glob("version=*")) - self._in_use(manifest)
+        old = (name for name in names if name < _version_name(max(manifest["number"] - self._keep, 0)))
+        newest = f"_manifest-{manifest['number']}.json"
+        return sorted(self.folder.child(name) for name in old if not self.folder.exists(f"{name}/{newest}"))
+
     def pinned(self) -> Self:
         """The table as it is now. It shows no later write of others, after which its own raise ``WriteConflict``."""
         self._manifest()
@@ -76,7 +84,7 @@ class Versions(ABC):
         """The versions that hold any of the table's rows."""
 
     def _reserve(self) -> OwnFolder:
-        return self.folder.reserve(f"version={self._manifest()['number'] + 1:09d}")
+        return self.folder.reserve(_version_name(self._manifest()["number"] + 1))
 
     def _commit(self, version: OwnFolder, change: Callable[[dict], dict], notes: Mapping | None) -> None:
         """Publish a written version. ``change`` gives the entries that differ from a manifest, or refuses it."""
@@ -105,13 +113,12 @@ class Versions(ABC):
     def _retire(self, newest: OwnFolder, manifest: dict) -> None:
         number, in_use = manifest["number"], self._in_use(manifest)
         with self._retiring:
-            self._last_used[newest] = number
-            for version, last_used in list(self._last_used.items()):
-                if version.name in in_use:
-                    self._last_used[version] = max(number, last_used)
-                elif number - last_used > self._keep:
+            for version, since in list(self._unused_since.items()):
+                since = self._unused_since[version] = None if version.name in in_use else since or number
+                if since and number - since >= self._keep:
                     version.remove()
-                    del self._last_used[version]
+                    del self._unused_since[version]
+            self._unused_since[newest] = None
 
     def _manifest(self) -> dict:
         known = self._known
@@ -129,5 +136,9 @@ class Versions(ABC):
         return number
 
 
+def _version_name(number: int) -> str:
+    return f"version={number:09d}"
+
+
 def _claim_name(number: int) -> str:
     return f"_claims/{number:09d}"

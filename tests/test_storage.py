@@ -51,6 +51,7 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, output_dir):
 
     kept = sorted(int(path.name.split("=")[1].split("-")[0]) for path in Path(output_dir).glob("version=*"))
     assert kept == [1, 2, 4, 5]
+    assert table.expired() == list(map(str, Path(output_dir).glob("version=000000001-*")))
     assert rows_of(table.read(), "id") == [1, 13]
 
 
