@@ -29,7 +29,7 @@ RECORDS = (
     "payload_digest string, payload_bytes long, payload binary"
 )
 
-_INDEX = "index"
+_OWN = "railtide"
 _CAPTURE = "struct(page_id, url, digest)"
 _TASK_BYTES = 1 << 27
 
@@ -61,7 +61,7 @@ def write_archives(
     """
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     folder = Folder(pages.sparkSession, path)
-    address, run = folder.uri(), f"run-{uuid.uuid4().hex[:12]}"
+    address, run = folder.uri(), f"{_OWN}-run-{uuid.uuid4().hex[:12]}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open_folder(address)
@@ -89,7 +89,7 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     other it is all its ``.warc`` and ``.warc.gz`` files.
     """
     folder = Folder(spark, path)
-    if folder.glob(f"{{{_INDEX},run-*}}"):
+    if folder.glob(f"{_OWN}-{{index,run-*}}"):
         return _index(folder, spark).read()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return select(files, file="substring_index(path, '/', -1)", size="length")
@@ -175,7 +175,7 @@ def _with_originals(
 
 
 def _index(folder: Folder, spark: SparkSession) -> VersionedTable:
-    return VersionedTable(spark, folder.child(_INDEX))
+    return VersionedTable(spark, folder.child(f"{_OWN}-index"))
 
 
 def _open_folder(address: str) -> tuple[FileSystem, str]:

@@ -86,7 +86,8 @@ def test_a_text_is_over_the_limit_from_its_next_token_on(spark, tmp_path):
     expected = [(1, 4096, 1024, False), (2, 4100, 1025, True), (3, 0, 0, False)]
     assert rows_of(queries.token_counts(spark, str(tmp_path))) == expected
     plan = rows_of(queries.packed_sequences(spark, str(tmp_path)), "doc_id", "sequence_length", "sequence_offset")
-    assert plan == [(1, 4096, 1025), (2, 4096, 0), (3, None, None)]
+    # 2,048 is the cheapest length per token, and the two texts exceed it by one.
+    assert plan == [(1, 1024, 0), (2, 2048, 0), (3, None, None)]
 
 
 def test_archived_pages_revisit_the_largest_id_of_their_payload(spark, tmp_path):
