@@ -26,10 +26,10 @@ def anchor_places(window: int) -> int:
     return max(1, window * 5 // 8)
 
 
-def find_stretches(sequences: Ragged, window: int, step: int = _STEP) -> pa.Array:
-    """Per row, stretches that hold the start of each of its windows exactly once."""
+def find_stretches(sequences: Ragged, window: int, step: int = _STEP, n_places: int | None = None) -> pa.Array:
+    """Per row, stretches that hold the start of each of its windows exactly once. See ``anchor_places``."""
     origins = range(0, len(sequences.values) + 1, step)
-    parts = (_stretches_from(sequences, window, origin, step) for origin in origins)
+    parts = (_stretches_from(sequences, window, n_places or anchor_places(window), origin, step) for origin in origins)
     starts, stops, places, anchors = (np.concatenate(column) for column in zip(*parts))
     bounds = group_offsets(places)
     firsts, lasts = bounds[:-1], bounds[1:] - 1
@@ -45,11 +45,10 @@ def shared_stretches(texts: DataFrame) -> DataFrame:
     return aggregate(join_summary(stretches, shared, ["anchor"]), ["text_id"], stretches=listed)
 
 
-def _stretches_from(sequences: Ragged, window: int, origin: int, step: int) -> tuple[np.ndarray, ...]:
+def _stretches_from(sequences: Ragged, window: int, places: int, origin: int, step: int) -> tuple[np.ndarray, ...]:
     """For the windows that start in one step: each stretch's start, stop, the place of its anchor, and that anchor."""
     end = origin + step + window - 1
     part = Ragged(sequences.values[origin:end], sequences.offsets.clip(origin, end) - origin)
-    places = anchor_places(window)
     pieces = part.windows(window - places + 1)
     hashes = hash_spans(part, pieces)
     firsts = hashes.windows(places).starts

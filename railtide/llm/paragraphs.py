@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.anchors import anchor_places, find_stretches
+from railtide.llm.anchors import find_stretches
 from railtide.llm.batches import Columns, text_function, utf8, with_fields
 from railtide.llm.distinct import TEXT_ORDER, DistinctTexts
 from railtide.llm.hashing import hash_bytes, hash_spans, lower_ascii, shingles, split_words
 from railtide.llm.minhash import MinHash
 from railtide.llm.ragged import Ragged, Spans, offsets_of, struct_lists
-from railtide.llm.similarity import candidate_pools, similar_groups
+from railtide.llm.similarity import TILE_BYTES, candidate_pools, similar_groups
 from railtide.llm.workspace import Workspace, join_summary
 from railtide.relational import aggregate, derive, select
 from railtide.storage.scratch import materialize
@@ -29,11 +29,12 @@ from railtide.storage.scratch import materialize
 # 13 bands of 3 minima: a pair right at the threshold is missed once in a thousand times, one at 0.85 all but never.
 PARAGRAPH_MINHASH = MinHash.tuned(threshold=0.75, max_hashes=40, miss_rate=1e-3)
 
-# One of the first 25 words of every window of 40 starts a segment of 26, so any 50 words hold a whole segment.
+# Of any 25 places in a row, the one whose next 23 words have the least hash starts a segment of 26. So any 50 words
+# hold a whole segment. Two segments that start alike need just those 23 words in common to reach a similarity of 0.75.
 PASSAGE_WORDS = 50
-_WINDOW_WORDS = 40
-_MARGIN_WORDS = anchor_places(_WINDOW_WORDS) - 1
-_SEGMENT_WORDS = PASSAGE_WORDS - _MARGIN_WORDS
+_SEGMENT_WORDS = 26
+_BAND_WORDS = 23
+_MARGIN_WORDS = PASSAGE_WORDS - _SEGMENT_WORDS
 
 # Start and stop count words.
 _SUMMARY = """
@@ -49,7 +50,7 @@ _PLACE = f"struct({TEXT_ORDER}, start, stop)"
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 15, tile_bytes: int = 1 << 20
+    docs: DataFrame, minhash: MinHash = PARAGRAPH_MINHASH, *, min_words: int = 15, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Add ``kept_text``, ``removed_spans`` (in UTF-8 bytes of the input) and ``n_removed_words``.
 
@@ -112,10 +113,12 @@ def _earliest_of_components(
     wanted = aggregate(nodes.where("is_pooled OR is_segment").select("*", "place.*"), ["text_id"], units=listed)
     found = F.inline_outer(text_function(_extract, _EXTRACTED)("text", "units")["found"])
     contents = texts.fetch(wanted).select("doc_id", "text_id", found)
-    contents = space.save(select(contents, "node", "text", rank=f"struct({_PLACE} AS place, setting)"), "unit-texts")
+    contents = space.save(select(contents, "node", "text", "setting", rank=_PLACE), "unit-texts")
 
-    firsts = nodes.join(similar_groups(pools, contents, minhash, space, tile_bytes), "node", "left")
-    return select(firsts, *_IDENTITY, first="coalesce(first.place, place)", setting="coalesce(first.setting, X'')")
+    groups = similar_groups(pools, contents.where("text != X''"), minhash, space, tile_bytes)
+    firsts = select(nodes.join(groups, "node", "left"), *_IDENTITY, first="coalesce(first, place)")
+    settings = select(contents.where("setting != X''"), "setting", first="rank")
+    return derive(firsts.join(settings, "first", "left"), setting="coalesce(setting, X'')")
 
 
 def _split(column: pa.Array) -> tuple[Ragged, Spans, Ragged]:
@@ -132,7 +135,7 @@ def _summarize(minhash: MinHash, column: pa.Array) -> Columns:
     lines = words.spans(starts[starts < stops], stops[starts < stops])
     buckets = minhash.buckets(shingles(words.cut(lines.starts, lines.stops), minhash.shingle_words))
 
-    stretches = find_stretches(words, _WINDOW_WORDS)
+    stretches = find_stretches(words, _MARGIN_WORDS + _BAND_WORDS, n_places=_MARGIN_WORDS + 1)
     windows, minima = words.read_spans(stretches), stretches.flatten()
     starts = windows.starts + minima.field("lead").to_numpy()
     whole = starts + _SEGMENT_WORDS <= words.offsets[windows.rows + 1]

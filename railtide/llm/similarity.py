@@ -150,21 +150,27 @@ def _link_tiles(minhash: MinHash, least_agreement: int, batch: pa.RecordBatch, o
     signatures = minhash.signatures(sets).astype(np.uint8)
     seeks, before = batch["seeks"].to_numpy(zero_copy_only=False), batch["component"].to_numpy()
     after, (numerator, denominator) = before.copy(), minhash.ratio.as_integer_ratio()
+    distinct, numbers = np.unique(sets.values, return_inverse=True)
+    is_held, sizes = np.zeros(len(distinct), bool), sets.lengths
 
-    def similar(one: np.ndarray, other: np.ndarray) -> bool:
-        common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return common * denominator >= (len(one) + len(other) - common) * numerator
+    def common_shingles(seeker: int, start: int, stop: int) -> np.ndarray:
+        """How many of a seeker's shingles each member of its tile has."""
+        own, bounds = numbers[sets.offsets[seeker] : sets.offsets[seeker + 1]], sets.offsets[start : stop + 1]
+        is_held[own] = True
+        common = np.add.reduceat(is_held[numbers[bounds[0] : bounds[-1]]], bounds[:-1] - bounds[0], dtype=np.int64)
+        is_held[own] = False
+        return common
 
     for start, stop in pairwise(offsets.tolist()):
         components, waiting = after[start:stop], np.ones(stop - start, bool)
         for seeker in np.flatnonzero(seeks[start:stop]).tolist():
             waiting[seeker] = False
             others = np.flatnonzero(waiting & (components != components[seeker]))
-            if not len(others):
-                continue
-            agreement = (signatures[start + others] == signatures[start + seeker]).sum(axis=1)
-            for other in others[agreement >= least_agreement].tolist():
-                low, high = sorted((components[seeker], components[other]))
-                if low != high and similar(sets[start + seeker], sets[start + other]):
-                    components[components == high] = low
+            if len(others):
+                others = others[(signatures[start + others] == signatures[start + seeker]).sum(1) >= least_agreement]
+            if len(others):
+                common = common_shingles(start + seeker, start, stop)[others]
+                unions = sizes[start + seeker] + sizes[start + others] - common
+                linked = components[np.append(others[common * denominator >= unions * numerator], seeker)]
+                components[(components == linked[:, None]).any(axis=0)] = linked.min()
     return {"node": before[before != after], "component": after[before != after]}
