@@ -11,7 +11,7 @@ from railtide.functions.logic import let
 # What XML allows around the root: white space, comments, processing instructions and a document type.
 _MISC = r"\s++|<!--.*?-->|<\?.*?\?>"
 _LITERAL = r"\x22[^\x22]*+\x22|\x27[^\x27]*+\x27"
-_DOCUMENT_TYPE = rf"<!DOCTYPE(?>{_LITERAL}|[^\[>])*+(?:\[(?>{_MISC}|{_LITERAL}|[^\]])*+\]\s*)?>"
+_DOCUMENT_TYPE = rf"<!DOCTYPE(?>{_LITERAL}|[^\[>])*+(?:\[(?>{_MISC}|{_LITERAL}|(?!<!--|<\?)[^\]])*+\]\s*)?>"
 _BEFORE_ROOT = rf"\x{{FEFF}}?(?>{_MISC}|{_DOCUMENT_TYPE})*+"
 _AFTER_ROOT = rf"(?>{_MISC})*+\z"
 

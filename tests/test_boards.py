@@ -87,10 +87,10 @@ def test_a_boards_own_entities_agree_with_another_xml_parser(spark):
     ]
     laughs = "".join(f'<!ENTITY m{n or ""} "{f"&m{n + 1};" * 10}">' for n in range(12))
     wide = with_entities(f'<!ENTITY m "{"ha" * 25_000}">', "&m;" * 50_000)
-    bombs = [with_entities(f'{laughs}<!ENTITY m12 "ha">'), wide]
+    bombs = [with_entities(f'{laughs}<!ENTITY m12 "ha">'), wide, with_entities("<!ENTITY" + "<!--" * 200_000)]
     rows = [{"n": n, "payload": text} for n, text in enumerate(payloads + bombs)]
     found = rows_of(select(small_frame(spark, rows, "n int, payload string"), "n", trains=trains_of("payload")))
-    assert [trains for _, trains in found] == [*map(read_with_element_tree, payloads), None, None]
+    assert [trains for _, trains in found] == [*map(read_with_element_tree, payloads), None, None, None]
     assert found[0][1][0]["miss"] == "ZEUS"
 
 
