@@ -90,6 +90,10 @@ class DepartureTable(LayeredTable):
         """The departures of some ``yyyyMMdd`` service days."""
         return self.read(day_partitions(days))
 
+    def imported(self, days: Collection[str]) -> DataFrame:
+        """What the base holds of some ``yyyyMMdd`` service days, whether or not polls have replaced it since."""
+        return self._base.where(self._holds(day_partitions(days)))
+
     def of_hours(self, hours: Collection[str]) -> DataFrame:
         """The departures that are now expected in some of the ``changed_hours``."""
         days = day_partitions({partition_values(hour)["day"] for hour in hours})

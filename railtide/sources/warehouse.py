@@ -146,6 +146,10 @@ class Warehouse:
         """The stored board estimates of some service days."""
         return self._current("departures").of_days(day_texts(days))
 
+    def imported_departures(self, days: Iterable[date]) -> DataFrame:
+        """``departures`` as they were before any poll was upserted."""
+        return self._stored("departures").imported(day_texts(days))
+
     def departures_for(self, wanted: DataFrame) -> DataFrame:
         """The stored board estimates for the board keys of some rows, and hardly any others."""
         return self._current("departures").look_up(wanted)

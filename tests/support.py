@@ -20,6 +20,15 @@ from railtide.sources.schemas import SCHEMAS, WEEKDAYS
 DAY = "20170215"
 ONE_DAY = {"start": DAY, "end": DAY}
 
+# The five files that make a download complete, without any record.
+HEADERS_ONLY = {
+    "calendar.txt": ["service_id"],
+    "calendar_dates.txt": ["service_id,date,exception_type"],
+    "trips.txt": ["trip_id"],
+    "stops.txt": ["stop_id"],
+    "stop_times.txt": ["trip_id,stop_id"],
+}
+
 
 def trip_id(train, variant=0):
     return f"RLWAY{train:06d}V{variant}"

@@ -12,8 +12,7 @@ from railtide.relational import small_frame
 from railtide.sources.schemas import SCHEMAS
 from railtide.sources.text_records import read_records
 from railtide.sources.warehouse import Warehouse
-from tests.support import files_in, rows_of, session_settings
-from tests.test_feeds import HEADERS_ONLY
+from tests.support import HEADERS_ONLY, files_in, rows_of, session_settings
 
 ORIGINAL = {"A": "Original A", "B": "Original B"}
 MONDAYS = (date(2017, 2, 13), date(2017, 2, 20), date(2017, 2, 27))
