@@ -41,10 +41,24 @@ def node_features(blocks: Blocks) -> np.ndarray:
     ancestors, notable = [], map(blocks.nearest, (marked, landmark | content, titles + headlines > 0))
     for ancestor in (parent, parent[parent], *notable):
         ancestors += [values[ancestor] for values in subtree[:5]] + [depth - depth[ancestor]]
+    for holds in (titles > 0, headlines > 0):
+        ancestors += _beside_headline(blocks, holds, [prose, leaves, page_share])
     siblings = _sibling_features(blocks, [chars, link_density, titles + headlines], leaves)
     return np.array([*markup, *subtree, *density, *siblings, *place, *ancestors], np.float32)
 
 
+def _beside_headline(blocks: Blocks, holds: np.ndarray, measures: list[np.ndarray]) -> list[np.ndarray]:
+    """The ``measures`` of the branch that ``holds`` the headline, at the place where a node's own branch leaves it.
+
+    For an article's body that is hardly more than the headline. For whatever surrounds it, it is the whole article.
+    """
+    children, fork = np.flatnonzero(holds & (blocks.parent != np.arange(len(holds)))), blocks.nearest(holds)
+    largest = np.zeros((len(measures), len(holds)))
+    for row, values in zip(largest, measures):
+        np.maximum.at(row, blocks.parent[children], values[children])
+    return list(np.where(holds, 0, largest[:, fork]))
+
+
 def _sibling_features(blocks: Blocks, measures: list[np.ndarray], leaves: np.ndarray) -> list[np.ndarray]:
     """How many siblings a node has, how many are built like it, and the ``measures`` of its two neighbours."""
     numbers, parent = np.arange(len(leaves)), blocks.parent

@@ -28,15 +28,17 @@ class _Layout:
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._semantic, self._named = self._random.choices([(1, 1), (1, 0), (0, 1), (0, 0)], [4, 2, 4, 1])[0]
+        self._semantic, self._named = self._random.choices([(1, 1), (1, 0), (0, 1), (0, 0)], [3, 2, 4, 3])[0]
+        self._marked = self._semantic or self._named
         self._longest = self._random.choice((12, 40, 80, 160))
         self._bare = self._chance(0.1)
         self._kept: list[str] = []
 
     def page(self) -> tuple[str, str]:
         """The HTML and the main text."""
-        headline, site = self._words(1, 12), self._words(1, 2)
-        article = self._article(headline) + self._extras(0.25) + self._comments(0.45) if self._chance(0.93) else ""
+        headline, site = self._words(1, 12), self._words(1, 6)
+        sequel = self._extras(0.25) + self._comments(0.45) if self._marked or not self._bare else ""
+        article = self._article(headline) + sequel if self._chance(0.93) else ""
         column = self._maybe(0.2, self._menu) + article
         column = f"<main>{column}</main>" if self._semantic and self._chance(0.5) else self._wrapped(column, "content")
         columns = self._shuffled(column, self._maybe(0.6, self._sidebar), self._maybe(0.15, self._advert))
@@ -61,11 +63,11 @@ class _Layout:
         loose = self._random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br><br>"), (8, 1, 1))[0]
         blocks = [loose.format(self._keep(3, self._longest))]
         for _ in range(self._random.choice((0, 1, 2, 3, 5, 8, 14))):
-            blocks += [self._extras(0.03) if self._named or self._semantic else "", self._block(loose)]
-        if self._chance(0.7 if self._bare else 0.1):
+            blocks += [self._extras(0.03 * self._marked), self._block(loose)]
+        if self._chance(0.7 if self._bare else 0.1 * self._marked):
             return head + "".join(blocks)
-        body = self._wrapped("".join(blocks), "content") + self._extras(0.1)
-        body += self._maybe(0.15 * self._semantic, self._footer) + self._comments(0.15)
+        body = self._wrapped("".join(blocks), "content") + self._extras(0.1 * self._marked)
+        body += self._maybe(0.15 * self._semantic, self._footer) + self._comments(0.15 * self._marked)
         outside = self._chance(0.1)
         inside = body if outside else head + body
         return head * outside + (f"<article>{inside}</article>" if self._semantic else self._part("content", inside))
@@ -115,11 +117,12 @@ class _Layout:
 
     def _advert(self) -> str:
         copy = self._random.choice(("{}", "<p>{}</p>", '<a href="/">{}</a>')).format(self._words(2, 30))
-        return self._part("side" if self._semantic and self._chance(0.2) else "advert", copy, always_named=True)
+        hint = "side" if self._semantic and self._chance(0.2) else "advert"
+        return self._part(hint, copy, always_named=self._semantic or self._chance(0.2))
 
     def _notice(self) -> str:
         text = self._paragraph(50) if self._chance(0.6) else self._words(5, 40)
-        return self._part("notice", text + "<button></button>" * self._chance(0.6), always_named=True)
+        return self._part("notice", text + "<button></button>" * self._chance(0.6), always_named=self._semantic)
 
     def _form(self) -> str:
         return f"<form>{self._maybe(0.5, self._paragraph, 25)}<label>{self._words(1, 5)}</label><input></form>"
@@ -140,7 +143,7 @@ class _Layout:
             text = self._wrapped(self._repeat(1, 2, lambda: self._paragraph(90)), "content")
             return f"<{tag}{name}>{author.format(self._words(1, 3))}{text}</{tag}>"
 
-        comments = self._repeat(1 if name else 2, 6, comment)
+        comments = self._repeat(1, 6, comment if tag == "li" or self._chance(0.8) else lambda: self._paragraph(90))
         comments = self._maybe(0.7, self._caption) + (f"<ol>{comments}</ol>" if tag == "li" else comments)
         return self._part("comment", comments, always_named=self._semantic and self._chance(0.7))
 

@@ -61,6 +61,13 @@ LAYOUTS = {
         <div class="z">{prose(9, "rights")} <a href="/">Terms</a></div>""",
         ARTICLE,
     ),
+    "prose all around, without names": (
+        f"""<title>{TITLE}</title><div class="k"><p>{prose(30, "cookies")}</p><button>OK</button></div>
+        <div class="q">The Daily</div><div><ul>{MENU}</ul></div><div><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}
+        </div><div><h3>Replies</h3><div><b>ann</b><p>{prose(60, "c4")}</div><div><b>bob</b><p>{prose(40, "c5")}</div>
+        </div><div class="z"><p>{prose(20, "rights")}</p></div>""",
+        ARTICLE,
+    ),
     "nothing but text": (f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>", ARTICLE),
     "no article": (f"<nav><ul>{MENU}</ul></nav><footer>{prose(9, 'rights')}</footer>", []),
 }
