@@ -30,7 +30,7 @@ class _Layout:
         self._random = random.Random(seed)
         self._semantic, self._named = self._random.choices([(1, 1), (1, 0), (0, 1), (0, 0)], [3, 2, 4, 3])[0]
         self._marked = self._semantic or self._named
-        self._longest = self._random.choice((12, 40, 80, 160))
+        self._longest = self._random.choices((12, 40, 80, 160, 3000), (3, 3, 3, 3, 2))[0]
         self._bare = self._chance(0.1)
         self._kept: list[str] = []
 
