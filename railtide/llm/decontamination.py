@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from railtide.functions import Sql
 from railtide.llm.distinct import spare_name
+from railtide.llm.workspace import in_tasks_like
 from railtide.pruning import FILTER_WORDS, KeyFilter
 from railtide.relational import aggregate, derive, evaluate_once, never_broadcast, select
 from railtide.storage.scratch import materialize
@@ -44,7 +45,7 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    windows = materialize(_item_windows(benchmark, window_words), "benchmark-windows")
+    windows = materialize(in_tasks_like(_item_windows(benchmark, window_words), benchmark), "benchmark-windows")
     hits = aggregate(_candidates(docs, windows, filter_words), ["document", "phrase"], starts="collect_set(start)")
 
     # A phrase meets a document once, however often it occurs there. Only one of its rows passes the places on.

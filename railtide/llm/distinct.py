@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.llm.batches import utf8
-from railtide.llm.workspace import Workspace
+from railtide.llm.workspace import Workspace, in_tasks_like
 from railtide.relational import aggregate, derive, never_broadcast
 
 _SALTS = 1 << 16
@@ -41,7 +41,7 @@ class DistinctTexts:
         self._docs = docs
         rows = docs.select("doc_id", _digest().alias("digest"), salt_of("doc_id").alias("salt"), summary.alias("found"))
         copies = {"doc_id": "min(doc_id)", "n_copies": "count(*)", "salts": "collect_set(salt)"}
-        texts = aggregate(rows, ["digest"], **copies, summary="first(found)")
+        texts = in_tasks_like(aggregate(rows, ["digest"], **copies, summary="first(found)"), docs)
         self.table = space.save(derive(texts, text_id="monotonically_increasing_id()"), "texts")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -49,11 +49,11 @@ class DistinctTexts:
         addresses = self.table.selectExpr("text_id", "doc_id", "digest", "array_min(salts) AS salt")
         texts = self._docs.select(_digest().alias("digest"), salt_of("doc_id").alias("salt"), utf8().alias("text"))
         found = texts.join(addresses.join(wanted, "text_id"), ["digest", "salt"])
-        return found.dropDuplicates(["digest", "salt"]).drop("digest", "salt")
+        return in_tasks_like(found.dropDuplicates(["digest", "salt"]).drop("digest", "salt"), self._docs)
 
     def addressed(self, findings: DataFrame) -> DataFrame:
         """Every text with its findings, if it has a row there; keep ``digest`` and ``salts`` for ``attach``."""
-        return self.table.join(findings, "text_id", "left")
+        return in_tasks_like(self.table.join(findings, "text_id", "left"), self._docs)
 
     def attach(self, results: DataFrame) -> tuple[DataFrame, str]:
         """The documents with one more column, and its name: a struct of their text's results.
@@ -69,7 +69,7 @@ class DistinctTexts:
         is_first = F.col(first) & F.col("doc_id").eqNullSafe(F.col(result)["doc_id"])
         joined = docs.join(never_broadcast(spread), [digest, salt], "left")
         marked = joined.withColumn(result, F.col(result).withField("is_first", is_first))
-        return marked.drop(digest, salt, first), result
+        return in_tasks_like(marked.drop(digest, salt, first), self._docs), result
 
 
 def _digest() -> Column:

@@ -22,7 +22,7 @@ from railtide.llm.hashing import hash_bytes, hash_spans, lower_ascii, shingles,
 from railtide.llm.minhash import MinHash
 from railtide.llm.ragged import Ragged, Spans, offsets_of, struct_lists
 from railtide.llm.similarity import TILE_BYTES, candidate_pools, similar_groups
-from railtide.llm.workspace import Workspace, join_summary
+from railtide.llm.workspace import Workspace, in_tasks_like, join_summary
 from railtide.relational import aggregate, derive, select
 from railtide.storage.scratch import materialize
 
@@ -103,7 +103,7 @@ def _earliest_of_components(
 ) -> DataFrame:
     """Per identity that is repeated or linked: the ``first`` place of its component, and the ``setting`` there."""
     copies = {"place": "min(place)", "is_repeated": "count(*) > 1", "buckets": "first(buckets)"}
-    nodes = aggregate(units, [*_IDENTITY, "is_segment"], **copies)
+    nodes = in_tasks_like(aggregate(units, [*_IDENTITY, "is_segment"], **copies), texts.table)
     nodes = space.save(derive(nodes, node="monotonically_increasing_id()"), "units")
     pools = candidate_pools(nodes, space)
 

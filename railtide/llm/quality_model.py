@@ -16,7 +16,7 @@ from railtide.llm.batches import byte_sizes, decoded, slices, to_batch, utf8
 from railtide.llm.hashing import hash_bytes, split_words
 from railtide.llm.ngrams import SparseRows, count_ngrams
 from railtide.llm.ragged import Ragged
-from railtide.llm.workspace import Workspace
+from railtide.llm.workspace import Workspace, in_few_tasks
 from railtide.relational import aggregate, derive
 
 WORD_ORDERS = (1, 2)
@@ -56,7 +56,7 @@ def fit_quality_model(
     agreed = aggregate(votes, ["doc_id"], label="avg(label)").where("label IN (0, 1)")
     chosen = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = aggregate(texts, ["doc_id", "label"], text="max(text)").drop("doc_id")
+    texts = in_few_tasks(aggregate(texts, ["doc_id", "label"], text="max(text)")).drop("doc_id")
 
     with Workspace(docs.sparkSession) as space:
         sample = space.save(derive(texts, calibrates=f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0"), "labelled")

@@ -16,13 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railtide.llm.batches import Columns, map_groups, text_function
+from railtide.llm.batches import Columns, map_groups, text_function, with_fields
 from railtide.llm.components import connected_components
 from railtide.llm.minhash import MinHash
 from railtide.llm.ragged import Ragged
-from railtide.llm.workspace import Workspace, in_few_tasks, join_summary
+from railtide.llm.workspace import Workspace, in_few_tasks, in_tasks_like, join_summary
 from railtide.relational import aggregate, derive, select
 
 TILE_BYTES = 1 << 22
@@ -62,7 +61,8 @@ def similar_groups(
 
     if not crowded.isEmpty():
         crowd = _with_components(pools.join(crowded, "pool", "left_semi"), components)
-        rare = space.save(_rare_shingles(crowd, contents, minhash), "rare-shingles")
+        sets = space.save(_with_shingles(crowd, contents, minhash), "shingle-sets")
+        rare = space.save(in_tasks_like(_rare_shingles(sets, minhash), sets), "rare-shingles")
         if not rare.where("leads").isEmpty():
             links = _confirmed_links(_grid_tiles(_finer_pools(rare, space), tile_bytes), contents, minhash)
             components = connected_components(components.union(links), space)
@@ -82,20 +82,25 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return derive(nodes.join(components, "node", "left"), component="coalesce(component, node)")
 
 
-def _rare_shingles(crowd: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each member's shingles that could be the rarest one it shares with a similar member of another component.
-
-    The two then share at most that shingle and the commoner ones. At a threshold ``t`` this must make up ``t`` of
-    either set, and ``2t / (1 + t)`` of the smaller one; ``leads`` marks the shingles that allow the latter.
-    """
+def _with_shingles(crowd: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add each member's ``weight``, its ``shingles`` and their number as ``size``."""
 
     def shingle_lists(texts: pa.Array) -> Columns:
         sets = minhash.shingle_sets(texts)
         return {"size": sets.lengths, "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
 
     found = text_function(shingle_lists, "size long, shingles array<long>")("text")
-    texts = derive(crowd.join(contents.select("node", "text"), "node"), weight=f"length(text) + {_MEMBER_BYTES}L")
-    held = select(texts.select("*", F.inline(F.array(found))), "pool", *_MEMBER, "size", shingle="explode(shingles)")
+    texts = in_tasks_like(crowd.join(contents.select("node", "text"), "node"), contents)
+    return with_fields(derive(texts, weight=f"length(text) + {_MEMBER_BYTES}L"), found).drop("text")
+
+
+def _rare_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each member's shingles that could be the rarest one it shares with a similar member of another component.
+
+    The two then share at most that shingle and the commoner ones. At a threshold ``t`` this must make up ``t`` of
+    either set, and ``2t / (1 + t)`` of the smaller one; ``leads`` marks the shingles that allow the latter.
+    """
+    held = select(sets, "pool", *_MEMBER, "size", shingle="explode(shingles)")
     crossing = aggregate(held, _SHINGLE, holders="count(*)", crosses=_CROSSES).where("crosses").drop("crosses")
     commonest_first = "row_number() OVER (PARTITION BY pool, node ORDER BY holders DESC, shingle)"
     ranked = derive(join_summary(held, crossing, _SHINGLE), most_shared=f"bigint({commonest_first})")

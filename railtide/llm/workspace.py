@@ -59,6 +59,20 @@ def in_few_tasks(summary: DataFrame) -> DataFrame:
     return summary.coalesce(max(2, cores, _shuffle_partitions(summary) // _PARTITIONS_PER_TASK))
 
 
+def in_tasks_like(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Finish a step in no more tasks than a scan of its ``source`` takes, though at least one per core.
+
+    Each task opens a file or a Python worker, which is most of its cost if the session has far more shuffle partitions
+    than the source needs. The count grows with the source, and one of unknown size merges nothing. Like
+    ``in_few_tasks``, this is for steps without a hot key. Put it before a Python function, not after.
+    """
+    spark = source.sparkSession
+    source_bytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    scan_tasks = 1 + source_bytes // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    n_tasks = max(2, spark.sparkContext.defaultParallelism, scan_tasks)
+    return rows.coalesce(n_tasks) if n_tasks < _shuffle_partitions(rows) else rows
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by the same key, such that adaptive execution can split a hot key's rows.
 
