@@ -9,7 +9,7 @@ from railtide.functions.logic import one_of
 from railtide.models.selection import Selection
 from railtide.operators.features import FRAME_COLUMNS, live_features, needed_for_live_features, with_station_state
 from railtide.operators.matching import day_frame, match_stops
-from railtide.operators.schedule import lines_of_trips, scheduled_stops
+from railtide.operators.schedule import folded_schedule, lines_of_trips, scheduled_stops
 from railtide.periods import Day, DayRange
 from railtide.plans.defaults import SEASON_END, SEASON_START, TEMPO
 from railtide.plans.saved_frames import current_frames
@@ -75,4 +75,4 @@ def day_frame_of(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """The day frame from a warehouse's current timetable and departures. Current saved days are not built again."""
     if (saved := current_frames(warehouse, days)) is not None:
         return saved
-    return day_frame(scheduled_stops(warehouse.timetable(), days), warehouse.departures(days))
+    return day_frame(folded_schedule(warehouse.timetable(), list(days)), warehouse.departures(days))
