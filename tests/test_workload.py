@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 
 from railtide.operators.delays import frame_changes
+from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
+from railtide.periods import Grid
 from railtide.plans import delays
+from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
 from tests.support import measured, rows_of, stop_id, trip_id
@@ -60,3 +63,20 @@ def test_only_runs_that_differ_are_compared_stop_by_stop(spark, week):
         changes = rows_of(frame_changes(frame, fewer))
     assert [tuple(counts) for _, *counts in changes] == [(0, 1, 0)] + [(0, 0, 0)] * 6
     assert work.rows_shuffled < STOPS / 2
+
+
+@pytest.fixture
+def follower(network, week):
+    """One more train in that week, ten minutes behind the one that is seen, and as late."""
+    minutes = [490 + 2 * call for call in range(CALLS)]
+    network.trip(99, [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in minutes])
+    network.seen(99, [f"{minute // 60:02d}:{minute % 60 + 1:02d}:00" for minute in minutes])
+    network.write()
+
+
+def test_unobserved_stops_are_not_shuffled_for_a_training_set(spark, week, follower):
+    frame = load_feature_frame(spark, week, **WEEK)
+    with measured(spark) as work:
+        labels = rows_of(predictable_rows(frame, Grid.every(30)), "label")
+    assert labels == [60] * 8
+    assert work.rows_shuffled < STOPS / 2
