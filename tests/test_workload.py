@@ -9,7 +9,7 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import delays
+from railtide.plans import delays, saved_frames, training
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -80,3 +80,11 @@ def test_unobserved_stops_are_not_shuffled_for_a_training_set(spark, week, follo
         labels = rows_of(predictable_rows(frame, Grid.every(30)), "label")
     assert labels == [60] * 8
     assert work.rows_shuffled < STOPS / 2
+
+
+def test_the_nightly_chain_never_shuffles_its_whole_frames(spark, week, follower, monkeypatch):
+    monkeypatch.setattr(saved_frames, "_LEAST_FILE_BYTES", 1)
+    with measured(spark) as work:
+        assert training.nightly_rebuild_and_retrain(spark, week, **WEEK, output_dir=week).collect() == []
+    assert rows_of(Warehouse(spark, week).read("training_rows"), "label") == [60] * 8
+    assert work.rows_shuffled < STOPS
