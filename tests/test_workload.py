@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from railtide import sizing
 from railtide.operators.delays import frame_changes
 from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
@@ -88,3 +89,11 @@ def test_the_nightly_chain_never_shuffles_its_whole_frames(spark, week, follower
         assert training.nightly_rebuild_and_retrain(spark, week, **WEEK, output_dir=week).collect() == []
     assert rows_of(Warehouse(spark, week).read("training_rows"), "label") == [60] * 8
     assert work.rows_shuffled < STOPS
+
+
+def test_station_states_take_more_tasks_as_the_input_outgrows_one(spark, week, monkeypatch):
+    whole = delays.station_recent_delay(spark, week)
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.source_bytes(whole) // 10)
+    cut = delays.station_recent_delay(spark, week)
+    assert len(set(rows_of(cut.selectExpr("spark_partition_id() AS task"), "task"))) >= 10
+    assert rows_of(cut) == rows_of(whole)
