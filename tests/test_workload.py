@@ -10,7 +10,7 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import delays, saved_frames, training
+from railtide.plans import delays, frames, saved_frames, training
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -97,3 +97,11 @@ def test_station_states_take_more_tasks_as_the_input_outgrows_one(spark, week, m
     cut = delays.station_recent_delay(spark, week)
     assert len(set(rows_of(cut.selectExpr("spark_partition_id() AS task"), "task"))) >= 10
     assert rows_of(cut) == rows_of(whole)
+
+
+def test_first_frames_are_saved_and_counted_without_shuffling_them(spark, week, monkeypatch):
+    monkeypatch.setattr(saved_frames, "_LEAST_FILE_BYTES", 1)
+    with measured(spark) as work:
+        report = rows_of(frames.save_day_frames(spark, week, **WEEK), "added_stops", "removed_stops", "changed_stops")
+    assert report == [(TRAINS * CALLS, 0, 0)] * 7
+    assert work.rows_shuffled < STOPS / 2
