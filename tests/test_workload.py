@@ -10,11 +10,11 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import delays, frames, saved_frames, training
+from railtide.plans import delays, feeds, frames, saved_frames, training
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
-from tests.support import measured, rows_of, stop_id, trip_id
+from tests.support import HEADERS_ONLY, files_in, measured, rows_of, stop_id, trip_id
 
 WEEK = {"start": "20170213", "end": "20170219"}
 TRAINS, CALLS = 6, 30
@@ -105,3 +105,25 @@ def test_first_frames_are_saved_and_counted_without_shuffling_them(spark, week,
         report = rows_of(frames.save_day_frames(spark, week, **WEEK), "added_stops", "removed_stops", "changed_stops")
     assert report == [(TRAINS * CALLS, 0, 0)] * 7
     assert work.rows_shuffled < STOPS / 2
+
+
+def writers_of_rejects(output_dir):
+    """The numbers of the tasks that wrote rejected feed lines."""
+    files = files_in(f"{output_dir}/rejected_feed_lines")
+    return {file.name.split("-")[1] for file in files if file.suffix == ".parquet"}
+
+
+@pytest.fixture
+def faulty_downloads(network, monkeypatch):
+    """Twelve downloads, each with a broken line that is made up for the test."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1000)
+    for feed_id in range(12):
+        network.download(HEADERS_ONLY | {"stops.txt": ["stop_id", "one,too many"]}, feed_id=feed_id)
+    return network.write()
+
+
+def test_the_rejects_of_many_downloads_are_written_side_by_side(spark, faulty_downloads, output_dir):
+    feeds.weekly_timetable_refresh(spark, faulty_downloads, output_dir=output_dir)
+    rejects = Warehouse(spark, faulty_downloads, output_dir).published("rejected_feed_lines").read()
+    assert rows_of(rejects, "feed_id", "reject_reason") == [(feed_id, "malformed") for feed_id in range(12)]
+    assert len(writers_of_rejects(output_dir)) > 1
