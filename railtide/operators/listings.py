@@ -103,12 +103,19 @@ def joined_trips(timetable: Timetable, wanted: TripFilter = TripFilter()) -> Dat
 
 
 def joined_stop_times(
-    timetable: Timetable, trips: TripFilter = TripFilter(), stops: StopFilter = StopFilter()
+    timetable: Timetable,
+    trips: TripFilter = TripFilter(),
+    stops: StopFilter = StopFilter(),
+    services: DataFrame | None = None,
 ) -> DataFrame:
-    """Stop times with ``departure_seconds`` and the stored columns of their stop and of ``joined_trips``."""
+    """Stop times with ``departure_seconds`` and the stored columns of their stop and of ``joined_trips``.
+
+    Given ``services``, only their trips are kept, with their columns. They meet the trips, not the many stop times.
+    """
     timed = derive(timetable.stop_times, departure_seconds=parse_service_time("departure_time"))
     located = timed.where(stops.condition()).join(timetable.stops, "stop_id")
-    return located.join(joined_trips(timetable, trips), "trip_id")
+    chosen = joined_trips(timetable, trips)
+    return located.join(chosen if services is None else chosen.join(services, "service_id"), "trip_id")
 
 
 def list_trips(timetable: Timetable, wanted: TripFilter = TripFilter(), level: int = 4) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
 from railtide.columns import BOARD_KEY, RUN
-from railtide.functions.keys import day_train_num, station_of_stop, train_of_trip
+from railtide.functions.keys import station_of_stop, train_of_trip
 from railtide.functions.parsing import known, parse_integer
-from railtide.operators.calendar import services_on_days
+from railtide.operators.calendar import days_of_services
 from railtide.operators.listings import STOP_TIME_LEVELS, StopFilter, TripFilter, entities_at, joined_stop_times
 from railtide.operators.matching import match_stops
 from railtide.periods import DayRange
@@ -42,13 +42,9 @@ def nest_records(
 
     ``realtime`` is the stored departure, or null where the boards never showed the stop.
     """
-    services = services_on_days(timetable.calendars, timetable.calendar_dates, days)
-    timed = joined_stop_times(timetable, trips, stops).where("departure_seconds IS NOT NULL")
-    scheduled = derive(
-        timed.join(services, "service_id"),
-        station_id=station_of_stop("stop_id"),
-        day_train_num=day_train_num("day", train_of_trip("trip_id")),
-    )
+    services = days_of_services(timetable.calendars, timetable.calendar_dates, list(days))
+    timed = joined_stop_times(timetable, trips, stops, services).where("departure_seconds IS NOT NULL")
+    scheduled = derive(timed, station_id=station_of_stop("stop_id"), train_num=train_of_trip("trip_id"))
     realtime = select(departures, *BOARD_KEY, realtime=f"struct({', '.join(DEPARTURE_COLUMNS)})")
     matched = match_stops(scheduled, realtime)
     entities = entities_at(STOP_TIME_LEVELS, level)

@@ -127,3 +127,10 @@ def test_the_rejects_of_many_downloads_are_written_side_by_side(spark, faulty_do
     rejects = Warehouse(spark, faulty_downloads, output_dir).published("rejected_feed_lines").read()
     assert rows_of(rejects, "feed_id", "reject_reason") == [(feed_id, "malformed") for feed_id in range(12)]
     assert len(writers_of_rejects(output_dir)) > 1
+
+
+def test_nested_records_are_repeated_for_their_days_after_the_last_shuffle(spark, week):
+    with measured(spark) as work:
+        records = delays.nested_records(spark, week).collect()
+    assert (len(records), sum(record.realtime is not None for record in records)) == (STOPS, CALLS)
+    assert work.rows_shuffled < STOPS / 2
