@@ -90,11 +90,16 @@ def station_polling_gaps(
     )
 
 
-def departures_json_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export the stored departures as JSON Lines, and return each record beside its key."""
+def departures_json_export(
+    spark: SparkSession, data_dir: str, *, compression: str = "gzip", output_dir: str | None = None
+) -> DataFrame:
+    """Export the stored departures as JSON Lines, and return each record beside its key.
+
+    Every record repeats all member names, so the files are compressed unless ``compression`` is ``uncompressed``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     departures = warehouse.read("departures").select(*DEPARTURE_COLUMNS)
-    warehouse.result("departures_json", file_format="json").replace(departures)
+    warehouse.result("departures_json", file_format="json").replace(departures, compression=compression)
     return departures_as_json(departures)
 
 

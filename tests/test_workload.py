@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write, and how that work is cut into tasks."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import delays, feeds, frames, saved_frames, training
+from railtide.plans import boards, delays, feeds, frames, saved_frames, training
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -134,3 +135,11 @@ def test_nested_records_are_repeated_for_their_days_after_the_last_shuffle(spark
         records = delays.nested_records(spark, week).collect()
     assert (len(records), sum(record.realtime is not None for record in records)) == (STOPS, CALLS)
     assert work.rows_shuffled < STOPS / 2
+
+
+def test_exported_departures_are_compressed_unless_told_otherwise(spark, week, tmp_path):
+    boards.departures_json_export(spark, week, output_dir=str(tmp_path / "packed"))
+    boards.departures_json_export(spark, week, compression="uncompressed", output_dir=str(tmp_path / "plain"))
+    (packed,), (plain,) = tmp_path.glob("packed/**/part-*.json.gz"), tmp_path.glob("plain/**/part-*.json")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert len(plain.read_text().splitlines()) == CALLS and packed.stat().st_size < plain.stat().st_size / 5
