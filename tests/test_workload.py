@@ -143,3 +143,10 @@ def test_exported_departures_are_compressed_unless_told_otherwise(spark, week, t
     (packed,), (plain,) = tmp_path.glob("packed/**/part-*.json.gz"), tmp_path.glob("plain/**/part-*.json")
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
     assert len(plain.read_text().splitlines()) == CALLS and packed.stat().st_size < plain.stat().st_size / 5
+
+
+def test_flat_records_shuffle_no_stop_once_per_day(spark, week):
+    with measured(spark) as work:
+        sequences = rows_of(delays.flat_records(spark, week), "stoptime_stop_sequence")
+    assert sequences == list(range(CALLS))
+    assert work.rows_shuffled < STOPS / 2
