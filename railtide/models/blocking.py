@@ -17,11 +17,13 @@ def backtest_blocking(traversals: DataFrame, training: DayRange, held_out: DayRa
     """Per line: the held-out error of least squares on the delay so far, with and without the train's exposure.
 
     A close follower's exposure is its section's score over the training days, and any other train's is 0. The fits
-    learn from plausible delays, but are scored on all. ``traversals`` is read twice, so give one that is written.
+    learn from plausible delays, but are scored on all. ``traversals`` is read several times, so give a written one.
     """
     scores = blocking_scores(traversals.where(training.holds("service_day"))).select(*SECTION, "blocking_score")
-    exposed = join_back(traversals.where(all_present(["line", "delay_in", "delay_out"])), scores, SECTION, "left")
-    exposure = "if(is_close, coalesce(blocking_score, 0), 0)"
+    observed = traversals.where(all_present(["line", "delay_in", "delay_out"]))
+    close = join_back(observed.where("is_close"), scores, SECTION, "left")
+    exposed = close.unionByName(observed.where("is_close IS NOT TRUE"), allowMissingColumns=True)
+    exposure = "coalesce(blocking_score, 0)"
     examples = materialize(select(exposed, "line", "service_day", x="delay_in", e=exposure, y="delay_out"), "exposures")
 
     plausible = f"{within('x', PLAUSIBLE_DELAY)} AND {within('y', PLAUSIBLE_DELAY)}"

@@ -6,7 +6,8 @@ from railtide.columns import RUN, RUN_STOP
 from railtide.functions import Sql
 from railtide.functions.clock import instant
 from railtide.quantiles import delay_histogram, delay_statistics
-from railtide.relational import aggregate, derive, join_back, select, top_per_key, union_all
+from railtide.relational import aggregate, derive, select, top_per_key, union_all
+from railtide.sizing import in_sized_tasks
 from railtide.storage.scratch import materialize
 
 # Trains follow each other at a stop if they are of one line and direction.
@@ -85,10 +86,12 @@ def section_traversals(frame: DataFrame, safe_gap_seconds: int = SAFE_GAP_SECOND
 
     The train ahead is the one due into the section before it, ``headway`` seconds earlier. A traversal
     ``is_close`` if, keeping the delay it came in with, it would leave less than ``safe_gap_seconds`` after that
-    train really did. It is null if either was not observed. Trains due in the same second are pooled first,
-    which bounds the sequence that is sorted per section.
+    train really did. It is null if either was not observed. Of several trains due in the same second, the one
+    that left last counts.
     """
-    along = "OVER (PARTITION BY trip_id, service_day ORDER BY scheduled_s, stop_id)"
+    # A day frame is built train by train. Naming the train, which the trip implies, spares shuffling it again.
+    run = ("train_num", *RUN) if "train_num" in frame.columns else RUN
+    along = f"OVER (PARTITION BY {', '.join(run)} ORDER BY scheduled_s, stop_id)"
     traversals = select(
         frame,
         *RUN,
@@ -100,14 +103,15 @@ def section_traversals(frame: DataFrame, safe_gap_seconds: int = SAFE_GAP_SECOND
         delay_in="delay",
         delay_out=f"lead(delay) {along}",
     )
-    traversals = materialize(traversals.where("to_stop_id IS NOT NULL"), "traversals")
-
-    slot = [*SECTION, "service_day", "due_in_s"]
-    queue = "OVER (PARTITION BY from_stop_id, to_stop_id, service_day ORDER BY due_in_s)"
-    slots = aggregate(traversals, slot, cleared_s="max(due_out_s + delay_out)")
-    ahead = select(slots, *slot, headway=f"due_in_s - lag(due_in_s) {queue}", free_from_s=f"lag(cleared_s) {queue}")
-    is_close = f"due_out_s + delay_in - free_from_s < {safe_gap_seconds:d}"
-    return derive(join_back(traversals, ahead, slot), is_close=is_close).drop("free_from_s")
+    queued = in_sized_tasks(traversals.where("to_stop_id IS NOT NULL"), [*SECTION, "service_day"])
+
+    queue = f"PARTITION BY {', '.join(SECTION)}, service_day ORDER BY due_in_s"
+    earlier = f"OVER ({queue} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return derive(
+        derive(queued, ahead=f"max(struct(due_in_s, due_out_s + delay_out AS cleared_s)) {earlier}"),
+        headway="due_in_s - ahead.due_in_s",
+        is_close=f"due_out_s + delay_in - ahead.cleared_s < {safe_gap_seconds:d}",
+    ).drop("ahead")
 
 
 def blocking_scores(traversals: DataFrame, prior_followers: int = 10) -> DataFrame:

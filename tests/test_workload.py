@@ -11,7 +11,7 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import boards, delays, feeds, frames, saved_frames, training
+from railtide.plans import boards, delays, feeds, frames, predictions, saved_frames, training
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -150,3 +150,9 @@ def test_flat_records_shuffle_no_stop_once_per_day(spark, week):
         sequences = rows_of(delays.flat_records(spark, week), "stoptime_stop_sequence")
     assert sequences == list(range(CALLS))
     assert work.rows_shuffled < STOPS / 2
+
+
+def test_the_blocking_backtest_shuffles_its_traversals_once(spark, week):
+    with measured(spark) as work:
+        assert predictions.blocking_forecast_backtest(spark, week).collect() == []
+    assert work.rows_shuffled < 2 * STOPS
