@@ -11,7 +11,7 @@ from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
-from railtide.plans import boards, delays, feeds, frames, predictions, saved_frames, training, training_sets
+from railtide.plans import boards, delays, feeds, frames, lookups, predictions, saved_frames, training, training_sets
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
@@ -161,3 +161,11 @@ def test_the_blocking_backtest_shuffles_its_traversals_once(spark, week):
 def test_the_data_chain_writes_its_rejects_side_by_side(spark, faulty_downloads, output_dir):
     training_sets.raw_to_training_set(spark, faulty_downloads, run_time="2017-02-21 04:00:00", output_dir=output_dir)
     assert len(writers_of_rejects(output_dir)) > 1
+
+
+def test_compaction_shuffles_once_into_tasks_of_bounded_size(spark, week, output_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.source_bytes(Warehouse(spark, week).read("departures")) // 5)
+    with measured(spark) as work:
+        counts = lookups.compact_departures(spark, week, **WEEK, output_dir=output_dir)
+    assert rows_of(counts) == [("20170215", CALLS)] and work.rows_shuffled == CALLS
+    assert sum(file.suffix == ".parquet" for file in files_in(output_dir)) >= 5
