@@ -169,3 +169,10 @@ def test_compaction_shuffles_once_into_tasks_of_bounded_size(spark, week, output
         counts = lookups.compact_departures(spark, week, **WEEK, output_dir=output_dir)
     assert rows_of(counts) == [("20170215", CALLS)] and work.rows_shuffled == CALLS
     assert sum(file.suffix == ".parquet" for file in files_in(output_dir)) >= 5
+
+
+def test_blocking_scores_shuffle_the_traversals_once(spark, week):
+    with measured(spark) as work:
+        sections = rows_of(delays.section_blocking_score(spark, week), "scheduled_trains", "mean_headway")
+    assert sections == [(TRAINS * 7, 3600.0)] * (CALLS - 1)
+    assert work.rows_shuffled < 2 * STOPS
