@@ -152,7 +152,12 @@ def measured(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stage_ids = set()
+    for job in tracker.getJobIdsForGroup(group):
+        # A long session forgets skipped stages first. They did no work, but every stage that ran must be known.
+        known = [stage for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
+        assert len(known) >= store.job(job).numCompletedStages()
+        stage_ids.update(known)
     stages = [store.lastStageAttempt(stage) for stage in stage_ids]
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
