@@ -86,6 +86,7 @@ def test_unobserved_stops_are_not_shuffled_for_a_training_set(spark, week, follo
 
 def test_the_nightly_chain_never_shuffles_its_whole_frames(spark, week, follower, monkeypatch):
     monkeypatch.setattr(saved_frames, "_LEAST_FILE_BYTES", 1)
+    monkeypatch.setattr(saved_frames, "TASK_BYTES", 1)
     with measured(spark) as work:
         assert training.nightly_rebuild_and_retrain(spark, week, **WEEK, output_dir=week).collect() == []
     assert rows_of(Warehouse(spark, week).read("training_rows"), "label") == [60] * 8
@@ -102,6 +103,7 @@ def test_station_states_take_more_tasks_as_the_input_outgrows_one(spark, week, m
 
 def test_first_frames_are_saved_and_counted_without_shuffling_them(spark, week, monkeypatch):
     monkeypatch.setattr(saved_frames, "_LEAST_FILE_BYTES", 1)
+    monkeypatch.setattr(saved_frames, "TASK_BYTES", 1)
     with measured(spark) as work:
         report = rows_of(frames.save_day_frames(spark, week, **WEEK), "added_stops", "removed_stops", "changed_stops")
     assert report == [(TRAINS * CALLS, 0, 0)] * 7
