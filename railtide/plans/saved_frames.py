@@ -27,7 +27,7 @@ _COLUMNS = tuple(
     dict.fromkeys((*SCHEDULE_COLUMNS, *FRAME_COLUMNS, *CONTEXT_COLUMNS, "service_id", "is_matched", *_PASSED_FLAGS))
 )
 
-# Each task writes a file per day. Regrouping the frames pays if a file would stem from less input than this, and it
+# Each task writes a file per day. Regrouping the rows pays if a file would stem from less input than this, and it
 # costs next to nothing if all the input fits one task.
 _LEAST_FILE_BYTES = 64 << 10
 
@@ -47,6 +47,12 @@ def frame_partitions(days: Collection[date]) -> list[str]:
     return [partition_name(service_day=day) for day in days]
 
 
+def for_day_files(rows: DataFrame, day_count: int) -> DataFrame:
+    """Rows that are ``in_sized_tasks``, ready to be saved by service day. They are regrouped only where that pays."""
+    is_small = source_bytes(rows) < max(TASK_BYTES, _LEAST_FILE_BYTES * task_count(rows) * day_count)
+    return gathered(rows, _BY_DAY) if is_small else rows
+
+
 def refresh_frames(warehouse: Warehouse, days: DayRange, as_of: str = DAY_CLOSED_AT) -> list[date]:
     """Build and save the frames that are missing or outdated, all in one step, and return their days.
 
@@ -65,9 +71,7 @@ def refresh_frames(warehouse: Warehouse, days: DayRange, as_of: str = DAY_CLOSED
     notes = {partition_name(service_day=day): wanted[day] for day in days if changes[day]}
     if outdated:
         frames = with_passed_flags(_built(warehouse, outdated), as_of).select(*_COLUMNS)
-        if source_bytes(frames) < max(TASK_BYTES, _LEAST_FILE_BYTES * task_count(frames) * len(outdated)):
-            frames = gathered(frames, _BY_DAY)
-        table.replace_partitions(frames, frame_partitions(outdated), notes)
+        table.replace_partitions(for_day_files(frames, len(outdated)), frame_partitions(outdated), notes)
     elif notes:
         table.amend(notes=notes)
     return sorted(outdated)

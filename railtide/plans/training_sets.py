@@ -20,7 +20,7 @@ from railtide.periods import Day, DayRange, Grid, Moment, as_moment, service_tim
 from railtide.plans.defaults import FIRST_DAY, LAST_DAY, NOON, SEASON_END, SEASON_START, TEMPO
 from railtide.plans.feeds import refresh_timetable
 from railtide.plans.inputs import day_frame_of
-from railtide.plans.saved_frames import frame_partitions, frame_table, refresh_frames
+from railtide.plans.saved_frames import for_day_files, frame_partitions, frame_table, refresh_frames
 from railtide.plans.snapshots import MATRIX_COLUMNS
 from railtide.relational import select
 from railtide.session import concurrently
@@ -45,7 +45,8 @@ def save_training_days(warehouse: Warehouse, days: DayRange, tempo: int, as_of:
     rows = predictable_rows(frame_table(warehouse).read(frame_partitions(list(days))), grid, as_of)
     training_rows = warehouse.table("training_rows")
     partitions = [partition_name(tempo=tempo, service_day=day) for day in days]
-    training_rows.replace_partitions(gathered(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), _BY_DAY), partitions)
+    saved = for_day_files(select(rows, *_TRAINING_COLUMNS, tempo=str(tempo)), len(partitions))
+    training_rows.replace_partitions(saved, partitions)
     return select(training_rows.read(partitions), *_TRAINING_COLUMNS, label_ev="label - last_observed_delay")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from railtide.operators.schedule import timed_stops
 from railtide.plans import boards, delays, predictions, training
-from railtide.quantiles import delay_histogram, delay_statistics, exact_quantile
+from railtide.quantiles import delay_histogram, delay_statistics, exact_quantile, with_median_delay
 from railtide.relational import aggregate, join_back, small_frame, top_per_key
 from railtide.sources.warehouse import Warehouse
 from tests.support import rows_of, session_settings
@@ -28,6 +28,17 @@ def test_histogram_medians_agree_with_numpy(spark):
     assert statistics == [(0, None, None)] + [(len(group), np.mean(group), np.median(group)) for group in groups[1:]]
 
 
+def test_medians_added_to_rows_agree_with_numpy(spark):
+    generator = np.random.default_rng(1)
+    groups = {size: generator.integers(-3, 4, size).tolist() for size in range(30)} | {None: [1]}
+    samples = [{"size": size, "delay": delay} for size, group in groups.items() for delay in [*group, None]]
+    rows = small_frame(spark, [{"size": size} for size in groups] * 2, "size int")
+    delays = small_frame(spark, samples, "size int, delay bigint")
+    expected = [(None, None), (0, None)] + [(size, np.median(groups[size])) for size in range(1, 30)]
+    medians = rows_of(with_median_delay(rows, delays, ["size"], "median", ["size"]))
+    assert medians[::2] == medians[1::2] == expected
+
+
 @pytest.mark.parametrize("values", [[], [5.0], [2.0] * 9, [-1e300, -1, 0, 1e-9, 7, 7, 7.000001, 7.000002, 1e12]])
 def test_exact_quantiles_agree_with_numpy(spark, values):
     rows, shares = small_frame(spark, [{"x": value} for value in [*values, None]], "x double"), (0, 0.3, 0.8, 0.9, 1)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from railtide import sizing
+from railtide.columns import SNAPSHOT_STOP
 from railtide.operators.delays import frame_changes
 from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
@@ -178,3 +179,26 @@ def test_blocking_scores_shuffle_the_traversals_once(spark, week):
         sections = rows_of(delays.section_blocking_score(spark, week), "scheduled_trains", "mean_headway")
     assert sections == [(TRAINS * 7, 3600.0)] * (CALLS - 1)
     assert work.rows_shuffled < 2 * STOPS
+
+
+@pytest.fixture
+def busy_week(network):
+    """Trains ten minutes apart that call everywhere every day, and are always seen a minute late."""
+    for train in range(TRAINS):
+        minutes = [480 + 10 * train + 2 * call for call in range(CALLS)]
+        network.trip(train, [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in minutes])
+        for day in range(13, 20):
+            network.seen(train, [f"{minute // 60:02d}:{minute % 60 + 1:02d}:00" for minute in minutes], f"201702{day}")
+    return network.write()
+
+
+def test_nightly_training_rows_are_saved_by_more_tasks_as_the_input_outgrows_one(spark, busy_week, monkeypatch):
+    monkeypatch.setattr(saved_frames, "_LEAST_FILE_BYTES", 1)
+    monkeypatch.setattr(saved_frames, "TASK_BYTES", 1)
+    expected = rows_of(predictable_rows(load_feature_frame(spark, busy_week, **WEEK), Grid.every(30)), *SNAPSHOT_STOP)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 16 << 10)
+    models = training.nightly_rebuild_and_retrain(spark, busy_week, **WEEK, output_dir=busy_week)
+    assert rows_of(models, "line", "n_new_rows") == [("C", len(expected))]
+    assert rows_of(Warehouse(spark, busy_week).read("training_rows"), *SNAPSHOT_STOP) == expected
+    files = files_in(f"{busy_week}/training_rows")
+    assert len({file.name.split("-")[1] for file in files if file.suffix == ".parquet"}) > 1
