@@ -111,11 +111,12 @@ def joined_stop_times(
     """Stop times with ``departure_seconds`` and the stored columns of their stop and of ``joined_trips``.
 
     Given ``services``, only their trips are kept, with their columns. They meet the trips, not the many stop times.
+    The stops come last, so that their long texts are not shuffled with every call at them.
     """
     timed = derive(timetable.stop_times, departure_seconds=parse_service_time("departure_time"))
-    located = timed.where(stops.condition()).join(timetable.stops, "stop_id")
     chosen = joined_trips(timetable, trips)
-    return located.join(chosen if services is None else chosen.join(services, "service_id"), "trip_id")
+    running = chosen if services is None else chosen.join(services, "service_id")
+    return timed.where(stops.condition()).join(running, "trip_id").join(timetable.stops, "stop_id")
 
 
 def list_trips(timetable: Timetable, wanted: TripFilter = TripFilter(), level: int = 4) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
-from railtide.columns import BOARD_KEY, RUN
+from railtide.columns import BOARD_KEY, RUN, RUN_STOP
 from railtide.functions.keys import station_of_stop, train_of_trip
 from railtide.functions.parsing import known, parse_integer
 from railtide.operators.calendar import days_of_services
@@ -44,12 +44,17 @@ def nest_records(
     """
     services = days_of_services(timetable.calendars, timetable.calendar_dates, list(days))
     timed = joined_stop_times(timetable, trips, stops, services).where("departure_seconds IS NOT NULL")
-    scheduled = derive(timed, station_id=station_of_stop("stop_id"), train_num=train_of_trip("trip_id"))
-    realtime = select(departures, *BOARD_KEY, realtime=f"struct({', '.join(DEPARTURE_COLUMNS)})")
-    matched = match_stops(scheduled, realtime)
     entities = entities_at(STOP_TIME_LEVELS, level)
     members = {_MEMBERS[table.name]: f"struct({', '.join(table.columns)})" for table in entities}
-    return select(matched, "service_day", "trip_id", "stop_id", **members, realtime="realtime")
+
+    # In the shuffle, every departure has an empty slot per column of the stops, so those are packed beforehand.
+    # A departure is packed afterwards, so that its key travels only once.
+    key = {"station_id": station_of_stop("stop_id"), "train_num": train_of_trip("trip_id")}
+    scheduled = select(timed, "service_days", "trip_id", "stop_id", **key, **members)
+    shown = {name if name in BOARD_KEY else f"shown_{name}": name for name in DEPARTURE_COLUMNS}
+    matched = match_stops(scheduled, select(departures, **shown))
+    departure = ", ".join(f"{column} AS {name}" for column, name in shown.items())
+    return select(matched, *RUN_STOP, *members, realtime=f"if(is_matched, struct({departure}), NULL)")
 
 
 def count_records(records: DataFrame) -> DataFrame:

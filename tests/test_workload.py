@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write, and how that work is cut into tasks."""
 
 import gzip
+import random
 from datetime import date
 
 import pytest
@@ -16,7 +17,7 @@ from railtide.plans import boards, delays, feeds, frames, lookups, predictions,
 from railtide.plans.inputs import load_feature_frame
 from railtide.sources.warehouse import Warehouse
 from railtide.storage.scratch import materialize
-from tests.support import HEADERS_ONLY, files_in, measured, rows_of, stop_id, trip_id
+from tests.support import HEADERS_ONLY, files_in, measured, rows_of, session_settings, stop_id, trip_id
 
 WEEK = {"start": "20170213", "end": "20170219"}
 TRAINS, CALLS = 6, 30
@@ -202,3 +203,15 @@ def test_nightly_training_rows_are_saved_by_more_tasks_as_the_input_outgrows_one
     assert rows_of(Warehouse(spark, busy_week).read("training_rows"), *SNAPSHOT_STOP) == expected
     files = files_in(f"{busy_week}/training_rows")
     assert len({file.name.split("-")[1] for file in files if file.suffix == ".parquet"}) > 1
+
+
+def test_flat_records_do_not_shuffle_the_texts_of_a_stop_with_every_call(spark, network, week):
+    # The descriptions are noise that is made up for the test, so that they do not compress.
+    noise, length = random.Random(1), 4000
+    for stop in network.tables["stops"]:
+        stop["stop_desc"] = noise.randbytes(length // 2).hex()
+    network.write()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        described = rows_of(delays.flat_records(spark, week), "stop_stop_id", "stop_stop_desc")
+    assert described == [(stop["stop_id"], stop["stop_desc"]) for stop in network.tables["stops"]]
+    assert work.bytes_shuffled < TRAINS * CALLS * length
