@@ -103,7 +103,8 @@ def section_traversals(frame: DataFrame, safe_gap_seconds: int = SAFE_GAP_SECOND
         delay_in="delay",
         delay_out=f"lead(delay) {along}",
     )
-    queued = in_sized_tasks(traversals.where("to_stop_id IS NOT NULL"), [*SECTION, "service_day"])
+    # A section's days are much alike. Together they compress however many tasks there are, and are scored in place.
+    queued = in_sized_tasks(traversals.where("to_stop_id IS NOT NULL"), SECTION)
 
     queue = f"PARTITION BY {', '.join(SECTION)}, service_day ORDER BY due_in_s"
     earlier = f"OVER ({queue} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

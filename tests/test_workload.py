@@ -11,6 +11,7 @@ from railtide.columns import SNAPSHOT_STOP
 from railtide.operators.delays import frame_changes
 from railtide.operators.features import predictable_rows
 from railtide.operators.matching import day_frame
+from railtide.operators.propagation import blocking_scores, section_traversals
 from railtide.operators.schedule import folded_schedule, scheduled_days
 from railtide.periods import Grid
 from railtide.plans import boards, delays, feeds, frames, lookups, predictions, saved_frames, training, training_sets
@@ -215,3 +216,14 @@ def test_flat_records_do_not_shuffle_the_texts_of_a_stop_with_every_call(spark,
         described = rows_of(delays.flat_records(spark, week), "stop_stop_id", "stop_stop_desc")
     assert described == [(stop["stop_id"], stop["stop_desc"]) for stop in network.tables["stops"]]
     assert work.bytes_shuffled < TRAINS * CALLS * length
+
+
+def test_sections_are_scored_where_their_traversals_are_queued(spark, busy_week, monkeypatch):
+    frame = load_feature_frame(spark, busy_week, **WEEK)
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.source_bytes(frame) // 4)
+    with measured(spark) as queueing:
+        section_traversals(frame).collect()
+    with measured(spark) as scoring:
+        scores = rows_of(blocking_scores(section_traversals(frame)), "followers", "mean_headway", "blocking_score")
+    assert scores == [((TRAINS - 1) * 7, 600.0, 0.0)] * (CALLS - 1)
+    assert scoring.rows_shuffled == queueing.rows_shuffled
